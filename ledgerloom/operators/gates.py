@@ -12,10 +12,11 @@ from ledgerloom.operators.ordering import first_row
 
 
 def month_close_days(calendar: DataFrame, days_after_close: int = 1) -> DataFrame:
-    """``run_date`` and ``period``: each day that follows the start of a loaded month's close."""
+    """``run_date`` and ``period``: each calendar day that follows the start of a loaded month's close."""
     loaded = calendar.where("load_flag = 'Y' AND close_day_1 IS NOT NULL")
     run_date = F.date_add("close_day_1", days_after_close).alias("run_date")
-    return loaded.groupBy(run_date).agg(F.min("month_id").alias("period"))
+    closes = loaded.groupBy(run_date).agg(F.min("month_id").alias("period"))
+    return closes.join(calendar.selectExpr("calendar_date AS run_date"), "run_date", "left_semi")
 
 
 def first_fridays(calendar: DataFrame) -> DataFrame:

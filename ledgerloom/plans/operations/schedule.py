@@ -38,7 +38,7 @@ def due_reports(calendar: DataFrame) -> DataFrame:
     window = F.concat_ws(" to ", start.cast("string"), end.cast("string"))
     gates = {
         "expenses": days.where(F.datediff("run_date", end) == 1).withColumn("period", window),
-        "reconciliation": month_close_days(calendar).join(days, "run_date", "left_semi"),
+        "reconciliation": month_close_days(calendar),
         "sales_ledger": first_fridays(calendar),
     }
     return append_pages(
