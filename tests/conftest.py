@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import DataFolder
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +47,8 @@ def data_dir(request, data_root) -> str:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def data(tmp_path, small_data) -> DataFolder:
+    return DataFolder(tmp_path / "data", small_data)

@@ -1,12 +1,17 @@
-"""Comparing results, and reading the sample tables without Spark."""
+"""Building small inputs and comparing results."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerloom.sources.tables import COLUMNS, table_path
 
@@ -34,3 +39,52 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in COLUMNS:
         connection.read_parquet(table_path(data_dir, name)).create_view(name)
     return connection
+
+
+def evaluate(spark: SparkSession, function: Callable[[str], Column], values: Iterable, kind: str = "string") -> list:
+    """What a column function makes of each of ``values``."""
+    rows = frame(spark, [(value,) for value in values], f"value {kind}").select(function("value")).collect()
+    return [row[0] for row in rows]
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+class DataFolder:
+    """A data folder for a test to fill. It starts with every input table present and empty."""
+
+    def __init__(self, path: Path, template: str):
+        self.path = str(path)
+        self._schemas = {name: pq.read_schema(table_path(template, name)) for name in COLUMNS}
+        for name in COLUMNS:
+            Path(table_path(self.path, name)).mkdir(parents=True)
+            self.add(name, [])
+
+    def add(self, name: str, rows: Iterable[dict], **shared) -> None:
+        """Land one more file of the table; ``shared`` values apply to all rows, other columns are null."""
+        folder = Path(table_path(self.path, name))
+        schema = pa.schema([field.with_nullable(True) for field in self._schemas[name]])
+        table = pa.Table.from_pylist([{**shared, **row} for row in rows], schema)
+        pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def edit_distance(one: str, other: str) -> int:
+    above = list(range(len(other) + 1))
+    for row, letter in enumerate(one, 1):
+        costs = [row]
+        for column, theirs in enumerate(other):
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != theirs)))
+        above = costs
+    return above[-1]
