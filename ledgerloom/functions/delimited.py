@@ -18,7 +18,7 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 def utf8_text(content: ColumnOrName) -> Column:
     """Bytes as text without a byte-order mark; null is empty, and broken bytes become U+FFFD."""
     text = F.make_valid_utf8(as_column(content).cast("string"))
-    return F.coalesce(F.ltrim(text, F.lit("\ufeff")), F.lit(""))
+    return F.coalesce(F.regexp_replace(text, r"\A\uFEFF", ""), F.lit(""))
 
 
 def csv_records(text: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import money_sum, round_money, try_amount, unique_file_stem, zero_pad
+from ledgerloom.functions import money_sum, try_amount, unique_file_stem, zero_pad
 from ledgerloom.operators import (
     fill_dashes,
     filter_by_params,
@@ -22,7 +22,7 @@ from ledgerloom.plans.ledger.journal import MEASURES, USD, journal_rows
 from ledgerloom.plans.publishing import PeriodReport, Published
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.sinks import SHEET_ROW_LIMIT, Sheet, WorkbookStyle, replacing_period, write_workbooks
-from ledgerloom.sources import CONVERTED, LEDGER_DIMENSIONS, ingest_workbooks, list_landing_files, load_table
+from ledgerloom.sources import LEDGER_DIMENSIONS, list_landing_files, load_table, tally_workbooks
 from ledgerloom.storage import store
 
 # The report's columns, in order, with their headings.
@@ -134,17 +134,12 @@ def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sheet_totals(files: DataFrame) -> DataFrame:
-    """What the sheets of each book hold, from the files themselves. An unreadable file fails the job."""
-    chunks = ingest_workbooks(files.select("file_name", "file_bytes"), usecols=[USD.column], sheet=None)
-    checked = chunks.where(f"assert_true(outcome = '{CONVERTED}', concat(file_name, ': ', detail)) IS NULL")
-    cells = checked.select(
-        F.regexp_replace("file_name", r"( \([0-9]+\))?\.xlsx\z", "").alias("book"),
-        "sheet_name",
-        F.get("header.texts", 0).alias("first_heading"),
-        F.inline_outer("rows"),
-    )
-    return cells.groupBy("book", "sheet_name", "first_heading").agg(
-        F.count("row_no").alias("data_rows"), money_sum(round_money(F.get("texts", 0))).alias("usd_total")
+    """What each sheet holds over all files of its book. The amounts are a sheet's only numbers."""
+    book = F.regexp_replace("file_name", r"( \([0-9]+\))?\.xlsx\z", "").alias("book")
+    return tally_workbooks(files).groupBy(book, "sheet_name").agg(
+        F.max_by("first_heading", "data_rows").alias("first_heading"),
+        F.sum("data_rows").alias("data_rows"),
+        money_sum("control_total").alias("usd_total"),
     )
 
 
@@ -172,7 +167,7 @@ def ledger_workbook_burst(
 
     run = Run.start(spark, "ledger_workbook_burst", out_dir)
     with replacing_period(spark, run.path("workbooks"), "fiscal_year", fiscal_year) as folder:
-        write_workbooks(books, sheets, f"{folder}/owners", REPORT.style, row_limit)
+        write_workbooks(sheets, f"{folder}/owners", REPORT.style, row_limit)
         contents = books.join(_sheet_totals(list_landing_files(spark, folder, "owners")), "book")
         summary = contents.selectExpr("owner AS budget_owner", "sheet_name", "first_heading", "data_rows", "usd_total")
         return store(summary, f"{folder}/contents")

@@ -100,9 +100,9 @@ def publish_timecards(
     books = leaders.withColumn("book", F.when(needs_own_name, unique_file_stem("leader")).otherwise(F.col("slug")))
 
     lines = _detail_lines(cards, leaders).withColumn("leader", F.col("leader_l2"))
-    sheet = Sheet(F.col("period_label"), lines.join(books.select("leader", "book"), "leader"), HEADINGS, DEPARTMENTS)
+    sheet = Sheet("Hours", lines.join(books, "leader"), HEADINGS, DEPARTMENTS, title_column="period_label")
     with run.output("workbooks") as folder:
-        files = write_workbooks(burst_rows(books, lines, "leader"), [sheet], folder, STYLE, row_limit)
+        files = write_workbooks([sheet], folder, STYLE, row_limit)
 
     empty = operators.recipients_without_data(listed.select("leader").distinct(), lines, "leader")
     troubles = append_pages(

@@ -18,4 +18,4 @@ from ledgerloom.sinks.tables import (
     run_stamp_column,
 )
 from ledgerloom.sinks.upserts import UpsertTable, upsert_batches
-from ledgerloom.sinks.workbooks import NO_DATA, SHEET_ROW_LIMIT, Sheet, write_workbook, write_workbooks
+from ledgerloom.sinks.workbooks import SHEET_ROW_LIMIT, Sheet, write_workbook, write_workbooks

@@ -10,7 +10,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -37,23 +37,20 @@ def put_file(folder: str, name: str, pieces: Iterable[bytes]) -> int:
     return size
 
 
-def text_runs(batch: pa.RecordBatch, keys: Iterable[str], text: str) -> Iterator[tuple[range, bytes]]:
-    """For each run of rows that agree in the non-null ``keys``: its indexes and its joined ``text``."""
-    if not batch.num_rows:
-        return
-    changes = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
-    starts = (np.flatnonzero(np.any(changes, axis=0)) + 1).tolist()
-    lines = batch[text].cast(pa.large_binary()).to_pylist()
-    for start, end in pairwise([0, *starts, batch.num_rows]):
-        yield range(start, end), b"".join(lines[start:end])
+def text_runs(keys: list[pa.Array], texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+    """For each run of rows that agree in the non-null ``keys``: its first index, and its texts joined."""
+    changes = [pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys]
+    bounds = np.r_[0, np.flatnonzero(np.any(changes, axis=0)) + 1, len(texts)]
+    runs = pa.ListArray.from_arrays(bounds, texts.cast(pa.binary()))
+    return bounds[:-1], pc.binary_join(runs, b"").to_pylist()
 
 
 def write_text_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Stream sorted rows of ``file_name`` and ``text`` into files, and report each file's size."""
     runs = (
-        (batch["file_name"][rows.start].as_py(), text)
-        for batch in batches
-        for rows, text in text_runs(batch, ["file_name"], "text")
+        (batch["file_name"][start].as_py(), text)
+        for batch in filter(len, batches)
+        for start, text in zip(*text_runs([batch["file_name"]], batch["text"]))
     )
     for name, pieces in groupby(runs, key=lambda run: run[0]):
         size = put_file(folder, name, (text for _, text in pieces))

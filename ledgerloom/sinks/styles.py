@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from xml.sax.saxutils import quoteattr
 
-from ledgerloom.sinks.xlsx import MAIN_NAMESPACE
+MAIN_NAMESPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
 
 class CellStyle(IntEnum):
@@ -39,6 +39,11 @@ class WorkbookStyle:
     timestamp_format: str = "dd-mmmm-yyyy"
     numeric_text: bool = False
 
+    def date_width(self, look: CellStyle) -> int:
+        """The most characters that a date, or a timestamp, can show."""
+        shown = self.date_format if look == CellStyle.DATE else self.timestamp_format
+        return len(shown.replace("mmmm", "September"))
+
     def stylesheet(self) -> str:
         def cell_format(number_format: int = 0, heading: bool = False, align: str | None = None) -> str:
             alignment = f'<alignment horizontal="{align}"/>' if align else ""

@@ -1,39 +1,30 @@
 """Styled workbooks, any number of them, in one Spark job.
 
-Spark renders every row as sheet XML and measures the columns. The tasks that hold the rows compress
-them where they are, so a large workbook is the work of many tasks. Only the compressed blocks are
-shuffled, and a file never takes more than its sheets' row limit of them.
+Rows are encoded and compressed by the tasks that already hold them, so a large workbook is the work
+of many tasks. Only the compressed blocks are shuffled, and a sheet's row limit bounds how many of
+them meet in one file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from xml.sax.saxutils import escape
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, NumericType, TimestampNTZType
 
 from ledgerloom import storage
-from ledgerloom.functions import null_if_empty
 from ledgerloom.functions.columns import quoted
-from ledgerloom.operators import POSITION, append_pages, longest_values
-from ledgerloom.sinks import files, xlsx
-from ledgerloom.sinks.styles import CellStyle, WorkbookStyle
+from ledgerloom.operators import POSITION, append_pages
+from ledgerloom.sinks import files, styles, xlsx
+from ledgerloom.sinks.styles import WorkbookStyle
 
-cloudpickle.register_pickle_by_value(files)
-cloudpickle.register_pickle_by_value(xlsx)
+for _module in (files, styles, xlsx):
+    cloudpickle.register_pickle_by_value(_module)
 
 SHEET_ROW_LIMIT = 1_048_576
-NO_DATA = "No Data Available"
-
-_WIDEST_COLUMN = 255
-_FROZEN_HEADING = (
-    '<sheetViews><sheetView workbookViewId="0">'
-    '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/></sheetView></sheetViews>'
-)
 
 
 @dataclass(frozen=True)
@@ -41,121 +32,63 @@ class Sheet:
     """One sheet of every workbook.
 
     ``rows`` has ``book``, the stem of its file's name, and ``position``, its place in that book from 1.
-    ``headings`` maps the columns to show to their titles. ``title`` is fixed, or an expression over the
-    table of books. ``code_columns`` are kept as left-aligned text, even if they look like numbers.
+    ``headings`` maps the columns to show to their titles. ``code_columns`` are kept as left-aligned
+    text. Where a book's rows have a value in ``title_column``, that takes the place of ``title``.
     """
 
-    title: str | Column
+    title: str
     rows: DataFrame
     headings: Mapping[str, str]
     code_columns: Collection[str] = ()
+    title_column: str | None = None
 
 
-def _cell_sql(name: str, kind: DataType, is_code: bool, style: WorkbookStyle) -> str:
-    """SQL for a column's cells. One string costs Spark far less to take in than a tree of Columns."""
-    column = quoted(name)
-
-    def number(value: str, look: CellStyle) -> str:
-        return f"""concat('<c s="{look}"><v>', {value}, '</v></c>')"""
-
-    def text(look: CellStyle) -> str:
-        escaped = f"replace(replace(replace(CAST({column} AS STRING), '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-        return f"""concat('<c s="{look}" t="inlineStr"><is><t>', {escaped}, '</t></is></c>')"""
-
-    def number_if(condition: str, value: str, look: CellStyle) -> str:
-        return f"if({condition}, {number(value, look)}, {text(CellStyle.BODY)})"
-
-    if is_code:
-        cell = text(CellStyle.CODE)
-    elif isinstance(kind, (DateType, TimestampNTZType)):
-        serial = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1899-12-30', CAST({column} AS TIMESTAMP_NTZ)) / 86400D"
-        look = CellStyle.DATE if isinstance(kind, DateType) else CellStyle.TIMESTAMP
-        cell = number_if(f"{column} >= DATE '1900-03-01'", serial, look)
-    elif isinstance(kind, (DecimalType, IntegralType)):
-        cell = number(column, CellStyle.MONEY if isinstance(kind, DecimalType) else CellStyle.BODY)
-    elif isinstance(kind, NumericType):
-        cell = number_if(f"abs({column}) < double('infinity')", column, CellStyle.BODY)
-    elif style.numeric_text:
-        cell = number_if(rf"{column} RLIKE r'\A(?!.{{16}})-?(0|[1-9][0-9]*)(\.[0-9]+)?\z'", column, CellStyle.BODY)
-    else:
-        cell = text(CellStyle.BODY)
-    return f"""coalesce({cell}, '<c s="{CellStyle.BODY}"/>')"""
+def _valid_title(title: str) -> Column:
+    """Sheet names have at most 31 UTF-16 units, no ``[]:*?/\\`` and no apostrophe at either end."""
+    allowed = F.regexp_replace(title, r"[\[\]:*?/\\\p{Cntrl}\x{FFFE}-\x{10FFFF}]", "_")
+    return F.btrim(F.substring(allowed, 1, 31), F.lit("'"))
 
 
 def _in_files(sheet: Sheet, row_limit: int) -> DataFrame:
-    """The sheet's rows with their ``volume`` (0 for a book's first file) and their ``row_no`` in it."""
+    """``file_name``, ``row_no`` in that file, ``title``, and then the values."""
     room = row_limit - 1
-    place = [f"({POSITION} - 1) DIV {room} AS volume", f"({POSITION} - 1) % {room} + 2 AS _row_no"]
-    return sheet.rows.selectExpr("book", *place, *map(quoted, sheet.headings))
-
-
-def _body(sheet: Sheet, rows: DataFrame, style: WorkbookStyle) -> DataFrame:
-    kinds = {field.name: field.dataType for field in rows.schema}
-    cells = ", ".join(_cell_sql(name, kinds[name], name in sheet.code_columns, style) for name in sheet.headings)
-    xml = f"""concat('<row r="', _row_no, '">', {cells}, '</row>') AS xml"""
-    return rows.sortWithinPartitions("book", "volume", "_row_no").selectExpr("book", "volume", "_row_no AS row_no", xml)
-
-
-def _heading_row(titles: Sequence[str]) -> str:
-    cells = (f'<c s="{CellStyle.HEADING}" t="inlineStr"><is><t>{escape(title)}</t></is></c>' for title in titles)
-    return f'<row r="1">{"".join(cells)}</row>'
-
-
-def _valid_title(title: str | Column, sheet_no: int) -> Column:
-    """Sheet names have at most 31 UTF-16 units, no ``[]:*?/\\`` and no apostrophe at either end."""
-    allowed = F.regexp_replace(F.lit(title), r"[\[\]:*?/\\\p{Cntrl}\x{FFFE}-\x{10FFFF}]", "_")
-    fitted = F.btrim(F.substring(allowed, 1, 31), F.lit("'"))
-    return F.coalesce(null_if_empty(fitted), F.lit(f"Sheet{sheet_no}"))
-
-
-def _head(sheet: Sheet, sheet_no: int, rows: DataFrame, books: DataFrame, style: WorkbookStyle) -> DataFrame:
-    """Per file, the sheet's title and its XML up to the end of the heading row."""
-    formats = {DateType(): style.date_format, TimestampNTZType(): style.timestamp_format}
-    shown = {field.name: formats.get(field.dataType, "").replace("mmmm", "September") for field in rows.schema}
-    least = ", ".join(str(max(len(title), len(shown[name]))) for name, title in sheet.headings.items())
-    widths = f"coalesce(zip_with(longest, array({least}), (a, b) -> greatest(a, b)), array({len(NO_DATA)}))"
-    columns = f"""array_join(transform({widths}, (width, index) -> concat('<col min="', index + 1, '" max="', index + 1,
-        '" width="', least(width + {style.width_pad}, {_WIDEST_COLUMN}), '" customWidth="1"/>')), '')"""
-    views = _FROZEN_HEADING if style.frozen_heading else ""
-    xml = F.concat(
-        F.lit(f'<worksheet xmlns="{xlsx.MAIN_NAMESPACE}" xml:space="preserve">{views}<cols>'),
-        F.expr(columns),
-        F.lit("</cols><sheetData>"),
-        F.when(F.isnull("longest"), _heading_row([NO_DATA])).otherwise(_heading_row(list(sheet.headings.values()))),
+    continuation = f"if({POSITION} > {room}, concat(' (', ({POSITION} - 1) DIV {room} + 1, ')'), '')"
+    title = _valid_title(sheet.title_column) if sheet.title_column else F.lit(None)
+    return sheet.rows.withColumn("_title", title).selectExpr(
+        f"concat(book, {continuation}, '.xlsx') AS file_name",
+        f"bigint({POSITION} - 1) % {room} + 2 AS row_no",
+        "string(_title) AS title",
+        *(f"{quoted(name)} AS value_{index}" for index, name in enumerate(sheet.headings)),
     )
-    measured = books.join(longest_values(rows, list(sheet.headings), ["book", "volume"]), "book", "left")
-    title = _valid_title(sheet.title, sheet_no).alias("title")
-    return measured.select("book", F.expr("coalesce(volume, 0) AS volume"), F.expr("1L AS row_no"), xml.alias("xml"), title)
 
 
 def write_workbooks(
-    books: DataFrame,
     sheets: Sequence[Sheet],
     folder: str,
     style: WorkbookStyle = WorkbookStyle(),
     row_limit: int = SHEET_ROW_LIMIT,
+    books: DataFrame | None = None,
 ) -> DataFrame:
-    """Write ``BOOK.xlsx`` into a new folder for each (unique) ``book`` of ``books``.
+    """Write ``BOOK.xlsx`` into a new folder for each ``book`` that has rows or is listed in ``books``.
 
     A sheet without rows shows the single heading ``No Data Available``. One that would pass
     ``row_limit`` continues in ``BOOK (2).xlsx`` and so on. Returns a row for each file written:
     ``folder``, ``file_name``, ``size_bytes`` and its ``sheets``.
     """
-    pieces = []
-    for sheet_no, sheet in enumerate(sheets, 1):
-        rows = _in_files(sheet, row_limit)
-        for piece in (_head(sheet, sheet_no, rows, books, style), _body(sheet, rows, style)):
-            pieces.append(piece.withColumn("sheet_no", F.lit(sheet_no)))
-    file_name = "concat(book, if(volume = 0, '', concat(' (', volume + 1, ')')), '.xlsx') AS file_name"
-    lines = append_pages(*pieces).selectExpr(file_name, "sheet_no", "title", "row_no", "xml")
-
-    spark = books.sparkSession
+    spark = sheets[0].rows.sparkSession
+    layouts, blocks = [], []
+    for sheet_no, sheet in enumerate(sheets):
+        is_code = [name in sheet.code_columns for name in sheet.headings]
+        layouts.append(xlsx.SheetLayout(sheet.title, list(sheet.headings.values()), is_code))
+        pack = partial(xlsx.pack_rows, sheet_no=sheet_no, layout=layouts[-1], style=style)
+        blocks.append(_in_files(sheet, row_limit).mapInArrow(pack, xlsx.BLOCK_SCHEMA))
+    if books is not None:
+        blocks.append(books.selectExpr("book || '.xlsx' AS file_name"))
+
     storage.make_folder(spark, folder)
-    target, stylesheet = storage.qualified(spark, folder), style.stylesheet()
-    blocks = lines.mapInArrow(xlsx.pack_rows, xlsx.BLOCK_SCHEMA)
-    written = blocks.groupBy("file_name").applyInArrow(
-        lambda group: xlsx.bind_workbook(group, target, stylesheet), xlsx.FILE_SCHEMA
-    )
+    target = storage.qualified(spark, folder)
+    by_file = append_pages(*blocks).groupBy("file_name")
+    written = by_file.applyInArrow(lambda group: xlsx.bind_workbook(group, layouts, style, target), xlsx.FILE_SCHEMA)
     return storage.materialize(written, "workbooks").withColumn("folder", F.lit(folder))
 
 
@@ -170,4 +103,4 @@ def write_workbook(
     book = F.lit(stem)
     books = sheets[0].rows.sparkSession.range(0, 1, 1, 1).select(book.alias("book"))
     in_book = [replace(sheet, rows=sheet.rows.withColumn("book", book)) for sheet in sheets]
-    return write_workbooks(books, in_book, folder, style, row_limit)
+    return write_workbooks(in_book, folder, style, row_limit, books)

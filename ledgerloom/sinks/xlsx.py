@@ -1,52 +1,134 @@
-"""What a task does to pack the sheet XML that Spark has rendered into ``.xlsx`` files (ECMA-376).
+"""What a task does to encode rows as sheet XML, and to join encoded blocks into an ``.xlsx`` file (ECMA-376).
 
-The module is sent to the executors by value, together with the only module that it imports.
+The module is sent to the executors by value, together with the two that it imports.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import groupby
-from xml.sax.saxutils import quoteattr
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+from xml.sax.saxutils import escape, quoteattr
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgerloom.sinks.files import Block, pack_block, put_file, text_runs, zip_blocks
+from ledgerloom.sinks.styles import MAIN_NAMESPACE, CellStyle, WorkbookStyle
 
-# The namespaces and content types that the file format prescribes.
-MAIN_NAMESPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
-_RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+NO_DATA = "No Data Available"
 
 BLOCK_SCHEMA = """
-    file_name string, sheet_no int, title string, row_no long, packed binary, size long, checksum long, rows long
+    file_name string, row_no long, title string, sheet_no long, rows long, longest array<int>,
+    packed binary, size long, checksum long
 """
 FILE_SCHEMA = "file_name string, size_bytes long, sheets array<struct<sheet_name: string, data_rows: long>>"
 _SHEETS_TYPE = pa.list_(pa.struct({"sheet_name": pa.string(), "data_rows": pa.int64()}))
 
+# The namespaces, content types and limits that the file format prescribes.
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+_RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_WIDEST_COLUMN = 255
+_SERIAL_OF_1970 = 25569
+_SERIAL_OF_MARCH_1900 = 61
+
 # Characters that XML can't hold are written as _xHHHH_, and so is an underscore that looks like one.
-_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
+_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9a-fA-F]{4})")
 _ORDINARY_BYTES = bytes([9, 10, *range(32, 256)])
 
 
-def _escape_characters(xml: bytes) -> bytes:
-    if not (xml.translate(None, _ORDINARY_BYTES) or b"_x" in xml or b"\xef\xbf" in xml):
-        return xml
-    return _NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", xml.decode()).encode()
-
-
-def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress each run of consecutive sheet rows into a block of ``BLOCK_SCHEMA``."""
-    for batch in batches:
-        drift = pa.array(batch["row_no"].to_numpy() - range(batch.num_rows))
-        runs = list(text_runs(batch.append_column("drift", drift), ["file_name", "sheet_no", "drift"], "xml"))
-        if runs:
-            firsts = batch.select(["file_name", "sheet_no", "title", "row_no"]).take([rows.start for rows, _ in runs])
-            blocks = zip(*((*pack_block(_escape_characters(xml)), len(rows)) for rows, xml in runs))
-            names = [*firsts.schema.names, *Block._fields, "rows"]
-            yield pa.record_batch([*firsts.columns, *map(pa.array, blocks)], names)
+class SheetLayout(NamedTuple):
+    title: str
+    headings: Sequence[str]
+    is_code: Sequence[bool]
+
+
+def _escaped(texts: pa.Array) -> pa.Array:
+    """Most columns need no escaping, which one look at their bytes tells."""
+    data = bytes(texts.buffers()[2] or b"")
+    if data.translate(None, _ORDINARY_BYTES) or b"_x" in data or b"\xef\xbf" in data:
+        spelled = (text and _NEEDS_ESCAPE.sub(lambda odd: f"_x{ord(odd[0]):04X}_", text) for text in texts.to_pylist())
+        texts = pa.array(spelled, pa.string())
+    for character in "&<>":
+        if character.encode() in data:
+            texts = pc.replace_substring(texts, character, escape(character))
+    return texts
+
+
+def _encode_column(values: pa.Array, is_code: bool, style: WorkbookStyle) -> tuple[pa.Array, np.ndarray]:
+    """A column's cells as XML, and how many characters each shows."""
+    shown = values.cast(pa.string())
+    lengths = pc.utf8_length(shown).fill_null(0).to_numpy()
+
+    def as_text(look: CellStyle = CellStyle.BODY) -> pa.Array:
+        return pc.binary_join_element_wise(f'<c s="{look}" t="inlineStr"><is><t>', _escaped(shown), "</t></is></c>", "")
+
+    def as_number(digits: pa.Array = shown, look: CellStyle = CellStyle.BODY) -> pa.Array:
+        return pc.binary_join_element_wise(f'<c s="{look}"><v>', digits, "</v></c>", "")
+
+    if is_code:
+        cells = as_text(CellStyle.CODE)
+    elif pa.types.is_date(values.type) or pa.types.is_timestamp(values.type):
+        look = CellStyle.DATE if pa.types.is_date(values.type) else CellStyle.TIMESTAMP
+        micros = values.cast(pa.timestamp("us")).cast(pa.int64()).cast(pa.float64(), safe=False)
+        serials = pc.add(pc.divide(micros, 86400e6), _SERIAL_OF_1970)
+        is_serial = pc.greater_equal(serials, _SERIAL_OF_MARCH_1900)
+        cells = pc.if_else(is_serial, as_number(serials.cast(pa.string()), look), as_text())
+        lengths = np.full_like(lengths, style.date_width(look))
+    elif pa.types.is_decimal(values.type):
+        cells = as_number(look=CellStyle.MONEY)
+    elif pa.types.is_integer(values.type) or pa.types.is_floating(values.type):
+        cells = pc.if_else(pc.is_finite(values), as_number(), as_text())
+    elif style.numeric_text:
+        is_plain = pc.and_(pc.match_substring_regex(shown, r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"), lengths <= 15)
+        cells = pc.if_else(is_plain, as_number(), as_text())
+    else:
+        cells = as_text()
+    return cells.fill_null(f'<c s="{CellStyle.BODY}"/>'), lengths
+
+
+def pack_rows(
+    batches: Iterator[pa.RecordBatch], sheet_no: int, layout: SheetLayout, style: WorkbookStyle
+) -> Iterator[pa.RecordBatch]:
+    """Turn ``file_name``, ``row_no``, ``title`` and the values after them into rows of ``BLOCK_SCHEMA``.
+
+    Each run of consecutive rows of a file becomes one compressed block.
+    """
+    for batch in filter(len, batches):
+        encoded = (_encode_column(*column, style) for column in zip(batch.columns[3:], layout.is_code))
+        cells, lengths = zip(*encoded)
+        xml = pc.binary_join_element_wise('<row r="', batch["row_no"].cast(pa.string()), '">', *cells, "</row>", "")
+        drift = pc.subtract(batch["row_no"], np.arange(len(batch)))
+        starts, texts = text_runs([batch["file_name"], drift], xml)
+        longest = np.column_stack([np.maximum.reduceat(column, starts) for column in lengths])
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(starts) for name in batch.schema.names[:3]},
+                "sheet_no": [sheet_no] * len(starts),
+                "rows": np.diff(starts, append=len(batch)),
+                "longest": list(longest),
+                **dict(zip(Block._fields, zip(*map(pack_block, texts)))),
+            }
+        )
+
+
+def _sheet(blocks: list[dict], layout: SheetLayout, style: WorkbookStyle) -> list[Block]:
+    """A sheet's blocks between its opening, with column widths and heading row, and its end."""
+    headings = layout.headings if blocks else [NO_DATA]
+    longest = np.max([list(map(len, headings)), *(block["longest"] for block in blocks)], axis=0)
+    widths = np.minimum(longest + style.width_pad, _WIDEST_COLUMN)
+    columns = "".join(f'<col min="{n}" max="{n}" width="{width}" customWidth="1"/>' for n, width in enumerate(widths, 1))
+    pane = '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>' if style.frozen_heading else ""
+    cells = "".join(f'<c s="{CellStyle.HEADING}" t="inlineStr"><is><t>{escape(text)}</t></is></c>' for text in headings)
+    opening = (
+        f'<worksheet xmlns="{MAIN_NAMESPACE}" xml:space="preserve">'
+        f'<sheetViews><sheetView workbookViewId="0">{pane}</sheetView></sheetViews>'
+        f'<cols>{columns}</cols><sheetData><row r="1">{cells}</row>'
+    )
+    body = [Block(block["packed"], block["size"], block["checksum"]) for block in blocks]
+    return [pack_block(opening.encode()), *body, pack_block(b"</sheetData></worksheet>")]
 
 
 def _relationships(targets: list[tuple[str, str]]) -> str:
@@ -57,38 +139,35 @@ def _relationships(targets: list[tuple[str, str]]) -> str:
     return f'<Relationships xmlns="{_PACKAGE}/relationships">{links}</Relationships>'
 
 
-def _package_parts(titles: list[str], styles: str) -> dict[str, str]:
-    parts = [("worksheet", f"worksheets/sheet{number}.xml") for number in range(1, len(titles) + 1)]
-    parts.append(("styles", "styles.xml"))
+def _package(titles: list[str], sheets: list[list[Block]], style: WorkbookStyle) -> bytes:
+    sheet_parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(titles) + 1)]
+    parts = [*(("worksheet", name) for name in sheet_parts), ("styles", "styles.xml")]
     types = "".join(
         f'<Override PartName="/xl/{name}" ContentType="{_CONTENT}.{kind}+xml"/>'
         for kind, name in [("sheet.main", "workbook.xml"), *parts]
     )
-    sheets = "".join(
-        f'<sheet name={quoteattr(title)} sheetId="{number}" r:id="rId{number}"/>'
-        for number, title in enumerate(titles, 1)
-    )
-    return {
+    listed = "".join(f'<sheet name={quoteattr(title)} sheetId="{n}" r:id="rId{n}"/>' for n, title in enumerate(titles, 1))
+    documents = {
         "[Content_Types].xml": f'<Types xmlns="{_PACKAGE}/content-types"><Default Extension="rels" '
         f'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>{types}</Types>',
         "_rels/.rels": _relationships([("officeDocument", "xl/workbook.xml")]),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN_NAMESPACE}" xmlns:r="{_RELATION}">'
-        f"<bookViews><workbookView/></bookViews><sheets>{sheets}</sheets></workbook>",
+        f"<bookViews><workbookView/></bookViews><sheets>{listed}</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": _relationships(parts),
-        "xl/styles.xml": styles,
+        "xl/styles.xml": style.stylesheet(),
     }
+    members = {name: [pack_block(xml.encode())] for name, xml in documents.items()}
+    return zip_blocks(members | {f"xl/{name}": blocks for name, blocks in zip(sheet_parts, sheets)})
 
 
-def bind_workbook(blocks: pa.Table, folder: str, styles: str) -> pa.Table:
+def bind_workbook(group: pa.Table, layouts: Sequence[SheetLayout], style: WorkbookStyle, folder: str) -> pa.Table:
     """Join one workbook's blocks into its file, and describe it under ``FILE_SCHEMA``."""
-    ordered = blocks.sort_by([("sheet_no", "ascending"), ("row_no", "ascending")]).to_pylist()
-    sheets = [list(sheet) for _, sheet in groupby(ordered, key=lambda block: block["sheet_no"])]
-    parts = _package_parts([sheet[0]["title"] for sheet in sheets], styles)
-    members = {name: [pack_block(xml.encode())] for name, xml in parts.items()}
-    for number, sheet in enumerate(sheets, 1):
-        body = [Block(block["packed"], block["size"], block["checksum"]) for block in sheet]
-        members[f"xl/worksheets/sheet{number}.xml"] = [*body, pack_block(b"</sheetData></worksheet>")]
-    name = ordered[0]["file_name"]
-    size = put_file(folder, name, [zip_blocks(members)])
-    contents = [(sheet[0]["title"], sum(block["rows"] for block in sheet) - 1) for sheet in sheets]
+    blocks = group.sort_by("row_no").to_pylist()
+    contents, sheets = [], []
+    for sheet_no, layout in enumerate(layouts):
+        own = [block for block in blocks if block["sheet_no"] == sheet_no]
+        contents.append((own and own[0]["title"] or layout.title, sum(block["rows"] for block in own)))
+        sheets.append(_sheet(own, layout, style))
+    name = blocks[0]["file_name"]
+    size = put_file(folder, name, [_package([title for title, _ in contents], sheets, style)])
     return pa.table({"file_name": [name], "size_bytes": [size], "sheets": pa.array([contents], _SHEETS_TYPE)})

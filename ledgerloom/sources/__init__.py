@@ -19,6 +19,7 @@ from ledgerloom.sources.workbooks import (
     ingest_counts,
     ingest_workbooks,
     shown_value,
+    tally_workbooks,
     workbook_outcomes,
     workbook_rows,
 )
