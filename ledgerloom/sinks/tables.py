@@ -66,8 +66,8 @@ def current_periods(spark: SparkSession, path: str) -> dict[str, str]:
 
 def read_periods(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The rows in force in a table divided by period. Give ``schema`` if it may have none."""
-    reader = spark.read.option("basePath", path)
-    rows = (reader.schema(schema) if schema else reader).parquet(*current_periods(spark, path).values())
+    folders = current_periods(spark, path).values()
+    rows = spark.read.load(list(folders), "parquet", schema, **({"basePath": path} if folders else {}))
     return rows.select(*schema.names) if schema else rows.drop("edition")
 
 

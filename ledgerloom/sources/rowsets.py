@@ -20,6 +20,9 @@ DATE_FORMATS = (ISO_DATETIME, ISO_DATE, US_DATE)
 
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "columnNameOfCorruptRecord": "damaged"}
 
+# Past the prolog: the root's name and, if the root closes itself, whatever comes after it.
+_ROOT = r"(?s)\A(?:[^<]++|<\?.*?\?>|<!--.*?-->|<![^>]*+>)*+<([^\s/>]++)[^>]*+(?:(?<=/)>(.*))?"
+
 # Spark makes no scan task smaller than this, though as much packed XML keeps a core busy for seconds.
 _SMALLEST_SCAN_TASK = 4 << 20
 
@@ -30,8 +33,8 @@ def _parse(document: str, fields: str) -> Column:
 
 def _is_well_formed(document: str, parsed: str) -> Column:
     """Spark's parser stops at the end of the root element, so what follows it is checked here."""
-    root = F.regexp_extract(document, r"(?s)\A(?:[^<]++|<\?.*?\?>|<!--.*?-->|<![^>]*+>)*+<([^\s/>]++)", 1)
-    rest = F.split_part(document, F.format_string("</%s>", root), F.lit(2))
+    closing = F.format_string("</%s>", F.regexp_extract(document, _ROOT, 1))
+    rest = F.concat(F.split_part(document, closing, F.lit(2)), F.regexp_extract(document, _ROOT, 2))
     nothing_follows = fully_matches(rest, r"(?s)(?:\s++|<!--.*?-->|<\?.*?\?>)*+")
     return F.isnotnull(document) & F.isnull(f"{parsed}.damaged") & nothing_follows
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -88,3 +89,22 @@ def edit_distance(one: str, other: str) -> int:
             costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != theirs)))
         above = costs
     return above[-1]
+
+
+def assert_maps(spark: SparkSession, function: Callable[[str], Column], cases: dict, kind: str = "string") -> None:
+    assert dict(zip(cases, evaluate(spark, function, cases, kind))) == cases
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
