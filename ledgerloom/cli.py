@@ -9,10 +9,12 @@ from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
-from ledgerloom.jobs import JOBS
+from ledgerloom.jobs import JOBS, LOADERS
 from ledgerloom.session import build_session
 from ledgerloom.storage import store
 
+_COMMANDS = JOBS | LOADERS
+
 
 def _option_settings(hint: object) -> dict:
     """How argparse reads a job parameter of this type."""
@@ -29,7 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Run a back-office reporting job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         about, hints = inspect.getdoc(job), get_type_hints(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -47,6 +49,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and show the first rows of its result. A failure ends the process with an error status."""
     options = vars(build_parser().parse_args(arguments))
-    job, result_path = JOBS[options.pop("job")], options.pop("result")
+    job, result_path = _COMMANDS[options.pop("job")], options.pop("result")
     result = job(build_session(), **options)
     (store(result, result_path) if result_path else result).show()

@@ -12,17 +12,16 @@ from ledgerloom.functions.text import replace_literals
 # matching takes linear time and no stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def utf8_text(content: ColumnOrName) -> Column:
-    """Bytes as text without a byte-order mark; null is empty, and broken bytes become U+FFFD."""
-    text = F.make_valid_utf8(as_column(content).cast("string"))
-    return F.coalesce(F.regexp_replace(text, r"\A\uFEFF", ""), F.lit(""))
+    """Bytes as text; null is empty, and broken bytes become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(as_column(content).cast("string")), F.lit(""))
 
 
 def csv_records(text: ColumnOrName) -> Column:
-    """The records of a CSV document as an array. Quoted line breaks stay; empty lines don't count."""
+    """The records of a CSV document as an array, without empty lines and without a byte-order mark."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 

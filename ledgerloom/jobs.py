@@ -8,11 +8,11 @@ from ledgerloom.plans.counterparties import report as counterparties
 from ledgerloom.plans.counterparties import screening
 from ledgerloom.plans.expenses import analysis, intake, stores
 from ledgerloom.plans.expenses import report as expenses
-from ledgerloom.plans.feeds import audit, customs, general_ledger, treasury
+from ledgerloom.plans.feeds import audit, customs, general_ledger, replay, treasury
 from ledgerloom.plans.ledger import categories, forecast, spend
 from ledgerloom.plans.ledger import checks as ledger_checks
 from ledgerloom.plans.ledger import report as ledger
-from ledgerloom.plans.operations import checks, report_pack, schedule
+from ledgerloom.plans.operations import checks, loading, report_pack, schedule
 from ledgerloom.plans.reconciliation import report as reconciliation
 from ledgerloom.plans.reconciliation import review as close
 from ledgerloom.plans.reconciliation import risk
@@ -20,12 +20,13 @@ from ledgerloom.plans.subscriptions import delivery
 from ledgerloom.plans.timecards import burst, cards, labor, organisation
 from ledgerloom.streaming import arrivals, totals
 
-_ALL = (
+_JOBS = (
     expenses.expense_detail_report,
     expenses.expense_summary_report,
     expenses.expense_report_notice,
     intake.expense_rowset_ingest,
     intake.expense_page_audit,
+    intake.expense_layout_drift,
     stores.expense_period_replace,
     stores.expense_line_upsert,
     analysis.expense_window_backfill,
@@ -36,6 +37,7 @@ _ALL = (
     close.reconciliation_close_scorecard,
     close.reconciliation_balance_movement,
     close.reconciliation_reviewer_digest,
+    close.reconciliation_control_exceptions,
     risk.reconciliation_late_risk,
     ledger.sales_ledger_report,
     ledger.ledger_merged_report,
@@ -43,6 +45,7 @@ _ALL = (
     ledger.report_column_widths,
     ledger_checks.ledger_pivot_check,
     ledger_checks.ledger_duplicate_invoices,
+    ledger_checks.ledger_late_postings,
     spend.ledger_spend_rollup,
     spend.ledger_owner_top_vendors,
     spend.ledger_distinct_counts,
@@ -55,6 +58,7 @@ _ALL = (
     counterparties.new_company_report,
     counterparties.new_contract_report,
     counterparties.new_party_report,
+    counterparties.counterparty_workbook,
     counterparties.counterparty_report_notice,
     screening.counterparty_vendor_spend,
     screening.counterparty_networks,
@@ -66,6 +70,7 @@ _ALL = (
     burst.recipients_without_data,
     labor.timecard_labor_summary,
     labor.timecard_missing_digest,
+    labor.timecard_exceptions,
     organisation.management_chain,
     organisation.org_hours_rollup,
     delivery.subscription_export_matrix,
@@ -74,15 +79,18 @@ _ALL = (
     customs.customs_feed,
     customs.customs_archive,
     customs.customs_processed_digest,
+    customs.customs_file_status,
     general_ledger.general_ledger_feed,
     general_ledger.general_ledger_rejects,
     general_ledger.general_ledger_coverage,
     treasury.treasury_feed,
     treasury.treasury_flow_upsert,
     treasury.treasury_cash_position,
+    replay.failed_file_replay,
     audit.feed_ingest_audit,
     checks.export_trailer_check,
     checks.burst_name_collisions,
+    checks.burst_list_audit,
     schedule.daily_report_schedule,
     report_pack.styled_workbook_export,
     totals.expense_summary_stream,
@@ -93,4 +101,15 @@ _ALL = (
     arrivals.bundle_completion_stream,
 )
 
-JOBS = {job.__name__: job for job in _ALL}
+_LOADERS = (
+    loading.ledger_export_load,
+    loading.reconciliation_export_load,
+    loading.timecard_export_load,
+    loading.burst_lists_load,
+    loading.dashboards_load,
+    roster.warehouse_extract,
+)
+
+# Jobs read a data folder; loaders make its tables from files or from the warehouse.
+JOBS = {job.__name__: job for job in _JOBS}
+LOADERS = {loader.__name__: loader for loader in _LOADERS}

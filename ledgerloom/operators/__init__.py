@@ -10,7 +10,13 @@ from ledgerloom.operators.bursting import (
     shared_slugs,
 )
 from ledgerloom.operators.digests import digest_parts, group_digest_html, join_parts, part_subject
-from ledgerloom.operators.filters import drop_blank_rows, filter_by_params, filter_date_range, in_date_range
+from ledgerloom.operators.filters import (
+    broken_rules,
+    drop_blank_rows,
+    filter_by_params,
+    filter_date_range,
+    in_date_range,
+)
 from ledgerloom.operators.gates import first_fridays, month_close_days, select_due_fiscal_year, select_due_month
 from ledgerloom.operators.hierarchy import subtree_totals, trace_chains
 from ledgerloom.operators.joins import append_pages, lookup_join, lookup_side

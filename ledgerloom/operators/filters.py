@@ -31,3 +31,9 @@ def in_date_range(moment: ColumnOrName, start: date, end: date) -> Column:
 
 def filter_date_range(df: DataFrame, moment: ColumnOrName, start: date, end: date) -> DataFrame:
     return df.where(in_date_range(moment, start, end))
+
+
+def broken_rules(df: DataFrame, rules: Mapping[str, Column | str]) -> DataFrame:
+    """Each row once for every condition (a Column or SQL) that it meets, with that one's name as ``problem``."""
+    met = [F.when(F.expr(rule) if isinstance(rule, str) else rule, name) for name, rule in rules.items()]
+    return df.withColumn("problem", F.explode(F.array_compact(F.array(*met))))

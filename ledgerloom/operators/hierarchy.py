@@ -72,7 +72,9 @@ def subtree_totals(links: DataFrame, measures: Sequence[str]) -> DataFrame:
         sums = ", ".join(f"sum({name}) AS {name}" for name in measures)
         inflow = below.agg(F.expr(f"struct(max(height) AS height, min(least) AS least, {sums}) AS inflow"))
         ahead = state.selectExpr("node AS next", "next AS after")
-        doubled = state.join(inflow, "node", "left").join(ahead, "next", "left")
+        # A node with nothing left above it looks itself up, rather than crowding the null key.
+        doubled = state.join(inflow, "node", "left").withColumn("next", F.coalesce("next", "node"))
+        doubled = doubled.join(ahead, "next", "left")
         tallest = 2 * span - 1
         state, seen = materialize_observed(
             doubled.selectExpr(

@@ -24,6 +24,12 @@ def scanned_bytes(df: DataFrame) -> int:
     return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
 
 
+def task_count(df: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks to give work that costs far more than its input's size suggests; at least one per core."""
+    size = 0 if df.isStreaming else scanned_bytes(df)
+    return max(df.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
+
+
 def lookup_side(table: DataFrame) -> DataFrame:
     """Prepare a table that has few rows per key for joining with many, possibly skewed, rows.
 

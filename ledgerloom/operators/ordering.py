@@ -40,24 +40,25 @@ def sort_report(
 
 
 def with_positions(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, from 1 in each ``by`` group, to the stored output of :func:`sort_report`."""
+    """In the stored output of :func:`sort_report`, replace ``row_order`` by ``position``, from 1 per group."""
     sliced = stored.withColumn("_slice", F.shiftright(ROW_ORDER, _ROW_BITS).cast("int"))
     if by:
         return positions_from_slices(sliced, by, "_slice").drop("_slice")
     sizes = dict(sliced.groupBy("_slice").count().collect())  # One row per task of the sort.
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     start = f"array({', '.join(f'{start}L' for start in starts)})[_slice]"
-    return sliced.withColumn(POSITION, F.expr(f"{start} + ({ROW_ORDER} & {2**_ROW_BITS - 1})")).drop("_slice")
+    position = F.expr(f"{start} + ({ROW_ORDER} & {2**_ROW_BITS - 1})")
+    return sliced.withColumn(POSITION, position).drop("_slice", ROW_ORDER)
 
 
 def positions_from_slices(rows: DataFrame, by: Sequence[str], slice_column: str) -> DataFrame:
-    """Add ``position`` to rows whose ``row_order`` is consecutive in each ordered slice of a group."""
+    """Replace a ``row_order`` that is consecutive in each ordered slice of a group by ``position``."""
     grouped = rows.withColumn("_group", F.struct(*by))
     spans = grouped.groupBy("_group", slice_column).agg(F.count("*").alias("size"), F.min(ROW_ORDER).alias("first"))
     rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy(slice_column))
     shifts = spans.select("_group", slice_column, (rows_so_far - F.expr("size + first - 1")).alias("_shift"))
     shifted = lookup_join(grouped, shifts, ["_group", slice_column], "left")
-    return shifted.withColumn(POSITION, F.expr(f"{ROW_ORDER} + _shift")).drop("_group", "_shift")
+    return shifted.withColumn(POSITION, F.expr(f"{ROW_ORDER} + _shift")).drop("_group", "_shift", ROW_ORDER)
 
 
 def number_rows(
@@ -67,7 +68,7 @@ def number_rows(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``position``: each row's place, from 1, in its ``by`` group under :func:`sort_report`."""
-    return with_positions(materialize(sort_report(df, keys, descending, by), "sorted"), by).drop(ROW_ORDER)
+    return with_positions(materialize(sort_report(df, keys, descending, by), "sorted"), by)
 
 
 def with_ranks(positioned: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

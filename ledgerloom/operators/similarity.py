@@ -13,6 +13,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import task_count
 from ledgerloom.storage import materialize_observed
 
 MAX_EDITS = 2
@@ -21,6 +22,9 @@ SEGMENTS = 5
 # Signatures with more keys than this on both sides are matched through deletion variants.
 CROWD = 32
 
+# A key turns into dozens of signatures, so a task takes few keys.
+_BYTES_PER_TASK = 2 << 20
+
 
 def _damages() -> list[tuple[int, int, int, int]]:
     """Every way to spoil two segments: which two, and by how much each one's length changes."""
@@ -69,6 +73,7 @@ def similar_keys(left: DataFrame, right: DataFrame, crowd: int = CROWD) -> DataF
 
     ``right`` is expanded more than ``left``, so it should be the side with fewer keys.
     """
+    left, right = (side.repartition(task_count(side, _BYTES_PER_TASK), "key") for side in (left, right))
     damages = _damages()
     intact = [damage for damage in damages if damage[2:] == (0, 0)]
     # Spark doesn't count an explosion into its size estimate and might broadcast one; the hint prevents that.

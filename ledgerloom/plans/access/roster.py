@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +18,11 @@ MEMBERS_SCHEMA = """
 _MEMBERSHIP = ["group_name", "employee_num"]
 
 
-def extract_group_members(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    ranges: Ranges = Ranges("employee_num", 8),
-    options: Mapping[str, str] | None = None,
-    out_dir: str | None = None,
+def warehouse_extract(
+    spark: SparkSession, url: str, table: str, ranges: int = 8, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the warehouse's group members, from a table or a query, over several connections at once."""
-    extract = conform(scan_sql(spark, url, table, ranges, options), MEMBERS_SCHEMA)
+    """Land the group members from a warehouse table or query, in ranges of employee numbers read at once."""
+    extract = conform(scan_sql(spark, url, table, Ranges("employee_num", ranges)), MEMBERS_SCHEMA)
     return replace_table(extract, Run.start(spark, "warehouse_extract", out_dir).path("group_members"))
 
 

@@ -160,6 +160,16 @@ def counterparty_report(
     return CounterpartyReport(tables, files)
 
 
+def counterparty_workbook(
+    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Publish all three extracts of the new-company report at once, and list the sheets written."""
+    run = Run.start(spark, "counterparty_report", out_dir, run_date)
+    with run.alerting(TITLE):
+        files = counterparty_report(run, load_table(spark, data_dir, "counterparties")).files
+    return files.select("file_name", F.inline("sheets"))
+
+
 def _publish_sheet(spark: SparkSession, data_dir: str, name: str, run_date: date, out_dir: str | None) -> DataFrame:
     run = Run.start(spark, "counterparty_report", out_dir, run_date)
     with run.alerting(TITLE):

@@ -73,8 +73,9 @@ def _peer_norms(lines: DataFrame) -> DataFrame:
     """Robust ``centre`` and ``spread`` of log amounts per type and country; small groups lean on their type."""
 
     def quartiles(name: str, *keys: str) -> DataFrame:
-        sketch = F.percentile_approx("size", [0.25, 0.5, 0.75], _ACCURACY).alias(name)
-        return lines.groupBy(*keys).agg(sketch, F.count("*").alias(f"{name}_lines"))
+        # In steps of 1% there are at most 3,500 sizes, so a group's histogram stays small.
+        histogram = F.percentile(F.round("size", 2), [0.25, 0.5, 0.75]).alias(name)
+        return lines.groupBy(*keys).agg(histogram, F.count("*").alias(f"{name}_lines"))
 
     both = quartiles("own", *PEERS).join(quartiles("wide", "expense_type"), "expense_type")
     blend = f"zip_with(own, wide, (a, b) -> (own_lines * a + {_PRIOR_LINES} * b) / (own_lines + {_PRIOR_LINES})) AS q"
@@ -98,7 +99,7 @@ def score_expenses(lines: DataFrame, threshold: float) -> DataFrame:
         "round(peer_score, 4) AS peer_score",
         f"round(peer_score - {habit}, 4) AS employee_score",
     )
-    score = F.expr("greatest((peer_score + employee_score) / 2, 0)")
+    score = F.expr("greatest(round((peer_score + employee_score) / 2, 4), 0)")
     return scored.withColumns({"anomaly_score": score, "needs_audit": score >= threshold})
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.expenses.lines import HIDDEN_FIELDS
+from ledgerloom.plans.expenses.lines import HIDDEN_FIELDS, REPORT_FIELDS
 from ledgerloom.plans.run import Run
-from ledgerloom.sources import load_table, read_pages, rowset_cells, unreadable_pages
+from ledgerloom.sources import load_table, read_pages, rowset_cells, schema_headings, unreadable_pages
 from ledgerloom.storage import materialize
 
 
@@ -39,3 +39,17 @@ def expense_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_finished",
         "is_finished AND missing_pages = 0 AND bad_pages = 0 AS is_complete",
     )
+
+
+def expense_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every column layout that the report service has sent, when, and which report fields it lacked."""
+    span = F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at")
+    pulls = (
+        load_table(spark, data_dir, "expense_pages")
+        .selectExpr("pull_id", "schema_xml", "fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at")
+        .groupBy("pull_id", "schema_xml")
+        .agg(*span)
+    )
+    layouts = pulls.withColumn("headings", schema_headings("schema_xml")).groupBy("headings")
+    lacking = F.array_except(F.lit(list(REPORT_FIELDS.values())), "headings")
+    return layouts.agg(F.count_distinct("pull_id").alias("pull_count"), *span).withColumn("missing_headings", lacking)

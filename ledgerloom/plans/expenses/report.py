@@ -9,22 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import datetime_text, is_unreadable, report_name, reporting_window
-from ledgerloom.operators import (
-    ROW_ORDER,
-    coerce_date_columns,
-    flag_presence,
-    in_date_range,
-    select_layout,
-    sort_report,
-    summarize,
-    with_positions,
-)
+from ledgerloom.operators import POSITION, coerce_date_columns, flag_presence, in_date_range, select_layout, summarize
 from ledgerloom.plans.expenses.lines import REPORT_FIELDS, approved_usd, expense_lines
+from ledgerloom.plans.publishing import store_in_order
 from ledgerloom.plans.run import Run
 from ledgerloom.sinks import SUPPORT, Message, Sheet, WorkbookStyle, build_outbox, replacing_period, write_workbook
 from ledgerloom.sources import PAGE_KEY, load_table, open_drive, run_dates, unreadable_pages
 from ledgerloom.sources.rowsets import DATE_FORMATS
-from ledgerloom.storage import materialize, store
+from ledgerloom.storage import materialize
 
 TITLE = "Expenses"
 READERS = "expenses@mail.example"
@@ -99,22 +91,21 @@ def expense_report(run: Run, pages: DataFrame) -> ExpenseReport:
     lines = coerce_date_columns(expense_lines(pages, *REPORT_FIELDS), DATE_FORMATS)
     wanted = in_date_range("submit_date", window.start, window.end) | F.isnotnull("problem")
     lines = materialize(lines.where(wanted), "expense-lines")
-    run.quarantine(unreadable_pages(lines), "pages")
     junk = lines.where(is_unreadable("approved_amount_usd", approved_usd()))
-    run.quarantine(junk.select(*LINE_KEY, "er_number", "approved_amount_usd"), "amounts")
-
     typed = lines.where("problem IS NULL").withColumn("approved_amount_usd", approved_usd())
+
     with replacing_period(run.spark, run.path("report"), "window_start", window.start) as folder:
-        detail = store(sort_report(select_layout(typed, [*LINE_KEY, *REPORT_FIELDS]), LINE_KEY), f"{folder}/detail")
-        summary = store(sort_report(expense_summary(detail), SUMMARY_KEYS), f"{folder}/summary")
+        detail, summary, _, _ = run.side_by_side(
+            lambda: store_in_order(select_layout(typed, [*LINE_KEY, *REPORT_FIELDS]), LINE_KEY, f"{folder}/detail"),
+            lambda: store_in_order(expense_summary(typed), SUMMARY_KEYS, f"{folder}/summary"),
+            lambda: run.quarantine(unreadable_pages(lines), "pages"),
+            lambda: run.quarantine(junk.select(*LINE_KEY, "er_number", "approved_amount_usd"), "amounts"),
+        )
         summary_fields = {name: REPORT_FIELDS[name] for name in (*SUMMARY_KEYS, "approved_amount_usd")}
-        sheets = [
-            Sheet("Detail Report", with_positions(detail), REPORT_FIELDS),
-            Sheet("Summary Report", with_positions(summary), summary_fields),
-        ]
+        sheets = [Sheet("Detail Report", detail, REPORT_FIELDS), Sheet("Summary Report", summary, summary_fields)]
         files = write_workbook(window.file_stem, sheets, f"{folder}/workbooks", STYLE)
     run.notify(Message(SUPPORT, f"{TITLE} Generated Successfully", f"{window.file_stem} is in {run.path('report')}."))
-    return ExpenseReport(detail.drop(ROW_ORDER), summary.drop(ROW_ORDER), files)
+    return ExpenseReport(detail.drop(POSITION), summary.drop(POSITION), files)
 
 
 def _run_report(spark: SparkSession, data_dir: str, run_date: date, out_dir: str | None) -> ExpenseReport:

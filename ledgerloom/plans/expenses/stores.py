@@ -14,8 +14,8 @@ from ledgerloom.operators import fill_dashes, filter_date_range
 from ledgerloom.plans.expenses.lines import approved_usd, expense_lines, submit_day
 from ledgerloom.plans.expenses.report import window_on
 from ledgerloom.plans.run import Run
-from ledgerloom.sinks import UpsertTable, read_periods, replace_period, upsert_batches
-from ledgerloom.sources import load_table
+from ledgerloom.sinks import UpsertTable, read_periods, replace_period
+from ledgerloom.sources import PAGE_KEY, load_table
 from ledgerloom.storage import materialize
 
 RUN_DATES = tuple(
@@ -23,6 +23,12 @@ RUN_DATES = tuple(
 )
 
 _STORE_SCHEMA = "window_start date, window_end date, er_number string, line_count long, approved_usd decimal(28,2)"
+_LINES_SCHEMA = """
+    line_item_id string,
+    arrival struct<fetched_at: timestamp_ntz, pull_id: long, page_no: int, row_no: int>,
+    fields struct<er_number: string, submit_date: string, exported_date: string, approved_usd: decimal(18,2)>,
+    first_fetched_at timestamp_ntz
+"""
 
 
 def expense_period_replace(
@@ -47,6 +53,18 @@ def expense_period_replace(
     return read_periods(spark, path, StructType.fromDDL(_STORE_SCHEMA))
 
 
+def _line_versions(pages: DataFrame) -> DataFrame:
+    texts = ("er_number", "submit_date", "exported_date")
+    return expense_lines(pages, "line_item_id", *texts, "approved_amount_usd").select(
+        "line_item_id",
+        F.struct("fetched_at", *PAGE_KEY, "row_no").alias("arrival"),
+        F.struct(*texts, approved_usd().alias("approved_usd")).alias("fields"),
+        F.col("fetched_at").alias("first_fetched_at"),
+        F.expr("coalesce(problem, if(line_item_id IS NULL, 'no line item id', NULL)) AS problem"),
+        "quarter",
+    )
+
+
 def _merge_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("line_item_id").agg(
         F.max("arrival").alias("arrival"),
@@ -62,21 +80,14 @@ def expense_line_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     nor merging one again changes the table.
     """
     run = Run.start(spark, "expense_line_upsert", out_dir)
-    texts = ("er_number", "submit_date", "exported_date")
-    lines = expense_lines(load_table(spark, data_dir, "expense_pages"), "line_item_id", *texts, "approved_amount_usd")
-    versions = lines.select(
-        "line_item_id",
-        F.struct("fetched_at", "pull_id", "page_no", "row_no").alias("arrival"),
-        F.struct(*texts, approved_usd().alias("approved_usd")).alias("fields"),
-        F.col("fetched_at").alias("first_fetched_at"),
-        F.expr("coalesce(problem, if(line_item_id IS NULL, 'no line item id', NULL)) AS problem"),
-        F.trunc("fetched_at", "quarter").alias("quarter"),
-    )
+    pages = load_table(spark, data_dir, "expense_pages").withColumn("quarter", F.trunc("fetched_at", "quarter"))
+    table = UpsertTable(spark, run.path("lines"), StructType.fromDDL(_LINES_SCHEMA), _merge_versions)
+    batches = table.pending_batches(pages, "quarter", PAGE_KEY)
+    versions = _line_versions(pages.where(F.col("quarter").isin(list(batches))))
     versions = materialize(versions, "expense-versions", partition_by="quarter")
-    run.quarantine(versions.where("problem IS NOT NULL").select("arrival.*", "fields.*", "problem"), "lines")
 
-    sound = versions.where("problem IS NULL").drop("problem")
-    table = UpsertTable(spark, run.path("lines"), sound.drop("quarter").schema, _merge_versions)
-    upsert_batches(table, sound, "quarter")
+    rejected = versions.where("problem IS NOT NULL").select("arrival.*", "fields.*", "problem", "quarter")
+    replace_period(rejected, run.path("quarantine/lines"), "quarter", *batches)
+    table.upsert_batches(versions.where("problem IS NULL"), "quarter", batches)
     current = table.read()
     return current.selectExpr("line_item_id", "fields.*", "first_fetched_at", "arrival.fetched_at AS last_fetched_at")

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import file_format_key, replace_literals, scrub_control_chars
+from ledgerloom.functions import age_days, file_format_key, replace_literals, scrub_control_chars
 from ledgerloom.operators import digest_parts, flag_presence, join_parts, lookup_join, part_subject
 from ledgerloom.plans.feeds.landing import deliver_csv, record_outcomes, waiting_workbooks
 from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.sinks import SUPPORT, Message, build_outbox
+from ledgerloom.sinks import SUPPORT, Message, build_outbox, csv_name
 from ledgerloom.sources import (
     CONVERTED,
     ingest_workbooks,
@@ -75,11 +75,10 @@ def customs_feed(
     files = _with_formats(spark, data_dir, landing).select("folder", "file_name", "header_row", "file_bytes")
     ingested = ingest_workbooks(files, header_row=F.col("header_row"))
     ingested = materialize(ingested.withColumn("headings", _clean_cells("header.texts", "header.serials")), "customs")
-    record_outcomes(run, ingested)
-
     headers = workbook_outcomes(ingested).where(F.col("outcome") == CONVERTED).withColumnRenamed("headings", "fields")
     rows = workbook_rows(ingested).withColumn("fields", _clean_cells("texts", "serials"))
-    deliver_csv(run, headers, rows)
+    run.side_by_side(lambda: record_outcomes(run, ingested), lambda: deliver_csv(run, headers, rows))
+
     cells = rows.select("*", F.posexplode_outer("fields").alias("index", "cell_text")).where("cell_text IS NOT NULL")
     return cells.selectExpr("file_name", "row_no", "index + 1 AS column_no", "headings[index] AS heading", "cell_text")
 
@@ -130,3 +129,20 @@ def customs_processed_digest(
     run = Run.start(spark, "customs_processed_digest", out_dir, run_date)
     run.queue(build_outbox(processed_digest(manifests, parts), mail), "manifest_name", "part_no")
     return processed_digest(manifests, join_parts(parts, ["manifest_name"])).select("manifest_name", "file_count", "body")
+
+
+def customs_file_status(spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE) -> DataFrame:
+    """Show how far each customs workbook in the landing folder has come, and how long it has lain there.
+
+    Its ``stage`` is ``landed``, ``converted`` once its CSV is beside it, or ``loaded`` once a manifest names that.
+    """
+    files = open_drive(spark, data_dir, LANDING)
+    loaded = reconcile_manifest(scan_manifest(open_drive(spark, data_dir, MANIFESTS)), files)
+    workbooks = files.where(is_waiting(".xlsx")).select(
+        F.col("file_name").alias("workbook_name"),
+        csv_name("file_name").alias("file_name"),
+        age_days("modified_at", run_date).alias("age_days"),
+    )
+    progress = flag_presence(flag_presence(workbooks, files, "file_name", "converted"), loaded, "file_name", "loaded")
+    stage = "CASE WHEN loaded THEN 'loaded' WHEN converted THEN 'converted' ELSE 'landed' END AS stage"
+    return progress.selectExpr("workbook_name", "file_name AS csv_name", stage, "age_days")

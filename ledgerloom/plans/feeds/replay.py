@@ -1,55 +1,84 @@
-"""Trying treasury workbooks again until they convert, without ever storing one twice.
-
-Each run commits its tries and its converted rows together, as one edition of the store. A run that
-dies commits nothing, so the next one finds the same files still to do.
-"""
+"""The store of converted treasury rows, which workbooks are tried against until they convert."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import lookup_join
-from ledgerloom.plans.feeds.treasury import feed_rows, ingest_treasury
+from ledgerloom.plans.feeds.landing import waiting_workbooks
+from ledgerloom.plans.feeds.treasury import FIELDS, LANDING, feed_rows, ingest_treasury
+from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.sinks import committed_editions, new_edition
 from ledgerloom.sources import CONVERTED, workbook_outcomes
-from ledgerloom.storage import materialize
+from ledgerloom.storage import materialize, scan
+
+_TRIES_SCHEMA = "run_no int, folder string, file_name string, outcome string, detail string"
+_ROWS_SCHEMA = "file_name string, row_no int, " + ", ".join(f"{name} string" for name in FIELDS)
+
+
+@dataclass(frozen=True)
+class TreasuryStore:
+    """Each conversion commits its tries and its rows together, so no workbook is ever stored twice.
+
+    The stream adds workbooks as they land, and the replay those that failed then.
+    """
 
-_TRIES_SCHEMA = "run_no int, file_name string, outcome string, detail string"
+    run: Run
 
+    @classmethod
+    def open(cls, spark: SparkSession, out_dir: str | None, run_date: date = BUSINESS_DATE) -> TreasuryStore:
+        return cls(Run.start(spark, "treasury_store", out_dir, run_date))
 
-def _folders(spark: SparkSession, store_dir: str, table: str) -> list[str]:
-    return [f"{edition.folder}/{table}" for edition in committed_editions(spark, store_dir)]
+    @property
+    def _path(self) -> str:
+        return self.run.path("conversions")
 
+    def _read(self, table: str, schema: str) -> DataFrame:
+        editions = committed_editions(self.run.spark, self._path)
+        return scan(self.run.spark, schema, [f"{edition.folder}/{table}" for edition in editions])
 
-def stored_tries(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Every try so far, with its ``run_no``, ``outcome`` and the ``detail`` of a failure."""
-    return spark.read.schema(_TRIES_SCHEMA).parquet(*_folders(spark, store_dir, "tries"))
+    def tries(self) -> DataFrame:
+        """Every try so far, with its ``run_no``, its ``outcome`` and the ``detail`` of a failure."""
+        return self._read("tries", _TRIES_SCHEMA)
 
+    def rows(self) -> DataFrame:
+        return self._read("rows", _ROWS_SCHEMA)
 
-def stored_rows(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The rows of all converted workbooks. There must have been a run."""
-    return spark.read.parquet(*_folders(spark, store_dir, "rows"))
+    def _converted(self) -> DataFrame:
+        return self.tries().where(F.col("outcome") == CONVERTED).select("folder", "file_name")
 
+    def convert(self, files: DataFrame) -> None:
+        """Try each of ``files`` that isn't converted yet, and record those that now are as archived."""
+        spark = self.run.spark
+        pending = lookup_join(files, self._converted(), ["folder", "file_name"], "left_anti")
+        ingested = materialize(ingest_treasury(pending), "treasury")
+        run_no = len(committed_editions(spark, self._path)) + 1
+        tries = workbook_outcomes(ingested).selectExpr(f"{run_no} AS run_no", "folder", "file_name", "outcome", "detail")
+        with new_edition(spark, self._path) as folder:
+            self.run.side_by_side(
+                lambda: tries.write.parquet(f"{folder}/tries"),
+                lambda: feed_rows(ingested).write.parquet(f"{folder}/rows"),
+            )
+        self.run.archive(self._converted())
 
-def replay_failed_files(files: DataFrame, store_dir: str) -> None:
-    """Make one run: try each of ``files`` that the store doesn't show as converted."""
-    spark = files.sparkSession
-    run_no = len(committed_editions(spark, store_dir)) + 1
-    done = stored_tries(spark, store_dir).where(F.col("outcome") == CONVERTED).select("file_name")
-    ingested = materialize(ingest_treasury(lookup_join(files, done, "file_name", "left_anti")), "replay")
-    tries = workbook_outcomes(ingested).select(F.lit(run_no).alias("run_no"), "file_name", "outcome", "detail")
-    with new_edition(spark, store_dir) as folder:
-        tries.write.parquet(f"{folder}/tries")
-        feed_rows(ingested).write.parquet(f"{folder}/rows")
+    def status(self) -> DataFrame:
+        """Per file: its ``attempts``, the run that converted it, if any, and its ``stored_rows``."""
+        tried = self.tries().groupBy("file_name").agg(
+            F.expr("int(count(*)) AS attempts"),
+            F.expr(f"min(if(outcome = '{CONVERTED}', run_no, NULL)) AS converted_in_run"),
+        )
+        counts = self.rows().groupBy("file_name").agg(F.count("*").alias("stored_rows"))
+        return tried.join(counts, "file_name", "left").fillna({"stored_rows": 0})
 
 
-def replay_status(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Per file: its ``attempts``, the run that converted it, if any, and its ``stored_rows``."""
-    files = stored_tries(spark, store_dir).groupBy("file_name")
-    tried = files.agg(
-        F.expr("int(count(*)) AS attempts"),
-        F.expr(f"min(if(outcome = '{CONVERTED}', run_no, NULL)) AS converted_in_run"),
-    )
-    counts = stored_rows(spark, store_dir).groupBy("file_name").agg(F.count("*").alias("stored_rows"))
-    return tried.join(counts, "file_name", "left").fillna({"stored_rows": 0})
+def failed_file_replay(
+    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Try every treasury workbook that the store doesn't hold yet, and return the status of all."""
+    store = TreasuryStore.open(spark, out_dir, run_date)
+    store.convert(waiting_workbooks(spark, data_dir, LANDING))
+    return store.status()

@@ -11,7 +11,7 @@ from ledgerloom.functions import MONEY_TOTAL, money_sum_if, serial_to_timestamp,
 from ledgerloom.operators import fill_dashes, latest_per_key, lookup_join
 from ledgerloom.plans.feeds.landing import deliver_csv, record_outcomes, waiting_workbooks
 from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.sinks import UpsertTable, upsert_batches
+from ledgerloom.sinks import UpsertTable, replace_period
 from ledgerloom.sources import CONVERTED, ingest_workbooks, shown_value, workbook_outcomes, workbook_rows
 from ledgerloom.storage import materialize
 
@@ -76,12 +76,11 @@ def treasury_feed(
     key = ["folder", "file_name"]
     pending = lookup_join(waiting_workbooks(spark, data_dir, landing), run.archived().select(key), key, "left_anti")
     ingested = materialize(ingest_treasury(pending), "treasury")
-    record_outcomes(run, ingested)
-
     converted = workbook_outcomes(ingested).where(F.col("outcome") == CONVERTED)
     rows = feed_rows(ingested)
     headers = converted.withColumn("fields", F.lit(list(FIELDS.values())))
-    deliver_csv(run, headers, rows.withColumn("fields", F.array(*FIELDS)))
+    records = rows.withColumn("fields", F.array(*FIELDS))
+    run.side_by_side(lambda: record_outcomes(run, ingested), lambda: deliver_csv(run, headers, records))
     run.archive(converted)
     return rows
 
@@ -99,13 +98,18 @@ def treasury_flow_upsert(
     """
     run = Run.start(spark, "treasury_flow_upsert", out_dir)
     files = waiting_workbooks(spark, data_dir, landing).withColumn("quarter", F.trunc("modified_at", "quarter"))
-    ingested = materialize(ingest_treasury(files), "treasury", partition_by="quarter")
-    record_outcomes(run, ingested)
+    table = UpsertTable(spark, run.path("flows"), typed_flows(ingest_treasury(files)).schema, _current_versions)
+    batches = table.pending_batches(files, "quarter", ["file_name", "modified_at"])
+    ingested = ingest_treasury(files.where(F.col("quarter").isin(list(batches))))
+    ingested = materialize(ingested, "treasury", partition_by="quarter")
     flows = typed_flows(ingested, "quarter")
-    run.quarantine(flows.where("reference IS NULL"), "flows")
 
-    table = UpsertTable(spark, run.path("flows"), flows.drop("quarter").schema, _current_versions)
-    upsert_batches(table, flows.where("reference IS NOT NULL"), "quarter")
+    failed = workbook_outcomes(ingested).where("detail IS NOT NULL").select("file_name", "outcome", "detail", "quarter")
+    run.side_by_side(
+        lambda: replace_period(failed, run.path("quarantine/files"), "quarter", *batches),
+        lambda: replace_period(flows.where("reference IS NULL"), run.path("quarantine/flows"), "quarter", *batches),
+    )
+    table.upsert_batches(flows.where("reference IS NOT NULL"), "quarter", batches)
     return table.read().drop(*_VERSION)
 
 

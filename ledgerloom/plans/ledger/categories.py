@@ -22,9 +22,12 @@ def _with_terms(lines: DataFrame) -> DataFrame:
 
 
 def fit_category_model(lines: DataFrame) -> PipelineModel | None:
-    """Naive Bayes over the terms of the lines that have a category; ``None`` if there are none."""
+    """Naive Bayes over the terms of the lines that have a category; ``None`` if there are none.
+
+    Equal lines count once, so that a recurring journal doesn't drown out the rest of its category.
+    """
     labelled = _with_terms(lines.where("acct_category IS NOT NULL")).select("acct_category", "terms")
-    examples, seen = materialize_observed(labelled, "examples", rows=F.count("*"))
+    examples, seen = materialize_observed(labelled.distinct(), "examples", rows=F.count("*"))
     if not seen["rows"]:
         return None
     stages = [

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import is_unreadable, money_sum, try_amount
-from ledgerloom.operators import lookup_join
+from ledgerloom.functions import is_unreadable, money_sum, money_sum_if, try_amount, try_us_date
+from ledgerloom.operators import fill_dashes, first_fridays, lookup_join
 from ledgerloom.plans.ledger.journal import MEASURES, journal_rows, usd_lines
 from ledgerloom.plans.run import Run
-from ledgerloom.sources import LEDGER_DIMENSIONS
+from ledgerloom.sources import LEDGER_DIMENSIONS, load_table
 from ledgerloom.storage import materialize
 
 
@@ -54,3 +54,23 @@ def ledger_duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
         money_sum("usd").alias("usd_total"),
     )
     return invoices.where("size(je_numbers) > 1 AND invoice_key != ''")
+
+
+def ledger_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fiscal month and journal source, what was posted after the month's report had gone out.
+
+    That report goes out on the first Friday of the next fiscal month. Months not yet reported are left out.
+    """
+    calendar = load_table(spark, data_dir, "fiscal_calendar")
+    week_before = calendar.selectExpr("date_add(calendar_date, 7) AS run_date", "month_id AS period_name")
+    reports = first_fridays(calendar).join(week_before, "run_date").groupBy("period_name")
+    by_day = usd_lines(spark, data_dir).groupBy("period_name", "je_source", "posted_date")
+    days = by_day.agg(F.count("*").alias("lines"), money_sum("usd").alias("usd"))
+    dated = days.join(reports.agg(F.min("run_date").alias("reported_on")), "period_name")
+    dated = dated.withColumn("days_late", F.datediff(try_us_date("posted_date"), "reported_on"))
+    return fill_dashes(dated, "je_source").groupBy("period_name", "reported_on", "je_source").agg(
+        F.expr("sum(lines) AS line_count"),
+        F.expr("sum(if(days_late > 0, lines, 0)) AS late_lines"),
+        money_sum_if(F.expr("days_late > 0"), "usd").alias("late_usd"),
+        F.expr("greatest(max(days_late), 0) AS most_days_late"),
+    )

@@ -8,10 +8,10 @@ categories together, because a single category's months are too few and too nois
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import fully_matches, money_sum
+from ledgerloom.functions import MONEY_TOTAL, fully_matches, money_sum
 from ledgerloom.plans.ledger.journal import usd_lines
 from ledgerloom.plans.run import Run
 from ledgerloom.sinks import replacing_period
@@ -22,6 +22,9 @@ MONTHS_AHEAD = 3
 # A month counts this much, relative to the next one, toward a category's share.
 _DECAY = 0.9
 
+# A month is a one-off if it lies this many interquartile ranges outside its category's quartiles.
+_FENCE = 3
+
 
 def _month_number(period: str) -> int:
     return int(period[:4]) * 12 + int(period[4:]) - 1
@@ -41,11 +44,19 @@ def expected_totals(totals: dict[int, float], months: list[int]) -> list[float]:
     return (np.maximum(trend(wanted), amounts.min() / 2) * pattern[wanted % 3]).tolist()
 
 
+def _with_usual_spend(past: DataFrame) -> DataFrame:
+    """Add ``usual_usd``: the actual, pulled in where a one-off took it far from the category's other months."""
+    quartiles = F.percentile("actual_usd", [0.25, 0.75]).over(Window.partitionBy("acct_category"))
+    reach = f"{_FENCE} * greatest(q[1] - q[0], abs(q[1]) / 2)"
+    usual = F.expr(f"least(greatest(actual_usd, q[0] - {reach}), q[1] + {reach})").cast(MONEY_TOTAL)
+    return past.withColumn("q", quartiles).withColumn("usual_usd", usual)
+
+
 def forecast_categories(monthly: DataFrame, last_period: str) -> DataFrame:
     """Forecast, baseline and actual from stored rows of ``acct_category``, ``period_name`` and ``actual_usd``."""
-    past = monthly.where(F.col("period_name") <= last_period)
+    past = _with_usual_spend(monthly.where(F.col("period_name") <= last_period))
     # One number per month of history, whatever the size of the ledger.
-    history = past.groupBy("period_name").agg(F.sum("actual_usd")).collect()
+    history = past.groupBy("period_name").agg(F.sum("usual_usd")).collect()
     totals = {_month_number(period): float(total) for period, total in sorted(history)}
     last = _month_number(last_period)
     ahead = list(range(last + 1, last + 1 + MONTHS_AHEAD))
@@ -55,7 +66,7 @@ def forecast_categories(monthly: DataFrame, last_period: str) -> DataFrame:
     recent_total = sum(_DECAY ** (newest - month) * expected[month] for month in totals) or 1.0
     age = f"{newest} - (int(left(period_name, 4)) * 12 + int(right(period_name, 2)) - 1)"
     categories = past.groupBy("acct_category").agg(
-        (F.expr(f"sum(pow({_DECAY}, {age}) * actual_usd)") / recent_total).alias("share"),
+        (F.expr(f"sum(pow({_DECAY}, {age}) * usual_usd)") / recent_total).alias("share"),
         (F.sum("actual_usd").cast("double") / max(len(totals), 1)).alias("baseline_usd"),
     )
     periods = F.lit([f"{month // 12:04d}{month % 12 + 1:02d}" for month in ahead])

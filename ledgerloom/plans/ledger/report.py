@@ -21,7 +21,7 @@ from ledgerloom.operators import (
 from ledgerloom.plans.ledger.journal import MEASURES, USD, journal_rows
 from ledgerloom.plans.publishing import PeriodReport, Published
 from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.sinks import SHEET_ROW_LIMIT, Sheet, WorkbookStyle, replacing_period, write_workbooks
+from ledgerloom.sinks import SHEET_ROW_LIMIT, Sheet, WorkbookStyle, book_of, replacing_period, write_workbooks
 from ledgerloom.sources import LEDGER_DIMENSIONS, list_landing_files, load_table, tally_workbooks
 from ledgerloom.storage import store
 
@@ -135,8 +135,7 @@ def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sheet_totals(files: DataFrame) -> DataFrame:
     """What each sheet holds over all files of its book. The amounts are a sheet's only numbers."""
-    book = F.regexp_replace("file_name", r"( \([0-9]+\))?\.xlsx\z", "").alias("book")
-    return tally_workbooks(files).groupBy(book, "sheet_name").agg(
+    return tally_workbooks(files).groupBy(book_of("file_name").alias("book"), "sheet_name").agg(
         F.max_by("first_heading", "data_rows").alias("first_heading"),
         F.sum("data_rows").alias("data_rows"),
         money_sum("control_total").alias("usd_total"),

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import MONEY_TOTAL, alpha_slug, money_sum_if, try_amount
-from ledgerloom.operators import trailer_rows
+from ledgerloom.functions import MONEY_TOTAL, alpha_slug, fully_matches, money_sum_if, try_amount
+from ledgerloom.operators import broken_rules, flag_presence, lookup_join, trailer_rows
 from ledgerloom.plans.ledger import journal
 from ledgerloom.plans.subscriptions.delivery import subscribed_views
 from ledgerloom.plans.timecards import cards
@@ -17,6 +17,8 @@ from ledgerloom.sources import list_entries, load_table
 # What a total row shows in its descriptive columns.
 _TOTAL_MARK = "All"
 
+_ADDRESS_OR_NOTHING = r" *+(?:[^@\s,]++@[^@\s,.]++(?:\.[^@\s,.]++)++)? *+"
+
 
 def check_trailers(export: DataFrame, trailer_length: int, marker: str, measures: Sequence[str]) -> DataFrame:
     """Per file and measure, compare the sum of the body with the total that the trailer states."""
@@ -64,3 +66,22 @@ def burst_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_list("entry_name")).alias("entry_names"), F.sum("count").alias("entry_count")
     )
     return slugs.where("size(entry_names) > 1")
+
+
+def burst_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each ``problem`` of the hand-kept lists that would keep a mail or a review from happening."""
+    entries = load_table(spark, data_dir, "burst_lists")
+    named = entries.where("entry_name IS NOT NULL")
+    firsts = named.groupBy("list_name", "entry_name").agg(F.min("entry_id").alias("first_entry"))
+    groups = load_table(spark, data_dir, "group_members").selectExpr("group_name AS entry_name")
+    known = flag_presence(lookup_join(entries, firsts, ["list_name", "entry_name"], "left"), groups, "entry_name", "is_group")
+    addresses = F.split(F.concat_ws(";", "to_addr", "cc_addr", "wednesday_addr"), ";")
+    rules = {
+        "no name": "entry_name IS NULL",
+        "repeated name": "entry_id > first_entry",
+        "unknown group": "list_name = 'access' AND entry_name IS NOT NULL AND NOT is_group",
+        "no recipient": "list_name != 'access' AND to_addr IS NULL",
+        "no Wednesday recipient": "list_name = 'subscription' AND wednesday_addr IS NULL",
+        "malformed address": F.exists(addresses, lambda address: ~fully_matches(address, _ADDRESS_OR_NOTHING)),
+    }
+    return broken_rules(known, rules).select("entry_id", "list_name", "entry_name", "problem")

@@ -14,7 +14,7 @@ from ledgerloom.plans.ledger import report as ledger
 from ledgerloom.plans.ledger.journal import journal_rows
 from ledgerloom.plans.operations.schedule import due_reports
 from ledgerloom.plans.reconciliation import report as reconciliation
-from ledgerloom.plans.run import BUSINESS_DATE, Run, side_by_side
+from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.plans.timecards import burst as timecards
 from ledgerloom.plans.timecards.cards import time_cards
 from ledgerloom.sinks import WorkbookStyle
@@ -35,19 +35,18 @@ def styled_workbook_export(
     spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the five reports as they last fell due by ``run_date``, and list every sheet written with its style."""
-    out_dir = Run.start(spark, "styled_workbook_export", out_dir).out_dir
+    pack = Run.start(spark, "styled_workbook_export", out_dir)
     calendar = load_table(spark, data_dir, "fiscal_calendar")
     past = due_reports(calendar).where(F.col("run_date") <= F.lit(run_date))
     last_due = dict(past.groupBy("job_name").agg(F.max("run_date")).collect())
 
     def run(job: str, gate: str | None = None) -> Run:
-        return Run.start(spark, job, out_dir, last_due.get(gate, run_date))
+        return Run.start(spark, job, pack.out_dir, last_due.get(gate, run_date))
 
     def table(name: str) -> DataFrame:
         return load_table(spark, data_dir, name)
 
-    published = side_by_side(
-        spark,
+    published = pack.side_by_side(
         lambda: expenses.expense_report(run("expense_report", "expenses"), table("expense_pages")),
         lambda: reconciliation.publish_reconciliations(
             run("reconciliation_report", "reconciliation"), table("recon_export"), calendar

@@ -1,4 +1,4 @@
-"""The steps that the calendar-driven period reports share: quarantine, table, workbook, mail, archive."""
+"""The steps that reports share: quarantine, table, workbook, mail, archive."""
 
 from __future__ import annotations
 
@@ -9,12 +9,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import ROW_ORDER, select_layout, sort_report, with_positions
+from ledgerloom.operators import POSITION, select_layout, sort_report, with_positions
 from ledgerloom.plans.run import Run
 from ledgerloom.sinks import SUPPORT, Message, Sheet, WorkbookStyle, build_outbox, write_workbook
 from ledgerloom.storage import materialize_observed, store
 
 
+def store_in_order(rows: DataFrame, order: Sequence[str], path: str) -> DataFrame:
+    """Write a report's table sorted, and return its rows with their ``position``."""
+    return with_positions(store(sort_report(rows, order), path))
+
+
 class Published(NamedTuple):
     """A report's rows, and the workbooks written for it, if any."""
 
@@ -39,22 +44,28 @@ class PeriodReport:
         if period is None:
             return Published(self.sound_rows(lines))
         lines, seen = materialize_observed(lines, "lines", sound=F.expr("count_if(problem IS NULL)"))
-        run.quarantine(lines.where("problem IS NOT NULL"), "lines")
+        sound = self.sound_rows(lines)
+
+        def quarantine() -> None:
+            run.quarantine(lines.where("problem IS NOT NULL"), "lines")
+
         if not seen["sound"]:
+            quarantine()
             run.alert(self.title, f"No Data Available for {period}")
-            return Published(self.sound_rows(lines))
-
+            return Published(sound)
         with run.output("report") as folder:
-            table = store(sort_report(self.sound_rows(lines), self.order), f"{folder}/table")
-            sheets = [Sheet(sheet, with_positions(table), self.headings)]
-            files = write_workbook(stem, sheets, f"{folder}/workbooks", self.style)
-        delivery = Message(
+            table, _ = run.side_by_side(lambda: store_in_order(sound, self.order, f"{folder}/table"), quarantine)
+            files = write_workbook(stem, [Sheet(sheet, table, self.headings)], f"{folder}/workbooks", self.style)
+        run.queue(build_outbox(files, self._mail(period)), "file_name")
+        run.archive(files, once_per_run=True)
+        return Published(table.drop(POSITION), files)
+
+    def _mail(self, period: str | int) -> Message:
+        """One message per workbook, so that a continued report doesn't outgrow a mail."""
+        return Message(
             self.to_addr,
             f"{self.title} - {period}",
             f"The {self.title} for {period} is attached.",
             bcc_addr=SUPPORT,
             attachments=F.array(F.concat_ws("/", "folder", "file_name")),
         )
-        run.queue(build_outbox(files, delivery), "file_name")
-        run.archive(files, once_per_run=True)
-        return Published(table.drop(ROW_ORDER), files)

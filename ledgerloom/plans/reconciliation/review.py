@@ -7,8 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import MONEY_TOTAL, HtmlTable, age_days, fully_matches, try_amount, try_us_date
-from ledgerloom.operators import fill_dashes, group_digest_html, join_parts, part_subject
+from ledgerloom.functions import (
+    MONEY_TOTAL,
+    US_DATE,
+    US_DATETIME,
+    HtmlTable,
+    age_days,
+    fully_matches,
+    try_amount,
+    try_datetime,
+    try_us_date,
+)
+from ledgerloom.operators import broken_rules, fill_dashes, group_digest_html, join_parts, part_subject
 from ledgerloom.plans.reconciliation.report import BALANCE, REJECTS
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.sinks import SUPPORT, Message, build_outbox
@@ -91,3 +101,18 @@ def reconciliation_reviewer_digest(
         .withColumn("table_html", _OVERDUE_TABLE.around("lines"))
         .selectExpr("reviewer", "line_count AS item_count", "urgency_tier", "table_html")
     )
+
+
+def reconciliation_control_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each ``problem`` that an auditor would raise with how a reconciliation was signed off."""
+    shown = ("period_name", "reconciliation_id", "preparer", "reviewer")
+    state = ("status", "timeliness", "end_date", "actual_end_date")
+    reconciliations = load_table(spark, data_dir, "recon_export").select(*shown, *state).distinct()
+    closed_on = try_datetime("actual_end_date", [US_DATE, US_DATETIME]).cast("date")
+    rules = {
+        "signed off by its preparer": "preparer = reviewer",
+        "nobody to sign off": "reviewer IS NULL",
+        "closed without a date": F.expr("status = 'Closed'") & F.isnull(closed_on),
+        "late but shown on time": F.expr("timeliness = 'On Time'") & (closed_on > try_us_date("end_date")),
+    }
+    return broken_rules(reconciliations, rules).drop(*state)

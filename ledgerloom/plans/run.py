@@ -40,13 +40,6 @@ _ARCHIVE_SCHEMA = "folder string, file_name string, archive_name string, run_ts
 T = TypeVar("T")
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent steps as concurrent Spark jobs, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in started]
-
-
 @dataclass(frozen=True)
 class Run:
     spark: SparkSession
@@ -67,6 +60,12 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{self.job}/{name}"
 
+    def side_by_side(self, *steps: Callable[[], T]) -> list[T]:
+        """Run independent steps as concurrent Spark jobs, so that small ones don't leave the cluster idle."""
+        with ThreadPoolExecutor(len(steps)) as pool:
+            started = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
     def output(self, name: str) -> AbstractContextManager[str]:
         """A folder that becomes this run's share of ``name``, in place of any earlier try's."""
         return replacing_period(self.spark, self.path(name), "run", self.stamp)

@@ -7,8 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import HtmlList, full_name, money_sum, money_sum_if, try_us_date
+from ledgerloom.functions import HtmlList, full_name, money_sum, money_sum_if, try_amount, try_us_date
 from ledgerloom.operators import (
+    broken_rules,
     fill_dashes,
     filter_date_range,
     group_digest_html,
@@ -60,3 +61,19 @@ def timecard_missing_digest(
     run.queue(build_outbox(parts, message), "supervisor_num", "part_no")
     digests = join_parts(parts, ["supervisor_num", "supervisor_name"]).withColumn("list_html", _NAME_LIST.around("lines"))
     return digests.selectExpr("supervisor_num", "supervisor_name", "line_count AS missing_count", "list_html")
+
+
+def timecard_exceptions(spark: SparkSession, data_dir: str, most_hours: int = 12) -> DataFrame:
+    """List each ``problem`` with an employee's cards for a day, to be corrected before the weekly burst."""
+    cards = time_cards(spark, data_dir).withColumn("hours", try_amount("measure_value"))
+    days = cards.groupBy("employee_num", try_us_date("time_card_dt").alias("worked_on")).agg(
+        F.count("*").alias("card_count"), F.count("hours").alias("readable"), money_sum("hours").alias("hours")
+    )
+    rules = {
+        "no employee": "employee_num IS NULL",
+        "unreadable day": "worked_on IS NULL",
+        "unreadable hours": "readable < card_count",
+        "negative day": "hours < 0",
+        "overlong day": f"hours > {most_hours} AND employee_num IS NOT NULL AND worked_on IS NOT NULL",
+    }
+    return broken_rules(days, rules).drop("readable")

@@ -17,5 +17,5 @@ from ledgerloom.sinks.tables import (
     run_stamp,
     run_stamp_column,
 )
-from ledgerloom.sinks.upserts import UpsertTable, upsert_batches
-from ledgerloom.sinks.workbooks import SHEET_ROW_LIMIT, Sheet, write_workbook, write_workbooks
+from ledgerloom.sinks.upserts import UpsertTable
+from ledgerloom.sinks.workbooks import SHEET_ROW_LIMIT, Sheet, book_of, write_workbook, write_workbooks

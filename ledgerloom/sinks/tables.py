@@ -66,9 +66,10 @@ def current_periods(spark: SparkSession, path: str) -> dict[str, str]:
 
 def read_periods(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The rows in force in a table divided by period. Give ``schema`` if it may have none."""
-    folders = current_periods(spark, path).values()
-    rows = spark.read.load(list(folders), "parquet", schema, **({"basePath": path} if folders else {}))
-    return rows.select(*schema.names) if schema else rows.drop("edition")
+    folders = list(current_periods(spark, path).values())
+    if schema is None:
+        return spark.read.option("basePath", path).parquet(*folders).drop("edition")
+    return storage.scan(spark, schema, folders, basePath=path).select(*schema.names)
 
 
 def run_stamp(run_ts: datetime) -> str:
@@ -93,7 +94,7 @@ def append_history(df: DataFrame, path: str, *runs: datetime) -> DataFrame:
 
 def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table made by :func:`append_once`, which is empty before the first append."""
-    return spark.read.schema(schema).parquet(*([path] if storage.exists(spark, path) else []))
+    return storage.scan(spark, schema, [path] if storage.exists(spark, path) else [])
 
 
 def append_once(df: DataFrame, path: str, keys: Sequence[str]) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.sinks.editions import committed_editions, new_edition
+from ledgerloom.storage import scan
 
 _COMPACTED = "compacted"
 
@@ -37,7 +38,7 @@ class UpsertTable:
     def _commit(self, rows: DataFrame, label: str) -> DataFrame:
         with new_edition(self.spark, self.path, label) as folder:
             rows.write.parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return scan(self.spark, self.schema, [folder])
 
     def merged_batches(self) -> set[str]:
         """The names of the batches that are in the table."""
@@ -55,19 +56,21 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         folders = self._in_force()
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        rows = scan(self.spark, self.schema, folders)
         return (self.merge(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
+    def pending_batches(self, inputs: DataFrame, batch_column: str, identity: Sequence[str]) -> dict[object, str]:
+        """Divide ``inputs`` by the few values of ``batch_column``, and name the batches still to merge.
 
-def upsert_batches(table: UpsertTable, rows: DataFrame, batch_column: str) -> None:
-    """Merge stored ``rows`` into ``table``, one batch for each of the few values of ``batch_column``.
-
-    A batch is named after its value and a checksum of its rows. So a restart skips the batches that
-    are in, but merges one again that has gained rows since.
-    """
-    checksum = F.sum(F.xxhash64(*table.schema.names).cast("decimal(38,0)"))
-    done = table.merged_batches()
-    for value, total in sorted(rows.groupBy(batch_column).agg(checksum).collect()):
-        name = f"{value}_{total}"
-        if name not in done:
-            table.upsert(rows.where(F.col(batch_column) == value).select(*table.schema.names), name)
+        A name holds a checksum of the batch's ``identity`` columns. So a restart skips the batches that
+        are in without reading their content, but takes one up again that has grown since.
+        """
+        checksums = inputs.groupBy(batch_column).agg(F.sum(F.xxhash64(*identity).cast("decimal(38,0)")))
+        names = {value: f"{value}_{checksum}" for value, checksum in sorted(checksums.collect())}
+        merged = self.merged_batches()
+        return {value: name for value, name in names.items() if name not in merged}
+
+    def upsert_batches(self, rows: DataFrame, batch_column: str, batches: Mapping[object, str]) -> None:
+        """Merge the stored ``rows`` of pending batches, each on its own, so that a stop loses one at most."""
+        for value, name in batches.items():
+            self.upsert(rows.where(F.col(batch_column) == value).select(*self.schema.names), name)

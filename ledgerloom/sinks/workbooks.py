@@ -43,6 +43,11 @@ class Sheet:
     title_column: str | None = None
 
 
+def book_of(file_name: str) -> Column:
+    """The book that a file, or one of its continuations, belongs to."""
+    return F.regexp_replace(file_name, r"(?i)( \([0-9]+\))?\.xlsx\z", "")
+
+
 def _valid_title(title: str) -> Column:
     """Sheet names have at most 31 UTF-16 units, no ``[]:*?/\\`` and no apostrophe at either end."""
     allowed = F.regexp_replace(title, r"[\[\]:*?/\\\p{Cntrl}\x{FFFE}-\x{10FFFF}]", "_")

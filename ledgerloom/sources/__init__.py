@@ -10,7 +10,14 @@ from ledgerloom.sources.controls import (
 )
 from ledgerloom.sources.drive import is_waiting, list_landing_files, open_drive, stream_drive
 from ledgerloom.sources.exports import ingest_export_files, scan_export_csv, with_row_ordinal
-from ledgerloom.sources.rowsets import PAGE_KEY, ingest_rowset_xml, read_pages, rowset_cells, unreadable_pages
+from ledgerloom.sources.rowsets import (
+    PAGE_KEY,
+    ingest_rowset_xml,
+    read_pages,
+    rowset_cells,
+    schema_headings,
+    unreadable_pages,
+)
 from ledgerloom.sources.tables import LEDGER_DIMENSIONS, RECONCILIATION_DIMENSIONS, load_table, stream_table
 from ledgerloom.sources.warehouse import Ranges, conform, scan_sql
 from ledgerloom.sources.workbooks import (

@@ -44,7 +44,7 @@ def list_landing_files(spark: SparkSession, root: str, folder: str, extension: s
     if storage.exists(spark, path):
         files = spark.read.format("binaryFile").load(path)
     else:
-        files = spark.createDataFrame([], _BINARY_FILE)
+        files = storage.scan(spark, _BINARY_FILE, [])
     drive = _as_drive(files, folder)
     return drive.where(is_waiting(extension)) if extension else drive
 

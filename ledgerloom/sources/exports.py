@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.functions import csv_fields, csv_records, utf8_text
 from ledgerloom.functions.columns import quoted
+from ledgerloom.operators import select_layout
 from ledgerloom.operators.ordering import POSITION, ROW_ORDER, positions_from_slices
 from ledgerloom.storage import materialize
 
@@ -37,16 +37,16 @@ def scan_export_csv(
     null_tokens: Sequence[str] = (),
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read headed CSV files of any size; a file whose headings differ from ``headings`` fails the job.
+    """Read the ``headings`` of CSV files of any size, which must all have the same heading row.
 
     An empty field is null, and so is each of ``null_tokens``. An empty file has no rows. Set
     ``multi_line`` if fields hold line breaks; each file is then read by a single task.
     """
-    schema = StructType([StructField(heading, StringType()) for heading in headings])
-    scan = spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    rows = with_row_ordinal(scan)
-    columns = {heading: F.col(quoted(heading)) for heading in headings}
-    return rows.withColumns({name: F.when(~text.isin("", *null_tokens), text) for name, text in columns.items()})
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line, mode="FAILFAST")
+    has_heading_row = not spark.read.text(path).where("value != ''").isEmpty()
+    scan = reader.csv(path, None if has_heading_row else ", ".join(f"{quoted(name)} string" for name in headings))
+    rows = with_row_ordinal(select_layout(scan, headings))
+    return rows.replace(["", *null_tokens], None)
 
 
 def ingest_export_files(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:

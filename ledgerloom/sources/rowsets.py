@@ -39,7 +39,7 @@ def _is_well_formed(document: str, parsed: str) -> Column:
     return F.isnotnull(document) & F.isnull(f"{parsed}.damaged") & nothing_follows
 
 
-def _headings(schema: str) -> Column:
+def schema_headings(schema: str) -> Column:
     """The ``columnHeading`` attributes, however deep they lie; the XML parser resolves their entities."""
     uncommented = F.regexp_replace(schema, r"(?s)<!--.*?-->", "")
     values = F.regexp_extract_all(uncommented, F.lit(r"""columnHeading\s*=\s*("[^"]*"|'[^']*')"""), 1)
@@ -64,7 +64,7 @@ def read_pages(pages: DataFrame, headings: Sequence[str] | None = None) -> DataF
         {
             "schema": _parse("schema_xml", "unused string"),
             "page": _parse("page_xml", "Row array<map<string, string>>"),
-            "own": _headings("schema_xml"),
+            "own": schema_headings("schema_xml"),
         }
     )
     problem = F.when(~_is_well_formed("schema_xml", "schema"), "unreadable schema").when(

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -43,29 +46,41 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path under ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave that setting out; it then uses its temporary folder.
-    """
+def _shared_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.gettempdir()
-    return f"{root.rstrip('/')}/ledgerloom-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    if not root and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return (root or tempfile.gettempdir()).rstrip("/")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path on the shared storage."""
+    return f"{_shared_root(spark)}/ledgerloom-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+
+
+def scan(spark: SparkSession, schema: StructType | str, paths: Sequence[str], **options: str) -> DataFrame:
+    """Read Parquet of a known schema, which spares a look at the files. No paths give no rows."""
+    if paths:
+        return spark.read.schema(schema).options(**options).parquet(*paths)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
 def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a path that doesn't exist yet, and return a scan of it."""
     df.write.parquet(path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return scan(df.sparkSession, df.schema, [path])
 
 
 def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Compute ``df`` once into a scratch table, which outlives any executor."""
-    return store(df, scratch_path(df.sparkSession, label), partition_by)
+    """Compute ``df`` once into a scratch table, which outlives any executor but not the application."""
+    path = scratch_path(df.sparkSession, label)
+    stored = store(df, path, partition_by)
+    filesystem, own_folder = _locate(df.sparkSession, path)
+    filesystem.deleteOnExit(own_folder)
+    return stored
 
 
 def materialize_observed(df: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:

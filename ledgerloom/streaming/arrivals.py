@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import lookup_join
 from ledgerloom.plans.feeds import customs, treasury
-from ledgerloom.plans.feeds.landing import record_outcomes
+from ledgerloom.plans.feeds.replay import TreasuryStore
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.plans.subscriptions import delivery
 from ledgerloom.sinks import append_once
-from ledgerloom.sources import CONVERTED, is_waiting, list_dashboards, manifest_lines, stream_drive, workbook_outcomes
+from ledgerloom.sources import is_waiting, list_dashboards, manifest_lines, stream_drive
 from ledgerloom.storage import materialize
 from ledgerloom.streaming.incremental import ingest_incremental, keep_current
 
@@ -23,14 +23,12 @@ def treasury_feed_stream(
 ) -> DataFrame:
     """Convert the treasury workbooks that have landed since the last call, and return the rows of all so far.
 
-    A stream never reads a file twice; workbooks that failed are for ``replay_failed_files``.
+    A stream never reads a file twice; workbooks that failed are for ``failed_file_replay``.
     """
-    run = Run.start(spark, "treasury_feed_stream", out_dir, run_date)
+    store = TreasuryStore.open(spark, out_dir, run_date)
     arrivals = stream_drive(spark, data_dir, treasury.LANDING).where(is_waiting(".xlsx"))
-    ingested = ingest_incremental(arrivals, treasury.ingest_treasury, run.path("rows"), run.path("progress"))
-    record_outcomes(run, ingested)
-    run.archive(workbook_outcomes(ingested).where(F.col("outcome") == CONVERTED))
-    return treasury.feed_rows(ingested)
+    ingest_incremental(arrivals, store.convert, store.run.path("progress"))
+    return store.rows()
 
 
 def customs_archive_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

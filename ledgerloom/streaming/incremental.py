@@ -41,16 +41,12 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
     query.awaitTermination()
 
 
-def ingest_incremental(
-    arrivals: DataFrame, transform: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str
-) -> DataFrame:
-    """Append ``transform`` of the new ``arrivals`` to the Parquet table ``sink``, and return the whole table.
+def ingest_incremental(arrivals: DataFrame, take_in: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Hand the ``arrivals`` that ``checkpoint`` hasn't seen to ``take_in``, batch by batch.
 
-    Spark's file sink commits each batch to a log, so files of a batch that broke off are never read.
+    After a crash the last batch is handed over again, so ``take_in`` must bear being repeated.
     """
-    spark, rows = arrivals.sparkSession, transform(arrivals)
-    _catch_up(spark, rows.writeStream.format("parquet").option("path", sink), checkpoint)
-    return spark.read.schema(rows.schema).parquet(sink)
+    _catch_up(arrivals.sparkSession, arrivals.writeStream.foreachBatch(lambda batch, _: take_in(batch)), checkpoint)
 
 
 def keep_current(

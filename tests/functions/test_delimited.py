@@ -18,6 +18,8 @@ def parse(text):
 def test_records_and_fields(spark):
     cases = {
         "": [],
+        "\ufeff": [],
+        '\ufeff"a,b"\n\ufeff': [["a,b"], ["\ufeff"]],
         "\n\r\n": [],
         'a,"b\r\n""c""",\r\n\r\n,': [["a", 'b\r\n"c"', None], [None, None]],
         '5" disk, NA \n""': [['5" disk', " NA "], [None]],
@@ -40,6 +42,6 @@ def test_agrees_with_the_standard_library_both_ways(spark, records):
     assert list(csv.reader(io.StringIO(written, newline=""))) == records
 
 
-def test_bytes_lose_their_byte_order_mark_and_never_fail(spark):
+def test_decoding_never_fails(spark):
     # The second value is deliberately broken UTF-8, made up for this test.
-    assert_maps(spark, utf8_text, {b"\xef\xbb\xbfa": "a", b"a\xffb": "a\ufffdb", None: ""}, "binary")
+    assert_maps(spark, utf8_text, {b"\xc3\xa9": "é", b"a\xffb": "a\ufffdb", None: ""}, "binary")

@@ -6,14 +6,15 @@ from pathlib import Path
 from ledgerloom.plans.access.review import access_review, access_review_digest
 from ledgerloom.plans.access.roster import group_roster_merge
 from ledgerloom.plans.feeds import customs, general_ledger, treasury
-from ledgerloom.plans.feeds.replay import replay_failed_files, replay_status, stored_tries
+from ledgerloom.plans.feeds.replay import TreasuryStore, failed_file_replay
 from ledgerloom.plans.subscriptions.delivery import subscription_export_matrix, subscription_outbox
 from ledgerloom.plans.timecards.burst import timecard_burst, timecard_mail_burst, timecard_page_plan
 from ledgerloom.plans.timecards.labor import timecard_missing_digest
 from ledgerloom.sinks import SUPPORT, read_periods
+from ledgerloom.streaming.arrivals import treasury_feed_stream
 from tests.inputs import drive_file, export_file, listed, timecard_file
 from tests.outputs import archived, current_files, current_workbooks, outbox
-from tests.support import assert_rows, frame
+from tests.support import assert_rows
 from tests.workbooks import workbook
 
 FLOWS = workbook(["Update time", "Flow"], [datetime(2024, 5, 7, 8, 9, 10), '+A-"B"'])
@@ -153,9 +154,15 @@ def test_only_failed_treasury_workbooks_are_tried_again(spark, tmp_path, out_dir
     assert written == [(name, ',," +A -""B""",,,,,08:09:10') for name in ("a.csv", "b.csv")]
 
 
-def test_a_replay_stores_no_file_twice(spark, out_dir):
-    for late in (FLOWS[:100], FLOWS, FLOWS):
-        files = [("prompt", FLOWS), ("late", late), ("wrong", workbook(["Flow"]))]
-        replay_failed_files(frame(spark, files, "file_name string, file_bytes binary"), out_dir)
-    assert_rows(replay_status(spark, out_dir), [("prompt", 1, 1, 1), ("late", 2, 2, 1), ("wrong", 3, None, 0)])
-    assert stored_tries(spark, out_dir).where("run_no = 3").first().detail == "No column Update time"
+def test_the_replay_takes_up_what_the_stream_could_not_convert(spark, tmp_path, out_dir):
+    landing = tmp_path / "treasury"
+    landing.mkdir()
+    for name, content in {"prompt": FLOWS, "late": FLOWS[:100], "wrong": workbook(["Flow"])}.items():
+        (landing / f"{name}.xlsx").write_bytes(content)
+    assert treasury_feed_stream(spark, str(tmp_path), out_dir=out_dir).count() == 1
+
+    (landing / "late.xlsx").write_bytes(FLOWS)
+    for _ in range(2):
+        status = failed_file_replay(spark, str(tmp_path), out_dir=out_dir)
+    assert_rows(status, [("prompt.xlsx", 1, 1, 1), ("late.xlsx", 2, 2, 1), ("wrong.xlsx", 3, None, 0)])
+    assert TreasuryStore.open(spark, out_dir).tries().where("run_no = 3").first().detail == "No column Update time"

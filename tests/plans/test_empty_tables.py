@@ -6,6 +6,6 @@ from ledgerloom.jobs import JOBS
 @pytest.mark.parametrize("job", JOBS)
 def test_every_job_runs_on_empty_tables(spark, data, job):
     result = JOBS[job](spark, data.path)
-    if job == "styled_workbook_export":
+    if "data_rows" in result.columns:
         result = result.where("data_rows > 0")
     assert result.collect() == []

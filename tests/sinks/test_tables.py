@@ -65,8 +65,8 @@ def test_upserts_survive_failures_and_compaction(spark, totals):
 
 def test_batches_that_are_in_are_skipped(spark, totals):
     rows = frame(spark, [("a", 1, "q1"), ("a", 2, "q2")], "key string, n long, quarter string")
-    sinks.upsert_batches(totals, rows.where("quarter = 'q1'"), "quarter")
-    sinks.upsert_batches(totals, rows, "quarter")
+    for arrived in (rows.where("quarter = 'q1'"), rows):
+        totals.upsert_batches(arrived, "quarter", totals.pending_batches(arrived, "quarter", ["key", "n"]))
     assert_rows(totals.read(), [("a", 3)])
 
 

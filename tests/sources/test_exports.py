@@ -24,9 +24,15 @@ def test_row_positions_do_not_depend_on_how_files_are_split(spark, tmp_path, spl
     assert_rows(body, expected + [("short.csv", 1, "0001", None), ("short.csv", 2, "0002", None)])
 
 
-def test_a_scanned_file_with_other_headings_fails(spark, tmp_path):
+@pytest.mark.parametrize("other, error", [("A,B\n1,2\n", "header does not conform"), ("B,A\n1,2,3\n", "Malformed")])
+def test_scanned_files_may_order_their_columns_freely_but_must_agree(spark, tmp_path, other, error):
+    assert scan_export_csv(spark, str(tmp_path), ["A", "B"]).count() == 0
     (tmp_path / "a.csv").write_text("B,A\n1,2\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    assert scan_export_csv(spark, str(tmp_path), ["A", "B"]).first()[1:] == (1, "2", "1")
+    with pytest.raises(LayoutError, match="lacks the columns C"):
+        scan_export_csv(spark, str(tmp_path), ["A", "C"])
+    (tmp_path / "b.csv").write_text(other)
+    with pytest.raises(Exception, match=error):
         scan_export_csv(spark, str(tmp_path), ["A", "B"])
 
 

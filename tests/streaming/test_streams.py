@@ -87,8 +87,8 @@ def test_treasury_workbooks_are_converted_once_as_they_land(spark, small_data, t
         for file in wave:
             if file["folder"] == "treasury":
                 (landing / file["file_name"]).write_bytes(file["file_bytes"] or b"")
-        stored = set(Path(out_dir, "treasury_feed_stream/rows").glob("*.parquet"))
+        stored = set(Path(out_dir).rglob("*.parquet"))
         rows = treasury_feed_stream(spark, str(tmp_path), out_dir=out_dir)
-    assert set(Path(out_dir, "treasury_feed_stream/rows").glob("*.parquet")) == stored
+    assert set(Path(out_dir).rglob("*.parquet")) == stored
     assert_rows(rows, treasury_feed(spark, small_data))
     assert len(archived(spark, out_dir)) == rows.select("file_name").distinct().count()
