@@ -54,7 +54,7 @@ def area_under_roc(df: DataFrame, probability: str, outcome: str, steps: int = 1
         .agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
     )
     wins = """aggregate(sort_array(collect_list(struct(bin, hits, misses))), struct(0D AS wins, 0D AS below),
-        (sofar, bin) -> struct(sofar.wins + bin.hits * (sofar.below + bin.misses / 2), sofar.below + bin.misses)).wins"""
+        (s, bin) -> struct(s.wins + bin.hits * (s.below + bin.misses / 2), s.below + bin.misses)).wins"""
     return bins.selectExpr(
         "coalesce(sum(hits + misses), 0) AS cases", f"try_divide({wins}, double(sum(hits)) * sum(misses)) AS auc"
     )

@@ -33,7 +33,8 @@ def list_group_admins(roster: DataFrame, sep: str = ";") -> DataFrame:
     """
     address = concat_text("user_id", F.lit("@"), "email_domain").alias("address")
     admins = roster.where("is_admin = 'true' AND group_name IS NOT NULL").groupBy("group_name", address).count()
-    addresses = "flatten(transform(sort_array(collect_list(struct(address, count))), a -> array_repeat(a.address, int(a.count))))"
+    in_order = "sort_array(collect_list(struct(address, count)))"
+    addresses = f"flatten(transform({in_order}, admin -> array_repeat(admin.address, int(admin.count))))"
     return admins.groupBy("group_name").agg(
         F.array_join(F.expr(addresses), sep).alias("group_admin"), F.sum("count").alias("admin_count")
     )
@@ -57,7 +58,8 @@ def merge_roster(roster: DataFrame, intake: DataFrame) -> DataFrame:
     kind = """CASE WHEN change IS NULL THEN 'unchanged'
         WHEN change_kind IS NULL OR change_kind = 'added' AND member_since <=> change.created_at THEN 'added'
         ELSE 'confirmed' END AS change_kind"""
-    return staying.selectExpr(*_MEMBERSHIP, "if(change_kind IS NULL, change.created_at, member_since) AS member_since", kind)
+    since = "if(change_kind IS NULL, change.created_at, member_since) AS member_since"
+    return staying.selectExpr(*_MEMBERSHIP, since, kind)
 
 
 def group_roster_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

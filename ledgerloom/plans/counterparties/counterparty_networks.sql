@@ -1,6 +1,7 @@
 WITH RECURSIVE named AS (
     SELECT nullif(regexp_replace(lower(company_name), '\PL', '', 'g'), '') AS one,
-        if(extract_name = 'party', nullif(regexp_replace(lower(primary_company_name), '\PL', '', 'g'), ''), NULL) AS other
+        if(extract_name = 'party', nullif(regexp_replace(lower(primary_company_name), '\PL', '', 'g'), ''), NULL)
+            AS other
     FROM counterparties
 ), pairs AS (
     SELECT one, other FROM named UNION SELECT other, one FROM named

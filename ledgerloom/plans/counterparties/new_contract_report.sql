@@ -1,6 +1,7 @@
 WITH typed AS (
     SELECT *,
-        if(regexp_full_match(created_on, '\d\d?/\d\d?/\d{4}'), try_strptime(created_on, '%m/%d/%Y'), NULL)::DATE AS created,
+        if(regexp_full_match(created_on, '\d\d?/\d\d?/\d{4}'),
+            try_strptime(created_on, '%m/%d/%Y'), NULL)::DATE AS created,
         if(regexp_full_match(activated_on, '\d\d?/\d\d?/\d{4} \d\d?:\d\d:\d\d'),
             try_strptime(activated_on, '%m/%d/%Y %H:%M:%S'), NULL) AS activated
     FROM counterparties

@@ -125,7 +125,8 @@ class CounterpartyReport(NamedTuple):
 
 def _store_extract(run: Run, counterparties: DataFrame, name: str) -> DataFrame:
     extract = EXTRACTS[name]
-    selected = select_layout(filter_by_params(counterparties, {"extract_name": name}), [c for c, _, _ in extract.layout])
+    sources = [source for source, _, _ in extract.layout]
+    selected = select_layout(filter_by_params(counterparties, {"extract_name": name}), sources)
     rows = rename_columns(selected, list(extract.headings))
     if extract.dates:
         typed = {column: read(column) for column, read in extract.dates.items()}

@@ -9,7 +9,8 @@ WITH expected AS (
 )
 SELECT run_date, window_start, window_end, file_name, found,
     if(found, 'expenses@mail.example', 'support@mail.example') AS to_addr,
-    if(found, 'New version of Expenses is available', 'Action Required: Report Generation Failed - Expenses') AS subject,
-    if(found, concat(file_name, ' holds the expense reports submitted from ', window_start, ' to ', window_end, '.'),
+    if(found, 'New version of Expenses is available',
+        'Action Required: Report Generation Failed - Expenses') AS subject,
+    if(found, concat(file_name, ' holds the expenses submitted from ', window_start, ' to ', window_end, '.'),
         'File Not Found: ' || file_name) AS body
 FROM checked

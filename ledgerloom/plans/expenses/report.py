@@ -143,7 +143,7 @@ def expense_report_notice(
     ready = Message(
         READERS,
         f"New version of {TITLE} is available",
-        F.expr("concat(file_name, ' holds the expense reports submitted from ', window_start, ' to ', window_end, '.')"),
+        F.expr("concat(file_name, ' holds the expenses submitted from ', window_start, ' to ', window_end, '.')"),
     )
     missing = Message(
         SUPPORT, f"Action Required: Report Generation Failed - {TITLE}", F.expr("'File Not Found: ' || file_name")

@@ -47,7 +47,9 @@ def expense_period_replace(
     for run_date in run_dates:
         start, end, _ = window_on(spark, run_date)
         seen = filter_date_range(daily, "submitted", start, end).where(F.col("fetched") < F.lit(run_date))
-        totals = seen.groupBy("er_number").agg(F.sum("lines").alias("line_count"), money_sum("usd").alias("approved_usd"))
+        totals = seen.groupBy("er_number").agg(
+            F.sum("lines").alias("line_count"), money_sum("usd").alias("approved_usd")
+        )
         report = totals.withColumns({"window_start": F.lit(start), "window_end": F.lit(end)})
         replace_period(report, path, "window_start", start)
     return read_periods(spark, path, StructType.fromDDL(_STORE_SCHEMA))

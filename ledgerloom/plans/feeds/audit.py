@@ -25,7 +25,7 @@ def feed_ingest_audit(
 ) -> DataFrame:
     """Say for every waiting workbook whether it converts, why not, and how its feed stands in all."""
     files = waiting_workbooks(spark, data_dir, *_REQUIRED_HEADINGS)
-    sized = files.selectExpr("folder", "file_name", "file_bytes", "bigint(coalesce(length(file_bytes), 0)) AS size_bytes")
+    sized = files.withColumn("size_bytes", F.expr("bigint(coalesce(length(file_bytes), 0))"))
     required = F.coalesce(
         *(F.when(F.col("folder") == folder, F.lit(headings)) for folder, headings in _REQUIRED_HEADINGS.items())
     )

@@ -128,7 +128,8 @@ def customs_processed_digest(
     mail = Message(READERS, part_subject(F.expr("'Customs load ' || manifest_name")), F.col("body"))
     run = Run.start(spark, "customs_processed_digest", out_dir, run_date)
     run.queue(build_outbox(processed_digest(manifests, parts), mail), "manifest_name", "part_no")
-    return processed_digest(manifests, join_parts(parts, ["manifest_name"])).select("manifest_name", "file_count", "body")
+    digests = processed_digest(manifests, join_parts(parts, ["manifest_name"]))
+    return digests.select("manifest_name", "file_count", "body")
 
 
 def customs_file_status(spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE) -> DataFrame:

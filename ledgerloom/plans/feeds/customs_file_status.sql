@@ -1,6 +1,7 @@
 WITH workbooks AS (
     SELECT file_name AS workbook_name, modified_at,
-        if(file_name LIKE '%.xlsx' AND file_name NOT ILIKE '%.xlsx.xlsx', file_name[:-6], file_name) || '.csv' AS csv_name
+        if(file_name LIKE '%.xlsx' AND file_name NOT ILIKE '%.xlsx.xlsx', file_name[:-6], file_name)
+            || '.csv' AS csv_name
     FROM drive_files
     WHERE folder = 'customs' AND file_name ILIKE '%.xlsx' AND NOT starts_with(file_name, '~$')
 )

@@ -57,7 +57,8 @@ class TreasuryStore:
         pending = lookup_join(files, self._converted(), ["folder", "file_name"], "left_anti")
         ingested = materialize(ingest_treasury(pending), "treasury")
         run_no = len(committed_editions(spark, self._path)) + 1
-        tries = workbook_outcomes(ingested).selectExpr(f"{run_no} AS run_no", "folder", "file_name", "outcome", "detail")
+        outcomes = workbook_outcomes(ingested)
+        tries = outcomes.select(F.lit(run_no).alias("run_no"), "folder", "file_name", "outcome", "detail")
         with new_edition(spark, self._path) as folder:
             self.run.side_by_side(
                 lambda: tries.write.parquet(f"{folder}/tries"),

@@ -1,5 +1,6 @@
 WITH vendors AS (
-    SELECT fiscal_year, coalesce(budget_owner, '-') AS budget_owner, ap_vendor_number, min(ap_vendor_name) AS vendor_name,
+    SELECT fiscal_year, coalesce(budget_owner, '-') AS budget_owner, ap_vendor_number,
+        min(ap_vendor_name) AS vendor_name,
         count(DISTINCT ap_invoice_number) AS invoice_count, sum(usd)::DECIMAL(28, 2) AS usd_total
     FROM ${usd_lines}
     WHERE ap_vendor_number IS NOT NULL

@@ -10,4 +10,6 @@ WITH nodes AS (
 )
 SELECT *, (sum(usd_total) OVER node)::DECIMAL(28, 2) AS usd_year_to_date
 FROM nodes
-WINDOW node AS (PARTITION BY fiscal_year, segment_id, total_unit_id, major_unit_id, business_unit_id ORDER BY period_name)
+WINDOW node AS (
+    PARTITION BY fiscal_year, segment_id, total_unit_id, major_unit_id, business_unit_id ORDER BY period_name
+)

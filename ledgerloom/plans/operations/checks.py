@@ -27,7 +27,8 @@ def check_trailers(export: DataFrame, trailer_length: int, marker: str, measures
     rows = export.select("source_file", "row_ord", "measure_name", amount, is_total)
     is_measure = [F.col("measure_name") == name for name in measures]
     sums = F.array(*(money_sum_if(wanted, "amount") for wanted in is_measure))
-    stated = F.array(*(F.max_by("amount", F.when(wanted & F.col("is_total"), F.col("row_ord"))) for wanted in is_measure))
+    total_row = F.expr("if(is_total, row_ord, NULL)")
+    stated = F.array(*(F.max_by("amount", F.when(wanted, total_row)) for wanted in is_measure))
 
     # The body is the whole file less its trailer, so the rows themselves never have to be joined.
     files = rows.groupBy("source_file").agg(sums.alias("file_sums"))
@@ -35,7 +36,8 @@ def check_trailers(export: DataFrame, trailer_length: int, marker: str, measures
     trailers = trailers.agg(
         sums.alias("trailer_sums"), stated.alias("stated"), F.expr("int(count_if(NOT is_total)) AS lost_rows")
     )
-    measured = files.join(trailers, "source_file").select("*", F.posexplode(F.lit(list(measures))).alias("i", "measure_name"))
+    each_measure = F.posexplode(F.lit(list(measures))).alias("i", "measure_name")
+    measured = files.join(trailers, "source_file").select("*", each_measure)
     return measured.selectExpr(
         "source_file",
         "measure_name",
@@ -74,7 +76,8 @@ def burst_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     named = entries.where("entry_name IS NOT NULL")
     firsts = named.groupBy("list_name", "entry_name").agg(F.min("entry_id").alias("first_entry"))
     groups = load_table(spark, data_dir, "group_members").selectExpr("group_name AS entry_name")
-    known = flag_presence(lookup_join(entries, firsts, ["list_name", "entry_name"], "left"), groups, "entry_name", "is_group")
+    with_firsts = lookup_join(entries, firsts, ["list_name", "entry_name"], "left")
+    known = flag_presence(with_firsts, groups, "entry_name", "is_group")
     addresses = F.split(F.concat_ws(";", "to_addr", "cc_addr", "wednesday_addr"), ";")
     rules = {
         "no name": "entry_name IS NULL",

@@ -42,7 +42,10 @@ def due_reports(calendar: DataFrame) -> DataFrame:
         "sales_ledger": first_fridays(calendar),
     }
     return append_pages(
-        *(due.selectExpr("run_date", f"'{job}' AS job_name", "string(period) AS period_value") for job, due in gates.items())
+        *(
+            due.selectExpr("run_date", f"'{job}' AS job_name", "string(period) AS period_value")
+            for job, due in gates.items()
+        )
     )
 
 

@@ -62,7 +62,10 @@ def reconciliation_balance_movement(spark: SparkSession, data_dir: str) -> DataF
     # An account is down to one row a month by now, so this window is small.
     by_month = Window.partitionBy("reconciliation_account_id").orderBy("period_name")
     compared = balances.withColumns(
-        {"previous_period": F.lag("period_name").over(by_month), "previous_balance": F.lag("balance_amount").over(by_month)}
+        {
+            "previous_period": F.lag("period_name").over(by_month),
+            "previous_balance": F.lag("balance_amount").over(by_month),
+        }
     )
     moved = compared.withColumn("movement", F.expr("balance_amount - previous_balance").cast(MONEY_TOTAL))
     return moved.withColumn("movement_ratio", F.expr("try_divide(double(movement), abs(double(previous_balance)))"))

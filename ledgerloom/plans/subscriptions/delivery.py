@@ -75,7 +75,8 @@ def _mail(run_date: date) -> Message:
         html_link(subject, "footer_url"),
     )
     to_addr = route_by_weekday(run_date, "to_addr", "wednesday_addr")
-    return Message(to_addr, subject, body, bcc_addr=SUPPORT, attachments=F.col("needed_files"), content_type="text/html")
+    attachments = F.col("needed_files")
+    return Message(to_addr, subject, body, bcc_addr=SUPPORT, attachments=attachments, content_type="text/html")
 
 
 def subscription_outbox(

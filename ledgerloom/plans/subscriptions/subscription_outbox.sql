@@ -5,7 +5,8 @@ WITH images AS (
 ), bundles AS (
     SELECT entry_id, bool_and(found) AS complete, arg_min(file_name, dashboard_id) FILTER (NOT found) AS missing_file,
         list(file_name ORDER BY dashboard_id) AS files, arg_min(link, dashboard_id) AS footer,
-        string_agg('<a href="' || link || '"><img src="cid:' || file_name || '"></a>', '<br>' ORDER BY dashboard_id) AS shown
+        string_agg('<a href="' || link || '"><img src="cid:' || file_name || '"></a>', '<br>' ORDER BY dashboard_id)
+            AS shown
     FROM images
     GROUP BY entry_id
 ), judged AS (
@@ -20,10 +21,12 @@ WITH images AS (
 ), runs AS (
     SELECT *, unnest([DATE '2024-11-27', DATE '2024-11-28']) AS run_date FROM judged
 )
-SELECT run_date, entry_id, outcome, missing_file, if(dayname(run_date) = 'Wednesday', wednesday_addr, to_addr) AS to_addr,
+SELECT run_date, entry_id, outcome, missing_file,
+    if(dayname(run_date) = 'Wednesday', wednesday_addr, to_addr) AS to_addr,
     'Staffing - ' || entry_name AS subject, files AS attachments, footer AS footer_url,
     concat('<html><body>', shown, '<p>You subscribe to <a href="', footer, '">',
-        replace(replace(replace(subject, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '</a>.</p></body></html>') AS body_html
+        replace(replace(replace(subject, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+        '</a>.</p></body></html>') AS body_html
 FROM runs
 WHERE outcome = 'ready'
 UNION ALL

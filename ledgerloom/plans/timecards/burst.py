@@ -107,7 +107,7 @@ def publish_timecards(
     empty = operators.recipients_without_data(listed.select("leader").distinct(), lines, "leader")
     troubles = append_pages(
         empty.selectExpr("leader", f"{_NOT_GENERATED} AS trouble"),
-        books.where("collides").selectExpr("leader", "concat('The file name ', slug, ' is shared; see ', book) AS trouble"),
+        books.where("collides").selectExpr("leader", "concat('The file name is shared; see ', book) AS trouble"),
     )
     run.queue(build_outbox(troubles, delivery_failure("leader", F.col("trouble"))), "leader", "trouble")
     file_name = F.concat(alpha_slug("leader"), F.lit(".xlsx")).alias("file_name")

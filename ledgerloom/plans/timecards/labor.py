@@ -48,7 +48,7 @@ def timecard_missing_digest(
 
     Messages are addressed by name, for the mailer to resolve.
     """
-    employees = load_table(spark, data_dir, "employees").select("employee_num", "supervisor_num", full_name().alias("name"))
+    employees = load_table(spark, data_dir, "employees").withColumn("name", full_name()).drop("first_name", "last_name")
     monday = week_ending - timedelta(days=6)
     booked = filter_date_range(time_cards(spark, data_dir), try_us_date("time_card_dt"), monday, week_ending)
     missing = recipients_without_data(employees.where("supervisor_num IS NOT NULL"), booked, "employee_num")
@@ -59,7 +59,7 @@ def timecard_missing_digest(
     message = Message(F.col("supervisor_name"), subject, F.col("html"), content_type="text/html")
     run = Run.start(spark, "timecard_missing_digest", out_dir, week_ending)
     run.queue(build_outbox(parts, message), "supervisor_num", "part_no")
-    digests = join_parts(parts, ["supervisor_num", "supervisor_name"]).withColumn("list_html", _NAME_LIST.around("lines"))
+    digests = join_parts(parts, supervisors.columns).withColumn("list_html", _NAME_LIST.around("lines"))
     return digests.selectExpr("supervisor_num", "supervisor_name", "line_count AS missing_count", "list_html")
 
 

@@ -4,7 +4,8 @@ WITH staff AS (
     SELECT employee_num FROM ${time_cards} WHERE week_ending = '2024-11-24'
 )
 SELECT boss.employee_num AS supervisor_num, boss.name AS supervisor_name, count(*) AS missing_count,
-    '<ul>' || string_agg('<li>' || replace(replace(replace(staff.name, '&', '&amp;'), '<', '&lt;'), '>', '&gt;') || '</li>',
+    '<ul>' || string_agg(
+        '<li>' || replace(replace(replace(staff.name, '&', '&amp;'), '<', '&lt;'), '>', '&gt;') || '</li>',
         '' ORDER BY staff.name) || '</ul>' AS list_html
 FROM staff
 ANTI JOIN booked USING (employee_num)

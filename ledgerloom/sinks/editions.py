@@ -24,7 +24,8 @@ class Edition(NamedTuple):
 @contextmanager
 def new_edition(spark: SparkSession, path: str, label: str = "full") -> Iterator[str]:
     """Give an unused folder to write to, and commit it if the block ends without an error."""
-    taken = [int(name.removeprefix("edition=")) for name in storage.list_names(spark, path) if name.startswith("edition=")]
+    names = storage.list_names(spark, path)
+    taken = [int(name.removeprefix("edition=")) for name in names if name.startswith("edition=")]
     number = max(taken, default=0) + 1
     folder = f"{path}/edition={number}"
     yield folder

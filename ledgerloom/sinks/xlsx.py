@@ -35,7 +35,7 @@ _SERIAL_OF_1970 = 25569
 _SERIAL_OF_MARCH_1900 = 61
 
 # Characters that XML can't hold are written as _xHHHH_, and so is an underscore that looks like one.
-_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9a-fA-F]{4})")
+_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 _ORDINARY_BYTES = bytes([9, 10, *range(32, 256)])
 
 
@@ -119,7 +119,7 @@ def _sheet(blocks: list[dict], layout: SheetLayout, style: WorkbookStyle) -> lis
     headings = layout.headings if blocks else [NO_DATA]
     longest = np.max([list(map(len, headings)), *(block["longest"] for block in blocks)], axis=0)
     widths = np.minimum(longest + style.width_pad, _WIDEST_COLUMN)
-    columns = "".join(f'<col min="{n}" max="{n}" width="{width}" customWidth="1"/>' for n, width in enumerate(widths, 1))
+    columns = "".join(f'<col min="{n}" max="{n}" width="{size}" customWidth="1"/>' for n, size in enumerate(widths, 1))
     pane = '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>' if style.frozen_heading else ""
     cells = "".join(f'<c s="{CellStyle.HEADING}" t="inlineStr"><is><t>{escape(text)}</t></is></c>' for text in headings)
     opening = (
@@ -146,7 +146,9 @@ def _package(titles: list[str], sheets: list[list[Block]], style: WorkbookStyle)
         f'<Override PartName="/xl/{name}" ContentType="{_CONTENT}.{kind}+xml"/>'
         for kind, name in [("sheet.main", "workbook.xml"), *parts]
     )
-    listed = "".join(f'<sheet name={quoteattr(title)} sheetId="{n}" r:id="rId{n}"/>' for n, title in enumerate(titles, 1))
+    listed = "".join(
+        f'<sheet name={quoteattr(title)} sheetId="{n}" r:id="rId{n}"/>' for n, title in enumerate(titles, 1)
+    )
     documents = {
         "[Content_Types].xml": f'<Types xmlns="{_PACKAGE}/content-types"><Default Extension="rels" '
         f'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>{types}</Types>',

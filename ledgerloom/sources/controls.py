@@ -37,7 +37,8 @@ def manifest_lines(content: str = "file_bytes") -> Column:
 def scan_manifest(files: DataFrame) -> DataFrame:
     """``manifest_name``, ``line_no`` from 1, and the ``file_name`` that the line says was loaded."""
     lines = files.select("file_name", F.posexplode(manifest_lines()).alias("index", "line"))
-    return lines.where("line != ''").selectExpr("file_name AS manifest_name", "index + 1 AS line_no", "line AS file_name")
+    named = lines.where("line != ''")
+    return named.selectExpr("file_name AS manifest_name", "index + 1 AS line_no", "line AS file_name")
 
 
 def list_entries(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:

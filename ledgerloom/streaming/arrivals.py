@@ -95,4 +95,5 @@ def bundle_completion_stream(spark: SparkSession, data_dir: str, out_dir: str |
         complete = _bundle_states(views.join(changes, "slug")).where("ready_at IS NOT NULL")
         append_once(complete.select("entry_id", "entry_name", "ready_at"), run.path("queued"), ["entry_id"])
 
-    return _bundle_states(lookup_join(views, keep_current(progress, ["slug"], run.path("bundles"), queue), "slug", "left"))
+    bundles = keep_current(progress, ["slug"], run.path("bundles"), queue)
+    return _bundle_states(lookup_join(views, bundles, "slug", "left"))

@@ -1,5 +1,6 @@
 WITH keyed AS (
-    SELECT * REPLACE (coalesce(country, '-') AS country), regexp_replace(lower(company_name), '\PL', '', 'g') AS name_key
+    SELECT * REPLACE (coalesce(country, '-') AS country),
+        regexp_replace(lower(company_name), '\PL', '', 'g') AS name_key
     FROM counterparties
 )
 SELECT name_key, country, company_name, extract_name, refreshed_at AS first_seen_at,

@@ -7,8 +7,11 @@ WITH arrived AS (
     GROUP BY ALL
 )
 SELECT period_name, reconciliation_id, len(balances) + len(counts) AS measure_rows,
-    CASE WHEN len(balances) > 1 OR len(counts) > 1 THEN 'conflict' WHEN measure_rows = 2 THEN 'complete' ELSE 'waiting' END
-        AS outcome,
+    CASE
+        WHEN len(balances) > 1 OR len(counts) > 1 THEN 'conflict'
+        WHEN measure_rows = 2 THEN 'complete'
+        ELSE 'waiting'
+    END AS outcome,
     if(len(balances) = 1, balances[1], NULL) AS balance_amount,
     if(len(counts) = 1 AND regexp_full_match(counts[1], '\d{1,18}'), try_cast(counts[1] AS BIGINT), NULL) AS rejects
 FROM arrived

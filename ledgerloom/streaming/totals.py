@@ -88,6 +88,7 @@ def new_counterparty_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     partners = (
         sightings.groupBy(keys)
         .agg(first, F.count("*").alias("sightings"))
-        .selectExpr(*keys, "first.company_name", "first.extract_name", "first.refreshed_at AS first_seen_at", "sightings")
+        .withColumn("first_seen_at", F.col("first.refreshed_at"))
+        .select(*keys, "first.company_name", "first.extract_name", "first_seen_at", "sightings")
     )
     return keep_current(partners, keys, Run.start(spark, "new_counterparty_stream", out_dir).path("partners"))

@@ -30,7 +30,8 @@ def test_impossible_and_misshapen_dates_are_null(spark):
 
 def test_strict_dates_fail_on_an_impossible_day(spark):
     assert_maps(spark, fn.parse_us_datetime, {"1/5/2021": date(2021, 1, 5), None: None})
-    assert_maps(spark, partial(fn.parse_us_datetime, with_time=True), {"1/5/2021 3:04:05": datetime(2021, 1, 5, 3, 4, 5)})
+    with_time = partial(fn.parse_us_datetime, with_time=True)
+    assert_maps(spark, with_time, {"1/5/2021 3:04:05": datetime(2021, 1, 5, 3, 4, 5)})
     with pytest.raises(PySparkException, match="Not a valid date: 2/30/2021"):
         evaluate(spark, fn.parse_us_datetime, ["2/30/2021"])
 
@@ -85,5 +86,6 @@ def test_wednesday_has_its_own_route(spark):
 
 def test_a_daylight_saving_gap_moves_nothing(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_maps(spark, lambda text: fn.datetime_text(EVERY_FORMAT(text)), {"3/10/2024 2:30:00": "2024-03-10 02:30:00"})
-        assert_maps(spark, lambda serial: fn.time_of_day(fn.serial_to_timestamp(serial)), {45361.1: "02:24:00"}, "double")
+        shown = evaluate(spark, lambda text: fn.datetime_text(EVERY_FORMAT(text)), ["3/10/2024 2:30:00"])
+        clock = evaluate(spark, lambda serial: fn.time_of_day(fn.serial_to_timestamp(serial)), [45361.1], "double")
+    assert shown + clock == ["2024-03-10 02:30:00", "02:24:00"]

@@ -13,7 +13,8 @@ from tests.support import assert_rows, frame
 def rows(spark):
     """A third of the rows are copies of one, and one group holds most of them."""
     chance = random.Random(1)
-    values = [(chance.choice(["hot", "hot", "b", None]), chance.choice([None, *"aBcＯ𠮷"]), chance.randrange(9)) for _ in range(600)]
+    teams, names = ["hot", "hot", "b", None], [None, *"aBcＯ𠮷"]
+    values = [(chance.choice(teams), chance.choice(names), chance.randrange(9)) for _ in range(600)]
     return frame(spark, values + [("hot", "B", 1)] * 300, "team string, name string, n int").repartition(6)
 
 

@@ -43,7 +43,8 @@ def test_a_date_range_includes_all_of_its_last_day(spark):
 
 
 def test_gates_open_only_on_their_day_and_filter_at_the_scan(spark, small_data):
-    calendar, export, ledger = (load_table(spark, small_data, n) for n in ("fiscal_calendar", "recon_export", "ledger_export"))
+    names = ("fiscal_calendar", "recon_export", "ledger_export")
+    calendar, export, ledger = (load_table(spark, small_data, name) for name in names)
     month, rows = ops.select_due_month(export, calendar, date(2024, 11, 26))
     assert month == "202411" and "EqualTo(period_name,202411)" in plan_of(rows)
     assert ops.select_due_month(export, calendar, date(2024, 11, 28), days_after_close=3)[0] == "202411"

@@ -51,7 +51,8 @@ def test_leaders_with_the_same_file_name_each_keep_a_workbook(spark, data, out_d
     data.add("burst_lists", listed("timecard", *leaders, "Lee, Sam", "No Cards", "No Teams", None))
     teams = [{"leader": name} for name in [*leaders, "No Cards"]] + [{"leader": "Lee, Sam", "period_label": "later"}]
     data.add("subleader_export", export_file("teams", teams, []), period_label="Week Ending - 24/11")
-    cards = [{"leader_l2": name} for name in [*leaders, "No Teams"]] + [{"leader_l2": "Lee, Sam", "task_category": "Run"}]
+    cards = [{"leader_l2": name} for name in [*leaders, "No Teams"]]
+    cards.append({"leader_l2": "Lee, Sam", "task_category": "Run"})
     data.add("timecard_export", timecard_file("cards", cards), chg_dept="007")
 
     assert timecard_burst(spark, data.path, out_dir=out_dir).count() == 4
@@ -65,7 +66,8 @@ def test_leaders_with_the_same_file_name_each_keep_a_workbook(spark, data, out_d
 
 def test_a_page_plan_without_dashboards_starts_with_the_teams(spark, data, out_dir):
     data.add("burst_lists", listed("timecard", "Lee, Sam", "No Teams"))
-    data.add("subleader_export", export_file("teams", [{}, {"sub_leader": "Kim, A", "period_label": "x"}], []), leader="Lee, Sam")
+    teams = [{}, {"sub_leader": "Kim, A", "period_label": "x"}]
+    data.add("subleader_export", export_file("teams", teams, []), leader="Lee, Sam")
     assert_rows(
         timecard_page_plan(spark, data.path, out_dir=out_dir).select("page_no", "period_label", "url"),
         [(n, None, f"/views/Hours/TeamDetail.pdf?L2=Lee%20Sam&L3={team}") for n, team in ((1, ""), (2, "Kim%20A"))],
@@ -95,7 +97,8 @@ def test_missing_cards_are_judged_for_the_week_asked(spark, data, out_dir):
 
 def test_subscriptions(spark, data, out_dir):
     data.add("burst_lists", listed("subscription", "A/B", "Team 1", "Team 2"), to_addr="usual", wednesday_addr="more")
-    assert_rows(subscription_outbox(spark, data.path).where("entry_id = 1").select("outcome", "missing_file"), [("missing", None)] * 2)
+    without_dashboards = subscription_outbox(spark, data.path).where("entry_id = 1")
+    assert_rows(without_dashboards.select("outcome", "missing_file"), [("missing", None)] * 2)
 
     data.add("dashboards", listed("subscription", None, "Roles", column="dashboard"))
     data.add("drive_files", [drive_file("subscription_out", name) for name in ("AFB_Roles.png", "Team_Roles.png")])
@@ -130,7 +133,8 @@ def test_loaded_files_are_archived_once(spark, data, out_dir):
     data.add("drive_files", [drive_file("manifest", "load", b"a.csv\na.csv\nB.csv\nc.csv")])
     for day in (28, 29):
         assert customs.customs_archive(spark, data.path, date(2024, 11, day), out_dir).count() == 3
-    assert archived(spark, out_dir) == [name.replace(".", "_2024-11-28_06_00_00.") for name in ("a.csv", "a.xlsx", "c.csv")]
+    stamp = "2024-11-28_06_00_00"
+    assert archived(spark, out_dir) == [f"a_{stamp}.csv", f"a_{stamp}.xlsx", f"c_{stamp}.csv"]
     assert outbox(spark, out_dir)[0].body == "File Not Found: c.xlsx"
 
 
@@ -139,7 +143,8 @@ def test_the_ledger_feed_is_written_with_its_headings(spark, data, out_dir):
     content = workbook([*headings, "Memo"], ["202 401.9", None, "n/a", " Main"], [None] * 10 + ["blank but for this"])
     data.add("drive_files", [drive_file("gl", "a.xlsx", content)])
     general_ledger.general_ledger_feed(spark, data.path, out_dir=out_dir)
-    lines = {line for path in current_files(spark, f"{out_dir}/general_ledger_feed/csv", "*.csv") for line in path.open()}
+    paths = current_files(spark, f"{out_dir}/general_ledger_feed/csv", "*.csv")
+    lines = {line for path in paths for line in path.read_text().splitlines(keepends=True)}
     assert lines == {",".join(headings) + "\n", "202401,-1,, Main,,,,,,\n"}
     assert read_periods(spark, f"{out_dir}/general_ledger_feed/quarantine/cells").first().cell_text == "n/a"
 

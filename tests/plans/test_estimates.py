@@ -34,7 +34,8 @@ def saved(spark, out_dir, name):
 
 
 def test_percentiles_lie_near_their_rank(spark, data_dir):
-    query = f"""SELECT coalesce(texts['Expense Type'], '-'), coalesce(texts['Employee Country'], '-'), list_sort(list(usd))
+    query = f"""SELECT coalesce(texts['Expense Type'], '-'), coalesce(texts['Employee Country'], '-'),
+            list_sort(list(usd))
         FROM ({plain_sql("expense_lines")}) WHERE usd IS NOT NULL GROUP BY ALL"""
     exact = {(kind, country): amounts for kind, country, amounts in duck(data_dir).execute(query).fetchall()}
     result = expense_amount_percentiles(spark, data_dir).collect()
@@ -98,7 +99,8 @@ def test_forecast_ignores_later_months_and_bears_a_short_odd_history(spark, data
     data.add("ledger_export", ledger_file("past", past))
     before = payables_forecast(spark, data.path).collect()
     assert all(math.isfinite(row.forecast_usd) for row in before)
-    assert {(row.acct_category, row.baseline_usd, row.actual_usd) for row in before} == {("Travel", -10, 0), ("Events", 0, 0)}
+    baselines = {(row.acct_category, row.baseline_usd, row.actual_usd) for row in before}
+    assert baselines == {("Travel", -10, 0), ("Events", 0, 0)}
 
     data.add("ledger_export", ledger_file("later", [spend("202410", "5000"), spend("202409", "1", "New")]))
     after = payables_forecast(spark, data.path).collect()
@@ -116,7 +118,8 @@ def test_category_model_is_mostly_right_and_can_be_reused(spark, data_dir, out_d
     assert read_periods(spark, f"{out_dir}/ledger_category_model/quality").first().accuracy == sum(hits) / len(hits)
 
     model = PipelineModel.load(saved(spark, out_dir, "ledger_category_model/model"))
-    lines = frame(spark, [("Radio Spot", "new"), ("RADIO SPOT", "new")], "je_line_description string, ap_vendor_number string")
+    inputs = "je_line_description string, ap_vendor_number string"
+    lines = frame(spark, [("Radio Spot", "new"), ("RADIO SPOT", "new")], inputs)
     first, second = suggest_categories(lines, model).collect()
     assert first[2:] == second[2:]
 
@@ -135,7 +138,8 @@ def test_late_risk_ranks_late_reconciliations_higher(spark, data_dir, out_dir):
     auc = sum((a > b) + (a == b) / 2 for a in late for b in punctual) / len(late) / len(punctual)
     assert auc >= 0.68
     assert all(0 <= row.late_probability <= 1 and row.period_name >= "202409" for row in rows)
-    assert read_periods(spark, f"{out_dir}/reconciliation_late_risk/quality").first().auc == pytest.approx(auc, abs=0.002)
+    quality = read_periods(spark, f"{out_dir}/reconciliation_late_risk/quality").first()
+    assert quality.auc == pytest.approx(auc, abs=0.002)
     model = LogisticRegressionModel.load(saved(spark, out_dir, "reconciliation_late_risk/model"))
     assert_rows(score_late_risk(result.drop("late_probability"), model), rows)
 

@@ -25,11 +25,13 @@ def test_exports_load_as_their_table(spark, small_data, tmp_path, table):
     for name, records in groupby(rows, key=lambda row: row.get("source_file", "all.csv")):
         with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
             csv.writer(file).writerows([record[column] for column in columns] for record in (fields, *records))
-    assert_rows(load(spark, str(tmp_path)), [[None if value == "" else value for value in row.values()] for row in rows])
+    expected = [[None if value == "" else value for value in row.values()] for row in rows]
+    assert_rows(load(spark, str(tmp_path)), expected)
 
 
 def test_control_workbooks_load_in_sheet_order_or_not_at_all(spark, tmp_path):
-    (tmp_path / "timecard.xlsx").write_bytes(workbook(["To", "Name", "Dashboard"], ["z@x.example", "Zed", "Top"], [], ["a@x.example"]))
+    sheet = workbook(["To", "Name", "Dashboard"], ["z@x.example", "Zed", "Top"], [], ["a@x.example"])
+    (tmp_path / "timecard.xlsx").write_bytes(sheet)
     assert_rows(
         loading.burst_lists_load(spark, str(tmp_path)).select("entry_id", "list_name", "entry_name", "to_addr"),
         [(1, "timecard", "Zed", "z@x.example"), (2, "timecard", None, "a@x.example")],

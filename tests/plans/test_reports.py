@@ -36,9 +36,11 @@ def dated(data, small_data):
 
 
 def test_an_expense_report_replaces_its_own_quarter_only(spark, data, out_dir):
-    lines = [expense("A", "7/1/2024", "1.005", "hidden"), expense("A", "2024-07-01", "1,000"), expense("B", "8/20/2024", "2")]
+    lines = [expense("A", "7/1/2024", "1.005", "7"), expense("A", "2024-07-01", "1,000")]
+    lines.append(expense("B", "8/20/2024", "2"))
     fetched = datetime(2024, 9, 1)
-    data.add("expense_pages", [expense_page(1, 1, fetched, lines), {**expense_page(2, 1, fetched, []), "page_xml": "<cut"}])
+    cut_off = expense_page(2, 1, fetched, []) | {"page_xml": "<rowset"}
+    data.add("expense_pages", [expense_page(1, 1, fetched, lines), cut_off])
     assert expense_summary_report(spark, data.path, date(2024, 7, 2), out_dir).count() == 0
     assert expense_summary_report(spark, data.path, date(2024, 8, 16), out_dir).count() == 1
     assert expense_detail_report(spark, data.path, date(2024, 9, 1), out_dir).count() == 3
@@ -81,15 +83,18 @@ def test_a_run_without_rows_empties_its_quarter_of_the_store(spark, data, out_di
 
 def test_line_upserts_resume_and_take_in_pages_of_a_quarter_already_merged(spark, data, out_dir):
     def land(pull_id, fetched, amount):
-        data.add("expense_pages", [expense_page(pull_id, 1, fetched, [expense("A", None, amount, "7"), expense("B", None, "1")])])
-        return expense_line_upsert(spark, data.path, out_dir).select("approved_usd", "first_fetched_at", "last_fetched_at")
+        lines = [expense("A", None, amount, "7"), expense("B", None, "1")]
+        data.add("expense_pages", [expense_page(pull_id, 1, fetched, lines)])
+        current = expense_line_upsert(spark, data.path, out_dir)
+        return current.select("approved_usd", "first_fetched_at", "last_fetched_at")
 
     january, may, june = (datetime(2024, month, 1) for month in (1, 5, 6))
     assert_rows(land(1, may, "5"), [(5, may, may)])
     assert_rows(land(2, january, "1"), [(5, january, may)])
     assert_rows(land(3, june, "6"), [(6, january, june)])
     assert len(list(Path(out_dir, "expense_line_upsert/lines").glob("edition=*"))) == 3
-    assert_rows(read_periods(spark, f"{out_dir}/expense_line_upsert/quarantine/lines").select("er_number"), [("B",)] * 3)
+    quarantined = read_periods(spark, f"{out_dir}/expense_line_upsert/quarantine/lines")
+    assert_rows(quarantined.select("er_number"), [("B",)] * 3)
 
 
 def test_a_day_with_nothing_due_writes_nothing(spark, small_data, out_dir):

@@ -34,7 +34,8 @@ def test_a_period_is_replaced_even_by_nothing_and_others_stay(spark, out_dir):
 def test_a_repeated_run_replaces_only_its_own_history(spark, out_dir):
     early, late = datetime(2024, 1, 3, 6), datetime(2024, 2, 3, 6)
     for run, values in ((early, [1, 1]), (late, [2]), (late, [3])):
-        history = sinks.append_history(frame(spark, [(run, n) for n in values], "run_ts timestamp_ntz, n int"), out_dir, run)
+        report = frame(spark, [(run, n) for n in values], "run_ts timestamp_ntz, n int")
+        history = sinks.append_history(report, out_dir, run)
     assert_rows(history, [(early, 1), (early, 1), (late, 3)])
 
 
@@ -80,5 +81,6 @@ def test_messages_are_routed_and_queued_once_per_run(spark, out_dir):
     assert outbox.select("message_id").distinct().count() == outbox.count() == 6
     assert_rows(
         outbox.where("job = 'hours' AND run = 'monday'").select("to_addr", "subject", "attachments"),
-        [("Lee", "Hours", ["Lee"])] + [(sinks.SUPPORT, f"Action Required:{n}- Delivery Failed", []) for n in ("Kim", "Roy")],
+        [("Lee", "Hours", ["Lee"])]
+        + [(sinks.SUPPORT, f"Action Required:{name}- Delivery Failed", []) for name in ("Kim", "Roy")],
     )

@@ -34,7 +34,8 @@ def test_values_keep_their_types_and_the_sheet_its_style(spark, tmp_path):
     assert texts(sheet)[2] == [None, None, None, None, "inf", "1899-01-01", None]
 
     xml, styles = part(content, "xl/worksheets/sheet1.xml"), part(content, "xl/styles.xml")
-    assert [col.getAttribute("width") for col in xml.getElementsByTagName("col")] == ["11", "7", "4", "7", "7", "19", "19"]
+    widths = [int(column.getAttribute("width")) for column in xml.getElementsByTagName("col")]
+    assert widths == [11, 7, 4, 7, 7, 19, 19]
     assert xml.getElementsByTagName("pane")[0].getAttribute("state") == "frozen"
     heading = styles.getElementsByTagName("cellXfs")[0].childNodes[sheet[1][1].style]
     assert "<b/>" in styles.getElementsByTagName("font")[int(heading.getAttribute("fontId"))].toxml()
@@ -99,13 +100,15 @@ def test_a_name_from_the_data_cannot_leave_the_folder(tmp_path):
 def test_csv_keeps_spaces_quotes_and_line_breaks(spark, tmp_path):
     fields = [" +A -B ", 'say "hi", twice', "a\nb", "c\rd", "back\\slash", ""]
     names = [f"c{n}" for n in range(len(fields))]
-    table = frame(spark, [(*fields, date(2024, 5, 7), "x")], ", ".join(f"{n} string" for n in names) + ", day date, key string")
+    schema = "".join(f"{name} string, " for name in names) + "day date, key string"
+    table = frame(spark, [(*fields, date(2024, 5, 7), "x")], schema)
     write_csv(table, str(tmp_path / "spark"), by="key")
     [path] = (tmp_path / "spark" / "key=x").glob("*.csv")
     assert list(csv.reader(path.open(newline=""))) == [[*names, "day"], [*fields, "05/07/2024"]]
 
     records = [("é 1.csv", n, [str(n), *fields, None]) for n in range(50)] + [("b.csv", 0, ["only", "row"])]
-    write_csv_files(frame(spark, records, "file_name string, row_no int, fields array<string>").repartition(4), str(tmp_path))
+    scrambled = frame(spark, records, "file_name string, row_no int, fields array<string>").repartition(4)
+    write_csv_files(scrambled, str(tmp_path))
     written = csv.reader((tmp_path / "é 1.csv").open(newline="", encoding="utf-8"))
     assert list(written) == [[str(n), *fields, ""] for n in range(50)]
     assert (tmp_path / "b.csv").read_text() == "only,row\n"

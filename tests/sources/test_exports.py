@@ -1,13 +1,11 @@
-"""CSV exports, control files and the warehouse."""
-
-from datetime import datetime
+"""CSV exports and control files."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import LayoutError, drop_trailer_rows
-from ledgerloom.sources import Ranges, conform, ingest_export_files, scan_export_csv, scan_manifest, scan_registry, scan_sql
-from tests.support import assert_rows, frame, plan_of, settings
+from ledgerloom.sources import ingest_export_files, scan_export_csv, scan_manifest, scan_registry
+from tests.support import assert_rows, frame, settings
 
 FILES = "file_name string, file_bytes binary"
 
@@ -51,40 +49,17 @@ def test_held_exports_are_bound_by_heading_and_say_what_is_wrong(spark):
     )
     assert_rows(
         records.where("problem IS NOT NULL").select("file_name", "row_ord", "problem"),
-        [("good", 2, "ragged record"), ("twice", 0, "wrong headings")] + [(name, 0, "no data") for name, _ in files[2:]],
+        [("good", 2, "ragged record"), ("twice", 0, "wrong headings")]
+        + [(name, 0, "no data") for name, _ in files[2:]],
     )
 
 
 def test_the_registry_is_latin_1_and_skips_unusable_lines(spark):
-    content = '1,"Dépôt, x",Y,CAFÉ,03\r\nshort\r\n1,a,N,k,n/a\r\n1,a,N,k,0\r\n1,a,N,k,-1\r\n1,a,N,k,2,more'.encode("latin-1")
-    assert_rows(scan_registry(frame(spark, [("r", content), ("n", None)], FILES)), [("r", 1, "CAFÉ", 3), ("r", 6, "k", 2)])
+    text = '1,"Dépôt, x",Y,CAFÉ,03\r\nshort\r\n1,a,N,k,n/a\r\n1,a,N,k,0\r\n1,a,N,k,-1\r\n1,a,N,k,2,more'
+    files = frame(spark, [("r", text.encode("latin-1")), ("n", None)], FILES)
+    assert_rows(scan_registry(files), [("r", 1, "CAFÉ", 3), ("r", 6, "k", 2)])
 
 
 def test_manifest_lines_keep_their_numbers(spark):
     files = frame(spark, [("m", b'"a.csv"\r\n\n a.csv\n'), ("n", None)], FILES)
     assert_rows(scan_manifest(files), [("m", 1, "a.csv"), ("m", 3, " a.csv")])
-
-
-class TestWarehouse:
-    """The warehouse is played by an in-memory database inside the test's own process."""
-
-    URL = "jdbc:derby:memory:warehouse_test"
-    ROWS = [(n, " é😀 ", datetime(2024, 3, 10, 2, 30, 0, 1)) for n in (-50, 1, 1, 7, 99)] + [(None, "", None), (3, None, None)]
-
-    @pytest.fixture(scope="class", autouse=True)
-    def loaded(self, spark):
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        frame(spark, self.ROWS, "NUM long, NAME string, SEEN timestamp_ntz").write.jdbc(f"{self.URL};create=true", "people")
-
-    @pytest.mark.parametrize("ranges, tasks", [(None, 1), (Ranges("num", 4), 4), (Ranges("num", 5, 0, 10), 5)])
-    def test_any_ranges_lose_and_double_nothing(self, spark, ranges, tasks):
-        extract = scan_sql(spark, self.URL, "people", ranges)
-        assert extract.rdd.getNumPartitions() == tasks
-        assert_rows(conform(extract, "num long, name string, seen timestamp_ntz"), self.ROWS)
-
-    def test_queries_filters_and_wrong_layouts(self, spark):
-        nulls = scan_sql(spark, self.URL, "SELECT num FROM people WHERE num IS NULL", Ranges("num", 4))
-        assert_rows(nulls, [(None,)])
-        assert "GreaterThan(NUM,5)" in plan_of(scan_sql(spark, self.URL, "people").where("num > 5"))
-        with pytest.raises(LayoutError):
-            conform(nulls, "num string")

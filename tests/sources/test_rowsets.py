@@ -29,7 +29,8 @@ def test_an_ill_formed_page_gives_only_its_problem(spark):
     good = "<r><Row><Column0>1</Column0></Row></r>"
     # These documents are deliberately damaged for the test.
     damaged = [None, "", "text", good[:-4], good[:-1], good + "x", good + good, good.replace("1", "a & b"), "<r/>x"]
-    landed = pages(spark, *((n, SCHEMA, page) for n, page in enumerate(damaged)), (-1, None, good), (-2, SCHEMA[:-2], good))
+    bad_schemas = [(-1, None, good), (-2, SCHEMA[:-2], good)]
+    landed = pages(spark, *((n, SCHEMA, page) for n, page in enumerate(damaged)), *bad_schemas)
     assert_rows(
         ingest_rowset_xml(landed, {"a": "Hidden"}).select("row_no", "a", "problem"),
         [(None, None, "unreadable page")] * len(damaged) + [(None, None, "unreadable schema")] * 2,

@@ -28,7 +28,8 @@ def _comparable(value):
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The two hold the same rows equally often, in any order."""
     found, wanted = (
-        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
+        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
+        for rows in (actual, expected)
     )
     surplus, lacking = list(found - wanted), list(wanted - found)
     assert (surplus[:2], lacking[:2]) == ([], []), f"{len(surplus)} rows too many, {len(lacking)} too few"

@@ -15,7 +15,9 @@ RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 EPOCH = datetime(1899, 12, 30)
 
 STYLES = f"""<styleSheet xmlns="{MAIN}">
-    <numFmts><numFmt numFmtId="164" formatCode="dd\\-mmm\\-yyyy"/><numFmt numFmtId="165" formatCode='[Red]0.0" days"'/></numFmts>
+    <numFmts>
+        <numFmt numFmtId="164" formatCode="dd\\-mmm\\-yyyy"/><numFmt numFmtId="165" formatCode='[Red]0.0" days"'/>
+    </numFmts>
     <cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>
     <cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
 </styleSheet>"""
@@ -28,13 +30,14 @@ def package(sheets: dict[str, str], strings: str = "", properties: str = "") ->
     links += [("a", "styles", "/xl/styles.xml"), ("b", "sharedStrings", "sharedStrings.xml")]
 
     def relationships(targets) -> str:
-        items = "".join(f'<Relationship Id="{key}" Type="{RELATION}/{kind}" Target="{to}"/>' for key, kind, to in targets)
+        items = "".join(f'<Relationship Id="{n}" Type="{RELATION}/{kind}" Target="{to}"/>' for n, kind, to in targets)
         return f"<Relationships>{items}</Relationships>"
 
     listed = "".join(f'<sheet name="{name}" r:id="s{number}"/>' for name, number in numbers.items())
     parts = {
         "_rels/.rels": relationships([("w", "officeDocument", "xl/workbook.xml")]),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{RELATION}">{properties}<sheets>{listed}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{RELATION}">'
+        f"{properties}<sheets>{listed}</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": relationships(links),
         "xl/styles.xml": STYLES,
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
