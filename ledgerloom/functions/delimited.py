@@ -41,6 +41,7 @@ def csv_line(fields: ColumnOrName) -> Column:
 
     def written(field: Column) -> Column:
         quoted = F.concat(F.lit('"'), replace_literals(field, {'"': '""'}), F.lit('"'))
-        return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+        is_special = field.contains(",") | field.contains('"') | field.contains("\n") | field.contains("\r")
+        return F.when(is_special, quoted).otherwise(field)
 
     return F.concat(F.array_join(F.transform(fields, written), ",", ""), F.lit("\n"))

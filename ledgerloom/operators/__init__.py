@@ -7,12 +7,13 @@ from ledgerloom.operators.bursting import (
     flag_collisions,
     flag_presence,
     recipients_without_data,
-    shared_slugs,
+    with_boards,
 )
 from ledgerloom.operators.digests import digest_parts, group_digest_html, join_parts, part_subject
 from ledgerloom.operators.filters import (
     broken_rules,
     drop_blank_rows,
+    drop_copies,
     filter_by_params,
     filter_date_range,
     in_date_range,

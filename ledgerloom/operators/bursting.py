@@ -31,6 +31,13 @@ def burst_matrix(views: DataFrame, dashboards: DataFrame) -> DataFrame:
     return views.join(dashboards, "list_name")
 
 
+def with_boards(entries: DataFrame, dashboards: DataFrame) -> DataFrame:
+    """Add ``boards``: the few dashboards of the entry's ``list_name``, in sheet order."""
+    in_order = F.expr("sort_array(collect_list(struct(dashboard_id, dashboard))).dashboard AS boards")
+    listed = lookup_join(entries, dashboards.groupBy("list_name").agg(in_order), "list_name", "left")
+    return listed.withColumn("boards", F.coalesce("boards", F.array()))
+
+
 def complete_bundles(expected: DataFrame, artifacts: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Check every bundle against the files that exist; both tables name them in ``file_name``.
 
@@ -48,12 +55,8 @@ def complete_bundles(expected: DataFrame, artifacts: DataFrame, key: Sequence[st
     )
 
 
-def shared_slugs(entries: DataFrame, name: str = "entry_name", slug: str = "slug") -> DataFrame:
-    """The slugs that stand for more than one name; a name that is only repeated doesn't count."""
-    names = entries.select(slug, name).distinct()
-    return names.groupBy(slug).count().where("count > 1").select(slug)
-
-
 def flag_collisions(entries: DataFrame, name: str = "entry_name", slug: str = "slug") -> DataFrame:
     """Add ``collides``: whether a different name has the same slug, and would get the same files."""
-    return flag_presence(entries, shared_slugs(entries, name, slug), slug, "collides")
+    names = entries.select(slug, name).distinct()
+    shared = names.groupBy(slug).agg(F.expr("count(*) > 1 AS collides")).where("collides")
+    return lookup_join(entries, shared, slug, "left").fillna({"collides": False})

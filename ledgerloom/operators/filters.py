@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,23 @@ def drop_blank_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     return df.where(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in subset))
 
 
+def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key of a batch or a stream, however many copies of it there are.
+
+    In a batch, Spark drops each task's own copies before the shuffle. For a stream that is done here.
+    """
+    names = list(keys)
+
+    def first_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            rows = {key: index for index, key in enumerate(zip(*batch.select(names).to_pydict().values()))}
+            yield batch.take(pa.array([index for key, index in rows.items() if key not in seen], pa.int64()))
+            seen.update(rows)
+
+    return (df.mapInArrow(first_in_task, df.schema) if df.isStreaming else df).dropDuplicates(names)
+
+
 def filter_by_params(df: DataFrame, params: Mapping[str, object]) -> DataFrame:
     """Keep the rows that equal every report parameter, such as a period or a leader."""
     for name, value in params.items():

@@ -22,7 +22,8 @@ def warehouse_extract(
     spark: SparkSession, url: str, table: str, ranges: int = 8, out_dir: str | None = None
 ) -> DataFrame:
     """Land the group members from a warehouse table or query, in ranges of employee numbers read at once."""
-    extract = conform(scan_sql(spark, url, table, Ranges("employee_num", ranges)), MEMBERS_SCHEMA)
+    partitioning = Ranges("employee_num", ranges, tiebreak="{fn SECOND(created_at)}")
+    extract = conform(scan_sql(spark, url, table, partitioning), MEMBERS_SCHEMA)
     return replace_table(extract, Run.start(spark, "warehouse_extract", out_dir).path("group_members"))
 
 

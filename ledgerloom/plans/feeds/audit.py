@@ -29,7 +29,7 @@ def feed_ingest_audit(
     required = F.coalesce(
         *(F.when(F.col("folder") == folder, F.lit(headings)) for folder, headings in _REQUIRED_HEADINGS.items())
     )
-    ingested = materialize(ingest_workbooks(sized, usecols=[], required=required).drop("rows"), "feed-outcomes")
+    ingested = materialize(ingest_workbooks(sized, required).drop("rows"), "feed-outcomes")
     audit = ingest_audit(ingested).select(
         "folder", "file_name", "size_bytes", "outcome", "filled_rows", "files_found", "files_converted", "detail"
     )

@@ -16,6 +16,7 @@ from ledgerloom.sources import (
     CONVERTED,
     ingest_workbooks,
     is_waiting,
+    map_cells,
     open_drive,
     scan_manifest,
     scan_registry,
@@ -54,13 +55,8 @@ def customs_format_lookup(spark: SparkSession, data_dir: str, landing: str = LAN
     return _with_formats(spark, data_dir, landing).select("file_name", "format_key", "header_row", "is_registered")
 
 
-def _clean_cells(texts: str, serials: str) -> Column:
-    """A row's cells, as many as its sheet has columns, without the characters that break loaders."""
-
-    def clean(_: Column, index: Column) -> Column:
-        return scrub_control_chars(shown_value(F.get(texts, index), F.get(serials, index)))
-
-    return F.transform("header.texts", clean)
+def _clean_cell(heading: Column, text: Column, serial: Column) -> Column:
+    return scrub_control_chars(shown_value(text, serial))
 
 
 def customs_feed(
@@ -74,9 +70,9 @@ def customs_feed(
     run = Run.start(spark, "customs_feed", out_dir, run_date)
     files = _with_formats(spark, data_dir, landing).select("folder", "file_name", "header_row", "file_bytes")
     ingested = ingest_workbooks(files, header_row=F.col("header_row"))
-    ingested = materialize(ingested.withColumn("headings", _clean_cells("header.texts", "header.serials")), "customs")
+    ingested = materialize(ingested.withColumn("headings", map_cells(_clean_cell, "header.")), "customs")
     headers = workbook_outcomes(ingested).where(F.col("outcome") == CONVERTED).withColumnRenamed("headings", "fields")
-    rows = workbook_rows(ingested).withColumn("fields", _clean_cells("texts", "serials"))
+    rows = workbook_rows(ingested).withColumn("fields", map_cells(_clean_cell))
     run.side_by_side(lambda: record_outcomes(run, ingested), lambda: deliver_csv(run, headers, rows))
 
     cells = rows.select("*", F.posexplode_outer("fields").alias("index", "cell_text")).where("cell_text IS NOT NULL")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import MONEY_TOTAL, money_sum_if, serial_to_timestamp, space_signs, time_of_day, try_amount
@@ -12,7 +12,7 @@ from ledgerloom.operators import fill_dashes, latest_per_key, lookup_join
 from ledgerloom.plans.feeds.landing import deliver_csv, record_outcomes, waiting_workbooks
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.sinks import UpsertTable, replace_period
-from ledgerloom.sources import CONVERTED, ingest_workbooks, shown_value, workbook_outcomes, workbook_rows
+from ledgerloom.sources import CONVERTED, ingest_workbooks, map_cells, shown_value, workbook_outcomes, workbook_rows
 from ledgerloom.storage import materialize
 
 LANDING = "treasury"
@@ -35,20 +35,29 @@ _VERSION = ("update_time_serial", "modified_at", "file_name", "row_no")
 
 
 def ingest_treasury(files: DataFrame) -> DataFrame:
-    return ingest_workbooks(files, usecols=list(FIELDS.values()), required=REQUIRED)
+    return ingest_workbooks(files, REQUIRED)
+
+
+def _feed_cell(heading: Column, text: Column, serial: Column) -> Column:
+    """A cell as the loader wants it: signs spaced, dates as ``MM/dd/yyyy``, the update as a time of day."""
+    shown = shown_value(text, serial)
+    return (
+        F.when(heading == FIELDS["flow"], space_signs(shown))
+        .when(heading == FIELDS["update_time"], time_of_day(serial_to_timestamp(serial)))
+        .otherwise(shown)
+    )
 
 
 def feed_rows(ingested: DataFrame) -> DataFrame:
-    """The rows as the loader wants them: signs spaced, dates as ``MM/dd/yyyy``, the update as a time of day."""
-    shown = {name: shown_value(name, f"{name}_serial") for name in FIELDS}
-    shown["flow"] = space_signs(shown["flow"])
-    shown["update_time"] = time_of_day(serial_to_timestamp("update_time_serial"))
-    return workbook_rows(ingested, list(FIELDS)).withColumns(shown).select("file_name", "row_no", *FIELDS)
+    """The converted rows, in the feed's own columns."""
+    rows = workbook_rows(ingested).withColumn("fields", map_cells(_feed_cell))
+    picks = [f"get(fields, int(array_position(header.texts, '{FIELDS[name]}')) - 1) AS {name}" for name in FIELDS]
+    return rows.selectExpr("file_name", "row_no", *picks)
 
 
 def typed_flows(ingested: DataFrame, *kept: str) -> DataFrame:
     """Every version of every flow, with real dates and amounts, and the ``kept`` columns of its file."""
-    return workbook_rows(ingested, list(FIELDS)).select(
+    return workbook_rows(ingested, FIELDS).select(
         "reference",
         "account",
         space_signs("flow").alias("flow"),
@@ -70,19 +79,19 @@ def treasury_feed(
 ) -> DataFrame:
     """Convert each treasury workbook that isn't archived yet to a CSV, and return the rows converted.
 
-    Converted workbooks are recorded as archived. Failed ones are not, so the next run tries them again.
+    A CSV keeps all the columns of its workbook. Converted workbooks are recorded as archived; failed
+    ones are not, so the next run tries them again.
     """
     run = Run.start(spark, "treasury_feed", out_dir, run_date)
     key = ["folder", "file_name"]
     pending = lookup_join(waiting_workbooks(spark, data_dir, landing), run.archived().select(key), key, "left_anti")
     ingested = materialize(ingest_treasury(pending), "treasury")
     converted = workbook_outcomes(ingested).where(F.col("outcome") == CONVERTED)
-    rows = feed_rows(ingested)
-    headers = converted.withColumn("fields", F.lit(list(FIELDS.values())))
-    records = rows.withColumn("fields", F.array(*FIELDS))
+    headers = converted.withColumn("fields", F.col("header.texts"))
+    records = workbook_rows(ingested).withColumn("fields", map_cells(_feed_cell))
     run.side_by_side(lambda: record_outcomes(run, ingested), lambda: deliver_csv(run, headers, records))
     run.archive(converted)
-    return rows
+    return feed_rows(ingested)
 
 
 def _current_versions(flows: DataFrame) -> DataFrame:

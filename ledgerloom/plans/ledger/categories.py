@@ -46,7 +46,7 @@ def suggest_categories(lines: DataFrame, model: PipelineModel | None) -> DataFra
     return PipelineModel(scorers).transform(_with_terms(lines)).select(
         *lines.columns,
         F.get(F.lit(list(indexer.labelsArray[0])), F.col("prediction").cast("int")).alias("predicted_category"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence"),
     )
 
 

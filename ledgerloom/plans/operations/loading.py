@@ -69,13 +69,12 @@ def timecard_export_load(spark: SparkSession, folder: str, single_line: bool = F
 
 def _load_sheets(spark: SparkSession, folder: str, fields: Mapping[str, str]) -> DataFrame:
     """Each workbook is a list that goes by its file's name. Only the first heading is required."""
-    headings = list(fields.values())
-    files = list_landing_files(spark, folder, ".", ".xlsx")
-    ingested = materialize(ingest_workbooks(files, usecols=headings, required=headings[:1]), "control-sheets")
+    files = list_landing_files(spark, folder, ".xlsx")
+    ingested = materialize(ingest_workbooks(files, required=list(fields.values())[:1]), "control-sheets")
     # Skipping a list would silently leave its recipients without their reports.
     if failed := first_row(workbook_outcomes(ingested).where("detail IS NOT NULL"), ["file_name"]):
         raise ValueError(f"Cannot read {failed.file_name}: {failed.detail}")
-    entries = workbook_rows(ingested, list(fields)).select(book_of("file_name").alias("list_name"), "*")
+    entries = workbook_rows(ingested, fields).select(book_of("file_name").alias("list_name"), "*")
     numbered = number_rows(entries.select("list_name", "file_name", "row_no", *fields), ["file_name", "row_no"])
     return numbered.selectExpr(f"{POSITION} AS entry_id", "list_name", *fields)
 

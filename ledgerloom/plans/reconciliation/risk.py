@@ -39,7 +39,7 @@ def score_late_risk(cases: DataFrame, model: LogisticRegressionModel | None) ->
     if model is None:
         return cases.withColumn("late_probability", F.lit(0.5))
     scored = model.transform(_with_features(cases, model.numFeatures))
-    return scored.select(*cases.columns, vector_to_array("probability")[1].alias("late_probability"))
+    return scored.select(*cases.columns, F.round(vector_to_array("probability")[1], 6).alias("late_probability"))
 
 
 def reconciliation_late_risk(

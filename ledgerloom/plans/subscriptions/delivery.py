@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import alpha_slug, html_image_link, html_link, percent_encode, route_by_weekday, view_url
-from ledgerloom.operators import append_pages, burst_matrix, complete_bundles, flag_collisions, lookup_join
+from ledgerloom.operators import append_pages, burst_matrix, complete_bundles, flag_collisions, lookup_join, with_boards
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.sinks import SUPPORT, Message, build_outbox, delivery_failure
 from ledgerloom.sources import list_dashboards, list_entries, open_drive
@@ -51,12 +51,11 @@ def subscription_export_matrix(
 
 def subscription_status(views: DataFrame, dashboards: DataFrame, rendered: DataFrame) -> DataFrame:
     """Add each view's ``boards``, ``needed_files``, first ``missing_file`` and ``outcome``."""
-    slugs = views.select("list_name", "slug").distinct()
-    needed = slugs.join(dashboards, "list_name", "left").withColumn("file_name", image_name())
-    bundles = complete_bundles(needed, rendered, ["slug"], "dashboard_id")
-    in_order = F.expr("sort_array(collect_list(struct(dashboard_id, dashboard))).dashboard AS boards")
-    checked = lookup_join(flag_collisions(views), bundles, "slug")
-    return lookup_join(checked, dashboards.groupBy("list_name").agg(in_order), "list_name", "left").selectExpr(
+    views = with_boards(flag_collisions(views), dashboards)
+    boards = F.posexplode_outer("boards").alias("place", "dashboard")
+    needed = views.select("slug", "boards").distinct().select("slug", boards).withColumn("file_name", image_name())
+    bundles = complete_bundles(needed, rendered, ["slug"], "place")
+    return lookup_join(views, bundles, "slug").selectExpr(
         "*",
         "get(missing_files, 0) AS missing_file",
         "CASE WHEN collides THEN 'collision' WHEN NOT is_complete THEN 'missing' ELSE 'ready' END AS outcome",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import operators
@@ -12,7 +12,6 @@ from ledgerloom.functions import alpha_slug, code_as_text, replace_literals, try
 from ledgerloom.operators import (
     POSITION,
     append_pages,
-    burst_matrix,
     burst_rows,
     complete_bundles,
     flag_collisions,
@@ -20,6 +19,7 @@ from ledgerloom.operators import (
     lookup_join,
     number_rows,
     rename_columns,
+    with_boards,
 )
 from ledgerloom.plans.publishing import Published
 from ledgerloom.plans.run import BUSINESS_DATE, Run
@@ -126,21 +126,18 @@ def timecard_burst(
 def page_plan(listed: DataFrame, teams: DataFrame, dashboards: DataFrame) -> DataFrame:
     """The pages of each listed leader who has teams: the first dashboard, the teams, the other dashboards."""
     numbered = number_rows(burst_rows(teams, listed, "leader"), _FILE_ORDER, by=["leader"])
-    # The dashboards are a hand-kept sheet of a few rows, so a window over them is safe.
-    sheet_order = Window.partitionBy("list_name").orderBy("dashboard_id")
-    boards = dashboards.withColumn("board_no", F.row_number().over(sheet_order))
-    leaders = period_label_and_children(numbered).withColumn("list_name", F.lit(LIST_NAME))
-    leaders = flag_presence(leaders, dashboards, "list_name", "has_opening")
+    names = listed.select("list_name", "leader").distinct()
+    leaders = materialize(with_boards(names, dashboards).join(period_label_and_children(teams), "leader"), "leaders")
 
-    board_pages = burst_matrix(leaders, boards).withColumns(
+    board_pages = leaders.select("*", F.posexplode("boards").alias("index", "dashboard")).withColumns(
         {
-            "page_no": F.expr("board_no + if(board_no > 1, team_count, 0)"),
+            "page_no": F.expr("index + 1 + if(index > 0, team_count, 0)"),
             "url": view_url(VIEWS, "dashboard", {"L2": "leader"}, "simple", ".pdf"),
         }
     )
     team_pages = lookup_join(numbered.drop("period_label"), leaders, "leader").withColumns(
         {
-            "page_no": F.expr(f"{POSITION} + int(has_opening)"),
+            "page_no": F.expr(f"{POSITION} + least(size(boards), 1)"),
             "dashboard": F.lit(TEAM_DASHBOARD),
             "url": view_url(VIEWS, F.lit(TEAM_DASHBOARD), {"L2": "leader", "L3": "sub_leader"}, "simple", ".pdf"),
         }

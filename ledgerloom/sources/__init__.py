@@ -23,8 +23,8 @@ from ledgerloom.sources.warehouse import Ranges, conform, scan_sql
 from ledgerloom.sources.workbooks import (
     CONVERTED,
     ingest_audit,
-    ingest_counts,
     ingest_workbooks,
+    map_cells,
     shown_value,
     tally_workbooks,
     workbook_outcomes,

@@ -35,17 +35,16 @@ def _as_drive(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def list_landing_files(spark: SparkSession, root: str, folder: str, extension: str | None = None) -> DataFrame:
+def list_landing_files(spark: SparkSession, path: str, extension: str | None = None) -> DataFrame:
     """The files directly in a real folder, which may be absent. Bytes are only read if they are used.
 
     Spark doesn't list empty files, or names that start with ``_`` or ``.``.
     """
-    path = f"{root}/{folder}"
     if storage.exists(spark, path):
         files = spark.read.format("binaryFile").load(path)
     else:
         files = storage.scan(spark, _BINARY_FILE, [])
-    drive = _as_drive(files, folder)
+    drive = _as_drive(files, path)
     return drive.where(is_waiting(extension)) if extension else drive
 
 
@@ -53,7 +52,8 @@ def open_drive(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
     """The files in ``folders``: from the snapshot in ``data_dir`` if there is one, else from its subfolders."""
     if storage.exists(spark, table_path(data_dir, _SNAPSHOT)):
         return load_table(spark, data_dir, _SNAPSHOT).where(F.col("folder").isin(*folders))
-    return append_pages(*(list_landing_files(spark, data_dir, folder) for folder in folders))
+    listings = (list_landing_files(spark, f"{data_dir}/{name}").withColumn("folder", F.lit(name)) for name in folders)
+    return append_pages(*listings)
 
 
 def stream_drive(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import ISO_DATE, ISO_DATETIME, US_DATE, fully_matches, try_datetime
+from ledgerloom.operators import drop_copies
 from ledgerloom.operators.joins import scanned_bytes
 from ledgerloom.operators.layout import is_date_heading
 
@@ -53,8 +54,8 @@ def read_pages(pages: DataFrame, headings: Sequence[str] | None = None) -> DataF
 
     The two documents give way to ``headings`` (those asked for, or else the page's own), ``rows``
     (per record, its texts under those headings; absent or empty is null) and ``problem``, which is
-    null unless the page is unreadable. Pages are parsed where they are scanned, so only the fields
-    asked for are shuffled in the search for copies.
+    null unless the page is unreadable; only then are its ``documents`` kept. Pages are parsed where
+    they are scanned, so only the fields asked for are shuffled in the search for copies.
     """
     about = [name for name in pages.columns if name not in ("schema_xml", "page_xml")]
     cores = pages.sparkSession.sparkContext.defaultParallelism
@@ -78,8 +79,11 @@ def read_pages(pages: DataFrame, headings: Sequence[str] | None = None) -> DataF
     rows = f"""zip_with(page.Row, array_repeat({elements}, size(page.Row)),
         (record, names) -> transform(names, name -> nullif(record[name], '')))"""
     bound = parsed.withColumns({"problem": problem, "headings": wanted})
-    kept = bound.selectExpr(*about, "problem", "headings", f"if(problem IS NULL, {rows}, NULL) AS rows")
-    return kept.dropDuplicates(list(PAGE_KEY))
+    content = [
+        f"if(problem IS NULL, {rows}, NULL) AS rows",
+        "if(problem IS NULL, NULL, struct(schema_xml, page_xml)) AS documents",
+    ]
+    return drop_copies(bound.selectExpr(*about, "problem", "headings", *content), PAGE_KEY)
 
 
 def ingest_rowset_xml(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -113,4 +117,4 @@ def rowset_cells(parsed: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
-    return parsed.where("problem IS NOT NULL").select(*PAGE_KEY, "fetched_at", "problem")
+    return parsed.where("problem IS NOT NULL").select(*PAGE_KEY, "fetched_at", "problem", "documents.*")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import lookup_join
+from ledgerloom.operators import lookup_join, with_boards
 from ledgerloom.plans.feeds import customs, treasury
 from ledgerloom.plans.feeds.replay import TreasuryStore
 from ledgerloom.plans.run import BUSINESS_DATE, Run
@@ -79,9 +79,8 @@ def bundle_completion_stream(spark: SparkSession, data_dir: str, out_dir: str |
     """
     run = Run.start(spark, "bundle_completion_stream", out_dir)
     dashboards = list_dashboards(spark, data_dir, delivery.LIST_NAME)
-    boards = dashboards.groupBy("list_name").agg(F.collect_set("dashboard").alias("boards"))
-    images = F.transform(F.coalesce("boards", F.array()), lambda board: delivery.image_name(board))
-    views = lookup_join(delivery.subscribed_views(spark, data_dir), boards, "list_name", "left")
+    images = F.transform(F.array_distinct("boards"), lambda board: delivery.image_name(board))
+    views = with_boards(delivery.subscribed_views(spark, data_dir), dashboards)
     views = materialize(views.select("entry_id", "entry_name", "slug", F.sort_array(images).alias("needed")), "views")
 
     needed = views.select("slug", F.explode("needed").alias("file_name")).distinct()

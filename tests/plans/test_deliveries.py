@@ -17,7 +17,8 @@ from tests.outputs import archived, current_files, current_workbooks, outbox
 from tests.support import assert_rows
 from tests.workbooks import workbook
 
-FLOWS = workbook(["Update time", "Flow"], [datetime(2024, 5, 7, 8, 9, 10), '+A-"B"'])
+# All people, addresses and workbooks here are made up, and some files are cut short on purpose.
+FLOWS = workbook(["Update time", "Flow", "Desk"], [datetime(2024, 5, 7, 8, 9, 10), '+A-"B"', "C-1"])
 
 
 def test_access_review_excludes_and_routes(spark, data, out_dir):
@@ -155,8 +156,8 @@ def test_only_failed_treasury_workbooks_are_tried_again(spark, tmp_path, out_dir
     for content, converted in ((FLOWS[:100], "a.xlsx"), (FLOWS, "b.xlsx")):
         (tmp_path / "treasury" / "b.xlsx").write_bytes(content)
         assert_rows(treasury.treasury_feed(spark, str(tmp_path), out_dir=out_dir).select("file_name"), [(converted,)])
-    written = sorted((path.name, path.read_text().splitlines()[1]) for path in Path(out_dir).rglob("*.csv"))
-    assert written == [(name, ',," +A -""B""",,,,,08:09:10') for name in ("a.csv", "b.csv")]
+    written = sorted((path.name, path.read_text()) for path in Path(out_dir).rglob("*.csv"))
+    assert written == [(name, 'Update time,Flow,Desk\n08:09:10," +A -""B""",C-1\n') for name in ("a.csv", "b.csv")]
 
 
 def test_the_replay_takes_up_what_the_stream_could_not_convert(spark, tmp_path, out_dir):

@@ -39,6 +39,7 @@ def test_an_expense_report_replaces_its_own_quarter_only(spark, data, out_dir):
     lines = [expense("A", "7/1/2024", "1.005", "7"), expense("A", "2024-07-01", "1,000")]
     lines.append(expense("B", "8/20/2024", "2"))
     fetched = datetime(2024, 9, 1)
+    # This page is deliberately damaged for the test.
     cut_off = expense_page(2, 1, fetched, []) | {"page_xml": "<rowset"}
     data.add("expense_pages", [expense_page(1, 1, fetched, lines), cut_off])
     assert expense_summary_report(spark, data.path, date(2024, 7, 2), out_dir).count() == 0

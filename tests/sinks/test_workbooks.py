@@ -55,8 +55,9 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     values = ["a\x00\x1b\r\n\tb", "_x0041_", "_x0041\x01", "\uffff", "</t></row><v>1</v>", "long " * 10_000, "Ｏ𠮷"]
     table = frame(spark, enumerate(values, 1), "position long, text string")
     write_workbook("R", [Sheet("S", table, {"text": "T"})], str(tmp_path / "out"))
-    files = list_landing_files(spark, str(tmp_path), "out")
-    assert_rows(workbook_rows(ingest_workbooks(files, ["T"]), ["text"]).select("row_no", "text"), enumerate(values, 2))
+    files = list_landing_files(spark, str(tmp_path / "out"))
+    rows = workbook_rows(ingest_workbooks(files), {"text": "T"})
+    assert_rows(rows.select("row_no", "text"), enumerate(values, 2))
     assert_rows(tally_workbooks(files), [("R.xlsx", "S", "T", len(values), None)])
 
 
