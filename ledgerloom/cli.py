@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from types import NoneType, UnionType
@@ -35,13 +36,14 @@ def build_parser() -> argparse.ArgumentParser:
         about, hints = inspect.getdoc(job), get_type_hints(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            is_required = parameter.default is parameter.empty
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                required=is_required,
-                default=None if is_required else parameter.default,
-                **_option_settings(hints[parameter.name]),
-            )
+            settings = _option_settings(hints[parameter.name])
+            # A forgotten date must not publish a report for the default day.
+            is_dated = settings.get("type") == date.fromisoformat and parameter.default is not None
+            if is_dated or parameter.default is parameter.empty:
+                settings["required"] = True
+            else:
+                settings.update(default=parameter.default, help="default: %(default)s")
+            command.add_argument("--" + parameter.name.replace("_", "-"), **settings)
         command.add_argument("--result", help="write the result to this new Parquet folder")
     return parser
 
@@ -49,6 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and show the first rows of its result. A failure ends the process with an error status."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ledgerloom").setLevel(logging.INFO)
     job, result_path = _COMMANDS[options.pop("job")], options.pop("result")
     result = job(build_session(), **options)
     (store(result, result_path) if result_path else result).show()

@@ -52,3 +52,62 @@ from ledgerloom.functions.text import (
     unique_file_stem,
     zero_pad,
 )
+
+__all__ = [
+    "ISO_DATE",
+    "ISO_DATETIME",
+    "MONEY",
+    "MONEY_TOTAL",
+    "US_DATE",
+    "US_DATETIME",
+    "HtmlList",
+    "HtmlTable",
+    "age_days",
+    "alpha_slug",
+    "amount_or_zero",
+    "code_as_text",
+    "concat_text",
+    "csv_fields",
+    "csv_line",
+    "csv_records",
+    "datetime_text",
+    "escalation_tier",
+    "escape_markup",
+    "file_format_key",
+    "first_token",
+    "full_name",
+    "fully_matches",
+    "html_image_link",
+    "html_link",
+    "is_loose_number",
+    "is_unreadable",
+    "lenient_amount",
+    "lenient_float",
+    "lenient_int",
+    "money_sum",
+    "money_sum_if",
+    "name_key",
+    "null_if_empty",
+    "parse_amount",
+    "parse_us_datetime",
+    "percent_encode",
+    "replace_literals",
+    "report_name",
+    "reporting_window",
+    "round_money",
+    "route_by_weekday",
+    "scrub_control_chars",
+    "serial_to_timestamp",
+    "space_signs",
+    "time_of_day",
+    "try_amount",
+    "try_datetime",
+    "try_us_date",
+    "try_whole_number",
+    "unique_file_stem",
+    "us_date_text",
+    "utf8_text",
+    "view_url",
+    "week_ending",
+    "zero_pad",
+]

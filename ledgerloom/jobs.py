@@ -17,7 +17,7 @@ from ledgerloom.plans.reconciliation import report as reconciliation
 from ledgerloom.plans.reconciliation import review as close
 from ledgerloom.plans.reconciliation import risk
 from ledgerloom.plans.subscriptions import delivery
-from ledgerloom.plans.timecards import burst, cards, labor, organisation
+from ledgerloom.plans.timecards import burst, cards, labor, leaders, mail, organisation, pages
 from ledgerloom.streaming import arrivals, totals
 
 _JOBS = (
@@ -65,9 +65,9 @@ _JOBS = (
     screening.counterparty_fuzzy_match,
     cards.export_csv_ingest,
     burst.timecard_burst,
-    burst.timecard_page_plan,
-    burst.timecard_mail_burst,
-    burst.recipients_without_data,
+    pages.timecard_page_plan,
+    mail.timecard_mail_burst,
+    leaders.recipients_without_data,
     labor.timecard_labor_summary,
     labor.timecard_missing_digest,
     labor.timecard_exceptions,

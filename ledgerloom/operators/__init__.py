@@ -46,3 +46,58 @@ from ledgerloom.operators.pivot import Measure, pivot_measures
 from ledgerloom.operators.similarity import similar_keys
 from ledgerloom.operators.summaries import area_under_roc, longest_values, profile_widths, summarize
 from ledgerloom.operators.trailers import drop_trailer_rows, trailer_rows
+
+__all__ = [
+    "DASH",
+    "POSITION",
+    "ROW_ORDER",
+    "LayoutError",
+    "Measure",
+    "append_pages",
+    "area_under_roc",
+    "broken_rules",
+    "burst_matrix",
+    "burst_rows",
+    "coerce_date_columns",
+    "complete_bundles",
+    "connected_components",
+    "digest_parts",
+    "drop_blank_rows",
+    "drop_copies",
+    "drop_trailer_rows",
+    "fill_dashes",
+    "fill_sentinels",
+    "filter_by_params",
+    "filter_date_range",
+    "first_fridays",
+    "first_row",
+    "flag_collisions",
+    "flag_presence",
+    "group_digest_html",
+    "in_date_range",
+    "join_parts",
+    "latest_per_key",
+    "longest_values",
+    "lookup_join",
+    "lookup_side",
+    "month_close_days",
+    "number_rows",
+    "part_subject",
+    "pivot_measures",
+    "profile_widths",
+    "recipients_without_data",
+    "rename_columns",
+    "require_columns",
+    "select_due_fiscal_year",
+    "select_due_month",
+    "select_layout",
+    "similar_keys",
+    "sort_report",
+    "subtree_totals",
+    "summarize",
+    "trace_chains",
+    "trailer_rows",
+    "with_boards",
+    "with_positions",
+    "with_ranks",
+]

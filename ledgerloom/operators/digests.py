@@ -15,7 +15,7 @@ from ledgerloom.functions import HtmlList, HtmlTable
 from ledgerloom.operators.ordering import POSITION, number_rows
 from ledgerloom.storage import materialize
 
-LINES_PER_PART = 10_000
+LINES_PER_PART = 1000
 
 
 def digest_parts(

@@ -18,9 +18,12 @@ def trailer_rows(df: DataFrame, n: int, by: str = "source_file", order: str = "r
     return df.withColumn("_from_end", from_end).where(f"_from_end <= {n}").drop("_from_end")
 
 
-def drop_trailer_rows(df: DataFrame, n: int, by: str = "source_file", order: str = "row_ord") -> DataFrame:
-    """Drop the last ``n`` rows of each file, whatever they hold. Apply this before any filter.
+def drop_trailer_rows(
+    df: DataFrame, n: int, by: str = "source_file", order: str = "row_ord", whole: DataFrame | None = None
+) -> DataFrame:
+    """Drop the last ``n`` rows of each file, whatever they hold. If ``df`` is filtered, give the ``whole`` too.
 
     The trailers are found from two columns, and the join key is unique, so a large file is no hot key.
     """
-    return lookup_join(df, trailer_rows(df.select(by, order), n, by, order), [by, order], "left_anti")
+    places = (df if whole is None else whole).select(by, order)
+    return lookup_join(df, trailer_rows(places, n, by, order), [by, order], "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import money_sum, try_amount, unique_file_stem, zero_pad
 from ledgerloom.operators import (
+    drop_trailer_rows,
     fill_dashes,
     filter_by_params,
     number_rows,
@@ -18,7 +19,7 @@ from ledgerloom.operators import (
     select_due_fiscal_year,
     select_layout,
 )
-from ledgerloom.plans.ledger.journal import MEASURES, USD, journal_rows
+from ledgerloom.plans.ledger.journal import MEASURES, TRAILER_ROWS, USD, journal_rows
 from ledgerloom.plans.publishing import PeriodReport, Published
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.sinks import SHEET_ROW_LIMIT, Sheet, WorkbookStyle, book_of, replacing_period, write_workbooks
@@ -102,8 +103,10 @@ def widen_ledger(rows: DataFrame, on_duplicate: str) -> DataFrame:
     return pivot_measures(rename_columns(long, {"union_source": "source"}), MEASURES, on_duplicate=on_duplicate)
 
 
-def publish_sales_ledger(run: Run, rows: DataFrame, calendar: DataFrame) -> Published:
-    year, due = select_due_fiscal_year(rows, calendar, run.run_ts.date())
+def publish_sales_ledger(run: Run, export: DataFrame, calendar: DataFrame) -> Published:
+    year, due = select_due_fiscal_year(export, calendar, run.run_ts.date())
+    if year is not None:
+        due = drop_trailer_rows(due, TRAILER_ROWS, whole=export)
     return REPORT.publish(run, widen_ledger(due, "flag"), year, f"Sales_Ledger_{run.run_ts:%Y%m%d}", "Sales Ledger")
 
 
@@ -116,8 +119,8 @@ def sales_ledger_report(
     """
     run = Run.start(spark, "sales_ledger_report", out_dir, run_date)
     with run.alerting(REPORT.title):
-        calendar = load_table(spark, data_dir, "fiscal_calendar")
-        return publish_sales_ledger(run, journal_rows(spark, data_dir), calendar).rows
+        export, calendar = (load_table(spark, data_dir, name) for name in ("ledger_export", "fiscal_calendar"))
+        return publish_sales_ledger(run, export, calendar).rows
 
 
 def ledger_merged_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +161,7 @@ def ledger_workbook_burst(
         *LEDGER_DIMENSIONS,
         try_amount("measure_value").alias(USD.column),
     )
-    numbered = number_rows(fill_dashes(lines, "owner"), ["source_file", "row_ord"], by=["owner", "union_source"])
+    numbered = number_rows(fill_dashes(lines, "owner"), ["source_file", "row_ord"], by=["union_source", "owner"])
     books = numbered.select("owner").distinct().withColumn("book", unique_file_stem("owner"))
     in_books = numbered.withColumn("book", unique_file_stem("owner"))
     headings = {name: name for name in (*LEDGER_DIMENSIONS, USD.column)}

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +14,44 @@ from ledgerloom.operators import append_pages
 from ledgerloom.plans.counterparties import report as counterparties
 from ledgerloom.plans.expenses import report as expenses
 from ledgerloom.plans.ledger import report as ledger
-from ledgerloom.plans.ledger.journal import journal_rows
 from ledgerloom.plans.operations.schedule import due_reports
 from ledgerloom.plans.reconciliation import report as reconciliation
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.plans.timecards import burst as timecards
-from ledgerloom.plans.timecards.cards import time_cards
 from ledgerloom.sinks import WorkbookStyle
 from ledgerloom.sources import load_table
 
 
-def _inventory(report: str, files: DataFrame, style: WorkbookStyle) -> DataFrame:
-    looks = ("font", "font_size", "heading_fill", "frozen_heading", "body_borders", "date_format")
-    return files.select(
-        F.lit(report).alias("report"),
-        "file_name",
-        F.inline("sheets"),
-        *(F.lit(getattr(style, name)).alias(name) for name in looks),
-    )
+class _Report(NamedTuple):
+    job: str
+    publish: Callable
+    tables: list[str]
+    style: WorkbookStyle
+
+
+_REPORTS = {
+    "expenses": _Report("expense_report", expenses.expense_report, ["expense_pages"], expenses.STYLE),
+    "reconciliation": _Report(
+        "reconciliation_report",
+        reconciliation.publish_reconciliations,
+        ["recon_export", "fiscal_calendar"],
+        reconciliation.REPORT.style,
+    ),
+    "sales_ledger": _Report(
+        "sales_ledger_report", ledger.publish_sales_ledger, ["ledger_export", "fiscal_calendar"], ledger.REPORT.style
+    ),
+    "new_companies": _Report(
+        "counterparty_report", counterparties.counterparty_report, ["counterparties"], counterparties.STYLE
+    ),
+    "timecards": _Report(
+        "timecard_burst",
+        timecards.publish_timecards,
+        ["timecard_export", "subleader_export", "burst_lists"],
+        timecards.STYLE,
+    ),
+}
+
+_STYLE_COLUMNS = ("font", "font_size", "heading_fill", "frozen_heading", "body_borders", "date_format")
 
 
 def styled_workbook_export(
@@ -36,38 +59,18 @@ def styled_workbook_export(
 ) -> DataFrame:
     """Publish the five reports as they last fell due by ``run_date``, and list every sheet written with its style."""
     pack = Run.start(spark, "styled_workbook_export", out_dir)
-    calendar = load_table(spark, data_dir, "fiscal_calendar")
-    past = due_reports(calendar).where(F.col("run_date") <= F.lit(run_date))
+    past = due_reports(load_table(spark, data_dir, "fiscal_calendar")).where(F.col("run_date") <= F.lit(run_date))
     last_due = dict(past.groupBy("job_name").agg(F.max("run_date")).collect())
 
-    def run(job: str, gate: str | None = None) -> Run:
-        return Run.start(spark, job, pack.out_dir, last_due.get(gate, run_date))
-
-    def table(name: str) -> DataFrame:
-        return load_table(spark, data_dir, name)
+    def sheets_of(name: str) -> DataFrame | None:
+        report = _REPORTS[name]
+        run = Run.start(spark, report.job, pack.out_dir, last_due.get(name, run_date))
+        with run.alerting(name):
+            files = report.publish(run, *(load_table(spark, data_dir, table) for table in report.tables)).files
+        if files is None:
+            return None
+        looks = (F.lit(getattr(report.style, column)).alias(column) for column in _STYLE_COLUMNS)
+        return files.select(F.lit(name).alias("report"), "file_name", F.inline("sheets"), *looks)
 
-    published = pack.side_by_side(
-        lambda: expenses.expense_report(run("expense_report", "expenses"), table("expense_pages")),
-        lambda: reconciliation.publish_reconciliations(
-            run("reconciliation_report", "reconciliation"), table("recon_export"), calendar
-        ),
-        lambda: ledger.publish_sales_ledger(
-            run("sales_ledger_report", "sales_ledger"), journal_rows(spark, data_dir), calendar
-        ),
-        lambda: counterparties.counterparty_report(run("counterparty_report"), table("counterparties")),
-        lambda: timecards.publish_timecards(
-            run("timecard_burst"),
-            time_cards(spark, data_dir),
-            table("subleader_export"),
-            timecards.listed_leaders(spark, data_dir),
-        ),
-    )
-    styles = {
-        "expenses": expenses.STYLE,
-        "reconciliation": reconciliation.REPORT.style,
-        "sales_ledger": ledger.REPORT.style,
-        "new_companies": counterparties.STYLE,
-        "timecards": timecards.STYLE,
-    }
-    written = ((name, report.files, style) for (name, style), report in zip(styles.items(), published))
-    return append_pages(*(_inventory(name, files, style) for name, files, style in written if files is not None))
+    listings = pack.side_by_side(*(partial(sheets_of, name) for name in _REPORTS))
+    return append_pages(*(listing for listing in listings if listing is not None))

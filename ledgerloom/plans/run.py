@@ -6,6 +6,7 @@ jobs and ``archive/`` the record of the files that they have delivered or conver
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -39,6 +40,8 @@ _ARCHIVE_SCHEMA = "folder string, file_name string, archive_name string, run_ts
 
 T = TypeVar("T")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -51,6 +54,7 @@ class Run:
     def start(cls, spark: SparkSession, job: str, out_dir: str | None, run_date: date | None = None) -> Run:
         """Without ``out_dir``, this is a trial run that writes to a new scratch folder."""
         folder = str(out_dir).rstrip("/") if out_dir else storage.scratch_path(spark, job)
+        log.info("%s writes to %s", job, folder)
         return cls(spark, job, folder, datetime.combine(run_date or BUSINESS_DATE, SCHEDULED_TIME))
 
     @property
@@ -88,6 +92,8 @@ class Run:
         self.queue(build_outbox(self.spark.range(0, 1, 1, 1), message), "subject", "body")
 
     def alert(self, title: str, reason: str) -> None:
+        """Tell support that a report didn't go out."""
+        log.warning("%s was not delivered: %s", title, reason)
         self.notify(Message(SUPPORT, f"Action Required: Delivery Failed - {title}", f"Error Occurred: {reason}"))
 
     @contextmanager

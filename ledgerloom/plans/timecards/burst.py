@@ -1,4 +1,4 @@
-"""Each listed leader's weekly package: the detail workbook, the pages of the summary, and the mail."""
+"""One detail workbook of time cards for each listed leader."""
 
 from __future__ import annotations
 
@@ -7,40 +7,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom import operators
-from ledgerloom.functions import alpha_slug, code_as_text, replace_literals, try_amount, unique_file_stem, view_url
+from ledgerloom.functions import alpha_slug, code_as_text, try_amount, unique_file_stem
 from ledgerloom.operators import (
     POSITION,
     append_pages,
     burst_rows,
-    complete_bundles,
+    drop_trailer_rows,
     flag_collisions,
-    flag_presence,
-    lookup_join,
     number_rows,
+    recipients_without_data,
     rename_columns,
-    with_boards,
 )
 from ledgerloom.plans.publishing import Published
 from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.plans.timecards.cards import time_cards
-from ledgerloom.sinks import (
-    SHEET_ROW_LIMIT,
-    SUPPORT,
-    Message,
-    Sheet,
-    WorkbookStyle,
-    build_outbox,
-    delivery_failure,
-    write_workbooks,
-)
-from ledgerloom.sources import list_dashboards, list_entries, load_table, open_drive
+from ledgerloom.plans.timecards.cards import TRAILER_ROWS
+from ledgerloom.plans.timecards.leaders import FILE_ORDER, listed_leaders, not_generated
+from ledgerloom.sinks import Sheet, WorkbookStyle, build_outbox, delivery_failure, write_workbooks
+from ledgerloom.sources import load_table
 from ledgerloom.storage import materialize
 
-LIST_NAME = "timecard"
-RENDERED_FOLDER = "timecard_out"
-VIEWS = "/views/Hours/"
-TEAM_DASHBOARD = "TeamDetail"
 STYLE = WorkbookStyle()
 
 # The workbook's columns, in order, with their headings.
@@ -66,50 +51,41 @@ HEADINGS = {
 }
 DEPARTMENTS = ("chg_dept", "home_dept")
 
-_FILE_ORDER = ("source_file", "row_ord")
-_NOT_GENERATED = "'File not generated for ' || leader"
-
-
-def listed_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return list_entries(spark, data_dir, LIST_NAME).withColumn("leader", F.col("entry_name"))
 
-
-def period_label_and_children(teams: DataFrame) -> DataFrame:
-    """Per ``leader``: the ``period_label`` on their first row, even if it is null, and their ``team_count``."""
-    first = F.min(F.struct(*_FILE_ORDER, "period_label"))["period_label"]
-    label = replace_literals(first, {"Week Ending - ": "Week Ending-"}).alias("period_label")
-    return teams.groupBy("leader").agg(label, F.count("*").alias("team_count"))
+def _with_books(leaders: DataFrame) -> DataFrame:
+    """Add ``book``. Leaders whose names give the same file name get a longer one each, so that both keep theirs."""
+    flagged = flag_collisions(leaders.withColumn("slug", alpha_slug("leader")), "leader")
+    needs_own_name = F.expr("collides OR slug = '' OR octet_length(slug) > 200")
+    return flagged.withColumn("book", F.when(needs_own_name, unique_file_stem("leader")).otherwise(F.col("slug")))
 
 
 def _detail_lines(cards: DataFrame, leaders: DataFrame) -> DataFrame:
-    mine = burst_rows(cards, leaders.selectExpr("leader AS leader_l2"), "leader_l2")
+    mine = burst_rows(cards.withColumn("leader", F.col("leader_l2")), leaders, "leader")
     named = rename_columns(mine, {"employee_name": "full_name", "adj_time_card_date": "adj_time_card_dt"})
-    typed = named.withColumns({"hours": try_amount("measure_value")} | {c: code_as_text(c) for c in DEPARTMENTS})
-    order = ["task_category", "leader_l3", "full_name", *_FILE_ORDER]
-    return number_rows(typed.select(*HEADINGS, *_FILE_ORDER), order, descending=["task_category"], by=["leader_l2"])
-
-
-def publish_timecards(
-    run: Run, cards: DataFrame, teams: DataFrame, listed: DataFrame, row_limit: int = SHEET_ROW_LIMIT
-) -> Published:
-    """Write a workbook for each ``listed`` leader who has teams and cards, and tell support of the others."""
-    labelled = period_label_and_children(burst_rows(teams, listed, "leader")).withColumn("slug", alpha_slug("leader"))
-    leaders = materialize(flag_collisions(labelled, "leader"), "leaders")
-    # Leaders whose names give the same file name get a longer one each, so that neither loses a workbook.
-    needs_own_name = F.expr("collides OR slug = '' OR octet_length(slug) > 200")
-    books = leaders.withColumn("book", F.when(needs_own_name, unique_file_stem("leader")).otherwise(F.col("slug")))
+    codes = {name: code_as_text(name) for name in DEPARTMENTS}
+    typed = named.withColumns({"hours": try_amount("measure_value"), **codes}).select("leader", *HEADINGS, *FILE_ORDER)
+    order = ["task_category", "leader_l3", "full_name", *FILE_ORDER]
+    return number_rows(typed, order, descending=["task_category"], by=["leader"])
 
-    lines = _detail_lines(cards, leaders).withColumn("leader", F.col("leader_l2"))
-    sheet = Sheet("Hours", lines.join(books, "leader"), HEADINGS, DEPARTMENTS, title_column="period_label")
-    with run.output("workbooks") as folder:
-        files = write_workbooks([sheet], folder, STYLE, row_limit)
 
-    empty = operators.recipients_without_data(listed.select("leader").distinct(), lines, "leader")
+def _support_messages(leaders: DataFrame, lines: DataFrame) -> DataFrame:
     troubles = append_pages(
-        empty.selectExpr("leader", f"{_NOT_GENERATED} AS trouble"),
-        books.where("collides").selectExpr("leader", "concat('The file name is shared; see ', book) AS trouble"),
+        recipients_without_data(leaders, lines, "leader").withColumn("trouble", not_generated()),
+        leaders.where("collides").withColumn("trouble", F.expr("'The file name is shared; this one is now ' || book")),
     )
-    run.queue(build_outbox(troubles, delivery_failure("leader", F.col("trouble"))), "leader", "trouble")
+    return build_outbox(troubles, delivery_failure("leader", F.col("trouble")))
+
+
+def publish_timecards(run: Run, export: DataFrame, teams: DataFrame, lists: DataFrame) -> Published:
+    """Write a workbook for each listed leader who has teams and cards, and tell support of the others."""
+    leaders = materialize(_with_books(listed_leaders(lists, teams)), "leaders")
+    lines = _detail_lines(drop_trailer_rows(export, TRAILER_ROWS), leaders.where("team_count > 0"))
+    sheet = Sheet("Hours", lines.join(leaders, "leader"), HEADINGS, DEPARTMENTS, title_column="period_label")
+    with run.output("workbooks") as folder:
+        files, _ = run.side_by_side(
+            lambda: write_workbooks([sheet], folder, STYLE),
+            lambda: run.queue(_support_messages(leaders, lines), "leader", "trouble"),
+        )
     file_name = F.concat(alpha_slug("leader"), F.lit(".xlsx")).alias("file_name")
     return Published(lines.select(file_name, F.col(POSITION).alias("line_no"), *HEADINGS), files)
 
@@ -118,82 +94,5 @@ def timecard_burst(
     spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Split the time cards into one sorted workbook per listed leader, and return the workbooks' lines."""
-    run = Run.start(spark, "timecard_burst", out_dir, run_date)
-    teams = load_table(spark, data_dir, "subleader_export")
-    return publish_timecards(run, time_cards(spark, data_dir), teams, listed_leaders(spark, data_dir)).rows
-
-
-def page_plan(listed: DataFrame, teams: DataFrame, dashboards: DataFrame) -> DataFrame:
-    """The pages of each listed leader who has teams: the first dashboard, the teams, the other dashboards."""
-    numbered = number_rows(burst_rows(teams, listed, "leader"), _FILE_ORDER, by=["leader"])
-    names = listed.select("list_name", "leader").distinct()
-    leaders = materialize(with_boards(names, dashboards).join(period_label_and_children(teams), "leader"), "leaders")
-
-    board_pages = leaders.select("*", F.posexplode("boards").alias("index", "dashboard")).withColumns(
-        {
-            "page_no": F.expr("index + 1 + if(index > 0, team_count, 0)"),
-            "url": view_url(VIEWS, "dashboard", {"L2": "leader"}, "simple", ".pdf"),
-        }
-    )
-    team_pages = lookup_join(numbered.drop("period_label"), leaders, "leader").withColumns(
-        {
-            "page_no": F.expr(f"{POSITION} + least(size(boards), 1)"),
-            "dashboard": F.lit(TEAM_DASHBOARD),
-            "url": view_url(VIEWS, F.lit(TEAM_DASHBOARD), {"L2": "leader", "L3": "sub_leader"}, "simple", ".pdf"),
-        }
-    )
-    pages = append_pages(board_pages, team_pages)
-    return pages.selectExpr("leader", "CAST(page_no AS INT)", "dashboard", "sub_leader", "period_label", "url")
-
-
-def timecard_page_plan(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
-) -> DataFrame:
-    """Lay out the ordered pages of each leader's weekly summary; support hears of leaders without teams."""
-    run = Run.start(spark, "timecard_page_plan", out_dir, run_date)
-    listed, teams = listed_leaders(spark, data_dir), load_table(spark, data_dir, "subleader_export")
-    plan = run.store(page_plan(listed, teams, list_dashboards(spark, data_dir, LIST_NAME)), "pages")
-    empty = operators.recipients_without_data(listed.select("leader").distinct(), teams, "leader")
-    run.queue(build_outbox(empty, delivery_failure("leader", F.expr(_NOT_GENERATED))), "leader")
-    return plan
-
-
-def recipients_without_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the listed leaders who lack teams or time cards, and would get an empty report."""
-    cards = time_cards(spark, data_dir).selectExpr("leader_l2 AS leader")
-    teams = load_table(spark, data_dir, "subleader_export")
-    with_teams = flag_presence(listed_leaders(spark, data_dir), teams, "leader", "has_teams")
-    lacking = flag_presence(with_teams, cards, "leader", "has_cards").where("NOT (has_teams AND has_cards)")
-    return lacking.selectExpr("entry_id", "entry_name", "has_teams", "has_cards", f"{_NOT_GENERATED} AS body")
-
-
-def timecard_mail_burst(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
-) -> DataFrame:
-    """Queue each leader's weekly mail if its summary and its workbook both exist and are surely theirs.
-
-    Any other entry goes to support with its outcome: ``collision``, ``missing`` or ``repeat``.
-    """
-    entries = list_entries(spark, data_dir, LIST_NAME).withColumn("slug", alpha_slug("entry_name"))
-    needed = entries.select("slug").distinct()
-    needed = needed.selectExpr("slug", "posexplode(array(slug || '.pdf', slug || '.xlsx')) AS (place, file_name)")
-    bundles = complete_bundles(needed, open_drive(spark, data_dir, RENDERED_FOLDER), ["slug"], "place")
-    firsts = entries.groupBy("entry_name").agg(F.min("entry_id").alias("first_entry"))
-    checked = lookup_join(lookup_join(flag_collisions(entries), firsts, "entry_name"), bundles, "slug")
-    outcome = """CASE WHEN collides THEN 'collision' WHEN NOT is_complete THEN 'missing'
-        WHEN entry_id > first_entry THEN 'repeat' ELSE 'ready' END AS outcome"""
-
-    mail = Message(
-        F.col("to_addr"),
-        F.format_string("Weekly Hours (%s)", "entry_name"),
-        F.col("message_text"),
-        cc_addr=F.col("cc_addr"),
-        bcc_addr=SUPPORT,
-        attachments=F.col("needed_files"),
-    )
-    failure = delivery_failure("entry_name", F.col("outcome"))
-    messages = build_outbox(checked.selectExpr("*", outcome), mail, F.expr("outcome = 'ready'"), failure)
-    Run.start(spark, "timecard_mail_burst", out_dir, run_date).deliver(messages, RENDERED_FOLDER, "entry_id", "outcome")
-    return messages.select(
-        "entry_id", "entry_name", "outcome", "to_addr", "cc_addr", "bcc_addr", "subject", "body", "attachments"
-    )
+    tables = (load_table(spark, data_dir, name) for name in ("timecard_export", "subleader_export", "burst_lists"))
+    return publish_timecards(Run.start(spark, "timecard_burst", out_dir, run_date), *tables).rows

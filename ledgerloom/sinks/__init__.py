@@ -19,3 +19,35 @@ from ledgerloom.sinks.tables import (
 )
 from ledgerloom.sinks.upserts import UpsertTable
 from ledgerloom.sinks.workbooks import SHEET_ROW_LIMIT, Sheet, book_of, write_workbook, write_workbooks
+
+__all__ = [
+    "SHEET_ROW_LIMIT",
+    "SUPPORT",
+    "Message",
+    "Sheet",
+    "UpsertTable",
+    "WorkbookStyle",
+    "append_history",
+    "append_once",
+    "book_of",
+    "build_outbox",
+    "committed_editions",
+    "csv_name",
+    "current_periods",
+    "delivery_failure",
+    "new_edition",
+    "queue_messages",
+    "read_appended",
+    "read_outbox",
+    "read_periods",
+    "read_table",
+    "replace_period",
+    "replace_table",
+    "replacing_period",
+    "run_stamp",
+    "run_stamp_column",
+    "write_csv",
+    "write_csv_files",
+    "write_workbook",
+    "write_workbooks",
+]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import storage
-from ledgerloom.functions import csv_line
+from ledgerloom.functions import csv_line, fully_matches, unique_file_stem
 from ledgerloom.functions.columns import ColumnOrName
 from ledgerloom.sinks import files
 
@@ -25,8 +25,13 @@ def write_csv(df: DataFrame, path: str, date_format: str = "MM/dd/yyyy", by: str
 
 
 def csv_name(workbook_name: ColumnOrName) -> Column:
-    """``a.xlsx`` gives ``a.csv``. Any other ending stays, as in ``a.XLSX.csv``, so no two workbooks share a name."""
-    return F.concat(F.regexp_replace(workbook_name, r"(?<!(?i:\.xlsx))\.xlsx\z", ""), F.lit(".csv"))
+    """``a.xlsx`` gives ``a.csv``. Any other ending stays, as in ``a.XLSX.csv``, so no two workbooks share a name.
+
+    A name that a file system couldn't hold is replaced by a safe one.
+    """
+    stem = F.regexp_replace(workbook_name, r"(?<!(?i:\.xlsx))\.xlsx\z", "")
+    is_safe = fully_matches(workbook_name, r"[^/\x00]*") & (F.octet_length(workbook_name) <= 250)
+    return F.concat(F.when(is_safe, stem).otherwise(unique_file_stem(workbook_name)), F.lit(".csv"))
 
 
 def write_csv_files(records: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ a crash leaves the earlier edition in force, and nothing is ever deleted. A path
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -21,12 +21,15 @@ class Edition(NamedTuple):
     label: str
 
 
+def next_number(names: Iterable[str], prefix: str) -> int:
+    """One more than the highest number that follows ``prefix`` in any of the names."""
+    return max((int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)), default=0) + 1
+
+
 @contextmanager
 def new_edition(spark: SparkSession, path: str, label: str = "full") -> Iterator[str]:
     """Give an unused folder to write to, and commit it if the block ends without an error."""
-    names = storage.list_names(spark, path)
-    taken = [int(name.removeprefix("edition=")) for name in names if name.startswith("edition=")]
-    number = max(taken, default=0) + 1
+    number = next_number(storage.list_names(spark, path), "edition=")
     folder = f"{path}/edition={number}"
     yield folder
     storage.make_folder(spark, folder)

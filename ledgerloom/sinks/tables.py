@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from ledgerloom import storage
 from ledgerloom.functions import datetime_text
 from ledgerloom.functions.columns import ColumnOrName
-from ledgerloom.sinks.editions import committed_editions, new_edition
+from ledgerloom.sinks.editions import committed_editions, new_edition, next_number
 
 Period = str | int | date
 
@@ -94,14 +94,17 @@ def append_history(df: DataFrame, path: str, *runs: datetime) -> DataFrame:
 
 def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table made by :func:`append_once`, which is empty before the first append."""
-    return storage.scan(spark, schema, [path] if storage.exists(spark, path) else [])
+    return storage.scan(spark, schema, [path] if storage.exists(spark, path) else []).drop("append")
 
 
 def append_once(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Add the rows whose non-null ``keys`` a plain Parquet table doesn't have yet.
 
-    Repeating the call adds nothing, and completes an append that was interrupted.
+    Repeating the call adds nothing, and completes an append that was interrupted. Each append has a
+    subfolder of its own; in a shared one, it would also commit what a crashed append had left behind.
     """
-    if storage.exists(df.sparkSession, path):
-        df = df.join(read_appended(df.sparkSession, path, df.schema), list(keys), "left_anti").select(*df.columns)
-    df.write.parquet(path, mode="append")
+    spark = df.sparkSession
+    earlier = storage.list_names(spark, path)
+    if earlier:
+        df = df.join(read_appended(spark, path, df.schema), list(keys), "left_anti").select(*df.columns)
+    df.write.parquet(f"{path}/append={next_number(earlier, 'append=')}")

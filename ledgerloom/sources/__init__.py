@@ -4,6 +4,7 @@ from ledgerloom.sources.controls import (
     list_dashboards,
     list_entries,
     manifest_lines,
+    named_entries,
     run_dates,
     scan_manifest,
     scan_registry,
@@ -30,3 +31,41 @@ from ledgerloom.sources.workbooks import (
     workbook_outcomes,
     workbook_rows,
 )
+
+__all__ = [
+    "CONVERTED",
+    "LEDGER_DIMENSIONS",
+    "PAGE_KEY",
+    "RECONCILIATION_DIMENSIONS",
+    "Ranges",
+    "conform",
+    "ingest_audit",
+    "ingest_export_files",
+    "ingest_rowset_xml",
+    "ingest_workbooks",
+    "is_waiting",
+    "list_dashboards",
+    "list_entries",
+    "list_landing_files",
+    "load_table",
+    "manifest_lines",
+    "map_cells",
+    "named_entries",
+    "open_drive",
+    "read_pages",
+    "rowset_cells",
+    "run_dates",
+    "scan_export_csv",
+    "scan_manifest",
+    "scan_registry",
+    "scan_sql",
+    "schema_headings",
+    "shown_value",
+    "stream_drive",
+    "stream_table",
+    "tally_workbooks",
+    "unreadable_pages",
+    "with_row_ordinal",
+    "workbook_outcomes",
+    "workbook_rows",
+]

@@ -41,10 +41,13 @@ def scan_manifest(files: DataFrame) -> DataFrame:
     return named.selectExpr("file_name AS manifest_name", "index + 1 AS line_no", "line AS file_name")
 
 
+def named_entries(lists: DataFrame, list_name: str) -> DataFrame:
+    """The entries of one of the lists that say who gets what, except those without a name."""
+    return drop_blank_rows(filter_by_params(lists, {"list_name": list_name}), ["entry_name"])
+
+
 def list_entries(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
-    """The named entries of one of the lists that say who gets what."""
-    entries = filter_by_params(load_table(spark, data_dir, "burst_lists"), {"list_name": list_name})
-    return drop_blank_rows(entries, ["entry_name"])
+    return named_entries(load_table(spark, data_dir, "burst_lists"), list_name)
 
 
 def list_dashboards(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.session import build_session
-from tests.support import DataFolder
+from tests.support import DataFolder, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
@@ -20,10 +20,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "ERROR",
-        # Small inputs would otherwise end up in one task and hide mistakes at the seams between tasks.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", local)
     yield session
     session.stop()
 
@@ -55,3 +53,10 @@ def out_dir(tmp_path) -> str:
 @pytest.fixture
 def data(tmp_path, small_data) -> DataFolder:
     return DataFolder(tmp_path / "data", small_data)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps small inputs from ending up in one task, which would hide mistakes at the seams between tasks."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -8,6 +8,8 @@ from ledgerloom import operators as ops
 from ledgerloom.functions import HtmlList
 from tests.support import assert_rows, frame
 
+pytestmark = pytest.mark.usefixtures("many_tasks")
+
 
 @pytest.fixture(scope="module")
 def rows(spark):

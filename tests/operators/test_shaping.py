@@ -96,4 +96,5 @@ def test_trailers_go_by_position_even_with_gaps_and_short_files(spark):
     rows = [("a", n) for n in (50, -1, 7, 3, 900)] + [("b", 1), ("b", 2)]
     export = frame(spark, rows, "source_file string, row_ord long").repartition(3)
     assert_rows(ops.drop_trailer_rows(export, 3), [("a", -1), ("a", 3)])
+    assert_rows(ops.drop_trailer_rows(export.where("row_ord BETWEEN 3 AND 7"), 3, whole=export), [("a", 3)])
     assert_rows(ops.trailer_rows(export, 1), [("a", 900), ("b", 2)])

@@ -8,8 +8,10 @@ from ledgerloom.plans.access.roster import group_roster_merge
 from ledgerloom.plans.feeds import customs, general_ledger, treasury
 from ledgerloom.plans.feeds.replay import TreasuryStore, failed_file_replay
 from ledgerloom.plans.subscriptions.delivery import subscription_export_matrix, subscription_outbox
-from ledgerloom.plans.timecards.burst import timecard_burst, timecard_mail_burst, timecard_page_plan
+from ledgerloom.plans.timecards.burst import timecard_burst
 from ledgerloom.plans.timecards.labor import timecard_missing_digest
+from ledgerloom.plans.timecards.mail import timecard_mail_burst
+from ledgerloom.plans.timecards.pages import timecard_page_plan
 from ledgerloom.sinks import SUPPORT, read_periods
 from ledgerloom.streaming.arrivals import treasury_feed_stream
 from tests.inputs import drive_file, export_file, listed, timecard_file

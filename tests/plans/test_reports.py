@@ -200,3 +200,9 @@ def test_the_command_line_makes_a_days_runs(spark, small_data, out_dir, capsys):
     assert "202411" in capsys.readouterr().out
     assert spark.read.parquet(f"{out_dir}/due").count() == 1
     assert list(current_workbooks(spark, f"{out_dir}/reconciliation_report/report")) == ["Reconciliations_202411.xlsx"]
+
+
+def test_the_command_line_never_assumes_a_run_date(small_data, capsys):
+    with pytest.raises(SystemExit):
+        main(["sales_ledger_report", "--data-dir", small_data])
+    assert "required: --run-date" in capsys.readouterr().err

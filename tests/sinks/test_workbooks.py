@@ -9,7 +9,7 @@ from ledgerloom.sinks import Sheet, WorkbookStyle, csv_name, write_csv, write_cs
 from ledgerloom.sinks.files import pack_block, put_file, zip_blocks
 from ledgerloom.sinks.styles import CellStyle
 from ledgerloom.sources import ingest_workbooks, list_landing_files, tally_workbooks, workbook_rows
-from tests.support import assert_maps, assert_rows, frame
+from tests.support import assert_maps, assert_rows, evaluate, frame
 from tests.workbooks import part, read_workbook, texts
 
 
@@ -117,3 +117,5 @@ def test_csv_keeps_spaces_quotes_and_line_breaks(spark, tmp_path):
 
 def test_no_two_workbooks_get_the_same_csv_name(spark):
     assert_maps(spark, csv_name, {"a.xlsx": "a.csv", "a.XLSX": "a.XLSX.csv", "a.XLSX.xlsx": "a.XLSX.xlsx.csv"})
+    unsafe = evaluate(spark, csv_name, ["../a.xlsx", "./a.xlsx", "a" * 300 + ".xlsx"])
+    assert len(set(unsafe)) == 3 and all("/" not in name and len(name) < 100 for name in unsafe)

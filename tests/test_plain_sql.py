@@ -7,8 +7,7 @@ from ledgerloom.plain_sql import plain_sql, plain_sql_names
 from tests.support import assert_rows, duck
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name in plain_sql_names()])
-def test_job_matches_its_sql(spark, data_dir, job):
+def assert_matches_sql(spark, data_dir, job):
     connection = duck(data_dir)
     expected = connection.sql(plain_sql(job))
     result = JOBS[job](spark, data_dir)
@@ -16,3 +15,13 @@ def test_job_matches_its_sql(spark, data_dir, job):
     rows = expected.fetchall()
     assert rows
     assert_rows(result, rows)
+
+
+@pytest.mark.parametrize("job", [name for name in JOBS if name in plain_sql_names()])
+def test_job_matches_its_sql(spark, data_dir, job):
+    assert_matches_sql(spark, data_dir, job)
+
+
+@pytest.mark.parametrize("job", ["new_party_report", "timecard_burst", "timecard_page_plan", "access_review_digest"])
+def test_ordered_results_hold_when_groups_span_many_tasks(spark, small_data, many_tasks, job):
+    assert_matches_sql(spark, small_data, job)
