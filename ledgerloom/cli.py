@@ -35,7 +35,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in _COMMANDS.items():
         about, hints = inspect.getdoc(job), get_type_hints(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        _session, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            if parameter.kind is parameter.KEYWORD_ONLY:
+                continue
             settings = _option_settings(hints[parameter.name])
             # A forgotten date must not publish a report for the default day.
             is_dated = settings.get("type") == date.fromisoformat and parameter.default is not None

@@ -12,7 +12,7 @@ from ledgerloom.plans.feeds import audit, customs, general_ledger, replay, treas
 from ledgerloom.plans.ledger import categories, forecast, spend
 from ledgerloom.plans.ledger import checks as ledger_checks
 from ledgerloom.plans.ledger import report as ledger
-from ledgerloom.plans.operations import checks, loading, report_pack, schedule
+from ledgerloom.plans.operations import checks, extracts, loading, report_pack, schedule
 from ledgerloom.plans.reconciliation import report as reconciliation
 from ledgerloom.plans.reconciliation import review as close
 from ledgerloom.plans.reconciliation import risk
@@ -107,7 +107,7 @@ _LOADERS = (
     loading.timecard_export_load,
     loading.burst_lists_load,
     loading.dashboards_load,
-    roster.warehouse_extract,
+    extracts.warehouse_extract,
 )
 
 # Jobs read a data folder; loaders make its tables from files or from the warehouse.

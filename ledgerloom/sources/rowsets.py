@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import ISO_DATE, ISO_DATETIME, US_DATE, fully_matches, try_datetime
+from ledgerloom.functions import ISO_DATE, ISO_DATETIME, US_DATE, fully_matches, null_if_empty, try_datetime
 from ledgerloom.operators import drop_copies
 from ledgerloom.operators.joins import scanned_bytes
 from ledgerloom.operators.layout import is_date_heading
@@ -53,7 +53,7 @@ def read_pages(pages: DataFrame, headings: Sequence[str] | None = None) -> DataF
     """Parse a batch or stream of pages, and keep one copy of each.
 
     The two documents give way to ``headings`` (those asked for, or else the page's own), ``rows``
-    (per record, its texts under those headings; absent or empty is null) and ``problem``, which is
+    (per record, its texts under those headings; an absent one is null) and ``problem``, which is
     null unless the page is unreadable; only then are its ``documents`` kept. Pages are parsed where
     they are scanned, so only the fields asked for are shuffled in the search for copies.
     """
@@ -77,7 +77,7 @@ def read_pages(pages: DataFrame, headings: Sequence[str] | None = None) -> DataF
         wanted, field_no = F.lit(list(headings)).cast("array<string>"), "array_position(own, heading) - 1"
     elements = f"transform(headings, (heading, index) -> concat('Column', {field_no}))"
     rows = f"""zip_with(page.Row, array_repeat({elements}, size(page.Row)),
-        (record, names) -> transform(names, name -> nullif(record[name], '')))"""
+        (record, names) -> transform(names, name -> record[name]))"""
     bound = parsed.withColumns({"problem": problem, "headings": wanted})
     content = [
         f"if(problem IS NULL, {rows}, NULL) AS rows",
@@ -89,12 +89,12 @@ def read_pages(pages: DataFrame, headings: Sequence[str] | None = None) -> DataF
 def ingest_rowset_xml(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row per record, with ``row_no`` from 1 and a text column for each of ``fields`` (column: heading).
 
-    An unreadable page gives a single row that has only its ``problem``, so that one pass over the
-    XML serves both the report and its quarantine.
+    An absent or empty field is null. An unreadable page gives a single row that has only its
+    ``problem``, so that one pass over the XML serves both the report and its quarantine.
     """
     parsed = read_pages(pages, list(fields.values())).drop("headings")
     records = parsed.select("*", F.posexplode_outer("rows").alias("index", "texts"))
-    columns = [f"texts[{index}] AS {column}" for index, column in enumerate(fields)]
+    columns = [f"nullif(texts[{index}], '') AS {column}" for index, column in enumerate(fields)]
     kept = records.where("index IS NOT NULL OR problem IS NOT NULL")
     return kept.selectExpr("*", "index + 1 AS row_no", *columns).drop("rows", "index", "texts")
 
@@ -103,7 +103,8 @@ def rowset_cells(parsed: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
     """The output of :func:`read_pages` as one row per record and field, with date fields typed by name."""
     records = parsed.select(*PAGE_KEY, "headings", F.posexplode("rows").alias("index", "texts"))
     cells = records.select("*", F.posexplode("headings").alias("field_no", "heading"))
-    shown = cells.where(~F.col("heading").isin(*hidden)).withColumn("text_value", F.get("texts", "field_no"))
+    shown = cells.where(~F.col("heading").isin(*hidden))
+    shown = shown.withColumn("text_value", null_if_empty(F.get("texts", "field_no")))
     is_date = is_date_heading(F.col("heading"))
     return shown.select(
         *PAGE_KEY,

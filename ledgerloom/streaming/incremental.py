@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -22,6 +23,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
@@ -36,7 +40,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 

@@ -1,5 +1,7 @@
 """Every job that plain SQL can state returns exactly what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerloom.jobs import JOBS
@@ -17,9 +19,18 @@ def assert_matches_sql(spark, data_dir, job):
     assert_rows(result, rows)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected jobs run several at a time, because each alone leaves most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(assert_matches_sql, spark, data_dir, job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", [name for name in JOBS if name in plain_sql_names()])
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(spark, data_dir, job)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
 @pytest.mark.parametrize("job", ["new_party_report", "timecard_burst", "timecard_page_plan", "access_review_digest"])
