@@ -71,12 +71,17 @@ def number_rows(
     return with_positions(materialize(sort_report(df, keys, descending, by), "sorted"), by)
 
 
-def with_ranks(positioned: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the rank that goes with ``position``: rows that tie in ``keys`` share the first one's."""
-    keyed = positioned.withColumn("_key", F.struct(*keys))
-    ties = keyed.groupBy("_key").agg(F.min(POSITION).alias("_first"), F.count("*").alias("size")).where("size > 1")
-    ranked = lookup_join(keyed, ties.drop("size"), "_key", "left")
-    return ranked.withColumn(name, F.coalesce("_first", POSITION)).drop("_key", "_first")
+def with_ranks(positioned: DataFrame, keys: Sequence[str], name: str, rows_per_salt: int = 16_384) -> DataFrame:
+    """Add the rank that goes with ``position``: rows that tie in ``keys`` share the first one's.
+
+    A tie is a run of positions, so salting the join by position spreads a huge one over many tasks.
+    """
+    keyed = positioned.withColumns({"_key": F.struct(*keys), "_salt": F.expr(f"{POSITION} DIV {rows_per_salt}")})
+    runs = keyed.groupBy("_key").agg(F.min(POSITION).alias("_first"), F.max(POSITION).alias("_last"))
+    salts = f"explode(sequence(_first DIV {rows_per_salt}, _last DIV {rows_per_salt})) AS _salt"
+    ties = runs.where("_last > _first").selectExpr("_key", salts, "_first")
+    ranked = lookup_join(keyed, ties, ["_key", "_salt"], "left")
+    return ranked.withColumn(name, F.coalesce("_first", POSITION)).drop("_key", "_salt", "_first")
 
 
 def first_row(df: DataFrame, order: Sequence[str]) -> Row | None:

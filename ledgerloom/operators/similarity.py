@@ -63,7 +63,9 @@ def _deletion_variants(keys: DataFrame) -> DataFrame:
 
 
 def _similar_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    pairs = left.withColumnRenamed("key", "left_key").join(right.withColumnRenamed("key", "right_key"), "signature")
+    # Spark doesn't count an explosion into its size estimate and might broadcast one; the hint prevents that.
+    left = left.withColumnRenamed("key", "left_key").hint("merge")
+    pairs = left.join(right.withColumnRenamed("key", "right_key"), "signature")
     distance = F.levenshtein("left_key", "right_key", MAX_EDITS).alias("edit_distance")
     return pairs.where("left_key != right_key").select("left_key", "right_key", distance).where("edit_distance > 0")
 
@@ -73,11 +75,11 @@ def similar_keys(left: DataFrame, right: DataFrame, crowd: int = CROWD) -> DataF
 
     ``right`` is expanded more than ``left``, so it should be the side with fewer keys.
     """
-    left, right = (side.repartition(task_count(side, _BYTES_PER_TASK), "key") for side in (left, right))
+    tasks = max(task_count(side, _BYTES_PER_TASK) for side in (left, right))
+    left, right = (side.repartition(tasks, "key") for side in (left, right))
     damages = _damages()
     intact = [damage for damage in damages if damage[2:] == (0, 0)]
-    # Spark doesn't count an explosion into its size estimate and might broadcast one; the hint prevents that.
-    sides = [_signatures(left, intact).hint("merge"), _signatures(right, damages)]
+    sides = [_signatures(left, intact), _signatures(right, damages)]
 
     busy = [side.groupBy("signature").count().where(f"count > {crowd}").drop("count") for side in sides]
     crowded, seen = materialize_observed(busy[0].join(busy[1], "signature"), "crowded", size=F.count("*"))
@@ -86,5 +88,5 @@ def similar_keys(left: DataFrame, right: DataFrame, crowd: int = CROWD) -> DataF
 
     sparse = [side.join(crowded, "signature", "left_anti") for side in sides]
     dense = [side.join(crowded, "signature", "left_semi").select("key").distinct() for side in sides]
-    variants = [_deletion_variants(keys).hint("merge") for keys in dense]
+    variants = [_deletion_variants(keys.repartition(tasks, "key")) for keys in dense]
     return _similar_pairs(*sparse).unionByName(_similar_pairs(*variants)).distinct()

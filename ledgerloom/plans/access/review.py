@@ -65,7 +65,9 @@ def attach_group_admins(rows: DataFrame, roster: DataFrame) -> DataFrame:
     return lookup_join(rows, list_group_admins(roster).drop("admin_count"), "group_name", "left")
 
 
-def _overdue(spark: SparkSession, data_dir: str, members: DataFrame, run_date: date, groups: Sequence[str] | None):
+def _overdue(
+    spark: SparkSession, data_dir: str, members: DataFrame, run_date: date, groups: Sequence[str] | None
+) -> DataFrame:
     if groups is None:
         watched = list_entries(spark, data_dir, "access").selectExpr("entry_name AS group_name")
     else:

@@ -37,7 +37,8 @@ def test_positions_equal_row_number(rows, by):
 
 
 def test_ties_share_a_rank_across_tasks(rows):
-    ranked = ops.with_ranks(ops.number_rows(rows, ["name", "n"]), ["name", "n"], "rank").drop("position")
+    keys = ["name", "n"]
+    ranked = ops.with_ranks(ops.number_rows(rows, keys), keys, "rank", rows_per_salt=50).drop("position")
     assert_rows(ranked, rows.withColumn("rank", F.rank().over(Window.orderBy(F.asc_nulls_last("name"), "n"))))
 
 
