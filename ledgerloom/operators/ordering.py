@@ -32,7 +32,8 @@ def sort_report(
     """Sort by ``by``, then ``keys``: by code point, nulls last, downward for those in ``descending``.
 
     The added column ``row_order`` rises with the order, so that the order survives being stored.
-    Rows that tie are split by the task they came from; a mass of copies doesn't meet in one task.
+    Rows that tie are split by the task they came from, so a mass of copies doesn't meet in one task.
+    Unlike a random salt, that gives the same split when a lost task is run again.
     """
     order = [F.desc_nulls_last(key) if key in descending else F.asc_nulls_last(key) for key in (*by, *keys)]
     ordered = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")

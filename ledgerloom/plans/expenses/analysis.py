@@ -91,7 +91,7 @@ def score_expenses(lines: DataFrame, threshold: float) -> DataFrame:
     habits = against_peers.groupBy("employee_number").agg(
         F.sum("peer_score").alias("score_sum"), F.count("*").alias("lines")
     )
-    # The employee's habit is judged from their other lines, so that an outlier can't excuse itself.
+    # The employee's habit comes from their other lines, so that an outlier can't excuse itself.
     habit = f"coalesce((score_sum - peer_score) / (lines - 1 + {_PRIOR_LINES}), 0)"
     scored = lookup_join(against_peers, habits, "employee_number", "left").selectExpr(
         *lines.columns,

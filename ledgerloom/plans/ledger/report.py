@@ -97,36 +97,43 @@ REPORT = PeriodReport(
 )
 
 
-def widen_ledger(rows: DataFrame, on_duplicate: str) -> DataFrame:
+def widen_ledger(rows: DataFrame, on_duplicate: str, pad_codes: bool) -> DataFrame:
     """One row per fiscal year and journal line, whichever files its measures came in."""
     long = select_layout(rows, ["fiscal_year", *LEDGER_DIMENSIONS, "measure_name", "measure_value"])
+    if pad_codes:
+        long = long.withColumns({code: zero_pad(code) for code in PADDED_CODES})
     return pivot_measures(rename_columns(long, {"union_source": "source"}), MEASURES, on_duplicate=on_duplicate)
 
 
-def publish_sales_ledger(run: Run, export: DataFrame, calendar: DataFrame) -> Published:
+def publish_sales_ledger(run: Run, export: DataFrame, calendar: DataFrame, pad_codes: bool = False) -> Published:
     year, due = select_due_fiscal_year(export, calendar, run.run_ts.date())
     if year is not None:
         due = drop_trailer_rows(due, TRAILER_ROWS, whole=export)
-    return REPORT.publish(run, widen_ledger(due, "flag"), year, f"Sales_Ledger_{run.run_ts:%Y%m%d}", "Sales Ledger")
+    lines = widen_ledger(due, "flag", pad_codes)
+    return REPORT.publish(run, lines, year, stem=f"Sales_Ledger_{run.run_ts:%Y%m%d}", sheet="Sales Ledger")
 
 
 def sales_ledger_report(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    pad_codes: bool = False,
 ) -> DataFrame:
     """On a fiscal month's first Friday, deliver and archive the year's journal lines with their three amounts.
 
-    A line with a repeated measure or an unreadable amount is quarantined.
+    A line with a repeated measure or an unreadable amount is quarantined. Codes stay as they were
+    exported, unless ``pad_codes`` asks for their leading zeros back.
     """
     run = Run.start(spark, "sales_ledger_report", out_dir, run_date)
     with run.alerting(REPORT.title):
         export, calendar = (load_table(spark, data_dir, name) for name in ("ledger_export", "fiscal_calendar"))
-        return publish_sales_ledger(run, export, calendar).rows
+        return publish_sales_ledger(run, export, calendar, pad_codes).rows
 
 
 def ledger_merged_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal lines of all years with their codes restored, where identical lines are summed, not rejected."""
-    padded = journal_rows(spark, data_dir).withColumns({code: zero_pad(code) for code in PADDED_CODES})
-    return widen_ledger(padded, "sum")
+    return widen_ledger(journal_rows(spark, data_dir), "sum", pad_codes=True)
 
 
 def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:

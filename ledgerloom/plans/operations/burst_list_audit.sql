@@ -4,7 +4,7 @@ WITH entries AS (
         list_filter(string_split(concat_ws(';', to_addr, cc_addr, wednesday_addr), ';'),
             lambda address: NOT regexp_full_match(trim(address), '|[^@\s,]+@[^@\s,.]+(\.[^@\s,.]+)+')) AS malformed
     FROM burst_lists
-), judged AS (
+), assessed AS (
     SELECT entry_id, list_name, entry_name, unnest([
         if(entry_name IS NULL, 'no name', NULL),
         if(entry_name IS NOT NULL AND mention > 1, 'repeated name', NULL),
@@ -15,4 +15,4 @@ WITH entries AS (
     ]) AS problem
     FROM entries
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM assessed WHERE problem IS NOT NULL

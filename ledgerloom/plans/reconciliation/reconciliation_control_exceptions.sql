@@ -3,7 +3,7 @@ WITH reconciliations AS (
         try_strptime(actual_end_date, ['%m/%d/%Y', '%m/%d/%Y %H:%M:%S'])::DATE AS closed_on,
         try_strptime(end_date, '%m/%d/%Y')::DATE AS due_on
     FROM recon_export
-), judged AS (
+), assessed AS (
     SELECT period_name, reconciliation_id, preparer, reviewer, unnest([
         if(preparer = reviewer, 'signed off by its preparer', NULL),
         if(reviewer IS NULL, 'nobody to sign off', NULL),
@@ -12,4 +12,4 @@ WITH reconciliations AS (
     ]) AS problem
     FROM reconciliations
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM assessed WHERE problem IS NOT NULL

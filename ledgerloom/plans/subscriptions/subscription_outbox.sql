@@ -9,7 +9,7 @@ WITH images AS (
             AS shown
     FROM images
     GROUP BY entry_id
-), judged AS (
+), assessed AS (
     SELECT *,
         CASE
             WHEN count(DISTINCT entry_name) OVER (PARTITION BY slug) > 1 THEN 'collision'
@@ -19,7 +19,7 @@ WITH images AS (
     FROM ${subscribed_views}
     LEFT JOIN bundles USING (entry_id)
 ), runs AS (
-    SELECT *, unnest([DATE '2024-11-27', DATE '2024-11-28']) AS run_date FROM judged
+    SELECT *, unnest([DATE '2024-11-27', DATE '2024-11-28']) AS run_date FROM assessed
 )
 SELECT run_date, entry_id, outcome, missing_file,
     if(dayname(run_date) = 'Wednesday', wednesday_addr, to_addr) AS to_addr,

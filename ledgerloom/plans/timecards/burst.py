@@ -94,5 +94,7 @@ def timecard_burst(
     spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Split the time cards into one sorted workbook per listed leader, and return the workbooks' lines."""
-    tables = (load_table(spark, data_dir, name) for name in ("timecard_export", "subleader_export", "burst_lists"))
-    return publish_timecards(Run.start(spark, "timecard_burst", out_dir, run_date), *tables).rows
+    run = Run.start(spark, "timecard_burst", out_dir, run_date)
+    with run.alerting("Weekly Hours"):
+        tables = (load_table(spark, data_dir, name) for name in ("timecard_export", "subleader_export", "burst_lists"))
+        return publish_timecards(run, *tables).rows

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT employee_num, worked AS worked_on, count(*) AS card_count, sum(hours)::DECIMAL(28, 2) AS hours, unnest([
         if(employee_num IS NULL, 'no employee', NULL),
         if(worked IS NULL, 'unreadable day', NULL),
@@ -9,4 +9,4 @@ WITH judged AS (
     FROM ${time_cards}
     GROUP BY employee_num, worked
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM assessed WHERE problem IS NOT NULL

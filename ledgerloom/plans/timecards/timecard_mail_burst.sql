@@ -4,7 +4,7 @@ WITH entries AS (
     WHERE list_name = 'timecard' AND entry_name IS NOT NULL
 ), rendered AS (
     SELECT file_name FROM drive_files WHERE folder = 'timecard_out'
-), judged AS (
+), assessed AS (
     SELECT *,
         CASE
             WHEN count(DISTINCT entry_name) OVER (PARTITION BY slug) > 1 THEN 'collision'
@@ -16,10 +16,10 @@ WITH entries AS (
 )
 SELECT entry_id, entry_name, outcome, to_addr, cc_addr, 'support@mail.example' AS bcc_addr,
     'Weekly Hours (' || entry_name || ')' AS subject, message_text AS body, needed AS attachments
-FROM judged
+FROM assessed
 WHERE outcome = 'ready'
 UNION ALL
 SELECT entry_id, entry_name, outcome, 'support@mail.example', NULL, NULL,
     'Action Required:' || entry_name || '- Delivery Failed', outcome, []
-FROM judged
+FROM assessed
 WHERE outcome != 'ready'

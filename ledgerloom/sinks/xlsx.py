@@ -164,7 +164,7 @@ def _package(titles: list[str], sheets: list[list[Block]], style: WorkbookStyle)
 
 def bind_workbook(group: pa.Table, layouts: Sequence[SheetLayout], style: WorkbookStyle, folder: str) -> pa.Table:
     """Join one workbook's blocks into its file, and describe it under ``FILE_SCHEMA``."""
-    blocks = group.sort_by("row_no").to_pylist()
+    blocks = sorted(group.to_pylist(), key=lambda block: block["row_no"] or 0)
     contents, sheets = [], []
     for sheet_no, layout in enumerate(layouts):
         own = [block for block in blocks if block["sheet_no"] == sheet_no]
