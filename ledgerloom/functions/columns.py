@@ -9,6 +9,7 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A string is taken as a column's name."""
     return F.col(value) if isinstance(value, str) else value
 
 

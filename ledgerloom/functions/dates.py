@@ -42,6 +42,7 @@ def try_datetime(text: ColumnOrName, formats: Sequence[str]) -> Column:
 
 
 def try_us_date(text: ColumnOrName) -> Column:
+    """A date from ``M/d/yyyy``, or null."""
     return try_datetime(text, [US_DATE]).cast("date")
 
 
@@ -64,6 +65,7 @@ def datetime_text(timestamp: ColumnOrName) -> Column:
 
 
 def us_date_text(value: ColumnOrName) -> Column:
+    """The day of a date or timestamp as ``MM/dd/yyyy``."""
     return F.date_format(_as_day(value), "MM/dd/yyyy")
 
 

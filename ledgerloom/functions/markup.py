@@ -25,6 +25,7 @@ def _escape_attribute(text: ColumnOrName) -> Column:
 
 
 def html_link(text: ColumnOrName, url: ColumnOrName) -> Column:
+    """A link, with its text and address escaped."""
     return F.format_string('<a href="%s">%s</a>', _escape_attribute(url), escape_markup(text))
 
 
@@ -55,10 +56,12 @@ class HtmlTable:
     column_attributes: Mapping[str, Attributes] = field(default_factory=dict)
 
     def line(self) -> Column:
+        """The HTML of one record."""
         cells = [_element("td", column, self.column_attributes.get(column)) for column in self.headings]
         return F.concat(F.lit("<tr>"), *cells, F.lit("</tr>"))
 
     def around(self, lines: ColumnOrName) -> Column:
+        """The complete element, from the joined HTML of its records."""
         titles = "".join(
             f"{_opening('th', self.column_attributes.get(column))}{html.escape(title, quote=False)}</th>"
             for column, title in self.headings.items()
@@ -75,8 +78,10 @@ class HtmlList:
     attributes: Attributes = field(default_factory=dict)
 
     def line(self) -> Column:
+        """The HTML of one record."""
         return _element("li", self.column)
 
     def around(self, lines: ColumnOrName) -> Column:
+        """The complete element, from the joined HTML of its records."""
         tag = "ol" if self.ordered else "ul"
         return F.concat(F.lit(_opening(tag, self.attributes)), lines, F.lit(f"</{tag}>"))

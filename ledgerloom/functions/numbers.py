@@ -27,6 +27,7 @@ def parse_amount(text: ColumnOrName, scale: int = 2) -> Column:
 
 
 def amount_or_zero(text: ColumnOrName) -> Column:
+    """Like :func:`try_amount`, but null and junk count as 0."""
     return F.coalesce(try_amount(text), F.lit(0))
 
 

@@ -11,6 +11,7 @@ from ledgerloom.functions.columns import ColumnOrName, as_column
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
+    """Null in place of the empty string; blanks stay."""
     text = as_column(text)
     return F.when(text != "", text)
 
@@ -51,6 +52,7 @@ def concat_text(*parts: ColumnOrName) -> Column:
 
 
 def full_name(first: ColumnOrName = "first_name", last: ColumnOrName = "last_name") -> Column:
+    """First name, a space and last name; a missing one counts as empty."""
     return concat_text(first, F.lit(" "), last)
 
 

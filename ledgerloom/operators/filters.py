@@ -48,6 +48,7 @@ def in_date_range(moment: ColumnOrName, start: date, end: date) -> Column:
 
 
 def filter_date_range(df: DataFrame, moment: ColumnOrName, start: date, end: date) -> DataFrame:
+    """Keep the rows whose date or timestamp falls on a day from ``start`` to ``end``."""
     return df.where(in_date_range(moment, start, end))
 
 

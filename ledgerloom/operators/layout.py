@@ -50,6 +50,7 @@ def fill_sentinels(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
 
 
 def fill_dashes(df: DataFrame, *columns: str) -> DataFrame:
+    """Show a dash for null in the named columns."""
     return fill_sentinels(df, dict.fromkeys(columns, DASH))
 
 

@@ -17,9 +17,11 @@ def _files() -> dict[str, Path]:
 
 
 def plain_sql_names() -> list[str]:
+    """The names of all statements, including the building blocks that no job is named after."""
     return sorted(_files())
 
 
 def plain_sql(name: str) -> str:
+    """One statement, with the building blocks that it uses filled in."""
     text = _files()[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda match: f"(\n{plain_sql(match[1])})", text)

@@ -40,6 +40,7 @@ def expense_lines(pages: DataFrame, *columns: str) -> DataFrame:
 
 
 def submit_day() -> Column:
+    """The day on which a line was submitted, or null if that is unreadable."""
     return try_datetime("submit_date", DATE_FORMATS).cast("date")
 
 

@@ -56,12 +56,16 @@ STYLE = WorkbookStyle(
 
 
 class ExpenseWindow(NamedTuple):
+    """The days that a report covers, and the name that it goes by."""
+
     start: date
     end: date
     file_stem: str
 
 
 class ExpenseReport(NamedTuple):
+    """The two tables of a published report, and its workbooks."""
+
     detail: DataFrame
     summary: DataFrame
     files: DataFrame
@@ -72,6 +76,7 @@ def _file_name(start: Column, end: Column, extension: str = ".xlsx") -> Column:
 
 
 def window_on(spark: SparkSession, run_date: date) -> ExpenseWindow:
+    """The window of a run, by the same expression that the notice and the schedule use."""
     start, end = reporting_window(run_date)
     return ExpenseWindow(*spark.sql("VALUES (1)").select(start, end, _file_name(start, end, "")).first())
 

@@ -31,6 +31,7 @@ class TreasuryStore:
 
     @classmethod
     def open(cls, spark: SparkSession, out_dir: str | None, run_date: date = BUSINESS_DATE) -> TreasuryStore:
+        """The store under ``out_dir``, which is empty until something is converted."""
         return cls(Run.start(spark, "treasury_store", out_dir, run_date))
 
     @property
@@ -46,6 +47,7 @@ class TreasuryStore:
         return self._read("tries", _TRIES_SCHEMA)
 
     def rows(self) -> DataFrame:
+        """The rows of all converted workbooks."""
         return self._read("rows", _ROWS_SCHEMA)
 
     def _converted(self) -> DataFrame:

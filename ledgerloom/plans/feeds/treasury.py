@@ -35,6 +35,7 @@ _VERSION = ("update_time_serial", "modified_at", "file_name", "row_no")
 
 
 def ingest_treasury(files: DataFrame) -> DataFrame:
+    """Unpack treasury workbooks; one without a flow or an update time column fails."""
     return ingest_workbooks(files, REQUIRED)
 
 

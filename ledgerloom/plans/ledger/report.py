@@ -106,6 +106,7 @@ def widen_ledger(rows: DataFrame, on_duplicate: str, pad_codes: bool) -> DataFra
 
 
 def publish_sales_ledger(run: Run, export: DataFrame, calendar: DataFrame, pad_codes: bool = False) -> Published:
+    """Publish the fiscal year that is due on the run's day, if any."""
     year, due = select_due_fiscal_year(export, calendar, run.run_ts.date())
     if year is not None:
         due = drop_trailer_rows(due, TRAILER_ROWS, whole=export)

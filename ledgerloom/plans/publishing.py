@@ -29,6 +29,8 @@ class Published(NamedTuple):
 
 @dataclass(frozen=True)
 class PeriodReport:
+    """A one-sheet report that the fiscal calendar calls for: its recipients, columns, order and look."""
+
     title: str
     to_addr: str
     headings: Mapping[str, str]

@@ -83,6 +83,7 @@ def widen_reconciliations(export: DataFrame) -> DataFrame:
 
 
 def publish_reconciliations(run: Run, export: DataFrame, calendar: DataFrame) -> Published:
+    """Publish the month that is due on the run's day, if any."""
     month, due = select_due_month(export, calendar, run.run_ts.date())
     return REPORT.publish(run, widen_reconciliations(due), month, stem=f"Reconciliations_{month}", sheet=month)
 

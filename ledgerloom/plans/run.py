@@ -45,6 +45,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
+    """A job's run on one day. Making the same run again replaces its tables and queues nothing twice."""
+
     spark: SparkSession
     job: str
     out_dir: str
@@ -59,9 +61,11 @@ class Run:
 
     @property
     def stamp(self) -> str:
+        """The run's timestamp as it stands in folder and file names."""
         return run_stamp(self.run_ts)
 
     def path(self, name: str) -> str:
+        """Where this job keeps the table or folder ``name``."""
         return f"{self.out_dir}/{self.job}/{name}"
 
     def side_by_side(self, *steps: Callable[[], T]) -> list[T]:

@@ -28,6 +28,7 @@ def subscribed_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_name(dashboard: Column | str = "dashboard") -> Column:
+    """The file that a dashboard is rendered to for the view with the row's ``slug``."""
     return F.concat("slug", F.lit("_"), dashboard, F.lit(".png"))
 
 

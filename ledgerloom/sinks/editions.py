@@ -17,6 +17,8 @@ from ledgerloom import storage
 
 
 class Edition(NamedTuple):
+    """A completed write: where it is, and the label that it was committed under."""
+
     folder: str
     label: str
 

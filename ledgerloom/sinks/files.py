@@ -66,6 +66,7 @@ class Block(NamedTuple):
 
 
 def pack_block(data: bytes) -> Block:
+    """Compress for speed, and end on a byte boundary without ending the stream."""
     packer = zlib.compressobj(1, wbits=-zlib.MAX_WBITS)
     return Block(packer.compress(data) + packer.flush(zlib.Z_FULL_FLUSH), len(data), zlib.crc32(data))
 

@@ -30,6 +30,7 @@ class Message:
     content_type: str = "text/plain"
 
     def columns(self) -> dict[str, Column]:
+        """Every part as an expression of its outbox type."""
         parts = {name: F.lit(getattr(self, name)).cast("string") for name in MESSAGE_PARTS}
         attachments = F.array() if self.attachments is None else self.attachments
         return {**parts, "attachments": attachments.cast("array<string>")}

@@ -45,6 +45,8 @@ class WorkbookStyle:
         return len(shown.replace("mmmm", "September"))
 
     def stylesheet(self) -> str:
+        """The style as a workbook's ``styles.xml``."""
+
         def cell_format(number_format: int = 0, heading: bool = False, align: str | None = None) -> str:
             alignment = f'<alignment horizontal="{align}"/>' if align else ""
             return (

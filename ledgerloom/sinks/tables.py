@@ -78,6 +78,7 @@ def run_stamp(run_ts: datetime) -> str:
 
 
 def run_stamp_column(run_ts: ColumnOrName) -> Column:
+    """:func:`run_stamp` as a column expression."""
     return F.translate(datetime_text(run_ts), " :", "__")
 
 

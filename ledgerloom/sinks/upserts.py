@@ -55,6 +55,7 @@ class UpsertTable:
         return stored
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         folders = self._in_force()
         rows = scan(self.spark, self.schema, folders)
         return (self.merge(rows) if len(folders) > 1 else rows).select(*self.schema.names)

@@ -40,6 +40,8 @@ _ORDINARY_BYTES = bytes([9, 10, *range(32, 256)])
 
 
 class SheetLayout(NamedTuple):
+    """What a task has to know about a sheet, apart from its rows."""
+
     title: str
     headings: Sequence[str]
     is_code: Sequence[bool]

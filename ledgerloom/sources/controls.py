@@ -47,6 +47,7 @@ def named_entries(lists: DataFrame, list_name: str) -> DataFrame:
 
 
 def list_entries(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
+    """:func:`named_entries` of the data folder's lists."""
     return named_entries(load_table(spark, data_dir, "burst_lists"), list_name)
 
 

@@ -118,4 +118,5 @@ def rowset_cells(parsed: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
+    """The pages to quarantine, each with its problem and its two documents."""
     return parsed.where("problem IS NOT NULL").select(*PAGE_KEY, "fetched_at", "problem", "documents.*")

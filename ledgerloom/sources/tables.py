@@ -29,25 +29,40 @@ RECONCILIATION_DIMENSIONS = tuple(
     """.split()
 )
 
-COLUMNS = {
-    "ledger_export": ("source_file", "row_ord", "fiscal_year", *LEDGER_DIMENSIONS, "measure_name", "measure_value"),
-    "recon_export": (*RECONCILIATION_DIMENSIONS, "measure_name", "measure_value"),
+
+def _texts(*names: str) -> str:
+    return ", ".join(f"{name} string" for name in " ".join(names).split())
+
+
+SCHEMAS = {
+    "ledger_export": "source_file string, row_ord bigint, fiscal_year int, "
+    + _texts("row_index", *LEDGER_DIMENSIONS, "measure_name measure_value"),
+    "recon_export": _texts(*RECONCILIATION_DIMENSIONS, "measure_name measure_value"),
     "timecard_export": """
-        source_file row_ord leader_l1 leader_l2 leader_l3 supervisor_name employee_num employee_name email_addr
-        month_id time_card_dt adj_time_card_date task_category task_sub_category tasks time_card_cd chg_dept
-        home_dept project measure_value
-        """.split(),
-    "subleader_export": "source_file row_ord leader period_label sub_leader".split(),
-    "expense_pages": "pull_id page_no fetched_at finished schema_xml page_xml".split(),
-    "employees": "employee_num first_name last_name supervisor_num".split(),
+        source_file string, row_ord bigint, leader_l1 string, leader_l2 string, leader_l3 string,
+        supervisor_name string, employee_num bigint, employee_name string, email_addr string, month_id string,
+        time_card_dt string, adj_time_card_date string, task_category string, task_sub_category string,
+        tasks string, time_card_cd string, chg_dept string, home_dept string, project string, measure_value string""",
+    "subleader_export": "source_file string, row_ord bigint, leader string, period_label string, sub_leader string",
+    "expense_pages": """
+        pull_id bigint, page_no int, fetched_at timestamp_ntz, finished boolean, schema_xml string, page_xml string""",
+    "employees": "employee_num bigint, first_name string, last_name string, supervisor_num bigint",
     "group_members": """
-        group_name feed employee_num user_id email_domain is_member is_admin employee_type created_at
-        """.split(),
-    "counterparties": "extract_name company_name country contract_number primary_company_name refreshed_at".split(),
-    "burst_lists": "entry_id list_name entry_name to_addr cc_addr wednesday_addr message_text".split(),
-    "dashboards": "entry_id list_name dashboard".split(),
-    "fiscal_calendar": "calendar_date day_name fiscal_year fiscal_week_of_month month_id load_flag close_day_1".split(),
-    "drive_files": "folder file_name modified_at file_bytes".split(),
+        group_name string, feed string, employee_num bigint, user_id string, email_domain string,
+        is_member string, is_admin string, employee_type string, created_at timestamp_ntz""",
+    "counterparties": _texts(
+        "extract_name company_name country web_address created_by created_on contract_number primary_company_name",
+        "additional_parties contract_group contract_status contract_manager manager_department manager_email",
+        "contract_type fund_incentive contract_description requestor_name requestor_login requestor_department",
+        "requestor_email requestor_status supervisor_name supervisor_email activated_by activated_on",
+    )
+    + ", refreshed_at timestamp_ntz",
+    "burst_lists": "entry_id bigint, " + _texts("list_name entry_name to_addr cc_addr wednesday_addr message_text"),
+    "dashboards": "entry_id bigint, list_name string, dashboard string",
+    "fiscal_calendar": """
+        calendar_date date, day_name string, fiscal_year int, fiscal_week_of_month int, month_id string,
+        load_flag string, close_day_1 date""",
+    "drive_files": "folder string, file_name string, modified_at timestamp_ntz, file_bytes binary",
 }
 
 # A stream that has fallen far behind catches up in batches of about this size.
@@ -55,12 +70,14 @@ BYTES_PER_BATCH = 64 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table, after checking that it has its columns."""
-    return require_columns(spark.read.parquet(table_path(data_dir, name)), COLUMNS[name], f"Table {name}")
+    columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
+    return require_columns(spark.read.parquet(table_path(data_dir, name)), columns, f"Table {name}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:

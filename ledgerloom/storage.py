@@ -17,6 +17,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
@@ -30,6 +31,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, folder)
     filesystem.mkdirs(location)
 

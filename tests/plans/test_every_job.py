@@ -1,12 +1,13 @@
 """What must hold for all jobs, whatever they compute."""
 
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.types import StructType
 
-from ledgerloom.jobs import JOBS, LOADERS
+from ledgerloom.jobs import JOBS
+from ledgerloom.sources.tables import SCHEMAS, load_table
 from tests.support import plan_of, settings
 
 UNSCALABLE = {
@@ -54,6 +55,6 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data, job, pushe
     assert pushed in plan and unread not in plan
 
 
-def test_the_readme_lists_every_job():
-    readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in JOBS | LOADERS if f"| `{name}` |" not in readme] == []
+@pytest.mark.parametrize("name", SCHEMAS)
+def test_the_declared_schemas_describe_the_sample_tables(spark, small_data, name):
+    assert load_table(spark, small_data, name).schema == StructType.fromDDL(SCHEMAS[name])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.tables import COLUMNS, table_path
+from ledgerloom.sources.tables import SCHEMAS, table_path
 
 
 def _comparable(value):
@@ -38,7 +38,7 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect()
-    for name in COLUMNS:
+    for name in SCHEMAS:
         connection.read_parquet(table_path(data_dir, name)).create_view(name)
     return connection
 
@@ -69,8 +69,8 @@ class DataFolder:
 
     def __init__(self, path: Path, template: str):
         self.path = str(path)
-        self._schemas = {name: pq.read_schema(table_path(template, name)) for name in COLUMNS}
-        for name in COLUMNS:
+        self._schemas = {name: pq.read_schema(table_path(template, name)) for name in SCHEMAS}
+        for name in SCHEMAS:
             Path(table_path(self.path, name)).mkdir(parents=True)
             self.add(name, [])
 
