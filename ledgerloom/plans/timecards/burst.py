@@ -11,7 +11,6 @@ from ledgerloom.functions import alpha_slug, code_as_text, try_amount, unique_fi
 from ledgerloom.operators import (
     POSITION,
     append_pages,
-    burst_rows,
     drop_trailer_rows,
     flag_collisions,
     number_rows,
@@ -60,12 +59,14 @@ def _with_books(leaders: DataFrame) -> DataFrame:
 
 
 def _detail_lines(cards: DataFrame, leaders: DataFrame) -> DataFrame:
-    mine = burst_rows(cards.withColumn("leader", F.col("leader_l2")), leaders, "leader")
-    named = rename_columns(mine, {"employee_name": "full_name", "adj_time_card_date": "adj_time_card_dt"})
+    """The leaders' cards, numbered. They take their book and label along, so that one join is enough."""
+    theirs = cards.withColumn("leader", F.col("leader_l2")).join(leaders, "leader")
+    named = rename_columns(theirs, {"employee_name": "full_name", "adj_time_card_date": "adj_time_card_dt"})
     codes = {name: code_as_text(name) for name in DEPARTMENTS}
-    typed = named.withColumns({"hours": try_amount("measure_value"), **codes}).select("leader", *HEADINGS, *FILE_ORDER)
+    typed = named.withColumns({"hours": try_amount("measure_value"), **codes})
+    lines = typed.select("leader", "book", "period_label", *HEADINGS, *FILE_ORDER)
     order = ["task_category", "leader_l3", "full_name", *FILE_ORDER]
-    return number_rows(typed, order, descending=["task_category"], by=["leader"])
+    return number_rows(lines, order, descending=["task_category"], by=["leader"])
 
 
 def _support_messages(leaders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def publish_timecards(run: Run, export: DataFrame, teams: DataFrame, lists: Data
     """Write a workbook for each listed leader who has teams and cards, and tell support of the others."""
     leaders = materialize(_with_books(listed_leaders(lists, teams)), "leaders")
     lines = _detail_lines(drop_trailer_rows(export, TRAILER_ROWS), leaders.where("team_count > 0"))
-    sheet = Sheet("Hours", lines.join(leaders, "leader"), HEADINGS, DEPARTMENTS, title_column="period_label")
+    sheet = Sheet("Hours", lines, HEADINGS, DEPARTMENTS, title_column="period_label")
     with run.output("workbooks") as folder:
         files, _ = run.side_by_side(
             lambda: write_workbooks([sheet], folder, STYLE),
