@@ -19,8 +19,9 @@ from ledgerloom.storage import materialize_observed
 MAX_EDITS = 2
 SEGMENTS = 5
 
-# Signatures with more keys than this on both sides are matched through deletion variants.
-CROWD = 32
+# Signatures with more keys than this on both sides are matched through deletion variants, of
+# which a key has several hundred. Below it, comparing the keys directly is less work.
+CROWD = 256
 
 # A key turns into dozens of signatures, so a task takes few keys.
 _BYTES_PER_TASK = 2 << 20
