@@ -59,8 +59,9 @@ def counterparty_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find supposedly new partners that are ledger vendors already, under a name one or two edits away."""
 
     def keys(rows: DataFrame, name: str) -> DataFrame:
-        keyed = rows.select(name).distinct().select(name_key(name).alias("key"))
-        return materialize(keyed.distinct(), "name-keys").where(F.length("key") >= SHORTEST_FUZZY_KEY)
+        spellings = rows.where(F.isnotnull(name)).groupBy(name).count()
+        keyed = spellings.groupBy(name_key(name).alias("key")).agg(F.sum("count").alias("mentions"))
+        return materialize(keyed, "name-keys").where(F.length("key") >= SHORTEST_FUZZY_KEY)
 
     companies = keys(load_table(spark, data_dir, "counterparties"), "company_name")
     vendors = keys(journal_rows(spark, data_dir), "ap_vendor_name")

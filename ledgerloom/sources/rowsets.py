@@ -34,8 +34,9 @@ def _parse(document: str, fields: str) -> Column:
 
 def _is_well_formed(document: str, parsed: str) -> Column:
     """Spark's parser stops at the end of the root element, so what follows it is checked here."""
-    closing = F.format_string("</%s>", F.regexp_extract(document, _ROOT, 1))
-    rest = F.concat(F.split_part(document, closing, F.lit(2)), F.regexp_extract(document, _ROOT, 2))
+    opening = F.substring_index(document, "</", 1)
+    closing = F.format_string("</%s>", F.regexp_extract(opening, _ROOT, 1))
+    rest = F.concat(F.split_part(document, closing, F.lit(2)), F.regexp_extract(opening, _ROOT, 2))
     nothing_follows = fully_matches(rest, r"(?s)(?:\s++|<!--.*?-->|<\?.*?\?>)*+")
     return F.isnotnull(document) & F.isnull(f"{parsed}.damaged") & nothing_follows
 
