@@ -108,6 +108,21 @@ def test_forecast_ignores_later_months_and_bears_a_short_odd_history(spark, data
     assert [row[:2] for row in after if row.actual_usd] == [("Travel", "202410")]
 
 
+def test_forecast_follows_trend_and_quarter_ends_but_not_a_one_off(spark, data):
+    def usual(month):
+        return (1000 + 20 * month) * (2 if month % 3 == 2 else 1)
+
+    lines = [
+        {"period_name": f"{2023 + n // 12}{n % 12 + 1:02}", "measure_value": str(usual(n)), "acct_category": category}
+        for n in range(20)
+        for category in "ABCDEF"
+    ]
+    lines.append({"period_name": "202311", "measure_value": "5,000,000", "acct_category": "A"})
+    data.add("ledger_export", ledger_file("past", lines), union_source="AP")
+    forecasts = payables_forecast(spark, data.path).where("acct_category = 'B'").orderBy("period_name").collect()
+    assert [row.forecast_usd for row in forecasts] == pytest.approx([usual(n) for n in (20, 21, 22)], rel=0.15)
+
+
 def test_category_model_is_mostly_right_and_can_be_reused(spark, data_dir, out_dir):
     rows = ledger_category_model(spark, data_dir, out_dir=out_dir).collect()
     query = f"SELECT source_file, row_ord, acct_category FROM ({plain_sql('usd_lines')}) WHERE fiscal_year >= 2024"

@@ -46,6 +46,13 @@ def test_appending_again_adds_only_what_is_new(spark, out_dir):
     assert_rows(sinks.read_appended(spark, out_dir, "id long"), [(0,), (1,), (2,)])
 
 
+def test_an_append_does_not_commit_what_a_crashed_one_left_behind(spark, out_dir):
+    # Where Spark keeps a finished task's rows until its job commits.
+    spark.range(2).write.parquet(f"{out_dir}/append=1/_temporary/0/task_0_0000_m_000000")
+    sinks.append_once(spark.range(2), out_dir, ["id"])
+    assert_rows(sinks.read_appended(spark, out_dir, "id long"), [(0,), (1,)])
+
+
 @pytest.fixture
 def totals(spark, out_dir):
     schema = frame(spark, [], "key string, n long").schema

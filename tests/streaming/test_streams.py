@@ -1,7 +1,7 @@
 """Neither the order of arrival, nor batching, nor a crash changes what a stream ends with."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -12,9 +12,9 @@ from ledgerloom.plain_sql import plain_sql
 from ledgerloom.plans.feeds.treasury import treasury_feed
 from ledgerloom.sinks import UpsertTable
 from ledgerloom.streaming.arrivals import customs_archive_stream, treasury_feed_stream
-from tests.inputs import drive_file
+from tests.inputs import drive_file, expense_page
 from tests.outputs import archived
-from tests.support import assert_rows, duck, read_rows
+from tests.support import assert_rows, duck, read_rows, settings
 
 SOURCES = {
     "expense_summary_stream": "expense_pages",
@@ -68,6 +68,15 @@ def test_waves_with_a_crash_give_the_batch_result(spark, data_root, data, out_di
         assert_rows(spark.read.parquet(f"{out_dir}/{job}/{table}").select(key.split(", ")), expected)
 
 
+def test_a_flood_of_copies_of_a_page_counts_once(spark, data):
+    fetched = datetime(2024, 8, 2)
+    page = expense_page(1, 1, fetched, [{"Submit Date": "8/1/2024", "Approved Amount (USD)": "5"}])
+    data.add("expense_pages", [page] * 100 + [page | {"page_no": 2}])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        totals = JOBS["expense_summary_stream"](spark, data.path)
+    assert_rows(totals, [(date(2024, 7, 1), "-", "-", 2, 10, fetched)])
+
+
 def test_a_manifest_may_arrive_before_its_file(spark, data, out_dir):
     january, march, may = (datetime(2024, month, 1) for month in (1, 3, 5))
     for arrival, expected in [
