@@ -24,12 +24,12 @@ from ledgerloom.llm.frames import boxed, settle, unboxed, utf8_bytes
 from ledgerloom.llm.words import TEXT_BYTES_AT_ONCE, Words, alphanumeric, split_words
 
 _SLOT_BITS = 24  # all tokens are hashed into this many bits, which bounds the model whatever the vocabulary
-_STEM_LETTERS = (4, 5, 6, 7)
+_STEM_LETTERS = (3, 4, 5, 6, 7)
 _FOLDS = 4
 
 _PRIOR_COUNT, _PRIOR_SHARE = 0.5, 0.01  # a token's pseudo-count: a constant plus a share of its uses
 # A token scores only with such log-odds, such a log-likelihood ratio, and use in so many unrelated toxic texts.
-_LEAST_LOG_ODDS, _LEAST_LIKELIHOOD, _LEAST_FAMILIES = 2.5, 8.0, 4
+_LEAST_LOG_ODDS, _LEAST_LIKELIHOOD, _LEAST_FAMILIES = 2.5, 6.0, 3
 _SIGNIFICANT = 0.05  # a passage counts if clean text of the same length is expected to have fewer like it
 
 _SCAN_SCHEMA = "struct<n_words: long, segments: array<struct<start: long, end: long, score: double>>>"
@@ -59,11 +59,11 @@ class ExtremeValues(NamedTuple):
         return F.filter(scan["segments"], lambda segment: self.surprise(segment["score"], scan["n_words"]) >= least)
 
     def features(self, scan: Column) -> list[Column]:
-        """What the probability is made of: a constant, the summed significant evidence, and the best raw score."""
+        """A constant, the summed significant evidence, the best raw score, and the length that it was found in."""
         surprises = F.transform(self.significant(scan), lambda part: self.surprise(part["score"], scan["n_words"]))
         best = F.coalesce(F.array_max(scan["segments"]["score"]), F.lit(0.0))
         evidence = F.aggregate(surprises, F.lit(0.0), lambda total, more: total + more)
-        return [F.lit(1.0), F.log1p(evidence), F.log1p(best)]
+        return [F.lit(1.0), F.log1p(evidence), F.log1p(best), F.signum(best) * F.log1p(scan["n_words"])]
 
 
 class ToxicityModel(NamedTuple):
@@ -90,7 +90,7 @@ def fit_toxicity(
     family = F.arrow_udf(_families, "long")
     examples = settle(examples.withColumn("family", family("data")), "examples")
 
-    counted = examples.mapInArrow(_count_tokens, "slot long, fold long, toxic long, clean long, families long")
+    counted = examples.mapInArrow(_count_tokens, "slot long, fold long, toxic double, clean double, families long")
     counted = settle(counted, "counts")
     *held_out, tokens = _token_scores(counted)
     scans = settle(examples.select("toxic", _scanner(held_out)("data", "family").alias("scan")), "scans")
@@ -100,7 +100,7 @@ def fit_toxicity(
     # One imagined segment in 100,000 imagined words keeps the law defined when clean texts have none.
     words, segments, total = (prior + (seen or 0) for prior, seen in zip((100_000, 1, 1.0), clean.first()))
     extremes = ExtremeValues(segments / words, segments / total)
-    cases = np.array(scans.select("toxic", *extremes.features(F.col("scan"))).collect()).reshape(-1, 4)
+    cases = np.array(scans.select("toxic", *extremes.features(F.col("scan"))).collect()).reshape(-1, 5)
     return ToxicityModel(tokens, extremes, _fit_logistic(cases[:, 1:], cases[:, 0]))
 
 
@@ -165,24 +165,31 @@ def _families(data: pa.Array) -> pa.Array:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of each fold a token occurs, and a bit for each toxic family among them."""
+    """A token's uses in the toxic and clean texts of each fold, and a bit for each toxic family among them.
+
+    A text counts with the square root of its uses, so that one long text can't make a token telling.
+    """
 
     def uses() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for rows, words in _portions(batch["data"]):
                 toxic, family = arrays.columns(batch[rows], "toxic", "family")
                 text = arrays.piece_numbers(words.counts)
-                pairs = np.sort(np.concatenate([text[having] << _SLOT_BITS | slot for having, slot in _tokens(words)]))
-                text, slot = np.divmod(pairs[arrays.runs(pairs)[0]], 1 << _SLOT_BITS)
-                yield ((slot * _FOLDS + family[text] % _FOLDS) << 7 | family[text] << 1 | toxic[text],)
-
-    for (packed,) in arrays.gathered(uses(), 1 << 21):
-        packed.sort()
-        starts, counts = arrays.runs(packed >> 7)
-        slot, fold = np.divmod(packed[starts] >> 7, _FOLDS)
-        toxic = np.add.reduceat(packed & 1, starts)
-        families = np.bitwise_or.reduceat((packed & 1) << (packed >> 1 & 63), starts)
-        yield pa.record_batch(dict(slot=slot, fold=fold, toxic=toxic, clean=counts - toxic, families=families))
+                pairs = np.concatenate([text[having] << _SLOT_BITS | slot for having, slot in _tokens(words)])
+                pairs, counts = np.unique(pairs, return_counts=True)
+                text, slot = np.divmod(pairs, 1 << _SLOT_BITS)
+                # Sixteenths add up exactly, in any order.
+                weight = np.rint(16 * np.sqrt(counts)) / 16
+                yield slot * _FOLDS + family[text] % _FOLDS, weight, toxic[text], toxic[text] << family[text]
+
+    for key, *values in arrays.gathered(uses(), 1 << 20):
+        order = np.argsort(key)
+        weight, is_toxic, family_bit = (column[order] for column in values)
+        starts, _ = arrays.runs(key[order])
+        slot, fold = np.divmod(key[order[starts]], _FOLDS)
+        toxic, clean = (np.add.reduceat(weight * (is_toxic == label), starts) for label in (1, 0))
+        families = np.bitwise_or.reduceat(family_bit, starts)
+        yield pa.record_batch({"slot": slot, "fold": fold, "toxic": toxic, "clean": clean, "families": families})
 
 
 def _token_scores(counted: DataFrame) -> list[TokenScores]:
@@ -254,7 +261,7 @@ def _scan(data: pa.Array, model: TokenScores) -> Iterator[pa.StructArray]:
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> list[float]:
     """Newton's method, with a weak pull towards "no evidence, not toxic" that keeps separable data finite."""
-    prior, pull = np.r_[-4.0, np.ones(features.shape[1] - 1)], 0.3
+    prior, pull = np.array([-4.0, 1.0, 1.0, 0.0]), 0.3
     weights = np.zeros_like(prior)
     for _ in range(50):
         chances = 0.5 + 0.5 * np.tanh(features @ weights / 2)
