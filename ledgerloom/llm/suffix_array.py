@@ -10,35 +10,43 @@ import numpy as np
 
 from ledgerloom.llm.arrays import offsets_of, ranges, runs
 
-_BYTE_ALPHABET = 257  # with the end mark
 _BYTES_COMPARED_AT_ONCE = 1 << 21
 
+# So many last steps of every chain of inductions are taken for all chains at once.
+_BULK_STEPS = 5
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of a byte array, in ascending order of the suffixes."""
     if not len(text):
-        return np.zeros(0, np.int32)
-    symbols = np.zeros(len(text) + 1, np.int16)
-    symbols[:-1] = text.astype(np.int16) + 1
-    return _sort_suffixes(symbols, _BYTE_ALPHABET)[1:]
+        return np.zeros(0, np.int64)
+    return _sort_suffixes(np.r_[text.astype(np.uint16) + 1, np.uint16(0)])[1:]
 
 
-def _sort_suffixes(text: np.ndarray, alphabet: int) -> np.ndarray:
+def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """``text`` ends in its only zero."""
     smaller = _classify(text)
     leftmost = np.r_[False, smaller[1:] & ~smaller[:-1]]
-    starts = np.flatnonzero(leftmost).astype(np.int32)
+    starts = np.flatnonzero(leftmost)
+    # The sweep from right to left is the same sweep over the mirrored alphabet.
+    upward, downward = _Sweep(text, ~smaller), _Sweep(text.max() - text, np.r_[smaller[:-1], False])
 
     # Inducing from the leftmost-smaller suffixes in any order sorts them by their substrings up to the next one.
-    ordered = _induce(text, alphabet, smaller, starts[np.argsort(text[starts], kind="stable")])
-    ordered = ordered[leftmost[ordered]]
-    names = _name_substrings(text, starts, (np.cumsum(leftmost, dtype=np.int32) - 1)[ordered])
-    distinct = int(names.max()) + 1
-    if distinct < len(starts):
-        ordered = starts[_sort_suffixes(names, distinct)]
+    ordered = downward.induce(upward.induce(_by_symbol(text, starts))[::-1])[::-1]
+    ordered = np.r_[starts[-1], ordered[leftmost.take(ordered)]]
+    names = _name_substrings(text, starts, np.cumsum(leftmost, dtype=np.int32).take(ordered) - 1)
+    if names.max() < len(starts) - 1:
+        ordered = starts.take(_sort_suffixes(names))
+
+    larger_ones = upward.induce(ordered)
+    return _by_symbol(text, np.r_[starts[-1], larger_ones, downward.induce(larger_ones[::-1])[::-1]])
 
-    induced = _induce(text, alphabet, smaller, ordered)
-    return induced[np.argsort(text[induced], kind="stable")]
+
+def _by_symbol(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Put suffixes into the buckets of their first symbols, keeping their order. NumPy sorts 16 bits by counting."""
+    for shift in range(0, 8 * text.itemsize, 16):
+        suffixes = suffixes.take((text.take(suffixes) >> shift).astype(np.uint16, copy=False).argsort(kind="stable"))
+    return suffixes
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
@@ -55,60 +63,46 @@ def _name_substrings(text: np.ndarray, starts: np.ndarray, order: np.ndarray) ->
     places = ranges(begins[doubtful], lengths[doubtful])
     shifts = np.repeat(begins[doubtful - 1] - begins[doubtful], lengths[doubtful])
     same[np.repeat(doubtful, lengths[doubtful])[text[places] != text[places + shifts]]] = False
-    names = np.empty(len(starts), np.int32)
+    names = np.empty(len(starts), np.uint16 if np.count_nonzero(~same) < 1 << 16 else np.uint32)
     names[order] = np.cumsum(~same) - 1
     return names
 
 
-def _induce(text: np.ndarray, alphabet: int, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The larger-type suffixes in order, followed by the smaller-type suffixes in order."""
-    larger_ones = _sweep(text, alphabet, ~smaller, seeds)
-    # The sweep from right to left is the same sweep over the mirrored alphabet.
-    smaller_ones = _sweep(alphabet - 1 - text, alphabet, np.r_[smaller[:-1], False], larger_ones[::-1])
-    return np.r_[larger_ones, np.int32(len(text) - 1), smaller_ones[::-1]]
-
-
-def _sweep(text: np.ndarray, alphabet: int, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Scan the buckets in order; each suffix met appends its predecessor, if that is wanted, to its bucket."""
-    sizes = np.bincount(text[wanted], minlength=alphabet)
-    bounds = offsets_of(sizes + np.bincount(text[seeds], minlength=alphabet))
-    slots = np.zeros(bounds[-1], np.int32)
-    slots[np.cumsum(sizes)[text[seeds]] + np.arange(len(seeds))] = seeds
-    target = np.r_[-1, np.where(wanted, text, -1)[:-1]].astype(text.dtype)
-    if alphabet <= _BYTE_ALPHABET:
-        _fill_by_bucket(slots, bounds, target, ranges(0, runs(text)[1]))
-    else:
-        _fill_by_slot(slots, bounds, target)
-    return slots[wanted[slots]]
-
-
-def _fill_by_slot(slots: np.ndarray, bounds: np.ndarray, target: np.ndarray) -> None:
-    cells, heads, buckets = memoryview(slots), memoryview(bounds), memoryview(target)
-    for suffix in cells:
-        bucket = buckets[suffix]
-        if bucket >= 0:
-            head = heads[bucket]
-            cells[head] = suffix - 1
-            heads[bucket] = head + 1
-
-
-def _fill_by_bucket(slots: np.ndarray, bounds: np.ndarray, target: np.ndarray, equal_before: np.ndarray) -> None:
-    """The same as :func:`_fill_by_slot`, a whole bucket at a time, which pays when buckets are few."""
-    heads = bounds[:-1].copy()
-    for symbol in np.flatnonzero(np.diff(bounds)).tolist():
-        # Inside a run of this symbol a bucket feeds itself: first all suffixes one step back, then two, and so on.
-        arrived = slots[bounds[symbol] : heads[symbol]]
-        run_ends = arrived[target[arrived] == symbol]
-        steps = ranges(1, equal_before[run_ends])
-        inside_runs = np.repeat(run_ends, equal_before[run_ends]) - steps
-        slots[heads[symbol] : heads[symbol] + len(steps)] = inside_runs[np.argsort(steps, kind="stable")]
-
-        scanned = slots[bounds[symbol] : bounds[symbol + 1]]
-        buckets = target[scanned]
-        onward = np.flatnonzero(buckets > symbol)
-        counts = np.bincount(buckets[onward], minlength=len(heads))
-        slots[ranges(heads, counts)] = scanned[onward[np.argsort(buckets[onward], kind="stable")]] - 1
-        heads += counts
+class _Sweep:
+    """One pass over the buckets, in which each suffix appends its predecessor, if that is wanted, to its bucket."""
+
+    def __init__(self, text: np.ndarray, wanted: np.ndarray):
+        self._text = text
+        places = np.arange(1, len(text), dtype=np.int32)
+        # How many suffixes each one goes on to induce, one after the other.
+        self._chain = np.r_[np.int32(0), places - np.maximum.accumulate(places * ~wanted[:-1])]
+
+    def induce(self, seeds: np.ndarray) -> np.ndarray:
+        """The wanted suffixes in order, from the ``seeds`` in order.
+
+        The order of the suffixes with ``n`` or more steps to go depends only on those with over ``n``. So only the
+        few long chains need a pass slot by slot, and each remaining step is one counting sort.
+        """
+        to_go = self._chain.take(seeds)
+        met = self._scan(seeds[to_go >= _BULK_STEPS])
+        for steps in range(_BULK_STEPS - 1, 0, -1):
+            met = _by_symbol(self._text, np.concatenate([met - 1, seeds.compress(to_go >= steps)]))
+        return _by_symbol(self._text, met - 1)
+
+    def _scan(self, seeds: np.ndarray) -> np.ndarray:
+        """The seeds and what they induce before the bulk steps, as the pass meets them: in a bucket, seeds last."""
+        counts = self._chain[seeds] - _BULK_STEPS
+        slots = _by_symbol(self._text, np.r_[ranges(seeds - counts, counts), seeds])
+        firsts, _ = runs(self._text[slots])
+        heads = dict(zip(self._text[slots[firsts]].tolist(), firsts.tolist()))
+        # The slots of induced suffixes hold stand-ins so far. Each is filled before the pass gets to it.
+        cells, text, chain = memoryview(slots), memoryview(self._text), memoryview(self._chain)
+        for suffix in cells:
+            if chain[suffix] > _BULK_STEPS:
+                bucket = text[suffix - 1]
+                cells[heads[bucket]] = suffix - 1
+                heads[bucket] += 1
+        return slots
 
 
 def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
