@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame
 from ledgerloom.storage import materialize
 
 _UNKNOWN_SIZE = 2**63 - 1
+_INPUT_BYTES_PER_FILE = 4 << 20
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's own size estimate, which for a scan is the size of its files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether the table is known to be under ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate ignores how many rows an ``explode`` makes, so it says nothing about a plan that has one.
+    """
+    plan = table._jdf.queryExecution().optimizedPlan()
+    spark = table.sparkSession
+    if plan.containsPattern(spark._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()):
+        return False
+    return int(plan.stats().sizeInBytes()) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def scanned_bytes(df: DataFrame) -> int:
@@ -30,6 +38,11 @@ def task_count(df: DataFrame, bytes_per_task: int) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
 
 
+def in_few_files(df: DataFrame) -> DataFrame:
+    """Keep a result of little input from being written as one tiny file per shuffle partition."""
+    return df.coalesce(task_count(df, _INPUT_BYTES_PER_FILE))
+
+
 def lookup_side(table: DataFrame) -> DataFrame:
     """Prepare a table that has few rows per key for joining with many, possibly skewed, rows.
 
@@ -39,8 +52,7 @@ def lookup_side(table: DataFrame) -> DataFrame:
     are shuffled and adaptive execution splits the hot keys, which it can do against a stored table
     but not against an aggregate that shares the join's shuffle.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table if estimated_bytes(table) <= threshold else materialize(table, "lookup")
+    return table if is_broadcast(table) else materialize(table, "lookup")
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup_join, lookup_side
+from ledgerloom.operators.joins import in_few_files, lookup_join, lookup_side
 from ledgerloom.storage import materialize, materialize_observed
 
 
@@ -37,10 +37,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     ends = links.where(f"{left} != {right}")
     links = ends.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    links = materialize(links.distinct(), "links")
+    links = materialize(in_few_files(links.distinct()), "links")
     while True:
         contracted = _small_star(_large_star(links.select("high", "low")))
         merged = contracted.groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        links, seen = materialize_observed(merged, "links", moved=F.count_if("moved"))
+        links, seen = materialize_observed(in_few_files(merged), "links", moved=F.count_if("moved"))
         if not seen["moved"]:
             return links.selectExpr("high AS node", "low AS component")
