@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import in_few_files
 from ledgerloom.storage import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -26,7 +27,7 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(df, label)
+        return materialize(in_few_files(df), label)
     finally:
         conf.set(_FREE_SHUFFLES, before)
 
