@@ -45,12 +45,12 @@ def jaccard_groups(
 
     Returns one row per id: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to, its own
     included) and ``n_links`` (the other documents that it is linked with). Words lie between ASCII white space, and
-    A to Z count as lower case. Shingles are compared by 64-bit hashes. A similarity exactly at the threshold links.
+    A to Z count as lower case. Shingles are compared by hashes of 48 bits or more.
 
-    A text of fewer than ``shingle_words`` words is one shingle. A null or wordless text has none and links with
-    nothing. Texts of any length count whole. Rows without an id are left out. Rows with the same id are one
-    document with the shingles of all of them, so repeated rows change nothing. ``size_boundary`` overrides the
-    choice by cost; neither it nor ``sets_per_block`` affects the result.
+    A similarity exactly at the threshold links. A text of fewer than ``shingle_words`` words is one shingle. A null
+    or wordless text has none and links with nothing. Texts of any length count whole. Rows without an id are left
+    out. Rows with the same id are one document with the shingles of all of them, so repeated rows change nothing.
+    ``size_boundary`` overrides the choice by cost; neither it nor ``sets_per_block`` affects the result.
     """
     if not 0.5 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be over 0.5 and at most 1, and shingle_words at least 1")

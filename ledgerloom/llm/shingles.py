@@ -14,9 +14,12 @@ from ledgerloom.llm.arrays import find, gathered, mix, offsets_of, ranges, runs,
 from ledgerloom.llm.buckets import RECORDS_PER_BUCKET, Records, take_census
 from ledgerloom.llm.words import TEXT_BYTES_AT_ONCE, split_words, unspaced
 
-_OCCURRENCES = Records(shingle="u8", doc="i8")
-# A record with one use stands for all of a document's own shingles in a bucket, and its value is their number.
-_COUNTED = Records(doc="i8", value="u8", uses="u4")
+# The bucket tells shingles apart too, so 48 bits of the hash are enough inside it.
+_OCCURRENCES = Records(high="u4", low="u2", doc="i8")
+# A shared shingle is from here on known by its ``number`` in its ``origin`` bucket, and its uses by their logarithm.
+# A record of level 0 stands for all of a document's own shingles in that bucket, and its ``number`` counts them.
+_COUNTED = Records(doc="i8", origin="i4", number="u4", level="u1")
+_LEVELS_PER_DOUBLING = 6
 _SET_SCHEMA = "doc long, size long, digest binary, shared array<long>, uses array<long>"
 
 
@@ -37,45 +40,51 @@ def shingle_sets(texts: DataFrame, width: int, least_shared: Fraction) -> DataFr
     """One row for each ``doc`` that has words in its binary ``data``.
 
     ``size`` counts its distinct shingles. ``shared`` lists those that other documents have too, rarest first, and
-    ``uses`` how many have each. Equal sets have equal ``digest``. A document that shares less than ``least_shared``
+    ``uses`` about how many have each. Equal sets have equal ``digest``. A document that shares under ``least_shared``
     of its shingles can't be that similar to any other, so its lists are left empty and its digest null.
     """
     census = take_census(texts, lambda batches: _shingles(batches, width))
 
     def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingle, doc in gathered(_shingles(batches, width), RECORDS_PER_BUCKET):
-            yield from _OCCURRENCES.pack(census.bucket(shingle, doc), shingle, doc).to_batches()
+            bucket = census.bucket(shingle, doc)
+            yield from _OCCURRENCES.pack(bucket, shingle >> 32, shingle >> 16, doc).to_batches()
 
     def count_uses(bucket: pa.Table) -> pa.Table:
-        shingle, doc = _OCCURRENCES.unpack(bucket)
+        high, low, doc = _OCCURRENCES.unpack(bucket)
+        shingle = high.astype(np.uint64) << 16 | low
         order = np.argsort(shingle, kind="stable")
         order = order[runs(shingle[order], doc[order])[0]]
         starts, counts = runs(shingle[order])
-        totals = counts.copy()
-        frequent, known = find(census.keys, shingle[order[starts]])
-        totals[frequent] = census.counts[known].clip(max=np.iinfo(np.uint32).max)
-        uses = np.zeros(len(doc), np.uint32)
-        uses[order] = np.repeat(totals, counts)
-
-        owners, own = np.unique(doc[uses == 1], return_counts=True)
-        shared = uses > 1
-        doc, value = np.r_[doc[shared], owners], np.r_[shingle[shared], own.astype(np.uint64)]
-        return _COUNTED.pack(mix(doc) % census.buckets, doc, value, np.r_[uses[shared], np.ones_like(own)])
+        # A frequent shingle lies in every bucket, so all of them take its uses and its number from the census.
+        uses, numbers = counts.copy(), len(census.keys) + np.cumsum(counts > 1)
+        frequent, known = find(census.keys >> 16, shingle[order[starts]])
+        uses[frequent], numbers[frequent] = census.counts[known], known
+        level, number = np.full(len(doc), -1, np.int16), np.zeros(len(doc), np.uint32)
+        level[order] = np.repeat(np.rint(_LEVELS_PER_DOUBLING * np.log2(uses)).clip(max=255), counts)
+        number[order] = np.repeat(numbers, counts)
+
+        owners, own = np.unique(doc[level == 0], return_counts=True)
+        doc, number = np.r_[doc[level > 0], owners], np.r_[number[level > 0], own]
+        origin, level = np.full(len(doc), bucket["bucket"][0].as_py()), np.r_[level[level > 0], np.zeros_like(own)]
+        return _COUNTED.pack(mix(doc) % census.buckets, doc, origin, number, level)
 
     def gather_sets(bucket: pa.Table) -> pa.Table:
-        doc, value, uses = _COUNTED.unpack(bucket)
-        order = np.lexsort((value, uses, doc))
-        doc, value, uses = doc[order], value[order], uses[order]
+        doc, origin, number, level = _COUNTED.unpack(bucket)
+        value = np.where(number < len(census.keys), 0, origin).astype(np.int64) << 32 | number
+        order = np.lexsort((value, level, doc))
+        doc, value, number, level = doc[order], value[order], number[order], level[order]
         shared = np.zeros(len(doc), bool)
-        shared[runs(doc, uses, value)[0]] = True
-        shared &= uses > 1
+        shared[runs(doc, level, value)[0]] = True
+        shared &= level > 0
 
         starts, counts = runs(doc)
         n_shared = np.add.reduceat(shared, starts, dtype=np.int64)
-        size = n_shared + np.add.reduceat(value * (uses == 1), starts).astype(np.int64)
+        size = n_shared + np.add.reduceat(number * (level == 0), starts, dtype=np.int64)
         viable = n_shared * least_shared.denominator >= size * least_shared.numerator
         listed = shared & np.repeat(viable, counts)
-        value, offsets = value[listed].view(np.int64), offsets_of(n_shared * viable)
+        value, offsets = value[listed], offsets_of(n_shared * viable)
+        uses = np.rint(np.exp2(level[listed] / _LEVELS_PER_DOUBLING)).astype(np.int64)
         digests = [None] * len(starts)
         for row in np.flatnonzero(viable):
             # A set with shingles of its own equals no other.
@@ -87,7 +96,7 @@ def shingle_sets(texts: DataFrame, width: int, least_shared: Fraction) -> DataFr
                 "size": size,
                 "digest": pa.array(digests, pa.binary()),
                 "shared": pa.ListArray.from_arrays(offsets, value),
-                "uses": pa.ListArray.from_arrays(offsets, uses[listed].astype(np.int64)),
+                "uses": pa.ListArray.from_arrays(offsets, uses),
             }
         )
 
