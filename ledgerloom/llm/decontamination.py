@@ -14,11 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import boxed, merge_spans, settle, span_total, unboxed
+from ledgerloom.llm.frames import boxed, merge_spans, settle, span_total, unboxed, utf8_bytes
 from ledgerloom.operators.joins import lookup_join
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 # The bitmap of benchmark fingerprints has at most this many rows of 64 bits, so it can always be broadcast.
 _BITMAP_ROWS = 1 << 21
@@ -50,11 +49,11 @@ def find_contamination(
     if window < 1:
         raise ValueError("window must be at least 1")
     rows = boxed(docs, doc=F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version")))
-    words = _words(F.col("row")[text_col])
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
     items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words"))
     items = settle(items.withColumn("length", F.least(F.size("words"), F.lit(window))).where("length > 0"), "items")
 
-    texts = rows.select("doc", words.alias("words"))
+    texts = rows.select("doc", _words(text).alias("words"))
     found = [_occurrences(texts, items, scheme) for scheme in _schemes(items, window)]
     hits = settle(reduce(DataFrame.unionByName, found), "hits")
     sources = hits.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -62,7 +61,7 @@ def find_contamination(
     spans = F.coalesce("spans", F.array())
     return unboxed(
         judged,
-        n_words=F.size(words).cast("long"),
+        n_words=F.regexp_count(text, F.lit(_WORD)).cast("long"),
         n_hit=span_total(spans),
         contaminated=F.isnotnull("spans"),
         hit_spans=spans,
@@ -71,7 +70,12 @@ def find_contamination(
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), F.lit(_WORD), 0)
+    """The words in a form that is equal exactly if they differ at most in the case of A to Z.
+
+    Read as Latin-1, a character beyond ASCII is several bytes, of which ``lower`` can change only the first. It stays
+    distinct from all others, because the number of bytes after the first tells what that was.
+    """
+    return F.regexp_extract_all(F.lower(F.decode(utf8_bytes(text), "ISO-8859-1")), F.lit(_WORD), 0)
 
 
 def _schemes(items: DataFrame, window: int) -> list[_Scheme]:
@@ -84,21 +88,34 @@ def _schemes(items: DataFrame, window: int) -> list[_Scheme]:
     return [_Scheme(lengths, lengths[0] // 2 + 1, lengths[0] - lengths[0] // 2) for lengths in (*classes, [window])]
 
 
+def _gram_hashes(words: Column | str, gram: int) -> Column:
+    """The hash of the ``gram`` words from each place on, built by doubling; null where too few are left."""
+    steps = [min(2**turn, gram - 2**turn) for turn in range((gram - 1).bit_length())]
+
+    def widen(hashes: Column, step: Column) -> Column:
+        following = F.slice(hashes, step + 1, F.size(hashes))
+        return F.zip_with(hashes, following, lambda own, later: F.xxhash64(own).bitwiseXOR(later))
+
+    return F.aggregate(F.lit(steps).cast("array<int>"), F.transform(words, lambda word: F.xxhash64(word)), widen)
+
+
 def winnow(texts: DataFrame, gram: int, choices: int) -> DataFrame:
-    """One row per fingerprint of the array ``words``, with its ``place``; one null row for too few words.
+    """One row per ``fingerprint`` of the array ``words``, with its ``place``.
 
-    Ties go to the leftmost gram, so the choice depends on nothing outside the window.
+    A gram is chosen if, with the neighbours that it beats, it fills a window of ``choices`` grams. Ties go to the
+    leftmost gram, so the choice depends on nothing outside the window.
     """
 
-    def sliding(column: str, width: int, function) -> Column:
-        starts = F.sequence(F.lit(0), F.size(column) - width)
-        results = F.transform(starts, lambda at: function(F.slice(column, at + 1, width), at))
-        return F.when(F.size(column) >= width, results)
+    def beaten(direction: int) -> Column:
+        count = F.lit(choices - 1)
+        for distance in reversed(range(1, choices)):
+            other, own = F.get("grams", F.col("place") + direction * distance), F.col("fingerprint")
+            count = F.when(own <= other if direction > 0 else own < other, count).otherwise(distance - 1)
+        return count
 
-    hashed = texts.withColumn("grams", sliding("words", gram, lambda words, _: F.xxhash64(words)))
-    chosen = sliding("grams", choices, lambda grams, at: at + F.array_position(grams, F.array_min(grams)) - 1)
-    placed = hashed.withColumn("places", F.array_distinct(chosen)).withColumn("place", F.explode_outer("places"))
-    return placed.withColumn("fingerprint", F.col("grams")[F.col("place")]).drop("grams", "places")
+    hashed = texts.withColumn("grams", _gram_hashes("words", gram))
+    grams = hashed.select("*", F.posexplode_outer("grams").alias("place", "fingerprint"))
+    return grams.where(F.isnotnull("fingerprint") & (beaten(-1) + beaten(1) >= choices - 1)).drop("grams")
 
 
 def _occurrences(texts: DataFrame, items: DataFrame, how: _Scheme) -> DataFrame:
