@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from ledgerloom.llm.arrays import offsets_of, ranges, runs
+from ledgerloom.llm.arrays import ranges, runs
 
 _BYTES_COMPARED_AT_ONCE = 1 << 21
 
