@@ -6,11 +6,10 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from itertools import chain
+from itertools import chain, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -57,7 +56,7 @@ def write_archives(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Write a record per page into an empty shared folder, one archive per task; list ``file_name``, ``size_bytes``.
+    """Write a record per page into an empty shared folder, and list each archive's ``file_name`` and size.
 
     Of pages with equal payloads of at least ``revisit_from`` bytes, the one with the largest id is a ``response`` and
     the others are a ``revisit`` of it. Responses use chunked framing, and go on in ``continuation`` records after
@@ -74,14 +73,15 @@ def write_archives(
     rows = rows.withColumn("content", F.sha2("payload", 256))
     equal = rows.where(F.length("payload") >= revisit_from).groupBy("content")
     shared = equal.agg(F.max("id").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    planned = lookup_join(rows, shared, "content", "left")
+    # Partitions are numbered in the plan, because one task may be given several of them.
+    planned = lookup_join(rows, shared, "content", "left").withColumn("part", F.spark_partition_id())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = (page for batch in batches for page in batch.to_pylist())
-        members = (member for page in own for member in _encode_page(page, date, segment_bytes))
-        if first := next(members, None):
-            name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-            size = put_file(target, name, chain([_encode_info(name, date), first], members))
+        listed = (page for batch in batches for page in batch.to_pylist())
+        for part, own in groupby(listed, key=lambda page: page["part"]):
+            name = f"part-{part:05d}.warc.gz"
+            members = (member for page in own for member in _encode_page(page, date, segment_bytes))
+            size = put_file(target, name, chain([_encode_info(name, date)], members))
             yield pa.record_batch({"file_name": [name], "size_bytes": [size]})
 
     return settle(planned.mapInArrow(write, "file_name string, size_bytes long"), "archives")

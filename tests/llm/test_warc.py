@@ -53,6 +53,13 @@ def test_odd_pages_come_back_exactly(spark, out_dir):
         write_archives(documents(spark, rows, PAGES), out_dir, NOON)
 
 
+def test_no_archive_replaces_another_when_there_are_more_partitions_than_tasks(spark, out_dir):
+    parts = 3 * spark.sparkContext.defaultParallelism
+    pages = spark.range(0, 2 * parts, 1, parts).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    write_archives(pages, out_dir, NOON)
+    assert index_pages(read_archives(spark, out_dir)).count() == 2 * parts
+
+
 def test_small_payloads_are_never_revisits(spark, out_dir):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     write_archives(documents(spark, rows, PAGES), out_dir, NOON, revisit_from=3)
@@ -62,13 +69,15 @@ def test_small_payloads_are_never_revisits(spark, out_dir):
 
 def test_segments_are_gathered_across_files_and_damage_is_reported(spark, tmp_path):
     # These archives are made up for the test, and some records are damaged on purpose.
-    http = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n4;x=y\r\nWiki\r\nA\r\npedia, too\r\n0\r\nEnd: 1\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+    http += b"4;x=y\r\nWiki\r\nA\r\npedia, too\r\n0\r\nEnd: 1\r\n\r\n"
 
     def segments(name, total=len(http)):
+        continuation = {"Type": "continuation", "Segment_Origin_ID": name}
         return [
             record(http[:30], Type="response", Record_ID=name, Segment_Number=1),
-            record(http[30:60], Type="continuation", Segment_Origin_ID=name, Segment_Number=2),
-            record(http[60:], Type="continuation", Segment_Origin_ID=name, Segment_Number=3, Segment_Total_Length=total),
+            record(http[30:60], **continuation, Segment_Number=2),
+            record(http[60:], **continuation, Segment_Number=3, Segment_Total_Length=total),
         ]
 
     good = segments("good")
@@ -96,6 +105,8 @@ def test_an_empty_table(spark, out_dir):
 def test_the_sample_pages(spark, data_dir):
     payloads = {page["page_id"]: (page["html"] or "").encode() for page in read_rows(data_dir, "pages")}
     last = {payload: page for page, payload in sorted(payloads.items())}
-    kinds = {page: ("response", None) if last[own] == page else ("revisit", last[own]) for page, own in payloads.items()}
-    expected = [(page, len(payload), digest(payload), *kinds[page]) for page, payload in payloads.items()]
+    expected = [
+        (page, len(own), digest(own), *(("response", None) if last[own] == page else ("revisit", last[own])))
+        for page, own in payloads.items()
+    ]
     assert_rows(archived_pages(spark, data_dir).select(INDEX), expected)
