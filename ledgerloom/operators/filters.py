@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName, as_column, quoted
 
+_COPY_SALTS = 1024
+
 
 def drop_blank_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     """Drop the rows in which all of ``subset`` are null."""
@@ -20,18 +21,13 @@ def drop_blank_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key of a batch or a stream, however many copies of it there are.
 
-    In a batch, Spark drops each task's own copies before the shuffle. For a stream that is done here.
+    In a batch, Spark drops each task's own copies before the shuffle. A stream doesn't, so there the copies
+    are first thinned out under a salt from the task that read them.
     """
-    names = list(keys)
-
-    def first_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            rows = {key: index for index, key in enumerate(zip(*batch.select(names).to_pydict().values()))}
-            yield batch.take(pa.array([index for key, index in rows.items() if key not in seen], pa.int64()))
-            seen.update(rows)
-
-    return (df.mapInArrow(first_in_task, df.schema) if df.isStreaming else df).dropDuplicates(names)
+    if df.isStreaming:
+        salted = df.withColumn("_salt", F.spark_partition_id() % _COPY_SALTS)
+        df = salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
+    return df.dropDuplicates(list(keys))
 
 
 def filter_by_params(df: DataFrame, params: Mapping[str, object]) -> DataFrame:

@@ -11,40 +11,59 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import ISO_DATE, ISO_DATETIME, US_DATE, fully_matches, null_if_empty, try_datetime
+from ledgerloom.functions import ISO_DATE, ISO_DATETIME, US_DATE, null_if_empty, try_datetime
 from ledgerloom.operators import drop_copies
-from ledgerloom.operators.joins import scanned_bytes
 from ledgerloom.operators.layout import is_date_heading
 
 PAGE_KEY = ("pull_id", "page_no")
 DATE_FORMATS = (ISO_DATETIME, ISO_DATE, US_DATE)
 
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "columnNameOfCorruptRecord": "damaged"}
+_XML_OPTIONS = {
+    "ignoreSurroundingSpaces": "false",
+    "ignoreNamespace": "true",
+    "excludeAttribute": "true",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
-# Past the prolog: the root's name and, if the root closes itself, whatever comes after it.
-_ROOT = r"(?s)\A(?:[^<]++|<\?.*?\?>|<!--.*?-->|<![^>]*+>)*+<([^\s/>]++)[^>]*+(?:(?<=/)>(.*))?"
+_VALUE = r"""(?:"[^"]*+"|'[^']*+')"""
+_NOT_CONTENT = r"<!--.*?-->|<\?.*?\?>"
 
-# Spark makes no scan task smaller than this, though as much packed XML keeps a core busy for seconds.
-_SMALLEST_SCAN_TASK = 4 << 20
+# What may open a document but not stand inside an element, and then its first start tag.
+_START = (
+    rf"(?s)\A\uFEFF?+(?:<\?xml\s.*?\?>)?+((?:\s|{_NOT_CONTENT})*+)(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>)?+"
+    rf"""((?:\s|{_NOT_CONTENT})*+)<([^\s/>!?]++)((?:[^"'/>]++|{_VALUE})*+)"""
+)
+_HEADING = (
+    rf"(?s){_NOT_CONTENT}|<!\[CDATA\[.*?\]\]>"
+    rf"|<[^\s<>]++(?:\s++[^\s=<>]++\s*=\s*{_VALUE})*?\s++(?:[^\s=:<>]++:)?columnHeading\s*=\s*({_VALUE})"
+)
 
 
-def _parse(document: str, fields: str) -> Column:
-    return F.from_xml(document, f"{fields}, damaged string", {**_XML_OPTIONS, "excludeAttribute": "true"})
+def _parse(document: str, *fields: str) -> Column:
+    """Parse a whole document. Spark's parser stops where the outermost element ends, so it is given a wrapper.
+
+    The root gets a first child as a mark, which a second element of the same name would displace.
+    """
+    unfolded = F.regexp_replace(document, f"{_START}/>", "$1$2<$3$4></$3>")
+    marked = F.regexp_replace(unfolded, f"{_START}>", "$1$2<$3$4><root_mark>1</root_mark>")
+    wrapped = F.concat(F.lit("<landed_text><roots>"), marked, F.lit("</roots><end_mark>1</end_mark></landed_text>"))
+    root = ", ".join(["root_mark: string", *fields])
+    return F.from_xml(wrapped, f"roots map<string, struct<{root}>>, end_mark string, damaged string", _XML_OPTIONS)
+
+
+def _has_one_root(parsed: Column) -> Column:
+    marks = F.map_values(parsed["roots"])["root_mark"]
+    return F.isnull(parsed["damaged"]) & F.isnotnull(parsed["end_mark"]) & marks.eqNullSafe(F.lit(["1"]))
 
 
-def _is_well_formed(document: str, parsed: str) -> Column:
-    """Spark's parser stops at the end of the root element, so what follows it is checked here."""
-    opening = F.substring_index(document, "</", 1)
-    closing = F.format_string("</%s>", F.regexp_extract(opening, _ROOT, 1))
-    rest = F.concat(F.split_part(document, closing, F.lit(2)), F.regexp_extract(opening, _ROOT, 2))
-    nothing_follows = fully_matches(rest, r"(?s)(?:\s++|<!--.*?-->|<\?.*?\?>)*+")
-    return F.isnotnull(document) & F.isnull(f"{parsed}.damaged") & nothing_follows
+def is_well_formed(document: str) -> Column:
+    """Whether a column's text is one XML document, with nothing missing and nothing after it."""
+    return F.exists(F.array(_parse(document)), _has_one_root)
 
 
 def schema_headings(schema: str) -> Column:
     """The ``columnHeading`` attributes, however deep they lie; the XML parser resolves their entities."""
-    uncommented = F.regexp_replace(schema, r"(?s)<!--.*?-->", "")
-    values = F.regexp_extract_all(uncommented, F.lit(r"""columnHeading\s*=\s*("[^"]*"|'[^']*')"""), 1)
+    values = F.array_remove(F.regexp_extract_all(schema, F.lit(_HEADING), 1), "")
     flat = F.format_string("<all><h text=%s/></all>", F.array_join(values, "/><h text="))
     parsed = F.from_xml(flat, "h array<struct<_text: string>>", {"ignoreSurroundingSpaces": "false"})
     return F.coalesce(parsed["h"]["_text"], F.array())
@@ -59,25 +78,23 @@ def read_pages(pages: DataFrame, headings: Sequence[str] | None = None) -> DataF
     they are scanned, so only the fields asked for are shuffled in the search for copies.
     """
     about = [name for name in pages.columns if name not in ("schema_xml", "page_xml")]
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if not pages.isStreaming and 0 < scanned_bytes(pages) < cores * _SMALLEST_SCAN_TASK:
-        pages = pages.repartition(cores)
     parsed = pages.withColumns(
         {
-            "schema": _parse("schema_xml", "unused string"),
-            "page": _parse("page_xml", "Row array<map<string, string>>"),
+            "schema": _parse("schema_xml"),
+            "page": _parse("page_xml", "Row: array<map<string, string>>"),
             "own": schema_headings("schema_xml"),
         }
     )
-    problem = F.when(~_is_well_formed("schema_xml", "schema"), "unreadable schema").when(
-        ~_is_well_formed("page_xml", "page"), "unreadable page"
+    problem = F.when(~_has_one_root(F.col("schema")), "unreadable schema").when(
+        ~_has_one_root(F.col("page")), "unreadable page"
     )
     if headings is None:
         wanted, field_no = F.col("own"), "index"
     else:
         wanted, field_no = F.lit(list(headings)).cast("array<string>"), "array_position(own, heading) - 1"
     elements = f"transform(headings, (heading, index) -> concat('Column', {field_no}))"
-    rows = f"""zip_with(page.Row, array_repeat({elements}, size(page.Row)),
+    records = "map_values(page.roots)[0].Row"
+    rows = f"""zip_with({records}, array_repeat({elements}, size({records})),
         (record, names) -> transform(names, name -> record[name]))"""
     bound = parsed.withColumns({"problem": problem, "headings": wanted})
     content = [

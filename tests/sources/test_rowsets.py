@@ -1,6 +1,7 @@
+import re
 from datetime import datetime
 
-from ledgerloom.sources import ingest_rowset_xml, read_pages, rowset_cells
+from ledgerloom.sources import ingest_rowset_xml, read_pages, rowset_cells, stream_table
 from tests.support import assert_rows, frame, plan_of
 
 SCHEMA = """<?xml version="1.0"?><!-- columnHeading="commented out" -->
@@ -29,6 +30,8 @@ def test_an_ill_formed_page_gives_only_its_problem(spark):
     good = "<r><Row><Column0>1</Column0></Row></r>"
     # These documents are deliberately damaged for the test.
     damaged = [None, "", "text", good[:-4], good[:-1], good + "x", good + good, good.replace("1", "a & b"), "<r/>x"]
+    damaged += [good + "</r>", good[:-1] + " >junk", good + "</r><Row>", good + "<r/>", "<r/>" + good, good + "<s/>"]
+    damaged += ["x" + good, " <?xml version='1.0'?>" + good, good + "<!--", "<!-- only a comment -->"]
     bad_schemas = [(-1, None, good), (-2, SCHEMA[:-2], good)]
     landed = pages(spark, *((n, SCHEMA, page) for n, page in enumerate(damaged)), *bad_schemas)
     assert_rows(
@@ -37,6 +40,26 @@ def test_an_ill_formed_page_gives_only_its_problem(spark):
     )
 
 
+def test_well_formed_documents_are_read_whatever_resembles_their_end(spark):
+    row = "<Row><Column0>1</Column0></Row>"
+    nested = '<s><s columnHeading="A"></s><s columnHeading="B"></s></s>'
+    lookalikes = """<s t=' columnHeading="X"'> columnHeading="Y"<e subcolumnHeading="Z" xmlns:p="urn:p"
+        p:columnHeading = "A"/><![CDATA[<e columnHeading="A"/>]]></s>"""
+    documents = [
+        (nested, "<r><Row><Column0><![CDATA[</r>]]></Column0></Row></r>"),
+        (nested, f"<r><!-- </r> -->{row}</r ><?done now?>"),
+        (nested, f'\ufeff<?xml version="1.0"?><!-- <x> --><!DOCTYPE r [<!ELEMENT r ANY>]>\n<r a="/>">{row}</r>'),
+        (lookalikes, f'<p:r xmlns:p="urn:p">text{row}</p:r>'),
+    ]
+    lines = ingest_rowset_xml(pages(spark, *((n, *both) for n, both in enumerate(documents))), {"a": "A"})
+    assert_rows(lines.select("page_no", "a", "problem"), [(0, "</r>", None), *((n, "1", None) for n in (1, 2, 3))])
+
+
+def test_a_stream_of_pages_needs_no_python(spark, small_data):
+    parsed = read_pages(stream_table(spark, small_data, "expense_pages"))
+    assert not re.search("Arrow|Pandas|Python", parsed._jdf.queryExecution().analyzed().toString())
+
+
 def test_hidden_fields_keep_their_number_and_dates_go_by_name(spark):
     page = "<r><Row><Column0>id</Column0><Column1>1/5/2021</Column1><Column2>1/5/2021</Column2></Row></r>"
     cells = rowset_cells(read_pages(pages(spark, (1, SCHEMA, page), (2, "<s/>", page))), hidden=["Hidden"])
@@ -49,4 +72,4 @@ def test_hidden_fields_keep_their_number_and_dates_go_by_name(spark):
 def test_a_page_is_parsed_only_once_whatever_is_filtered(spark, small_data):
     lines = ingest_rowset_xml(spark.read.parquet(f"{small_data}/expense_pages.parquet"), {"a": "ER Number"})
     filtered = lines.where("problem IS NULL AND a > 'E'")
-    assert plan_of(filtered).count("from_xml(StructField(Row") == 1
+    assert plan_of(filtered).count("StructField(Row,") == 1
