@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.joins import is_broadcast, lookup_side
+
+# The filter of trailer places has one word of 64 bits for each, up to this many.
+_MOST_FILTER_WORDS = 1 << 20
 
 
 def trailer_rows(df: DataFrame, n: int, by: str = "source_file", order: str = "row_ord") -> DataFrame:
@@ -23,7 +26,29 @@ def drop_trailer_rows(
 ) -> DataFrame:
     """Drop the last ``n`` rows of each file, whatever they hold. If ``df`` is filtered, give the ``whole`` too.
 
-    The trailers are found from two columns, and the join key is unique, so a large file is no hot key.
+    The trailers are found from two columns, and ``df`` is never shuffled. If there are too many to broadcast, a
+    filter of bounded size lets nearly all other rows pass, and only the rest are joined.
     """
-    places = (df if whole is None else whole).select(by, order)
-    return lookup_join(df, trailer_rows(places, n, by, order), [by, order], "left_anti")
+    keys = [by, order]
+    trailers = lookup_side(trailer_rows((df if whole is None else whole).select(keys), n, by, order))
+    if is_broadcast(trailers):
+        return df.join(trailers, keys, "left_anti")
+    is_candidate = _might_be_among(trailers)
+    return df.where(~is_candidate).unionByName(df.where(is_candidate).join(trailers, keys, "left_anti"))
+
+
+def _might_be_among(stored: DataFrame) -> Column:
+    """A Bloom filter: true for all rows that agree with one of ``stored`` in its columns, and for few others."""
+    hashed = F.xxhash64(*stored.columns)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(min(stored.count() + 1, _MOST_FILTER_WORDS))).cast("int")
+    mask = F.lit(0).cast("long")
+    for start in (0, 6, 12):
+        bit = F.shiftright(hashed, start).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+    filled = stored.groupBy(word.alias("place")).agg(F.bit_or(mask).alias("bits"))
+    zeros_before = "array_repeat(0L, word.place - coalesce(get(words, index - 1).place, -1) - 1)"
+    words = filled.selectExpr("sort_array(collect_list(struct(place, bits))) AS words").selectExpr(
+        f"flatten(transform(words, (word, index) -> array_append({zeros_before}, word.bits)))"
+    )
+    return F.get(words.scalar(), word).bitwiseAND(mask).eqNullSafe(mask)
