@@ -5,11 +5,11 @@ The module is sent to the executors by value, so it imports nothing from this pa
 
 from __future__ import annotations
 
-import io
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -19,17 +19,21 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 
 
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    if folder.startswith("file:"):
+        return LocalFileSystem(), folder.removeprefix("file:")
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 def put_file(folder: str, name: str, pieces: Iterable[bytes]) -> int:
     """Write a file into a folder given with its scheme, and return its size.
 
-    The file gets its name only when it is complete, so a lost or repeated task leaves no half file.
+    The file gets its name only when it is complete, so a lost or repeated task leaves no half file. The folder
+    must exist, so a path that isn't shared between the machines fails instead of scattering the files.
     """
     if "/" in name or name in ("", ".", ".."):
         raise ValueError(f"Not a file name: {name!r}")
-    if folder.startswith("file:"):
-        filesystem, path = LocalFileSystem(), folder.removeprefix("file:")
-    else:
-        filesystem, path = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    filesystem, path = _locate(folder)
     draft = f"{path}/.{uuid.uuid4().hex}.part"
     with filesystem.open_output_stream(draft) as stream:
         size = sum(stream.write(piece) for piece in pieces)
@@ -37,6 +41,23 @@ def put_file(folder: str, name: str, pieces: Iterable[bytes]) -> int:
     return size
 
 
+def copy_listed_files(batches: Iterator[pa.RecordBatch], source: str, target: str) -> Iterator[pa.RecordBatch]:
+    """Stream each ``file_name`` from one folder into another, and report its size."""
+    filesystem, path = _locate(source)
+    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        with filesystem.open_input_stream(f"{path}/{name}", compression=None) as stream:
+            size = put_file(target, name, iter(partial(stream.read, 1 << 20), b""))
+        yield pa.record_batch({"file_name": [name], "size_bytes": [size]})
+
+
+def write_held_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write each row's ``file_bytes`` under its ``file_name``, and report its size."""
+    for batch in filter(len, batches):
+        named = zip(batch["file_name"].to_pylist(), batch["file_bytes"])
+        sizes = [put_file(folder, name, [content.as_py()]) for name, content in named]
+        yield pa.record_batch({"file_name": batch["file_name"], "size_bytes": sizes})
+
+
 def text_runs(keys: list[pa.Array], texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
     """For each run of rows that agree in the non-null ``keys``: its first index, and its texts joined."""
     changes = [pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys]
@@ -58,20 +79,33 @@ def write_text_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator
 
 
 class Block(NamedTuple):
-    """A stretch of a zip member, compressed on its own so that blocks can simply be joined."""
+    """Describes a stretch of a zip member that is compressed on its own, so that such stretches can be joined."""
 
-    packed: bytes
+    packed_size: int
     size: int
     checksum: int
 
 
-def pack_block(data: bytes) -> Block:
+class Member(NamedTuple):
+    """A zip member: what is known of its blocks beforehand, and their packed bytes, which may come one by one."""
+
+    blocks: Sequence[Block]
+    packed: Iterable[bytes]
+
+    @classmethod
+    def of(cls, *pieces: bytes) -> Member:
+        """The member that holds these bytes."""
+        return cls(*zip(*map(pack_block, pieces)))
+
+
+def pack_block(data: bytes) -> tuple[Block, bytes]:
     """Compress for speed, and end on a byte boundary without ending the stream."""
     packer = zlib.compressobj(1, wbits=-zlib.MAX_WBITS)
-    return Block(packer.compress(data) + packer.flush(zlib.Z_FULL_FLUSH), len(data), zlib.crc32(data))
+    packed = packer.compress(data) + packer.flush(zlib.Z_FULL_FLUSH)
+    return Block(len(packed), len(data), zlib.crc32(data)), packed
 
 
-def _joined_checksum(blocks: list[Block]) -> int:
+def _joined_checksum(blocks: Sequence[Block]) -> int:
     """CRC-32 is linear, so running the checksum over zeros stands in for a block's real bytes."""
     checksum = 0
     for block in blocks:
@@ -79,19 +113,38 @@ def _joined_checksum(blocks: list[Block]) -> int:
     return checksum
 
 
-def zip_blocks(members: dict[str, list[Block]]) -> bytes:
-    """A zip archive of members that are compressed already."""
+class _Tail:
+    """The end of a file whose first ``start`` bytes are written already."""
+
+    def __init__(self, start: int):
+        self.start, self.data = start, b""
+
+    def tell(self) -> int:
+        return self.start + len(self.data)
+
+    def write(self, data: bytes) -> None:
+        self.data += data
+
+    def flush(self) -> None:
+        pass
+
+
+def zip_members(members: Mapping[str, Member]) -> Iterator[bytes]:
+    """A zip archive of members that are compressed already, holding one block at a time."""
     end_of_stream = zlib.compress(b"", wbits=-zlib.MAX_WBITS)
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for name, blocks in members.items():
-            entry, size = zipfile.ZipInfo(name), sum(block.size for block in blocks)
-            is_large = size > zipfile.ZIP64_LIMIT
-            with archive.open(entry, "w", force_zip64=is_large) as member:
-                member.writelines([*(block.packed for block in blocks), end_of_stream])
-            # The bytes went in untouched; now the entry is told what they really are.
-            entry.compress_type, entry.file_size, entry.CRC = zipfile.ZIP_DEFLATED, size, _joined_checksum(blocks)
-            buffer.seek(entry.header_offset)
-            buffer.write(entry.FileHeader(is_large))
-            buffer.seek(0, io.SEEK_END)
-    return buffer.getvalue()
+    entries, offset = [], 0
+    for name, (blocks, packed) in members.items():
+        entry = zipfile.ZipInfo(name)
+        entry.compress_type, entry.CRC, entry.header_offset = zipfile.ZIP_DEFLATED, _joined_checksum(blocks), offset
+        entry.file_size = sum(block.size for block in blocks)
+        entry.compress_size = sum(block.packed_size for block in blocks) + len(end_of_stream)
+        header = entry.FileHeader()
+        yield header
+        yield from packed
+        yield end_of_stream
+        entries.append(entry)
+        offset += len(header) + entry.compress_size
+    directory = _Tail(offset)
+    with zipfile.ZipFile(directory, "w") as archive:
+        archive.filelist += entries
+    yield directory.data

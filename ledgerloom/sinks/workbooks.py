@@ -1,8 +1,8 @@
 """Styled workbooks, any number of them, in one Spark job.
 
 Rows are encoded and compressed by the tasks that already hold them, so a large workbook is the work
-of many tasks. Only the compressed blocks are shuffled, and a sheet's row limit bounds how many of
-them meet in one file.
+of many tasks. Only the compressed blocks are shuffled, and they are streamed into their file one
+at a time.
 """
 
 from __future__ import annotations
@@ -92,8 +92,10 @@ def write_workbooks(
 
     storage.make_folder(spark, folder)
     target = storage.qualified(spark, folder)
-    by_file = append_pages(*blocks).groupBy("file_name")
-    written = by_file.applyInArrow(lambda group: xlsx.bind_workbook(group, layouts, style, target), xlsx.FILE_SCHEMA)
+    twice = append_pages(*blocks).withColumn("packed", F.expr("explode(array(NULL, packed))"))
+    order = ["file_name", F.isnotnull("packed"), "sheet_no", "row_no"]
+    bind = partial(xlsx.bind_workbooks, layouts=layouts, style=style, folder=target)
+    written = twice.repartition("file_name").sortWithinPartitions(order).mapInArrow(bind, xlsx.FILE_SCHEMA)
     return storage.materialize(written, "workbooks").withColumn("folder", F.lit(folder))
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain, groupby, islice
 from typing import NamedTuple
 from xml.sax.saxutils import escape, quoteattr
 
@@ -14,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.sinks.files import Block, pack_block, put_file, text_runs, zip_blocks
+from ledgerloom.sinks.files import Block, Member, put_file, text_runs, zip_members
 from ledgerloom.sinks.styles import MAIN_NAMESPACE, CellStyle, WorkbookStyle
 
 NO_DATA = "No Data Available"
 
 BLOCK_SCHEMA = """
     file_name string, row_no long, title string, sheet_no long, rows long, longest array<int>,
-    packed binary, size long, checksum long
+    packed_size long, size long, checksum long, packed binary
 """
 FILE_SCHEMA = "file_name string, size_bytes long, sheets array<struct<sheet_name: string, data_rows: long>>"
 _SHEETS_TYPE = pa.list_(pa.struct({"sheet_name": pa.string(), "data_rows": pa.int64()}))
@@ -31,6 +32,7 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _WIDEST_COLUMN = 255
+_SIGNIFICANT_DIGITS = 15
 _SERIAL_OF_1970 = 25569
 _SERIAL_OF_MARCH_1900 = 61
 
@@ -59,6 +61,13 @@ def _escaped(texts: pa.Array) -> pa.Array:
     return texts
 
 
+def _survives_as_number(texts: pa.Array) -> pa.Array:
+    """Whether a text is a plain number that a spreadsheet, which keeps 15 significant digits, gives back the same."""
+    is_plain = pc.match_substring_regex(texts, r"\A-?(0|[1-9][0-9]{0,299})(\.[0-9]{1,300})?\z")
+    digits = pc.replace_substring(pc.ascii_trim(texts, "-0."), ".", "")
+    return pc.and_(is_plain, pc.less_equal(pc.binary_length(digits), _SIGNIFICANT_DIGITS))
+
+
 def _encode_column(values: pa.Array, is_code: bool, style: WorkbookStyle) -> tuple[pa.Array, np.ndarray]:
     """A column's cells as XML, and how many characters each shows."""
     shown = values.cast(pa.string())
@@ -84,8 +93,7 @@ def _encode_column(values: pa.Array, is_code: bool, style: WorkbookStyle) -> tup
     elif pa.types.is_integer(values.type) or pa.types.is_floating(values.type):
         cells = pc.if_else(pc.is_finite(values), as_number(), as_text())
     elif style.numeric_text:
-        is_plain = pc.and_(pc.match_substring_regex(shown, r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"), lengths <= 15)
-        cells = pc.if_else(is_plain, as_number(), as_text())
+        cells = pc.if_else(_survives_as_number(shown), as_number(), as_text())
     else:
         cells = as_text()
     return cells.fill_null(f'<c s="{CellStyle.BODY}"/>'), lengths
@@ -105,18 +113,20 @@ def pack_rows(
         drift = pc.subtract(batch["row_no"], np.arange(len(batch)))
         starts, texts = text_runs([batch["file_name"], drift], xml)
         longest = np.column_stack([np.maximum.reduceat(column, starts) for column in lengths])
+        blocks, packed = Member.of(*texts)
         yield pa.record_batch(
             {
                 **{name: batch[name].take(starts) for name in batch.schema.names[:3]},
                 "sheet_no": [sheet_no] * len(starts),
                 "rows": np.diff(starts, append=len(batch)),
                 "longest": list(longest),
-                **dict(zip(Block._fields, zip(*map(pack_block, texts)))),
+                **dict(zip(Block._fields, zip(*blocks))),
+                "packed": packed,
             }
         )
 
 
-def _sheet(blocks: list[dict], layout: SheetLayout, style: WorkbookStyle) -> list[Block]:
+def _sheet(blocks: list[dict], packed: Iterator[bytes], layout: SheetLayout, style: WorkbookStyle) -> Member:
     """A sheet's blocks between its opening, with column widths and heading row, and its end."""
     headings = layout.headings if blocks else [NO_DATA]
     longest = np.max([list(map(len, headings)), *(block["longest"] for block in blocks)], axis=0)
@@ -129,8 +139,9 @@ def _sheet(blocks: list[dict], layout: SheetLayout, style: WorkbookStyle) -> lis
         f'<sheetViews><sheetView workbookViewId="0">{pane}</sheetView></sheetViews>'
         f'<cols>{columns}</cols><sheetData><row r="1">{cells}</row>'
     )
-    body = [Block(block["packed"], block["size"], block["checksum"]) for block in blocks]
-    return [pack_block(opening.encode()), *body, pack_block(b"</sheetData></worksheet>")]
+    (first, last), (head, foot) = Member.of(opening.encode(), b"</sheetData></worksheet>")
+    body = [Block(*map(block.get, Block._fields)) for block in blocks]
+    return Member([first, *body, last], chain([head], islice(packed, len(blocks)), [foot]))
 
 
 def _relationships(targets: list[tuple[str, str]]) -> str:
@@ -141,7 +152,7 @@ def _relationships(targets: list[tuple[str, str]]) -> str:
     return f'<Relationships xmlns="{_PACKAGE}/relationships">{links}</Relationships>'
 
 
-def _package(titles: list[str], sheets: list[list[Block]], style: WorkbookStyle) -> bytes:
+def _package(titles: list[str], sheets: list[Member], style: WorkbookStyle) -> Iterator[bytes]:
     sheet_parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(titles) + 1)]
     parts = [*(("worksheet", name) for name in sheet_parts), ("styles", "styles.xml")]
     types = "".join(
@@ -160,18 +171,26 @@ def _package(titles: list[str], sheets: list[list[Block]], style: WorkbookStyle)
         "xl/_rels/workbook.xml.rels": _relationships(parts),
         "xl/styles.xml": style.stylesheet(),
     }
-    members = {name: [pack_block(xml.encode())] for name, xml in documents.items()}
-    return zip_blocks(members | {f"xl/{name}": blocks for name, blocks in zip(sheet_parts, sheets)})
-
-
-def bind_workbook(group: pa.Table, layouts: Sequence[SheetLayout], style: WorkbookStyle, folder: str) -> pa.Table:
-    """Join one workbook's blocks into its file, and describe it under ``FILE_SCHEMA``."""
-    blocks = sorted(group.to_pylist(), key=lambda block: block["row_no"] or 0)
-    contents, sheets = [], []
-    for sheet_no, layout in enumerate(layouts):
-        own = [block for block in blocks if block["sheet_no"] == sheet_no]
-        contents.append((own and own[0]["title"] or layout.title, sum(block["rows"] for block in own)))
-        sheets.append(_sheet(own, layout, style))
-    name = blocks[0]["file_name"]
-    size = put_file(folder, name, [_package([title for title, _ in contents], sheets, style)])
-    return pa.table({"file_name": [name], "size_bytes": [size], "sheets": pa.array([contents], _SHEETS_TYPE)})
+    members = {name: Member.of(xml.encode()) for name, xml in documents.items()}
+    return zip_members(members | {f"xl/{name}": sheet for name, sheet in zip(sheet_parts, sheets)})
+
+
+def bind_workbooks(
+    batches: Iterator[pa.RecordBatch], layouts: Sequence[SheetLayout], style: WorkbookStyle, folder: str
+) -> Iterator[pa.RecordBatch]:
+    """Stream sorted blocks into their files, and describe each file under ``FILE_SCHEMA``.
+
+    A file's blocks come twice, in order: first all without their bytes, for the widths and sizes, and then with them.
+    """
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for name, own_rows in groupby(rows, key=lambda row: row["file_name"]):
+        passes = groupby(own_rows, key=lambda row: row["packed"] is None)
+        blocks = list(next(passes)[1])
+        packed = (row["packed"] for _, with_bytes in passes for row in with_bytes)
+        contents, sheets = [], []
+        for sheet_no, layout in enumerate(layouts):
+            own = [block for block in blocks if block["sheet_no"] == sheet_no]
+            contents.append((own and own[0]["title"] or layout.title, sum(block["rows"] for block in own)))
+            sheets.append(_sheet(own, packed, layout, style))
+        size = put_file(folder, name, _package([title for title, _ in contents], sheets, style))
+        yield pa.record_batch({"file_name": [name], "size_bytes": [size], "sheets": pa.array([contents], _SHEETS_TYPE)})

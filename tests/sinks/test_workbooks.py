@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.sinks import Sheet, WorkbookStyle, csv_name, write_csv, write_csv_files, write_workbook, write_workbooks
-from ledgerloom.sinks.files import pack_block, put_file, zip_blocks
+from ledgerloom.sinks.files import Member, put_file, zip_members
 from ledgerloom.sinks.styles import CellStyle
 from ledgerloom.sources import ingest_workbooks, list_landing_files, tally_workbooks, workbook_rows
 from tests.support import assert_maps, assert_rows, evaluate, frame
@@ -44,11 +44,11 @@ def test_values_keep_their_types_and_the_sheet_its_style(spark, tmp_path):
 
 
 def test_numeric_text_becomes_a_number_only_if_nothing_is_lost(spark, tmp_path):
-    values = ["12.50", "-3", "0", "007", "1234567890123456", "1e3", " 1"]
+    values = ["12.50", "-3", "0", "-1234567890123.45", "0.000123456789012345", "007", "1234567890123456", "1e3", " 1"]
     table = frame(spark, enumerate(values, 1), "position long, text string")
     write_workbook("R", [Sheet("S", table, {"text": "T"})], str(tmp_path), WorkbookStyle(numeric_text=True))
     cells = [row[1] for row in read_workbook((tmp_path / "R.xlsx").read_bytes())["S"].values()]
-    assert [cell.text for cell in cells if cell.is_number] == values[:3]
+    assert [cell.text for cell in cells if cell.is_number] == values[:5]
 
 
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
@@ -61,6 +61,16 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     assert_rows(tally_workbooks(files), [("R.xlsx", "S", "T", len(values), None)])
 
 
+def test_the_check_of_written_workbooks_fails_on_broken_sheet_xml(spark, tmp_path):
+    write_workbook("R", [Sheet("S", frame(spark, [(1,)], "position long"), {"position": "No"})], str(tmp_path / "out"))
+    # The copy is damaged on purpose: one of its tags is never closed.
+    with zipfile.ZipFile(tmp_path / "out" / "R.xlsx") as sound, zipfile.ZipFile(tmp_path / "R.xlsx", "w") as broken:
+        for name in sound.namelist():
+            broken.writestr(name, sound.read(name).replace(b"</sheetData>", b""))
+    with pytest.raises(Exception, match="mismatched tag"):
+        tally_workbooks(list_landing_files(spark, str(tmp_path))).collect()
+
+
 def test_long_sheets_continue_in_order_and_empty_ones_say_so(spark, tmp_path):
     rows = [("big", n, "a/b:" + "x" * 40) for n in range(1, 24)] + [("small", 1, None)]
     scrambled = frame(spark, rows, "book string, position long, label string").repartition(5)
@@ -88,7 +98,7 @@ def test_long_sheets_continue_in_order_and_empty_ones_say_so(spark, tmp_path):
 def test_blocks_compressed_apart_form_one_valid_member(tmp_path, monkeypatch, size_limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", size_limit)
     pieces = [b"abc" * 2000, b"", b"tail"]
-    (tmp_path / "a.zip").write_bytes(zip_blocks({"big": list(map(pack_block, pieces)), "small": [pack_block(b"x")]}))
+    (tmp_path / "a.zip").write_bytes(b"".join(zip_members({"big": Member.of(*pieces), "small": Member.of(b"x")})))
     archive = zipfile.ZipFile(tmp_path / "a.zip")
     assert (archive.testzip(), archive.read("big"), archive.read("small")) == (None, b"".join(pieces), b"x")
 
