@@ -23,6 +23,8 @@ SEGMENTS = 5
 # which a key has several hundred. Below it, comparing the keys directly is less work.
 CROWD = 256
 
+_SALTS = ("left_salts", "right_salts")
+
 # A key turns into dozens of signatures, so a task takes few keys.
 _BYTES_PER_TASK = 2 << 20
 
@@ -66,7 +68,7 @@ def _deletion_variants(keys: DataFrame) -> DataFrame:
 def _similar_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     # Spark doesn't count an explosion into its size estimate and might broadcast one; the hint prevents that.
     left = left.withColumnRenamed("key", "left_key").hint("merge")
-    pairs = left.join(right.withColumnRenamed("key", "right_key"), "signature")
+    pairs = left.join(right.withColumnRenamed("key", "right_key"), [name for name in right.columns if name != "key"])
     distance = F.levenshtein("left_key", "right_key", MAX_EDITS).alias("edit_distance")
     return pairs.where("left_key != right_key").select("left_key", "right_key", distance).where("edit_distance > 0")
 
@@ -82,12 +84,24 @@ def similar_keys(left: DataFrame, right: DataFrame, crowd: int = CROWD) -> DataF
     intact = [damage for damage in damages if damage[2:] == (0, 0)]
     sides = [_signatures(left, intact), _signatures(right, damages)]
 
-    busy = [side.groupBy("signature").count().where(f"count > {crowd}").drop("count") for side in sides]
-    crowded, seen = materialize_observed(busy[0].join(busy[1], "signature"), "crowded", size=F.count("*"))
+    salts = F.ceil(F.count("*") / max(crowd, 0.5))
+    busy = [side.groupBy("signature").agg(salts.alias(name)).where(f"{name} > 1") for side, name in zip(sides, _SALTS)]
+    hot = busy[0].join(busy[1], "signature", "full").fillna(1)
+    hot, seen = materialize_observed(hot, "hot", size=F.count("*"), crowded=F.count_if(F.least(*_SALTS) > 1))
     if not seen["size"]:
         return _similar_pairs(*sides).distinct()
 
-    sparse = [side.join(crowded, "signature", "left_anti") for side in sides]
-    dense = [side.join(crowded, "signature", "left_semi").select("key").distinct() for side in sides]
-    variants = [_deletion_variants(keys.repartition(tasks, "key")) for keys in dense]
-    return _similar_pairs(*sparse).unionByName(_similar_pairs(*variants)).distinct()
+    pairs = _similar_pairs(_salted(sides[0], hot, *_SALTS), _salted(sides[1], hot, *reversed(_SALTS)))
+    if seen["crowded"]:
+        crowded = hot.where(F.least(*_SALTS) > 1)
+        dense = [side.join(crowded, "signature", "left_semi").select("key").distinct() for side in sides]
+        variants = [_deletion_variants(keys.repartition(tasks, "key")) for keys in dense]
+        pairs = pairs.unionByName(_similar_pairs(*variants))
+    return pairs.distinct()
+
+
+def _salted(signatures: DataFrame, hot: DataFrame, own: str, other: str) -> DataFrame:
+    """Where one side alone crowds a signature, deal its keys over salts and give the other side's few keys to each."""
+    marked = signatures.join(hot, "signature", "left").fillna(1, [own, other]).where(F.least(own, other) == 1)
+    salts = f"if({own} > 1, array(pmod(xxhash64(key), {own})), sequence(0, {other} - 1))"
+    return marked.selectExpr("key", "signature", f"explode({salts}) AS salt")
