@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import money_sum
 from ledgerloom.functions.columns import quoted
 from ledgerloom.operators.layout import DASH, fill_sentinels
+from ledgerloom.operators.ordering import POSITION, number_rows
 
 
 def summarize(df: DataFrame, keys: Sequence[str], measure: str, fill: str = DASH) -> DataFrame:
@@ -43,18 +44,18 @@ def profile_widths(
     )
 
 
-def area_under_roc(df: DataFrame, probability: str, outcome: str, steps: int = 10_000) -> DataFrame:
-    """One row with ``cases``, the rows whose outcome is known, and ``auc``; ties count half.
+def area_under_roc(df: DataFrame, probability: str, outcome: str) -> DataFrame:
+    """One row with ``cases``, the rows whose outcome is known, and the exact ``auc``; equal scores count half.
 
-    Probabilities are counted into ``steps`` equal bins, so no rows are sorted.
+    It follows from the ranks of the hits, and ranking spreads over any number of tasks.
     """
-    bins = (
-        df.where(F.isnotnull(outcome))
-        .groupBy(F.floor(F.col(probability) * steps).alias("bin"))
-        .agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
+    ranked = number_rows(df.where(F.isnotnull(outcome)).select(probability, outcome), [probability])
+    scores = ranked.groupBy(probability).agg(
+        F.count_if(outcome).alias("hits"),
+        F.count_if(~F.col(outcome)).alias("misses"),
+        ((F.min(POSITION) + F.max(POSITION)) / 2).alias("mean_rank"),
     )
-    wins = """aggregate(sort_array(collect_list(struct(bin, hits, misses))), struct(0D AS wins, 0D AS below),
-        (s, bin) -> struct(s.wins + bin.hits * (s.below + bin.misses / 2), s.below + bin.misses)).wins"""
-    return bins.selectExpr(
+    wins = "sum(hits * mean_rank) - sum(hits) / 2 * (sum(hits) + 1)"
+    return scores.selectExpr(
         "coalesce(sum(hits + misses), 0) AS cases", f"try_divide({wins}, double(sum(hits)) * sum(misses)) AS auc"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import money_sum
@@ -14,6 +14,8 @@ from ledgerloom.storage import materialize
 
 PEERS = ("expense_type", "employee_country")
 
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 # A quantile sketch of this accuracy is off by at most 1/1000 of a group's rows.
 _ACCURACY = 1000
 
@@ -62,11 +64,26 @@ def _priced_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 def expense_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile amount per expense type and country, to set limits by.
 
-    Each task sketches its own lines, so the size of a group doesn't matter.
+    Each task sketches its own lines, so the size of a group doesn't matter. The sketch works on doubles, in which
+    very large amounts a few cents apart coincide, so a second pass finds the amount that an estimate stands for.
     """
-    quantiles = F.percentile_approx("approved_usd", [0.5, 0.9, 0.99], _ACCURACY).alias("q")
-    groups = _priced_lines(spark, data_dir).groupBy(*PEERS).agg(F.count("*").alias("line_count"), quantiles)
-    return groups.selectExpr(*PEERS, "line_count", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    lines = materialize(_priced_lines(spark, data_dir).drop(*LINE_KEY), "amounts")
+    quantiles = F.percentile_approx(F.col("approved_usd").cast("double"), list(_QUANTILES.values()), _ACCURACY)
+    groups = lines.groupBy(*PEERS).agg(F.count("*").alias("line_count"), quantiles.alias("estimates"))
+
+    group = [*PEERS, "line_count"]
+    compared = lookup_join(lines, groups, PEERS).select("*", F.posexplode("estimates").alias("index", "estimate"))
+    # All smaller amounts are counted in one row, with a null amount.
+    amount = F.expr("if(double(approved_usd) = estimate, approved_usd, NULL) AS amount")
+    counts = compared.where("double(approved_usd) <= estimate").groupBy(*group, "index", amount).count()
+    before = F.sum("count").over(Window.partitionBy(*group, "index").orderBy("amount")) - F.col("count")
+
+    def pick(index: int, share: float) -> Column:
+        own = F.when(F.col("index") == index, F.col("amount"))
+        return F.coalesce(F.max(F.when(F.col("before") < share * F.col("line_count"), own)), F.min(own))
+
+    picks = (pick(index, share).alias(name) for index, (name, share) in enumerate(_QUANTILES.items()))
+    return counts.withColumn("before", before).groupBy(*group).agg(*picks)
 
 
 def _peer_norms(lines: DataFrame) -> DataFrame:

@@ -1,53 +1,72 @@
-"""Suggesting a spend category for a journal line from its description and vendor."""
+"""Suggesting a spend category for a journal line from its description and vendor.
+
+The model is naive Bayes, kept as a table of terms and applied by a join, so that no vocabulary is too large.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import append_pages, lookup_join
 from ledgerloom.plans.ledger.journal import usd_lines
 from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.storage import materialize_observed
+from ledgerloom.storage import materialize
+
+_SMOOTHING = 0.5
+
+# Every line has this term. In the model, it carries what holds for a category as a whole.
+_ALWAYS = ""
 
 
 def _with_terms(lines: DataFrame) -> DataFrame:
     """Add ``terms``: the description's distinct words, and the vendor. Having no vendor is a term too."""
     words = F.regexp_extract_all(F.lower(F.coalesce("je_line_description", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     vendor = F.concat_ws("", F.lit("vendor:"), "ap_vendor_number")
-    return lines.withColumn("terms", F.array_append(F.array_distinct(words), vendor))
+    return lines.withColumn("terms", F.concat(F.array_distinct(words), F.array(vendor, F.lit(_ALWAYS))))
+
+
+def fit_category_model(lines: DataFrame) -> DataFrame:
+    """A row for each ``term`` and ``acct_category`` that occur together, with the ``weight`` that the term adds.
+
+    The empty term holds a category's log prior, and as ``per_term`` what every known term of a line costs it.
+    ``known`` is 1 on one row of every other term. Equal lines count once, so that a recurring journal doesn't drown
+    out the rest of its category.
+    """
+    examples = _with_terms(lines.where("acct_category IS NOT NULL")).select("acct_category", "terms").distinct()
+    pairs = examples.select(F.explode("terms").alias("term"), "acct_category")
+    counts = materialize(pairs.groupBy("term", "acct_category").count(), "term-counts")
+    is_word, count = F.col("term") != _ALWAYS, F.col("count")
+    vocabulary = counts.where(is_word).select("term").distinct().count()
+
+    is_first = F.row_number().over(Window.partitionBy("term").orderBy("acct_category")) == 1
+    terms = counts.where(is_word).withColumns({"weight": F.log1p(count / _SMOOTHING), "known": is_first.cast("int")})
+    categories = counts.groupBy("acct_category").agg(
+        F.lit(_ALWAYS).alias("term"),
+        F.log(F.sum(F.when(~is_word, count))).alias("weight"),
+        -F.log(F.sum(F.when(is_word, count)) / _SMOOTHING + vocabulary),
+    )
+    return append_pages(terms.drop("count"), categories.toDF("acct_category", "term", "weight", "per_term")).fillna(0)
 
 
-def fit_category_model(lines: DataFrame) -> PipelineModel | None:
-    """Naive Bayes over the terms of the lines that have a category; ``None`` if there are none.
+def suggest_categories(lines: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_category`` and its ``confidence``; both are null if the stored ``model`` is empty.
 
-    Equal lines count once, so that a recurring journal doesn't drown out the rest of its category.
+    Equal inputs are scored once. Weights are added as decimals, so that the order of adding doesn't matter.
     """
-    labelled = _with_terms(lines.where("acct_category IS NOT NULL")).select("acct_category", "terms")
-    examples, seen = materialize_observed(labelled.distinct(), "examples", rows=F.count("*"))
-    if not seen["rows"]:
-        return None
-    stages = [
-        StringIndexer(inputCol="acct_category", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features"),
-        NaiveBayes(smoothing=0.5),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def suggest_categories(lines: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_category`` and its ``confidence``. Scoring needs no shuffle."""
-    if model is None:
-        return lines.selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
-    indexer, *scorers = model.stages
-    return PipelineModel(scorers).transform(_with_terms(lines)).select(
-        *lines.columns,
-        F.get(F.lit(list(indexer.labelsArray[0])), F.col("prediction").cast("int")).alias("predicted_category"),
-        F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence"),
+    keyed = _with_terms(lines).withColumn("_input", F.unhex(F.md5(F.array_join("terms", " "))))
+    uses = keyed.select("_input", "terms").distinct().select("_input", F.explode("terms").alias("term"))
+    sums = (F.sum(F.col(name).cast("decimal(18, 9)")).alias(name) for name in ("weight", "per_term", "known"))
+    per_category = uses.join(model, "term").groupBy("_input", "acct_category").agg(*sums)
+    choices = F.sort_array(F.collect_list(F.struct("acct_category", "weight", "per_term"))).alias("choices")
+    scored = per_category.groupBy("_input").agg(choices, F.sum("known").cast("double").alias("known"))
+    scores = "transform(choices, choice -> choice.weight + known * choice.per_term) AS scores"
+    suggestions = scored.selectExpr("*", scores, "array_max(scores) AS best").selectExpr(
+        "_input",
+        "choices[array_position(scores, best) - 1].acct_category AS predicted_category",
+        "round(1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best)), 6) AS confidence",
     )
+    return lookup_join(keyed.drop("terms"), suggestions, "_input", "left").drop("_input")
 
 
 def ledger_category_model(
@@ -60,11 +79,7 @@ def ledger_category_model(
     run = Run.start(spark, "ledger_category_model", out_dir)
     lines = usd_lines(spark, data_dir)
     is_past = F.col("fiscal_year") < first_scored_year
-    model = fit_category_model(lines.where(is_past))
-    if model:
-        with run.output("model") as folder:
-            model.save(folder)
-    scored = suggest_categories(lines.where(~is_past), model)
+    scored = suggest_categories(lines.where(~is_past), run.store(fit_category_model(lines.where(is_past)), "model"))
     suggestions = run.store(
         scored.select("source_file", "row_ord", "acct_category", "predicted_category", "confidence"), "suggestions"
     )

@@ -25,23 +25,42 @@ _DECAY = 0.9
 # A month is a one-off if it lies this many interquartile ranges outside its category's quartiles.
 _FENCE = 3
 
+# Trend and pattern are pulled towards flat with the weight of this many months, which settles short histories.
+_PRIOR_MONTHS = 0.25
+
+# A month's total is disregarded if it is off the fit by six times the usual error, but at least this share.
+_LEAST_REACH = 0.7
+
 
 def _month_number(period: str) -> int:
     return int(period[:4]) * 12 + int(period[4:]) - 1
 
 
-def expected_totals(totals: dict[int, float], months: list[int]) -> list[float]:
-    """Fit trend and quarterly pattern to monthly ``totals``, and evaluate them for ``months``."""
+def fit_totals(totals: dict[int, float], months: list[int]) -> tuple[dict[int, float], list[int]]:
+    """The expected total of each known month and each of ``months``, relative to a usual one; and the odd months.
+
+    The fit is reweighted by Tukey's biweight, so an empty, negative or freak month is set aside and harms no other.
+    """
+    if not totals:
+        return dict.fromkeys(months, 1.0), []
     known, amounts = np.array(list(totals)), np.array(list(totals.values()))
-    if len(totals) < 6 or amounts.min() <= 0:
-        return [1.0] * len(months)
-    pattern = np.ones(3)
-    for _ in range(3):
-        trend = np.polynomial.Polynomial.fit(known, amounts / pattern[known % 3], 1)
-        ratios = amounts / np.maximum(trend(known), amounts.min() / 2)
-        pattern = np.array([ratios[known % 3 == place].mean() if place in known % 3 else 1 for place in range(3)])
-    wanted = np.array(months)
-    return (np.maximum(trend(wanted), amounts.min() / 2) * pattern[wanted % 3]).tolist()
+    usual = np.median(amounts[amounts != 0]) if amounts.any() else 0
+    relative = amounts / usual if usual else np.ones(len(known))
+    centre, level, slope, pattern = np.median(known), 1.0, 0.0, np.ones(3)
+
+    def trend(month: np.ndarray) -> np.ndarray:
+        return np.maximum(level + slope * (month - centre), 0.1)
+
+    for _ in range(8):
+        errors = np.abs(relative - trend(known) * pattern[known % 3])
+        trust = np.maximum(1 - (errors / max(6 * np.median(errors), _LEAST_REACH)) ** 2, 0) ** 2 * (relative > 0)
+        design = np.c_[np.ones(len(known)), known - centre] * pattern[known % 3, None]
+        normal = design.T * trust @ design + _PRIOR_MONTHS * np.diag([0.01, 20])
+        level, slope = np.linalg.solve(normal, design.T * trust @ relative + [0.01 * _PRIOR_MONTHS, 0])
+        fitted, squared = (np.bincount(known % 3, trust * trend(known) * side, 3) for side in (relative, trend(known)))
+        pattern = (fitted + _PRIOR_MONTHS) / (squared + _PRIOR_MONTHS)
+    wanted = np.r_[known, months].astype(int)
+    return dict(zip(wanted.tolist(), (trend(wanted) * pattern[wanted % 3]).tolist())), known[trust == 0].tolist()
 
 
 def _with_usual_spend(past: DataFrame) -> DataFrame:
@@ -60,13 +79,15 @@ def forecast_categories(monthly: DataFrame, last_period: str) -> DataFrame:
     totals = {_month_number(period): float(total) for period, total in sorted(history)}
     last = _month_number(last_period)
     ahead = list(range(last + 1, last + 1 + MONTHS_AHEAD))
-    expected = dict(zip([*totals, *ahead], expected_totals(totals, [*totals, *ahead])))
+    expected, odd_months = fit_totals(totals, ahead)
 
-    newest = max(totals, default=last)
-    recent_total = sum(_DECAY ** (newest - month) * expected[month] for month in totals) or 1.0
-    age = f"{newest} - (int(left(period_name, 4)) * 12 + int(right(period_name, 2)) - 1)"
+    sound_months = totals.keys() - odd_months
+    newest = max(sound_months, default=last)
+    recent_total = sum(_DECAY ** (newest - month) * expected[month] for month in sorted(sound_months)) or 1.0
+    month = F.expr("int(left(period_name, 4)) * 12 + int(right(period_name, 2)) - 1")
+    recent_usd = F.when(month.isin(odd_months), 0).otherwise(F.pow(_DECAY, newest - month) * F.col("usual_usd"))
     categories = past.groupBy("acct_category").agg(
-        (F.expr(f"sum(pow({_DECAY}, {age}) * usual_usd)") / recent_total).alias("share"),
+        (F.sum(recent_usd) / recent_total).alias("share"),
         (F.sum("actual_usd").cast("double") / max(len(totals), 1)).alias("baseline_usd"),
     )
     periods = F.lit([f"{month // 12:04d}{month % 12 + 1:02d}" for month in ahead])

@@ -19,26 +19,26 @@ FEATURES = ("format_name", "balance_buckets", "preparer", "auto_reconciled")
 # The L2 penalty, as a number of cases: it keeps preparers with little history near the average.
 _PRIOR_CASES = 2.0
 
-_HASH_SLOTS = (1 << 12, 1 << 20)
+# Every value of every feature is hashed into this many slots, whatever the size of the data.
+HASH_SLOTS = 1 << 16
 
 
-def _with_features(cases: DataFrame, slots: int) -> DataFrame:
-    return FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=slots).transform(cases)
+def _with_features(cases: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_SLOTS).transform(cases)
 
 
-def fit_late_model(training: DataFrame, cases: int, preparers: int) -> LogisticRegressionModel:
+def fit_late_model(training: DataFrame, cases: int) -> LogisticRegressionModel:
     """Logistic regression on hashed categories. Equal cases are merged into one weighted row first."""
-    slots = min(max(32 * preparers, _HASH_SLOTS[0]), _HASH_SLOTS[1])
     weighted = training.groupBy(*FEATURES, F.expr("double(was_late) AS label")).count()
     learner = LogisticRegression(weightCol="count", regParam=_PRIOR_CASES / cases, standardization=False, tol=1e-4)
-    return learner.fit(_with_features(weighted, slots))
+    return learner.fit(_with_features(weighted))
 
 
 def score_late_risk(cases: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """Add ``late_probability``; it is one half if there was nothing to learn from."""
     if model is None:
         return cases.withColumn("late_probability", F.lit(0.5))
-    scored = model.transform(_with_features(cases, model.numFeatures))
+    scored = model.transform(_with_features(cases))
     return scored.select(*cases.columns, F.round(vector_to_array("probability")[1], 6).alias("late_probability"))
 
 
@@ -62,7 +62,6 @@ def reconciliation_late_risk(
         .drop("timeliness"),
         "cases",
         cases=F.count_if(teaches),
-        preparers=F.approx_count_distinct(F.when(teaches, F.col("preparer"))),
     )
     model = None
     if seen["cases"]:
@@ -70,6 +69,6 @@ def reconciliation_late_risk(
             fit_late_model(cases.where(teaches), **seen).save(folder)
         # Unlike the fitted model, the saved one carries no training summary that tasks would be sent.
         model = LogisticRegressionModel.load(folder)
-    scored = score_late_risk(cases.where(~is_past), model)
+    scored = run.store(score_late_risk(cases.where(~is_past), model), "scores")
     run.store(area_under_roc(scored, "late_probability", "was_late"), "quality")
     return scored

@@ -98,3 +98,8 @@ def test_trailers_go_by_position_even_with_gaps_and_short_files(spark):
     assert_rows(ops.drop_trailer_rows(export, 3), [("a", -1), ("a", 3)])
     assert_rows(ops.drop_trailer_rows(export.where("row_ord BETWEEN 3 AND 7"), 3, whole=export), [("a", 3)])
     assert_rows(ops.trailer_rows(export, 1), [("a", 900), ("b", 2)])
+
+
+def test_area_under_roc_tells_close_scores_apart(spark):
+    rows = frame(spark, [(0.5000001, False), (0.5000002, True), (0.5000003, True)], "p double, y boolean")
+    assert ops.area_under_roc(rows, "p", "y").first() == (3, 1.0)

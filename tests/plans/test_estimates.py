@@ -6,20 +6,21 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
 from ledgerloom.plain_sql import plain_sql
 from ledgerloom.plans.counterparties.screening import counterparty_fuzzy_match
 from ledgerloom.plans.expenses.analysis import expense_amount_percentiles, expense_anomaly_scores
-from ledgerloom.plans.ledger.categories import ledger_category_model, suggest_categories
+from ledgerloom.plans.ledger.categories import fit_category_model, ledger_category_model, suggest_categories
 from ledgerloom.plans.ledger.forecast import payables_forecast
 from ledgerloom.plans.ledger.spend import ledger_distinct_counts
 from ledgerloom.plans.reconciliation.risk import reconciliation_late_risk, score_late_risk
 from ledgerloom.sinks import current_periods, read_periods
-from tests.inputs import expense_page, ledger_file
+from ledgerloom.storage import materialize
+from tests.inputs import ARRIVAL, expense_page, ledger_file
 from tests.support import assert_rows, duck, edit_distance, frame
 
 
@@ -108,7 +109,7 @@ def test_forecast_ignores_later_months_and_bears_a_short_odd_history(spark, data
     assert [row[:2] for row in after if row.actual_usd] == [("Travel", "202410")]
 
 
-def test_forecast_follows_trend_and_quarter_ends_but_not_a_one_off(spark, data):
+def test_forecast_follows_trend_and_quarter_ends_but_not_a_one_off_or_an_empty_month(spark, data):
     def usual(month):
         return (1000 + 20 * month) * (2 if month % 3 == 2 else 1)
 
@@ -118,6 +119,8 @@ def test_forecast_follows_trend_and_quarter_ends_but_not_a_one_off(spark, data):
         for category in "ABCDEF"
     ]
     lines.append({"period_name": "202311", "measure_value": "5,000,000", "acct_category": "A"})
+    lines.append({"period_name": "202212", "measure_value": "junk", "acct_category": "A"})
+    lines.append({"period_name": "190001", "measure_value": "-5", "acct_category": "C"})
     data.add("ledger_export", ledger_file("past", lines), union_source="AP")
     forecasts = payables_forecast(spark, data.path).where("acct_category = 'B'").orderBy("period_name").collect()
     assert [row.forecast_usd for row in forecasts] == pytest.approx([usual(n) for n in (20, 21, 22)], rel=0.15)
@@ -132,13 +135,30 @@ def test_category_model_is_mostly_right_and_can_be_reused(spark, data_dir, out_d
     assert sum(hits) / len(hits) >= 0.7
     assert read_periods(spark, f"{out_dir}/ledger_category_model/quality").first().accuracy == sum(hits) / len(hits)
 
-    model = PipelineModel.load(saved(spark, out_dir, "ledger_category_model/model"))
+    model = spark.read.parquet(saved(spark, out_dir, "ledger_category_model/model"))
     inputs = "je_line_description string, ap_vendor_number string"
     lines = frame(spark, [("Radio Spot", "new"), ("RADIO SPOT", "new")], inputs)
     first, second = suggest_categories(lines, model).collect()
     assert first[2:] == second[2:]
 
 
+def test_a_rare_vendor_counts_among_very_many_terms(spark):
+    words = "array_join(transform(sequence(0, 99), n -> 'w' || (id DIV 2 * 100 + n)), ' ') AS je_line_description"
+    either = [f"string(id % 2) AS {name}" for name in ("ap_vendor_number", "acct_category")]
+    common = spark.range(6000).selectExpr(words, *either)
+    rare = frame(spark, [(None, "rare", "1"), (None, "other", "0")], common.schema.toDDL().replace(" NOT NULL", ""))
+    suggested = suggest_categories(rare, materialize(fit_category_model(common.union(rare)), "model"))
+    expected = [("rare", "1", 0.75), ("other", "0", 0.75)]
+    assert_rows(suggested.select("ap_vendor_number", "predicted_category", "confidence"), expected)
+
+
+def test_percentiles_of_fifteen_digit_amounts_are_real_amounts(spark, data):
+    amounts = ["123456789012345.68"] * 60 + ["123456789012345.69"] * 35 + ["123456789012345.70"] * 5
+    lines = [{"Approved Amount (USD)": amount} for amount in amounts]
+    data.add("expense_pages", [expense_page(1, 1, ARRIVAL, lines)])
+    assert_rows(expense_amount_percentiles(spark, data.path), [("-", "-", 100, *map(Decimal, sorted(set(amounts))))])
+
+
 def test_category_model_without_training_rows_predicts_nothing(spark, data):
     data.add("ledger_export", ledger_file("new", [{"acct_category": "Travel"}]))
     assert_rows(ledger_category_model(spark, data.path), [("new", 1, "Travel", None, None)])
@@ -154,7 +174,7 @@ def test_late_risk_ranks_late_reconciliations_higher(spark, data_dir, out_dir):
     assert auc >= 0.68
     assert all(0 <= row.late_probability <= 1 and row.period_name >= "202409" for row in rows)
     quality = read_periods(spark, f"{out_dir}/reconciliation_late_risk/quality").first()
-    assert quality.auc == pytest.approx(auc, abs=0.002)
+    assert quality.auc == pytest.approx(auc, abs=1e-12)
     model = LogisticRegressionModel.load(saved(spark, out_dir, "reconciliation_late_risk/model"))
     assert_rows(score_late_risk(result.drop("late_probability"), model), rows)
 
