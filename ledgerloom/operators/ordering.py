@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
@@ -22,6 +22,9 @@ POSITION = "position"
 # monotonically_increasing_id() holds the task's number above, and the row's number in, this many bits.
 _ROW_BITS = 33
 
+# A stretch of a running total has at most two to this power of rows.
+_STRETCH_BITS = 18
+
 
 def sort_report(
     df: DataFrame,
@@ -85,6 +88,22 @@ def with_ranks(positioned: DataFrame, keys: Sequence[str], name: str, rows_per_s
     return ranked.withColumn(name, F.coalesce("_first", POSITION)).drop("_key", "_salt", "_first")
 
 
+def running_total(df: DataFrame, value: str, by: Sequence[str], order: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the group, by the unique whole number ``order``.
+
+    Each stretch of that order is summed by a task of its own, and only the stretches' totals meet.
+    """
+    keys = [*by, "_stretch"]
+    rows = df.withColumn("_stretch", F.shiftright(order, _STRETCH_BITS))
+
+    def earlier(partition: Sequence[str], place: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*partition).orderBy(place)) - F.col(value)
+
+    totals = rows.groupBy(*keys).agg(F.sum(value).alias(value))
+    carried = rows.join(totals.select(*keys, earlier(by, "_stretch").alias("_carry")), keys)
+    return carried.withColumn(name, F.col("_carry") + earlier(keys, order)).drop("_stretch", "_carry")
+
+
 def first_row(df: DataFrame, order: Sequence[str]) -> Row | None:
     """The first row in the given order, nulls last, or ``None`` for an empty table."""
     return df.orderBy(*map(F.asc_nulls_last, order)).first()

@@ -10,10 +10,17 @@ from ledgerloom.sources.controls import (
     scan_registry,
 )
 from ledgerloom.sources.drive import is_waiting, list_landing_files, open_drive, stream_drive
-from ledgerloom.sources.exports import ingest_export_files, scan_export_csv, with_row_ordinal
+from ledgerloom.sources.exports import (
+    ingest_export_files,
+    open_blocks,
+    read_export_blocks,
+    scan_export_csv,
+    with_row_ordinal,
+)
 from ledgerloom.sources.rowsets import (
     PAGE_KEY,
     ingest_rowset_xml,
+    is_well_formed,
     read_pages,
     rowset_cells,
     schema_headings,
@@ -44,6 +51,7 @@ __all__ = [
     "ingest_rowset_xml",
     "ingest_workbooks",
     "is_waiting",
+    "is_well_formed",
     "list_dashboards",
     "list_entries",
     "list_landing_files",
@@ -51,7 +59,9 @@ __all__ = [
     "manifest_lines",
     "map_cells",
     "named_entries",
+    "open_blocks",
     "open_drive",
+    "read_export_blocks",
     "read_pages",
     "rowset_cells",
     "run_dates",

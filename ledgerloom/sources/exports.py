@@ -1,18 +1,35 @@
-"""CSV exports of dashboards. Every column is text, and each row keeps its position in its file."""
+"""CSV exports of dashboards. Every column is text, and each row keeps its position in its file.
+
+A file of any size is read by many tasks, as blocks that may end anywhere. A line break ends a record only after an
+even number of quotes, so the running count of quotes tells every block where its first record ends. What lies
+before that is handed to the preceding block, which then holds whole records only.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import csv_fields, csv_records, utf8_text
+from ledgerloom import storage
+from ledgerloom.functions import csv_fields, csv_records, fully_matches, utf8_text
 from ledgerloom.functions.columns import quoted
-from ledgerloom.operators import select_layout
+from ledgerloom.operators import LayoutError, append_pages, first_row, lookup_join, running_total
 from ledgerloom.operators.ordering import POSITION, ROW_ORDER, positions_from_slices
+from ledgerloom.sources.tables import load_table, table_path
 from ledgerloom.storage import materialize
 
+NO_DATA, WRONG_HEADINGS = "no data", "wrong headings"
+
+# In this encoding every byte is one character, so patterns work on blocks that end inside a UTF-8 character.
+_BYTEWISE = "ISO-8859-1"
+_BYTE_ORDER_MARK = r"\A\xEF\xBB\xBF"
+_UP_TO_RECORD_END = r'\A(?:[^"\n]++|"[^"]*+")*+\n'
+_RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)++'
+_SOUND_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_BLOCKS_SCHEMA = "file_name string, block_no bigint, block_bytes binary"
+
 
 def with_row_ordinal(scan: DataFrame) -> DataFrame:
     """Add ``source_file`` and ``row_ord``, the row's position in it from 1, directly on a file scan.
@@ -30,23 +47,126 @@ def with_row_ordinal(scan: DataFrame) -> DataFrame:
     return numbered.selectExpr("source_file", f"{POSITION} AS row_ord", *map(quoted, scan.columns))
 
 
+def file_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The files at a real path, which may be absent, as blocks of one line each."""
+    if not storage.exists(spark, path):
+        return storage.scan(spark, _BLOCKS_SCHEMA, [])
+    return with_row_ordinal(spark.read.text(path, lineSep="\n")).select(
+        F.substring_index("source_file", "/", -1).alias("file_name"),
+        F.col("row_ord").alias("block_no"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("block_bytes"),
+    )
+
+
+def open_blocks(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """A folder's files as blocks: from the tables ``export_blocks`` and ``drive_files``, else from the subfolder."""
+    as_blocks = {
+        "export_blocks": ["block_no", "block_bytes"],
+        "drive_files": ["0L AS block_no", "coalesce(file_bytes, X'') AS block_bytes"],
+    }
+    tables = [
+        load_table(spark, data_dir, name).where(F.col("folder") == folder).selectExpr("file_name", *columns)
+        for name, columns in as_blocks.items()
+        if storage.exists(spark, table_path(data_dir, name))
+    ]
+    return append_pages(*tables) if tables else file_blocks(spark, f"{data_dir}/{folder}")
+
+
+def _record_chunks(blocks: DataFrame) -> DataFrame:
+    """``file_name``, an ascending ``chunk_no``, and the array of that stretch's non-empty ``records``, bytewise."""
+    place, text = ["file_name", "block_no"], F.decode("block_bytes", _BYTEWISE)
+
+    def first_end(before: str) -> Column:
+        matched = F.length(F.regexp_extract(F.concat(F.lit(before), text), _UP_TO_RECORD_END, 0))
+        return F.greatest(matched - len(before), F.lit(0))
+
+    quotes = F.length("block_bytes") - F.length(F.replace(text, F.lit('"')))
+    profile = blocks.select(*place, quotes.alias("quotes"), F.array(first_end(""), first_end('"')).alias("ends"))
+    counted = running_total(materialize(profile, "blocks"), "quotes", ["file_name"], "block_no", "quotes_before")
+    cuts = counted.selectExpr(*place, "ends[quotes_before % 2] AS cut").selectExpr("*", "int(cut > 0) AS opens")
+    cuts = running_total(materialize(cuts, "cuts"), "opens", ["file_name"], "block_no", "chunk_no")
+
+    halves = "if(cut = 0, array(block_bytes), array(left(block_bytes, cut), substring(block_bytes, cut + 1)))"
+    pieces = lookup_join(blocks, cuts, place).selectExpr(*place, "chunk_no", f"posexplode({halves}) AS (half, piece)")
+    joined = F.decode(F.expr("listagg(piece) WITHIN GROUP (ORDER BY block_no)"), _BYTEWISE).alias("text")
+    chunks = pieces.groupBy("file_name", F.expr("chunk_no + half AS chunk_no")).agg(joined)
+    unmarked = F.when(F.col("chunk_no") == 0, F.regexp_replace("text", _BYTE_ORDER_MARK, "")).otherwise(F.col("text"))
+    return chunks.select("file_name", "chunk_no", F.regexp_extract_all(unmarked, F.lit(_RECORD), 0).alias("records"))
+
+
+def _record_flaw(record: Column) -> Column:
+    return F.when(~F.is_valid_utf8(record), "not UTF-8").when(
+        ~fully_matches(record, f"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+"), "misplaced quote"
+    )
+
+
+def read_export_blocks(blocks: DataFrame, fields: Mapping[str, str], exact: bool = True) -> DataFrame:
+    """Split files held as ``block_no`` and ``block_bytes`` into a text column for each of ``fields`` (column: heading).
+
+    Every file is bound by its own first record, which must hold those headings in any order and, if ``exact``, no
+    others. Rows carry ``file_name``, ``row_ord`` and the file's ``last_row``. ``problem`` is null for sound rows. It is
+    ``not UTF-8``, ``misplaced quote`` or ``ragged record`` for a record, which keeps its number, and ``no data`` or
+    ``wrong headings`` on row 0 of a file without rows. ``record`` then holds the offending bytes, if there are any.
+    """
+    chunks = materialize(_record_chunks(blocks).withColumn("size", F.size("records")), "records")
+    expected = F.lit(list(fields.values()))
+
+    def as_text(record: Column) -> Column:
+        return F.encode(record, _BYTEWISE).cast("string")
+
+    first = F.min_by(F.get("records", 0), F.when(F.col("size") > 0, F.col("chunk_no")))
+    files = chunks.groupBy("file_name").agg(as_text(first).alias("first"), (F.sum("size") - 1).alias("last_row"))
+    files = files.withColumn("headings", F.when(F.isnull(_record_flaw(F.col("first"))), csv_fields("first")))
+    judged = F.col("headings") if exact else F.filter("headings", lambda heading: F.array_contains(expected, heading))
+    fits = F.sort_array(judged).eqNullSafe(F.sort_array(expected))
+    places = F.transform(expected, lambda heading: F.array_position("headings", heading).cast("int") - 1)
+    files = materialize(files.withColumns({"fits": fits, "places": places, "width": F.size("headings")}), "files")
+    rowless = files.where("NOT fits OR last_row < 1").selectExpr(
+        "file_name",
+        "0L AS row_ord",
+        "last_row",
+        f"if(fits OR first IS NULL, '{NO_DATA}', '{WRONG_HEADINGS}') AS problem",
+        "binary(first) AS record",
+    )
+
+    starts = running_total(chunks.drop("records"), "size", ["file_name"], "chunk_no", "before").drop("size")
+    bound = starts.join(files.where("fits").select("file_name", "last_row", "places", "width"), "file_name")
+    records = lookup_join(chunks, bound, ["file_name", "chunk_no"]).select("*", F.posexplode("records"))
+    records = records.withColumns({"row_ord": F.expr("before + pos"), "record": as_text(F.col("col"))})
+    split = records.where("row_ord > 0").withColumn("texts", csv_fields("record"))
+    ragged = F.when(F.size("texts") != F.col("width"), "ragged record")
+    rows = split.withColumn("problem", F.coalesce(_record_flaw(F.col("record")), ragged)).selectExpr(
+        "file_name",
+        "row_ord",
+        "last_row",
+        *(f"get(texts, places[{index}]) AS {quoted(column)}" for index, column in enumerate(fields)),
+        "problem",
+        "if(problem IS NULL, NULL, binary(record)) AS record",
+    )
+    return append_pages(rows, rowless)
+
+
 def scan_export_csv(
     spark: SparkSession,
     path: str,
     headings: Sequence[str],
     null_tokens: Sequence[str] = (),
-    multi_line: bool = False,
+    quarantine: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Read the ``headings`` of CSV files of any size, which must all have the same heading row.
+    """Read the ``headings`` of CSV files of any size and column order, with ``source_file`` and ``row_ord``.
 
-    An empty field is null, and so is each of ``null_tokens``. An empty file has no rows. Set
-    ``multi_line`` if fields hold line breaks; each file is then read by a single task.
+    An empty field is null, and so is each of ``null_tokens``. An empty file has no rows. Unreadable records and
+    files that lack a heading are handed to ``quarantine``; without one, they are an error.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line, mode="FAILFAST")
-    has_heading_row = not spark.read.text(path).where("value != ''").isEmpty()
-    scan = reader.csv(path, None if has_heading_row else ", ".join(f"{quoted(name)} string" for name in headings))
-    rows = with_row_ordinal(select_layout(scan, headings))
-    return rows.replace(["", *null_tokens], None)
+    fields = {f"field_{index}": heading for index, heading in enumerate(headings)}
+    records = materialize(read_export_blocks(file_blocks(spark, path), fields, exact=False), "export")
+    rejected = records.where(F.col("problem") != NO_DATA).select("file_name", "row_ord", "problem", "record")
+    if quarantine:
+        quarantine(rejected)
+    elif first := first_row(rejected.drop("record"), ["file_name", "row_ord"]):
+        raise LayoutError(f"{first.file_name}, record {first.row_ord}: {first.problem}")
+    rows = records.where("problem IS NULL").select("file_name", "row_ord", *fields)
+    return rows.replace(["", *null_tokens], None, list(fields)).toDF("source_file", "row_ord", *headings)
 
 
 def ingest_export_files(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:

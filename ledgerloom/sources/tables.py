@@ -63,6 +63,7 @@ SCHEMAS = {
         calendar_date date, day_name string, fiscal_year int, fiscal_week_of_month int, month_id string,
         load_flag string, close_day_1 date""",
     "drive_files": "folder string, file_name string, modified_at timestamp_ntz, file_bytes binary",
+    "export_blocks": "folder string, file_name string, block_no bigint, block_bytes binary",
 }
 
 # A stream that has fallen far behind catches up in batches of about this size.

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import LayoutError, drop_trailer_rows
-from ledgerloom.sources import ingest_export_files, scan_export_csv, scan_manifest, scan_registry
+from ledgerloom.sources import ingest_export_files, read_export_blocks, scan_export_csv, scan_manifest, scan_registry
+from ledgerloom.sources.exports import file_blocks
 from tests.support import assert_rows, frame, settings
 
 FILES = "file_name string, file_bytes binary"
@@ -22,16 +23,48 @@ def test_row_positions_do_not_depend_on_how_files_are_split(spark, tmp_path, spl
     assert_rows(body, expected + [("short.csv", 1, "0001", None), ("short.csv", 2, "0002", None)])
 
 
-@pytest.mark.parametrize("other, error", [("A,B\n1,2\n", "header does not conform"), ("B,A\n1,2,3\n", "Malformed")])
-def test_scanned_files_may_order_their_columns_freely_but_must_agree(spark, tmp_path, other, error):
+def test_scanned_files_are_each_bound_by_their_own_headings(spark, tmp_path):
     assert scan_export_csv(spark, str(tmp_path), ["A", "B"]).count() == 0
-    (tmp_path / "a.csv").write_text("B,A\n1,2\n")
-    assert scan_export_csv(spark, str(tmp_path), ["A", "B"]).first()[1:] == (1, "2", "1")
-    with pytest.raises(LayoutError, match="lacks the columns C"):
-        scan_export_csv(spark, str(tmp_path), ["A", "C"])
-    (tmp_path / "b.csv").write_text(other)
-    with pytest.raises(Exception, match=error):
+    for name, text in {"a": 'B,A\n1,"2\n,2"\n', "b": "A,C,B\n1,2\n3,4,5", "c": "A\n1\n"}.items():
+        (tmp_path / name).write_text(text)
+    with pytest.raises(LayoutError, match="b, record 1: ragged record"):
         scan_export_csv(spark, str(tmp_path), ["A", "B"])
+    rejected = []
+    rows = scan_export_csv(spark, str(tmp_path), ["A", "B"], quarantine=rejected.append)
+    assert_rows(rows, [("a", 1, "2\n,2", "1"), ("b", 2, "3", "5")])
+    assert_rows(*rejected, [("b", 1, "ragged record", b"1,2"), ("c", 0, "wrong headings", b"A")])
+
+
+def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("N,Note\n" + "".join(f'{n},"x\n{n},y"\n' for n in range(1, 50_001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        assert file_blocks(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 4
+        rows = scan_export_csv(spark, str(tmp_path), ["N", "Note"])
+    assert_rows(rows, [("big.csv", n, str(n), f"x\n{n},y") for n in range(1, 50_001)])
+
+
+def test_it_does_not_matter_where_blocks_are_cut(spark):
+    # Some of these records are damaged on purpose.
+    content = '\ufeff"B",A\r\n\r\n"x\r\n""y"",",é\r\n1,2,3\n\n"",a\rb\na"b"c,d\n'.encode() + b'\xff,1\n1,"open\n2,3\n'
+    files = {f"by {size}": (content, size) for size in (1, 2, 3, 7, 100)}
+    files |= {"only headings": (b"A,B", 2), "blank": (b"\xef\xbb\xbf\r\n", 1), "twice": (b"A,A,B\n1,2,3", 9)}
+    blocks = [("empty", 5, b"")] + [
+        (name, start << 17, data[start : start + size])
+        for name, (data, size) in files.items()
+        for start in range(0, len(data), size)
+    ]
+    table = frame(spark, blocks, "file_name string, block_no long, block_bytes binary").repartition(3)
+    records = read_export_blocks(table, {"a": "A", "b": "B"}).collect()
+
+    sound = [(1, 6, "é", 'x\r\n"y",'), (3, 6, "a\rb", None)]
+    flawed = [(2, "ragged record"), (4, "misplaced quote"), (5, "not UTF-8"), (6, "misplaced quote")]
+    cuts = [name for name in files if name.startswith("by")]
+    assert_rows([row[:5] for row in records if not row.problem], [(name, *row) for name in cuts for row in sound])
+    rowless = [(name, 0, "no data") for name in ("empty", "blank", "only headings")] + [("twice", 0, "wrong headings")]
+    assert_rows(
+        [(row.file_name, row.row_ord, row.problem) for row in records if row.problem],
+        [(name, *row) for name in cuts for row in flawed] + rowless,
+    )
 
 
 def test_held_exports_are_bound_by_heading_and_say_what_is_wrong(spark):
