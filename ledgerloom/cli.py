@@ -12,6 +12,7 @@ from typing import get_args, get_origin, get_type_hints
 
 from ledgerloom.jobs import JOBS, LOADERS
 from ledgerloom.session import build_session
+from ledgerloom.settings import Settings
 from ledgerloom.storage import store
 
 _COMMANDS = JOBS | LOADERS
@@ -23,6 +24,8 @@ def _option_settings(hint: object) -> dict:
         return _option_settings(next(choice for choice in get_args(hint) if choice is not NoneType))
     if get_origin(hint) is Sequence:
         return {"nargs": "+", **_option_settings(get_args(hint)[0])}
+    if hint is Settings:
+        return {"type": Settings.read, "metavar": "TOML_FILE", "help": "addresses, links and folders"}
     if hint is bool:
         return {"action": "store_true"}
     return {"type": date.fromisoformat if hint is date else hint}
@@ -45,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
             if is_dated or parameter.default is parameter.empty:
                 settings["required"] = True
             else:
-                settings.update(default=parameter.default, help="default: %(default)s")
+                settings = {"default": parameter.default, "help": "default: %(default)s"} | settings
             command.add_argument("--" + parameter.name.replace("_", "-"), **settings)
         command.add_argument("--result", help="write the result to this new Parquet folder")
     return parser

@@ -60,13 +60,19 @@ class HtmlTable:
         cells = [_element("td", column, self.column_attributes.get(column)) for column in self.headings]
         return F.concat(F.lit("<tr>"), *cells, F.lit("</tr>"))
 
-    def around(self, lines: ColumnOrName) -> Column:
-        """The complete element, from the joined HTML of its records."""
+    @property
+    def opening(self) -> str:
+        """What stands before the first record."""
         titles = "".join(
             f"{_opening('th', self.column_attributes.get(column))}{html.escape(title, quote=False)}</th>"
             for column, title in self.headings.items()
         )
-        return F.concat(F.lit(f"{_opening('table', self.attributes)}<tr>{titles}</tr>"), lines, F.lit("</table>"))
+        return f"{_opening('table', self.attributes)}<tr>{titles}</tr>"
+
+    @property
+    def closing(self) -> str:
+        """What stands after the last record."""
+        return "</table>"
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,12 @@ class HtmlList:
         """The HTML of one record."""
         return _element("li", self.column)
 
-    def around(self, lines: ColumnOrName) -> Column:
-        """The complete element, from the joined HTML of its records."""
-        tag = "ol" if self.ordered else "ul"
-        return F.concat(F.lit(_opening(tag, self.attributes)), lines, F.lit(f"</{tag}>"))
+    @property
+    def opening(self) -> str:
+        """What stands before the first record."""
+        return _opening("ol" if self.ordered else "ul", self.attributes)
+
+    @property
+    def closing(self) -> str:
+        """What stands after the last record."""
+        return "</ol>" if self.ordered else "</ul>"

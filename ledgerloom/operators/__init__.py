@@ -9,7 +9,7 @@ from ledgerloom.operators.bursting import (
     recipients_without_data,
     with_boards,
 )
-from ledgerloom.operators.digests import digest_parts, group_digest_html, join_parts, part_subject
+from ledgerloom.operators.digests import digest_parts, framed, group_digest_html, join_parts
 from ledgerloom.operators.filters import (
     broken_rules,
     drop_blank_rows,
@@ -38,6 +38,7 @@ from ledgerloom.operators.ordering import (
     first_row,
     latest_per_key,
     number_rows,
+    running_total,
     sort_report,
     with_positions,
     with_ranks,
@@ -73,6 +74,7 @@ __all__ = [
     "first_row",
     "flag_collisions",
     "flag_presence",
+    "framed",
     "group_digest_html",
     "in_date_range",
     "join_parts",
@@ -82,7 +84,6 @@ __all__ = [
     "lookup_side",
     "month_close_days",
     "number_rows",
-    "part_subject",
     "pivot_measures",
     "profile_widths",
     "recipients_without_data",
@@ -90,6 +91,7 @@ __all__ = [
     "require_columns",
     "select_due_fiscal_year",
     "select_due_month",
+    "running_total",
     "select_layout",
     "similar_keys",
     "sort_report",

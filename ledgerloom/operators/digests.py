@@ -1,7 +1,7 @@
-"""Digests: the records of a group, in order, as the text of a message.
+"""Digests: the records of a group, in order, as the text of one message.
 
-A group may be of any size, but a message may not. Digests are therefore built in parts of a bounded
-number of lines, which are assembled by different tasks and queued as separate messages.
+A group may be of any size, but one value may not. A digest is therefore built as ordered fragments, by different
+tasks. Joined, they are the same text however many there are.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import HtmlList, HtmlTable
+from ledgerloom.functions.columns import ColumnOrName
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordering import POSITION, number_rows
 from ledgerloom.storage import materialize
 
@@ -26,11 +28,20 @@ def digest_parts(
     descending: Sequence[str] = (),
     lines_per_part: int = LINES_PER_PART,
 ) -> DataFrame:
-    """Per group and ``part_no`` (from 1): ``line_count``, and the part's ``lines`` as one text."""
-    numbered = number_rows(df, order, descending, by).withColumn("_line", line)
+    """Per group and ``part_no`` (from 1 to ``part_count``): ``line_count``, and the part's ``lines`` as one text."""
+    numbered = number_rows(df, order, descending, by).withColumns({"_line": line, "_group": F.struct(*by)})
     part_no = F.expr(f"CAST(({POSITION} - 1) DIV {lines_per_part} + 1 AS INT) AS part_no")
     lines = F.expr(f"listagg(_line) WITHIN GROUP (ORDER BY {POSITION}) AS lines")
-    return materialize(numbered.groupBy(*by, part_no).agg(F.count("*").alias("line_count"), lines), "digest")
+    parts = materialize(numbered.groupBy("_group", part_no).agg(F.count("*").alias("line_count"), lines), "digest")
+    long_ones = parts.where("part_no > 1").groupBy("_group").agg(F.max("part_no").alias("part_count"))
+    counted = lookup_join(parts, long_ones, "_group", "left").fillna({"part_count": 1})
+    return counted.select("_group.*", "part_no", "part_count", "line_count", "lines")
+
+
+def framed(opening: Column | str, part: ColumnOrName, closing: Column | str = "") -> Column:
+    """A part of a digest, with ``opening`` before it if it is the first and ``closing`` after it if it is the last."""
+    first, last = F.expr("part_no = 1"), F.expr("part_no = part_count")
+    return F.concat(F.when(first, opening).otherwise(""), part, F.when(last, closing).otherwise(""))
 
 
 def group_digest_html(
@@ -41,20 +52,16 @@ def group_digest_html(
     descending: Sequence[str] = (),
     lines_per_part: int = LINES_PER_PART,
 ) -> DataFrame:
-    """:func:`digest_parts` with each part also as a complete table or list, in the column ``html``."""
+    """:func:`digest_parts` with the column ``html``, whose parts join to the group's one table or list."""
     parts = digest_parts(df, by, layout.line(), order, descending, lines_per_part)
-    return parts.withColumn("html", layout.around("lines"))
+    return parts.withColumn("html", framed(layout.opening, "lines", layout.closing))
 
 
-def join_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group with all its ``lines``, for reading rather than sending.
+def join_parts(parts: DataFrame, by: Sequence[str], text: str = "lines") -> DataFrame:
+    """Each group as a single part with all of its ``text``, for reading rather than sending.
 
     Spark limits a value to 2 GB; the parts themselves have no such limit.
     """
-    lines = F.expr("listagg(lines) WITHIN GROUP (ORDER BY part_no) AS lines")
-    return parts.groupBy(*by).agg(F.sum("line_count").alias("line_count"), lines)
-
-
-def part_subject(subject: Column) -> Column:
-    """The subject line of a part: continuations say which part they are."""
-    return F.concat(subject, F.expr("if(part_no > 1, concat(' (part ', part_no, ')'), '')"))
+    joined = F.expr(f"listagg({text}) WITHIN GROUP (ORDER BY part_no) AS {text}")
+    groups = parts.groupBy(*by).agg(F.sum("line_count").alias("line_count"), joined)
+    return groups.withColumns({"part_no": F.lit(1), "part_count": F.lit(1)})

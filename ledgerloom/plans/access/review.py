@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import (
@@ -17,10 +17,11 @@ from ledgerloom.functions import (
     percent_encode,
     replace_literals,
 )
-from ledgerloom.operators import burst_rows, group_digest_html, join_parts, lookup_join, lookup_side, part_subject
+from ledgerloom.operators import burst_rows, framed, group_digest_html, join_parts, lookup_join, lookup_side
 from ledgerloom.plans.access.roster import list_group_admins
 from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.sinks import SUPPORT, Message, build_outbox
+from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sinks import Message, build_outbox
 from ledgerloom.sources import list_entries, load_table
 
 # What administrators are told after one, two, three and more days.
@@ -31,11 +32,6 @@ ACTIONS = (
     "Remove them immediately and have justification prepared.",
 )
 
-# Addresses in the roster that don't take mail, and where that mail goes instead.
-MAIL_ALIASES = {"@labs.example": "@mail.example"}
-
-GROUP_PAGE = "https://groups.example/members?group="
-
 _MEMBER_TABLE = HtmlTable(
     {"member_name": "Member", "manager_name": "Manager", "age_days": "No of Days", "action_text": "Action Required"}
 )
@@ -90,11 +86,12 @@ def access_review(
     return rows.select("group_name", "group_admin", "employee_num", *_MEMBER_TABLE.headings)
 
 
-def _removal_request(subject: Column, table: str) -> Message:
-    title = html_link("group_name", F.concat(F.lit(GROUP_PAGE), percent_encode("group_name")))
-    body = F.format_string("<html><body><h3>Please remove these members from %s</h3>%s</body></html>", title, table)
-    admins = F.coalesce(replace_literals("group_admin", MAIL_ALIASES), F.lit(SUPPORT))
-    return Message(admins, subject, body, content_type="text/html")
+def _removal_request(settings: Settings) -> Message:
+    title = html_link("group_name", F.concat(F.lit(settings.group_link), percent_encode("group_name")))
+    opening = F.format_string("<html><body><h3>Please remove these members from %s</h3>", title)
+    admins = F.coalesce(replace_literals("group_admin", settings.mail_aliases), F.lit(settings.support_addr))
+    subject = F.concat(F.lit("Action Required: Remove Member(s) from "), "group_name")
+    return Message(admins, subject, framed(opening, "html", "</body></html>"), content_type="text/html")
 
 
 def access_review_digest(
@@ -103,6 +100,7 @@ def access_review_digest(
     run_date: date = BUSINESS_DATE,
     groups: Sequence[str] | None = None,
     out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Ask each watched group's administrators, or support if it has none, to remove its overdue members."""
     members = load_table(spark, data_dir, "group_members")
@@ -110,12 +108,11 @@ def access_review_digest(
     order = ["age_days", "member_name", "manager_name"]
     parts = group_digest_html(overdue, ["group_name"], _MEMBER_TABLE, order, descending=["age_days"])
     admins = lookup_side(list_group_admins(members.where("feed = 'roster'")))
-    subject = F.concat(F.lit("Action Required: Remove Member(s) from "), "group_name")
 
-    messages = build_outbox(parts.join(admins, "group_name", "left"), _removal_request(part_subject(subject), "html"))
-    Run.start(spark, "access_review_digest", out_dir, run_date).queue(messages, "group_name", "part_no")
+    messages = build_outbox(parts.join(admins, "group_name", "left"), _removal_request(settings))
+    Run.start(spark, "access_review_digest", out_dir, run_date).queue(messages, "group_name")
 
-    digests = join_parts(parts, ["group_name"]).withColumn("table_html", _MEMBER_TABLE.around("lines"))
-    return build_outbox(digests.join(admins, "group_name", "left"), _removal_request(subject, "table_html")).selectExpr(
-        "group_name", "line_count AS member_count", "to_addr", "subject", "table_html", "body AS body_html"
+    digests = join_parts(parts, ["group_name"], "html").join(admins, "group_name", "left")
+    return build_outbox(digests, _removal_request(settings)).selectExpr(
+        "group_name", "line_count AS member_count", "to_addr", "subject", "html AS table_html", "body AS body_html"
     )

@@ -22,13 +22,14 @@ from ledgerloom.operators import (
     with_positions,
     with_ranks,
 )
+from ledgerloom.plans.publishing import watched_files
 from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.sinks import SUPPORT, Message, Sheet, WorkbookStyle, build_outbox, current_periods, write_workbook
-from ledgerloom.sources import load_table, open_drive, run_dates
+from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sinks import Message, Sheet, WorkbookStyle, build_outbox, current_periods, write_workbook
+from ledgerloom.sources import load_table, run_dates
 
 TITLE = "New Company Report"
 FILE_PREFIX = "New_Companies"
-READERS = "compliance@mail.example"
 STYLE = WorkbookStyle(timestamp_format="dd-mmmm-yyyy hh:mm:ss")
 
 
@@ -157,22 +158,31 @@ def counterparty_report(
         if not storage.exists(run.spark, f"{folder}/{stem}.xlsx"):
             raise FileNotFoundError(f"File Not Found: {stem}.xlsx")
     contents = ", ".join(sheet.title for sheet in sheets)
-    run.notify(Message(SUPPORT, f"{TITLE} Generated Successfully", f"{stem}.xlsx holds: {contents}."))
+    run.side_by_side(
+        lambda: run.publish(files, folder, run.settings.reports_folder, run.stamp),
+        lambda: run.tell_support(f"{TITLE} Generated Successfully", f"{stem}.xlsx holds: {contents}."),
+    )
     return CounterpartyReport(tables, files)
 
 
 def counterparty_workbook(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish all three extracts of the new-company report at once, and list the sheets written."""
-    run = Run.start(spark, "counterparty_report", out_dir, run_date)
+    run = Run.start(spark, "counterparty_report", out_dir, run_date, settings)
     with run.alerting(TITLE):
         files = counterparty_report(run, load_table(spark, data_dir, "counterparties")).files
     return files.select("file_name", F.inline("sheets"))
 
 
-def _publish_sheet(spark: SparkSession, data_dir: str, name: str, run_date: date, out_dir: str | None) -> DataFrame:
-    run = Run.start(spark, "counterparty_report", out_dir, run_date)
+def _publish_sheet(
+    spark: SparkSession, data_dir: str, name: str, run_date: date, out_dir: str | None, settings: Settings
+) -> DataFrame:
+    run = Run.start(spark, "counterparty_report", out_dir, run_date, settings)
     with run.alerting(TITLE):
         tables, _ = counterparty_report(run, load_table(spark, data_dir, "counterparties"), [name])
     ranked = with_ranks(tables[name], EXTRACTS[name].sort_keys, "sort_rank")
@@ -180,38 +190,62 @@ def _publish_sheet(spark: SparkSession, data_dir: str, name: str, run_date: date
 
 
 def new_company_report(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the newly created companies, ranked by name and country."""
-    return _publish_sheet(spark, data_dir, "company", run_date, out_dir)
+    return _publish_sheet(spark, data_dir, "company", run_date, out_dir, settings)
 
 
 def new_contract_report(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the contracts with new companies, ranked by name and country; unreadable dates are quarantined."""
-    return _publish_sheet(spark, data_dir, "contract", run_date, out_dir)
+    return _publish_sheet(spark, data_dir, "contract", run_date, out_dir, settings)
 
 
 def new_party_report(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the additional parties on new contracts, ranked by name and country."""
-    return _publish_sheet(spark, data_dir, "party", run_date, out_dir)
+    return _publish_sheet(spark, data_dir, "party", run_date, out_dir, settings)
+
+
+def queue_counterparty_notices(run: Run, days: DataFrame, files: DataFrame) -> DataFrame:
+    """For each ``run_date``, queue the notice that says whether its report is among ``files``."""
+    expected = days.withColumn("file_name", report_name(FILE_PREFIX, F.date_format("run_date", "yyyyMMdd")))
+    support = run.settings.support_addr
+    body = F.concat("file_name", F.lit(f" is attached.{run.settings.link_sentence}"))
+    ready = Message(run.settings.compliance_addr, TITLE, body, bcc_addr=support, attachments=F.array("file_name"))
+    missing = Message(support, f"Action Required: Delivery Failed - {TITLE}", F.expr("'File Not Found: ' || file_name"))
+    notices = build_outbox(flag_presence(expected, files, "file_name", "found"), ready, F.col("found"), missing)
+    run.queue(notices, "run_date", "found")
+    return notices
 
 
 def counterparty_report_notice(
-    spark: SparkSession, data_dir: str, run_date: date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date | None = None,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Tell compliance that the day's report is on the drive, or support that it isn't.
 
     Without ``run_date``, every day of the calendar is checked.
     """
-    file_name = report_name(FILE_PREFIX, F.date_format("run_date", "yyyyMMdd"))
-    expected = run_dates(spark, data_dir, run_date).withColumn("file_name", file_name)
-    status = flag_presence(expected, open_drive(spark, data_dir, "reports"), "file_name", "found")
-    ready = Message(READERS, TITLE, F.expr("file_name || ' is attached.'"), None, SUPPORT, F.array("file_name"))
-    missing = Message(SUPPORT, f"Action Required: Delivery Failed - {TITLE}", F.expr("'File Not Found: ' || file_name"))
-    notices = build_outbox(status, ready, F.col("found"), missing)
-    Run.start(spark, "counterparty_report_notice", out_dir, run_date).queue(notices, "run_date", "found")
+    run = Run.start(spark, "counterparty_report_notice", out_dir, run_date, settings)
+    files = watched_files(run, data_dir, settings.reports_folder)
+    notices = queue_counterparty_notices(run, run_dates(spark, data_dir, run_date), files)
     return notices.select("run_date", "file_name", "found", "to_addr", "bcc_addr", "subject", "body")

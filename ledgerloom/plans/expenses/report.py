@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import datetime_text, is_unreadable, report_name, reporting_window
 from ledgerloom.operators import POSITION, coerce_date_columns, flag_presence, in_date_range, select_layout, summarize
 from ledgerloom.plans.expenses.lines import REPORT_FIELDS, approved_usd, expense_lines
-from ledgerloom.plans.publishing import store_in_order
+from ledgerloom.plans.publishing import store_in_order, watched_files
 from ledgerloom.plans.run import Run
-from ledgerloom.sinks import SUPPORT, Message, Sheet, WorkbookStyle, build_outbox, replacing_period, write_workbook
-from ledgerloom.sources import PAGE_KEY, load_table, open_drive, run_dates, unreadable_pages
+from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sinks import Message, Sheet, WorkbookStyle, build_outbox, replacing_period, write_workbook
+from ledgerloom.sources import PAGE_KEY, load_table, run_dates, unreadable_pages
 from ledgerloom.sources.rowsets import DATE_FORMATS
 from ledgerloom.storage import materialize
 
 TITLE = "Expenses"
-READERS = "expenses@mail.example"
 RUN_DATE = date(2024, 10, 2)
 
 LINE_KEY = (*PAGE_KEY, "row_no")
@@ -109,50 +109,72 @@ def expense_report(run: Run, pages: DataFrame) -> ExpenseReport:
         summary_fields = {name: REPORT_FIELDS[name] for name in (*SUMMARY_KEYS, "approved_amount_usd")}
         sheets = [Sheet("Detail Report", detail, REPORT_FIELDS), Sheet("Summary Report", summary, summary_fields)]
         files = write_workbook(window.file_stem, sheets, f"{folder}/workbooks", STYLE)
-    run.notify(Message(SUPPORT, f"{TITLE} Generated Successfully", f"{window.file_stem} is in {run.path('report')}."))
+    run.side_by_side(
+        lambda: run.publish(files, f"{folder}/workbooks", run.settings.reports_folder, str(window.start)),
+        lambda: run.tell_support(f"{TITLE} Generated Successfully", f"{window.file_stem} is in {run.path('report')}."),
+    )
     return ExpenseReport(detail.drop(POSITION), summary.drop(POSITION), files)
 
 
-def _run_report(spark: SparkSession, data_dir: str, run_date: date, out_dir: str | None) -> ExpenseReport:
-    run = Run.start(spark, "expense_report", out_dir, run_date)
+def _run_report(
+    spark: SparkSession, data_dir: str, run_date: date, out_dir: str | None, settings: Settings
+) -> ExpenseReport:
+    run = Run.start(spark, "expense_report", out_dir, run_date, settings)
     with run.alerting(TITLE):
         return expense_report(run, load_table(spark, data_dir, "expense_pages"))
 
 
 def expense_detail_report(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the quarter-to-date expense report and return its lines."""
-    return _run_report(spark, data_dir, run_date, out_dir).detail
+    return _run_report(spark, data_dir, run_date, out_dir, settings).detail
 
 
 def expense_summary_report(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the quarter-to-date expense report and return the approved total of each expense report."""
-    return _run_report(spark, data_dir, run_date, out_dir).summary
+    return _run_report(spark, data_dir, run_date, out_dir, settings).summary
+
+
+def queue_expense_notices(run: Run, days: DataFrame, files: DataFrame) -> DataFrame:
+    """For each ``run_date``, queue the notice that says whether its report is among ``files``."""
+    start, end = reporting_window("run_date")
+    expected = days.withColumns({"window_start": start, "window_end": end, "file_name": _file_name(start, end)})
+    covers = F.expr("concat(file_name, ' holds the expenses submitted from ', window_start, ' to ', window_end, '.')")
+    body = F.concat(covers, F.lit(run.settings.link_sentence))
+    ready = Message(run.settings.expenses_addr, f"New version of {TITLE} is available", body)
+    missing = Message(
+        run.settings.support_addr,
+        f"Action Required: Report Generation Failed - {TITLE}",
+        F.expr("'File Not Found: ' || file_name"),
+    )
+    notices = build_outbox(flag_presence(expected, files, "file_name", "found"), ready, F.col("found"), missing)
+    run.queue(notices, "run_date", "found")
+    return notices
 
 
 def expense_report_notice(
-    spark: SparkSession, data_dir: str, run_date: date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date | None = None,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Tell readers that the expense report is on the drive, or support that it isn't.
 
     Without ``run_date``, every day of the calendar is checked.
     """
-    start, end = reporting_window("run_date")
-    expected = run_dates(spark, data_dir, run_date).withColumns(
-        {"window_start": start, "window_end": end, "file_name": _file_name(start, end)}
-    )
-    status = flag_presence(expected, open_drive(spark, data_dir, "reports"), "file_name", "found")
-    ready = Message(
-        READERS,
-        f"New version of {TITLE} is available",
-        F.expr("concat(file_name, ' holds the expenses submitted from ', window_start, ' to ', window_end, '.')"),
-    )
-    missing = Message(
-        SUPPORT, f"Action Required: Report Generation Failed - {TITLE}", F.expr("'File Not Found: ' || file_name")
-    )
-    notices = build_outbox(status, ready, F.col("found"), missing)
-    Run.start(spark, "expense_report_notice", out_dir, run_date).queue(notices, "run_date", "found")
+    run = Run.start(spark, "expense_report_notice", out_dir, run_date, settings)
+    files = watched_files(run, data_dir, settings.reports_folder)
+    notices = queue_expense_notices(run, run_dates(spark, data_dir, run_date), files)
     return notices.select("run_date", "window_start", "window_end", "file_name", "found", "to_addr", "subject", "body")

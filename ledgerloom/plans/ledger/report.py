@@ -22,6 +22,7 @@ from ledgerloom.operators import (
 from ledgerloom.plans.ledger.journal import MEASURES, TRAILER_ROWS, USD, journal_rows
 from ledgerloom.plans.publishing import PeriodReport, Published
 from ledgerloom.plans.run import BUSINESS_DATE, Run
+from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sinks import SHEET_ROW_LIMIT, Sheet, WorkbookStyle, book_of, replacing_period, write_workbooks
 from ledgerloom.sources import LEDGER_DIMENSIONS, list_landing_files, load_table, tally_workbooks
 from ledgerloom.storage import store
@@ -90,7 +91,7 @@ SOURCES = ("AP", "GL")
 
 REPORT = PeriodReport(
     title="Sales Ledger Report",
-    to_addr="sales-finance@mail.example",
+    to_addr=lambda settings: settings.sales_ledger_addr,
     headings=HEADINGS,
     order=("period_name", "source", "je_number", "je_line_number"),
     style=WorkbookStyle(),
@@ -120,13 +121,14 @@ def sales_ledger_report(
     run_date: date = BUSINESS_DATE,
     out_dir: str | None = None,
     pad_codes: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """On a fiscal month's first Friday, deliver and archive the year's journal lines with their three amounts.
 
     A line with a repeated measure or an unreadable amount is quarantined. Codes stay as they were
     exported, unless ``pad_codes`` asks for their leading zeros back.
     """
-    run = Run.start(spark, "sales_ledger_report", out_dir, run_date)
+    run = Run.start(spark, "sales_ledger_report", out_dir, run_date, settings)
     with run.alerting(REPORT.title):
         export, calendar = (load_table(spark, data_dir, name) for name in ("ledger_export", "fiscal_calendar"))
         return publish_sales_ledger(run, export, calendar, pad_codes).rows

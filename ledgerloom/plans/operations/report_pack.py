@@ -18,32 +18,40 @@ from ledgerloom.plans.operations.schedule import due_reports
 from ledgerloom.plans.reconciliation import report as reconciliation
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.plans.timecards import burst as timecards
+from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sinks import WorkbookStyle
 from ledgerloom.sources import load_table
 
 
-class _Report(NamedTuple):
+class Report(NamedTuple):
+    """A report's job, the function that publishes it from these input tables, and its look."""
+
     job: str
     publish: Callable
     tables: list[str]
     style: WorkbookStyle
 
+    def make(self, run: Run, data_dir: str, title: str) -> DataFrame | None:
+        """Publish it and list the workbooks written, if any. Support hears of a failure, which is still raised."""
+        with run.alerting(title):
+            return self.publish(run, *(load_table(run.spark, data_dir, table) for table in self.tables)).files
+
 
-_REPORTS = {
-    "expenses": _Report("expense_report", expenses.expense_report, ["expense_pages"], expenses.STYLE),
-    "reconciliation": _Report(
+REPORTS = {
+    "expenses": Report("expense_report", expenses.expense_report, ["expense_pages"], expenses.STYLE),
+    "reconciliation": Report(
         "reconciliation_report",
         reconciliation.publish_reconciliations,
         ["recon_export", "fiscal_calendar"],
         reconciliation.REPORT.style,
     ),
-    "sales_ledger": _Report(
+    "sales_ledger": Report(
         "sales_ledger_report", ledger.publish_sales_ledger, ["ledger_export", "fiscal_calendar"], ledger.REPORT.style
     ),
-    "new_companies": _Report(
+    "new_companies": Report(
         "counterparty_report", counterparties.counterparty_report, ["counterparties"], counterparties.STYLE
     ),
-    "timecards": _Report(
+    "timecards": Report(
         "timecard_burst",
         timecards.publish_timecards,
         ["timecard_export", "subleader_export", "burst_lists"],
@@ -55,7 +63,11 @@ _STYLE_COLUMNS = ("font", "font_size", "heading_fill", "frozen_heading", "body_b
 
 
 def styled_workbook_export(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the five reports as they last fell due by ``run_date``, and list every sheet written with its style."""
     pack = Run.start(spark, "styled_workbook_export", out_dir)
@@ -63,14 +75,13 @@ def styled_workbook_export(
     last_due = dict(past.groupBy("job_name").agg(F.max("run_date")).collect())
 
     def sheets_of(name: str) -> DataFrame | None:
-        report = _REPORTS[name]
-        run = Run.start(spark, report.job, pack.out_dir, last_due.get(name, run_date))
-        with run.alerting(name):
-            files = report.publish(run, *(load_table(spark, data_dir, table) for table in report.tables)).files
+        report = REPORTS[name]
+        run = Run.start(spark, report.job, pack.out_dir, last_due.get(name, run_date), settings)
+        files = report.make(run, data_dir, name)
         if files is None:
             return None
         looks = (F.lit(getattr(report.style, column)).alias(column) for column in _STYLE_COLUMNS)
         return files.select(F.lit(name).alias("report"), "file_name", F.inline("sheets"), *looks)
 
-    listings = pack.side_by_side(*(partial(sheets_of, name) for name in _REPORTS))
+    listings = pack.side_by_side(*(partial(sheets_of, name) for name in REPORTS))
     return append_pages(*(listing for listing in listings if listing is not None))

@@ -16,6 +16,7 @@ from ledgerloom.plans.expenses.report import expense_summary_report
 from ledgerloom.plans.ledger.report import sales_ledger_report
 from ledgerloom.plans.reconciliation.report import reconciliation_report
 from ledgerloom.plans.run import Run
+from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sinks import UpsertTable
 from ledgerloom.sources import load_table
 
@@ -56,7 +57,7 @@ def run_table(spark: SparkSession, out_dir: str) -> UpsertTable:
     return UpsertTable(spark, path, StructType.fromDDL(_RUNS_SCHEMA), latest)
 
 
-def _make_open_runs(runs: UpsertTable, due: DataFrame, data_dir: str, out_dir: str) -> None:
+def _make_open_runs(runs: UpsertTable, due: DataFrame, data_dir: str, out_dir: str, settings: Settings) -> None:
     spark = runs.spark
     # At most one run per report and day, whatever the size of the data.
     open_runs = runs.read().where("status != 'done'").join(due, _RUN_KEY, "left_semi").collect()
@@ -64,7 +65,7 @@ def _make_open_runs(runs: UpsertTable, due: DataFrame, data_dir: str, out_dir: s
     for run_date, job, period, _, attempts in sorted(open_runs):
         status = "done"
         try:
-            REPORTS[job](spark, data_dir, run_date, out_dir)
+            REPORTS[job](spark, data_dir, run_date, out_dir, settings=settings)
         except Exception:
             log.exception("The %s run of %s failed", job, run_date)
             status = "failed"
@@ -82,6 +83,7 @@ def daily_report_schedule(
     last_day: date | None = None,
     out_dir: str | None = None,
     execute: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Plan the report runs that are due on ``first_day``, from it to ``last_day``, or in the whole calendar.
 
@@ -98,5 +100,5 @@ def daily_report_schedule(
     new_runs = due.join(runs.read(), _RUN_KEY, "left_anti")
     runs.upsert(new_runs.selectExpr("*", "'pending' AS status", "0 AS attempts"), "planned", one_per_key=True)
     if execute:
-        _make_open_runs(runs, due, data_dir, out_dir)
+        _make_open_runs(runs, due, data_dir, out_dir, settings)
     return due

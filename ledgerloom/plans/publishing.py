@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import POSITION, select_layout, sort_report, with_positions
 from ledgerloom.plans.run import Run
-from ledgerloom.sinks import SUPPORT, Message, Sheet, WorkbookStyle, build_outbox, write_workbook
+from ledgerloom.settings import Settings
+from ledgerloom.sinks import Message, Sheet, WorkbookStyle, build_outbox, copy_files, write_workbook
+from ledgerloom.sources import open_drive
 from ledgerloom.storage import materialize_observed, store
 
 
@@ -20,6 +22,11 @@ def store_in_order(rows: DataFrame, order: Sequence[str], path: str) -> DataFram
     return with_positions(store(sort_report(rows, order), path))
 
 
+def watched_files(run: Run, data_dir: str, folder: str) -> DataFrame:
+    """The ``file_name`` of everything in a watched folder: on the drive, or published under the output folder."""
+    return open_drive(run.spark, data_dir, folder).select("file_name").union(run.published(folder).select("file_name"))
+
+
 class Published(NamedTuple):
     """A report's rows, and the workbooks written for it, if any."""
 
@@ -32,7 +39,7 @@ class PeriodReport:
     """A one-sheet report that the fiscal calendar calls for: its recipients, columns, order and look."""
 
     title: str
-    to_addr: str
+    to_addr: Callable[[Settings], str]
     headings: Mapping[str, str]
     order: Sequence[str]
     style: WorkbookStyle
@@ -42,7 +49,10 @@ class PeriodReport:
         return select_layout(lines.where("problem IS NULL"), self.headings)
 
     def publish(self, run: Run, lines: DataFrame, period: str | int | None, stem: str, sheet: str) -> Published:
-        """Deliver the due period's ``lines``. With no period due, nothing is written."""
+        """Deliver the due period's ``lines``. With no period due, nothing is written.
+
+        Mail and archive name one copy per run. Making the run again renews that copy, so they never go stale.
+        """
         if period is None:
             return Published(self.sound_rows(lines))
         lines, seen = materialize_observed(lines, "lines", sound=F.expr("count_if(problem IS NULL)"))
@@ -58,16 +68,19 @@ class PeriodReport:
         with run.output("report") as folder:
             table, _ = run.side_by_side(lambda: store_in_order(sound, self.order, f"{folder}/table"), quarantine)
             files = write_workbook(stem, [Sheet(sheet, table, self.headings)], f"{folder}/workbooks", self.style)
-        run.queue(build_outbox(files, self._mail(period)), "file_name")
-        run.archive(files, once_per_run=True)
+        copies = copy_files(files, f"{folder}/workbooks", run.path(f"delivered/{run.stamp}"))
+        run.side_by_side(
+            lambda: run.queue(build_outbox(copies, self._mail(period, run.settings)), "file_name"),
+            lambda: run.archive(copies, once_per_run=True),
+        )
         return Published(table.drop(POSITION), files)
 
-    def _mail(self, period: str | int) -> Message:
+    def _mail(self, period: str | int, settings: Settings) -> Message:
         """One message per workbook, so that a continued report doesn't outgrow a mail."""
         return Message(
-            self.to_addr,
+            self.to_addr(settings),
             f"{self.title} - {period}",
             f"The {self.title} for {period} is attached.",
-            bcc_addr=SUPPORT,
+            bcc_addr=settings.support_addr,
             attachments=F.array(F.concat_ws("/", "folder", "file_name")),
         )

@@ -19,6 +19,7 @@ from ledgerloom.functions import (
 from ledgerloom.operators import Measure, lookup_join, month_close_days, pivot_measures, select_due_month, select_layout
 from ledgerloom.plans.publishing import PeriodReport, Published
 from ledgerloom.plans.run import SCHEDULED_TIME, Run
+from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sinks import WorkbookStyle, append_history, run_stamp_column
 from ledgerloom.sources import RECONCILIATION_DIMENSIONS, load_table
 
@@ -58,7 +59,7 @@ HEADINGS = {
 
 REPORT = PeriodReport(
     title="Reconciliation Detail Report",
-    to_addr="reconciliations@mail.example",
+    to_addr=lambda settings: settings.reconciliations_addr,
     headings=HEADINGS,
     order=("reconciliation_id", "reconciliation_name"),
     style=WorkbookStyle(width_pad=0.5),
@@ -89,10 +90,14 @@ def publish_reconciliations(run: Run, export: DataFrame, calendar: DataFrame) ->
 
 
 def reconciliation_report(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """On the day after a month's close starts, deliver and archive its reconciliations, one row each."""
-    run = Run.start(spark, "reconciliation_report", out_dir, run_date)
+    run = Run.start(spark, "reconciliation_report", out_dir, run_date, settings)
     with run.alerting(REPORT.title):
         export, calendar = (load_table(spark, data_dir, name) for name in ("recon_export", "fiscal_calendar"))
         return publish_reconciliations(run, export, calendar).rows

@@ -1,7 +1,8 @@
 """One run of a job, and where its output goes.
 
 Under the output folder, ``JOB/`` holds the job's tables and files, ``outbox/`` the messages of all
-jobs and ``archive/`` the record of the files that they have delivered or converted.
+jobs and ``archive/`` the record of the files that they have delivered or converted. Finished
+workbooks are published under their own names in folders beside these, where the notices look for them.
 """
 
 from __future__ import annotations
@@ -19,16 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import storage
+from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sinks import (
-    SUPPORT,
     Message,
     append_once,
     build_outbox,
+    copy_files,
+    current_periods,
     queue_messages,
     read_appended,
     replacing_period,
     run_stamp,
 )
+from ledgerloom.sources import list_landing_files
 
 # The business day that a job reports on unless it is given another.
 BUSINESS_DATE = date(2024, 11, 29)
@@ -36,7 +40,13 @@ BUSINESS_DATE = date(2024, 11, 29)
 # A run is stamped with its scheduled time rather than the clock's, so that a restart is the same run.
 SCHEDULED_TIME = time(6)
 
-_ARCHIVE_SCHEMA = "folder string, file_name string, archive_name string, run_ts timestamp_ntz"
+# What tells one delivery from another under the same name.
+DELIVERY = ("folder", "file_name", "modified_at", "size_bytes")
+
+_ARCHIVE_SCHEMA = """
+    folder string, file_name string, archive_name string, run_ts timestamp_ntz, modified_at timestamp_ntz,
+    size_bytes long
+"""
 
 T = TypeVar("T")
 
@@ -51,13 +61,21 @@ class Run:
     job: str
     out_dir: str
     run_ts: datetime
+    settings: Settings = DEFAULTS
 
     @classmethod
-    def start(cls, spark: SparkSession, job: str, out_dir: str | None, run_date: date | None = None) -> Run:
+    def start(
+        cls,
+        spark: SparkSession,
+        job: str,
+        out_dir: str | None,
+        run_date: date | None = None,
+        settings: Settings = DEFAULTS,
+    ) -> Run:
         """Without ``out_dir``, this is a trial run that writes to a new scratch folder."""
         folder = str(out_dir).rstrip("/") if out_dir else storage.scratch_path(spark, job)
         log.info("%s writes to %s", job, folder)
-        return cls(spark, job, folder, datetime.combine(run_date or BUSINESS_DATE, SCHEDULED_TIME))
+        return cls(spark, job, folder, datetime.combine(run_date or BUSINESS_DATE, SCHEDULED_TIME), settings)
 
     @property
     def stamp(self) -> str:
@@ -91,14 +109,15 @@ class Run:
         """Put messages in the outbox; a restart skips those whose ``identity`` it has queued."""
         queue_messages(messages, f"{self.out_dir}/outbox", self.job, self.stamp, *identity)
 
-    def notify(self, message: Message) -> None:
+    def tell_support(self, subject: str, body: str) -> None:
         """Queue one message about the run as a whole."""
+        message = Message(self.settings.support_addr, subject, body)
         self.queue(build_outbox(self.spark.range(0, 1, 1, 1), message), "subject", "body")
 
     def alert(self, title: str, reason: str) -> None:
         """Tell support that a report didn't go out."""
         log.warning("%s was not delivered: %s", title, reason)
-        self.notify(Message(SUPPORT, f"Action Required: Delivery Failed - {title}", f"Error Occurred: {reason}"))
+        self.tell_support(f"Action Required: Delivery Failed - {title}", f"Error Occurred: {reason}")
 
     @contextmanager
     def alerting(self, title: str) -> Iterator[None]:
@@ -113,16 +132,40 @@ class Run:
     def _archive(self) -> str:
         return f"{self.out_dir}/archive/job={self.job}"
 
+    def _stamped(self, files: DataFrame) -> DataFrame:
+        stamped = F.regexp_replace("file_name", r"(?s)\A(.*?)(\.[^.]*)?\z", f"$1_{self.stamp}$2")
+        run_ts = F.lit(self.run_ts.isoformat()).cast("timestamp_ntz")
+        return files.distinct().withColumns({"archive_name": stamped, "run_ts": run_ts})
+
     def archive(self, files: DataFrame, once_per_run: bool = False) -> None:
         """Record files, given by ``folder`` and ``file_name``, under this run's timestamp.
 
         A file is recorded once for good, or once in every run if its name is used again and again.
         """
-        stamped = F.regexp_replace("file_name", r"(?s)\A(.*?)(\.[^.]*)?\z", f"$1_{self.stamp}$2")
-        run_ts = F.lit(self.run_ts.isoformat()).cast("timestamp_ntz")
-        rows = files.select("folder", "file_name").distinct().withColumns({"archive_name": stamped, "run_ts": run_ts})
+        rows = self._stamped(files.select("folder", "file_name"))
         append_once(rows, self._archive, ["archive_name"] if once_per_run else ["folder", "file_name"])
 
+    def archive_deliveries(self, files: DataFrame) -> None:
+        """Record each delivery once. That frees its name, because a later file with it is another delivery."""
+        append_once(self._stamped(files.select(*DELIVERY)), self._archive, DELIVERY)
+
+    def publish(self, files: DataFrame, source: str, folder: str, period: str) -> None:
+        """Copy finished files into a folder that notices watch, in place of this job's earlier ones for ``period``.
+
+        The folder's table ``_contents`` says which of its files are current; the others are left to retention.
+        """
+        target = f"{self.out_dir}/{folder}"
+        with replacing_period(self.spark, f"{target}/_contents/{self.job}", "period", period) as contents:
+            copy_files(files, source, target).select("file_name").write.parquet(contents)
+
+    def published(self, folder: str) -> DataFrame:
+        """The current files of a watched folder, whichever jobs have published them, as files of the drive."""
+        path = f"{self.out_dir}/{folder}"
+        tables = (f"{path}/_contents/{job}" for job in storage.list_names(self.spark, f"{path}/_contents"))
+        parts = [part for table in tables for part in current_periods(self.spark, table).values()]
+        current = storage.scan(self.spark, "file_name string", parts)
+        return list_landing_files(self.spark, path).join(current, "file_name", "left_semi")
+
     def deliver(self, messages: DataFrame, folder: str, *identity: str) -> None:
         """Queue messages, and archive the files from ``folder`` that they have attached."""
         self.queue(messages, *identity)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import alpha_slug, html_image_link, html_link, percent_encode, route_by_weekday, view_url
 from ledgerloom.operators import append_pages, burst_matrix, complete_bundles, flag_collisions, lookup_join, with_boards
 from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.sinks import SUPPORT, Message, build_outbox, delivery_failure
+from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sinks import Message, build_outbox, delivery_failure
 from ledgerloom.sources import list_dashboards, list_entries, open_drive
 from ledgerloom.storage import materialize
 
 LIST_NAME = "subscription"
 RENDERED_FOLDER = "subscription_out"
-SERVER = "https://boards.example"
 VIEWS = "/views/Staff/"
 RUN_DATES = (date(2024, 11, 27), date(2024, 11, 28))
 
@@ -63,9 +63,9 @@ def subscription_status(views: DataFrame, dashboards: DataFrame, rendered: DataF
     )
 
 
-def _mail(run_date: date) -> Message:
+def _mail(run_date: date, settings: Settings) -> Message:
     def link(board: Column) -> Column:
-        return view_url(SERVER + VIEWS, board, {"View": "entry_name"})
+        return view_url(settings.dashboards_link + VIEWS, board, {"View": "entry_name"})
 
     subject = F.concat(F.lit("Staffing - "), "entry_name")
     images = F.zip_with("needed_files", "boards", lambda image, board: html_image_link(image, link(board)))
@@ -75,12 +75,16 @@ def _mail(run_date: date) -> Message:
         html_link(subject, "footer_url"),
     )
     to_addr = route_by_weekday(run_date, "to_addr", "wednesday_addr")
-    attachments = F.col("needed_files")
-    return Message(to_addr, subject, body, bcc_addr=SUPPORT, attachments=attachments, content_type="text/html")
+    support, attachments = settings.support_addr, F.col("needed_files")
+    return Message(to_addr, subject, body, bcc_addr=support, attachments=attachments, content_type="text/html")
 
 
 def subscription_outbox(
-    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[date] = RUN_DATES,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """On each run date, queue one mail per view whose images all exist; Wednesdays have their own recipients.
 
@@ -89,15 +93,15 @@ def subscription_outbox(
     views, dashboards = subscribed_views(spark, data_dir), list_dashboards(spark, data_dir, LIST_NAME)
     status = subscription_status(views, dashboards, open_drive(spark, data_dir, RENDERED_FOLDER))
     ready = F.expr("outcome = 'ready'")
-    footer_url = view_url(SERVER + VIEWS, F.get("boards", 0), {"View": "entry_name"})
+    footer_url = view_url(settings.dashboards_link + VIEWS, F.get("boards", 0), {"View": "entry_name"})
     status = materialize(status.withColumn("footer_url", F.when(ready, footer_url)), "subscriptions")
-    failure = delivery_failure("entry_name", F.concat_ws(": ", "outcome", "missing_file"))
+    failure = delivery_failure("entry_name", F.concat_ws(": ", "outcome", "missing_file"), settings.support_addr)
 
     outboxes = []
     for run_date in run_dates:
-        messages = build_outbox(status, _mail(run_date), ready, failure).withColumn("run_date", F.lit(run_date))
+        messages = build_outbox(status, _mail(run_date, settings), ready, failure)
         run = Run.start(spark, "subscription_outbox", out_dir, run_date)
         run.deliver(messages, RENDERED_FOLDER, "entry_id", "outcome")
-        outboxes.append(messages)
+        outboxes.append(messages.withColumn("run_date", F.lit(run_date)))
     shown = ("run_date", "entry_id", "outcome", "missing_file", "to_addr", "subject", "attachments", "footer_url")
     return append_pages(*outboxes).selectExpr(*shown, "body AS body_html")

@@ -21,9 +21,9 @@ from ledgerloom.plans.publishing import Published
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.plans.timecards.cards import TRAILER_ROWS
 from ledgerloom.plans.timecards.leaders import FILE_ORDER, listed_leaders, not_generated
+from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sinks import Sheet, WorkbookStyle, build_outbox, delivery_failure, write_workbooks
 from ledgerloom.sources import load_table
-from ledgerloom.storage import materialize
 
 STYLE = WorkbookStyle()
 
@@ -50,11 +50,14 @@ HEADINGS = {
 }
 DEPARTMENTS = ("chg_dept", "home_dept")
 
+# File systems allow 255 bytes, of which a continuation such as " (9999).xlsx" needs 12.
+_LONGEST_STEM = 243
+
 
 def _with_books(leaders: DataFrame) -> DataFrame:
-    """Add ``book``. Leaders whose names give the same file name get a longer one each, so that both keep theirs."""
+    """Add ``book``. A leader whose letters give a shared, empty or overlong file name gets a unique one."""
     flagged = flag_collisions(leaders.withColumn("slug", alpha_slug("leader")), "leader")
-    needs_own_name = F.expr("collides OR slug = '' OR octet_length(slug) > 200")
+    needs_own_name = F.expr(f"collides OR slug = '' OR octet_length(slug) > {_LONGEST_STEM}")
     return flagged.withColumn("book", F.when(needs_own_name, unique_file_stem("leader")).otherwise(F.col("slug")))
 
 
@@ -69,33 +72,43 @@ def _detail_lines(cards: DataFrame, leaders: DataFrame) -> DataFrame:
     return number_rows(lines, order, descending=["task_category"], by=["leader"])
 
 
-def _support_messages(leaders: DataFrame, lines: DataFrame) -> DataFrame:
+def _support_messages(leaders: DataFrame, lines: DataFrame, support_addr: str) -> DataFrame:
+    renamed = F.expr("concat('The file name is ', if(collides, 'shared', 'unusable'), '; this one is now ', book)")
     troubles = append_pages(
         recipients_without_data(leaders, lines, "leader").withColumn("trouble", not_generated()),
-        leaders.where("collides").withColumn("trouble", F.expr("'The file name is shared; this one is now ' || book")),
+        leaders.where("book != slug").withColumn("trouble", renamed),
     )
-    return build_outbox(troubles, delivery_failure("leader", F.col("trouble")))
+    return build_outbox(troubles, delivery_failure("leader", F.col("trouble"), support_addr))
 
 
 def publish_timecards(run: Run, export: DataFrame, teams: DataFrame, lists: DataFrame) -> Published:
-    """Write a workbook for each listed leader who has teams and cards, and tell support of the others."""
-    leaders = materialize(_with_books(listed_leaders(lists, teams)), "leaders")
+    """Write a workbook for each listed leader who has teams and cards, and tell support of the others.
+
+    The lines show a leader's usual file name. The table ``leaders`` has the ``book`` that was really written, and
+    support is told where the two differ.
+    """
+    leaders = run.store(_with_books(listed_leaders(lists, teams)), "leaders")
     lines = _detail_lines(drop_trailer_rows(export, TRAILER_ROWS), leaders.where("team_count > 0"))
     sheet = Sheet("Hours", lines, HEADINGS, DEPARTMENTS, title_column="period_label")
     with run.output("workbooks") as folder:
         files, _ = run.side_by_side(
             lambda: write_workbooks([sheet], folder, STYLE),
-            lambda: run.queue(_support_messages(leaders, lines), "leader", "trouble"),
+            lambda: run.queue(_support_messages(leaders, lines, run.settings.support_addr), "leader", "trouble"),
         )
+    run.publish(files, folder, run.settings.timecards_folder, "latest")
     file_name = F.concat(alpha_slug("leader"), F.lit(".xlsx")).alias("file_name")
     return Published(lines.select(file_name, F.col(POSITION).alias("line_no"), *HEADINGS), files)
 
 
 def timecard_burst(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Split the time cards into one sorted workbook per listed leader, and return the workbooks' lines."""
-    run = Run.start(spark, "timecard_burst", out_dir, run_date)
+    run = Run.start(spark, "timecard_burst", out_dir, run_date, settings)
     with run.alerting("Weekly Hours"):
         tables = (load_table(spark, data_dir, name) for name in ("timecard_export", "subleader_export", "burst_lists"))
         return publish_timecards(run, *tables).rows

@@ -14,7 +14,6 @@ from ledgerloom.operators import (
     filter_date_range,
     group_digest_html,
     join_parts,
-    part_subject,
     recipients_without_data,
 )
 from ledgerloom.plans.run import Run
@@ -55,12 +54,12 @@ def timecard_missing_digest(
     supervisors = employees.selectExpr("employee_num AS supervisor_num", "name AS supervisor_name")
     parts = group_digest_html(missing, ["supervisor_num"], _NAME_LIST, ["name"]).join(supervisors, "supervisor_num")
 
-    subject = part_subject(F.lit(f"Missing time cards for the week ending {week_ending}"))
+    subject = f"Missing time cards for the week ending {week_ending}"
     message = Message(F.col("supervisor_name"), subject, F.col("html"), content_type="text/html")
     run = Run.start(spark, "timecard_missing_digest", out_dir, week_ending)
-    run.queue(build_outbox(parts, message), "supervisor_num", "part_no")
-    digests = join_parts(parts, supervisors.columns).withColumn("list_html", _NAME_LIST.around("lines"))
-    return digests.selectExpr("supervisor_num", "supervisor_name", "line_count AS missing_count", "list_html")
+    run.queue(build_outbox(parts, message), "supervisor_num")
+    digests = join_parts(parts, supervisors.columns, "html")
+    return digests.selectExpr("supervisor_num", "supervisor_name", "line_count AS missing_count", "html AS list_html")
 
 
 def timecard_exceptions(spark: SparkSession, data_dir: str, most_hours: int = 12) -> DataFrame:

@@ -9,26 +9,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import alpha_slug
 from ledgerloom.operators import complete_bundles, flag_collisions, lookup_join
+from ledgerloom.plans.publishing import watched_files
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.plans.timecards.leaders import LIST_NAME
-from ledgerloom.sinks import SUPPORT, Message, build_outbox, delivery_failure
-from ledgerloom.sources import list_entries, open_drive
+from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sinks import Message, build_outbox, delivery_failure
+from ledgerloom.sources import list_entries
 from ledgerloom.storage import materialize
 
-RENDERED_FOLDER = "timecard_out"
 
-
-def timecard_mail_burst(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
-) -> DataFrame:
-    """Queue each leader's weekly mail if its summary and its workbook both exist and are surely theirs.
-
-    Any other entry goes to support with its outcome: ``collision``, ``missing`` or ``repeat``.
-    """
-    entries = list_entries(spark, data_dir, LIST_NAME).withColumn("slug", alpha_slug("entry_name"))
+def queue_weekly_mails(run: Run, listed: DataFrame, files: DataFrame) -> DataFrame:
+    """Give every entry its ``outcome`` by the ``files`` that exist, queue its message, and archive what goes out."""
+    entries = listed.withColumn("slug", alpha_slug("entry_name"))
     needed = entries.select("slug").distinct()
     needed = needed.selectExpr("slug", "posexplode(array(slug || '.pdf', slug || '.xlsx')) AS (place, file_name)")
-    bundles = complete_bundles(needed, open_drive(spark, data_dir, RENDERED_FOLDER), ["slug"], "place")
+    bundles = complete_bundles(needed, files, ["slug"], "place")
     firsts = entries.groupBy("entry_name").agg(F.min("entry_id").alias("first_entry"))
     checked = lookup_join(lookup_join(flag_collisions(entries), firsts, "entry_name"), bundles, "slug")
     outcome = """CASE WHEN collides THEN 'collision' WHEN NOT is_complete THEN 'missing'
@@ -40,12 +35,28 @@ def timecard_mail_burst(
         F.format_string("Weekly Hours (%s)", "entry_name"),
         F.col("message_text"),
         cc_addr=F.col("cc_addr"),
-        bcc_addr=SUPPORT,
+        bcc_addr=run.settings.support_addr,
         attachments=F.col("needed_files"),
     )
-    failure = delivery_failure("entry_name", F.col("outcome"))
+    failure = delivery_failure("entry_name", F.col("outcome"), run.settings.support_addr)
     messages = build_outbox(status, mail, F.expr("outcome = 'ready'"), failure)
-    Run.start(spark, "timecard_mail_burst", out_dir, run_date).deliver(messages, RENDERED_FOLDER, "entry_id", "outcome")
-    return messages.select(
+    run.deliver(messages, run.settings.timecards_folder, "entry_id", "outcome")
+    return messages
+
+
+def timecard_mail_burst(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Queue each leader's weekly mail if its summary and its workbook both exist and are surely theirs.
+
+    Any other entry goes to support with its outcome: ``collision``, ``missing`` or ``repeat``.
+    """
+    run = Run.start(spark, "timecard_mail_burst", out_dir, run_date, settings)
+    files = watched_files(run, data_dir, settings.timecards_folder)
+    return queue_weekly_mails(run, list_entries(spark, data_dir, LIST_NAME), files).select(
         "entry_id", "entry_name", "outcome", "to_addr", "cc_addr", "bcc_addr", "subject", "body", "attachments"
     )

@@ -11,6 +11,7 @@ from ledgerloom.functions import view_url
 from ledgerloom.operators import POSITION, append_pages, number_rows, with_boards
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.plans.timecards.leaders import FILE_ORDER, LIST_NAME, listed_leaders, not_generated
+from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sinks import build_outbox, delivery_failure
 from ledgerloom.sources import list_dashboards, load_table
 from ledgerloom.storage import materialize
@@ -40,12 +41,17 @@ def page_plan(leaders: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def timecard_page_plan(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Lay out the ordered pages of each leader's weekly summary; support hears of leaders without teams."""
     run = Run.start(spark, "timecard_page_plan", out_dir, run_date)
     lists, teams = (load_table(spark, data_dir, name) for name in ("burst_lists", "subleader_export"))
     dashboards = list_dashboards(spark, data_dir, LIST_NAME)
     leaders = materialize(with_boards(listed_leaders(lists, teams), dashboards), "leaders")
-    run.queue(build_outbox(leaders.where("team_count IS NULL"), delivery_failure("leader", not_generated())), "leader")
+    failure = delivery_failure("leader", not_generated(), settings.support_addr)
+    run.queue(build_outbox(leaders.where("team_count IS NULL"), failure), "leader")
     return run.store(page_plan(leaders.where("team_count > 0"), teams), "pages")

@@ -1,8 +1,17 @@
-"""Writers for tables, CSV, workbooks and the outbox. None of them deletes or overwrites earlier output."""
+"""Writers for tables, CSV, workbooks and the outbox. None of them deletes earlier output."""
 
+from ledgerloom.sinks.copies import copy_files, write_files
 from ledgerloom.sinks.csv import csv_name, write_csv, write_csv_files
 from ledgerloom.sinks.editions import committed_editions, new_edition
-from ledgerloom.sinks.outbox import SUPPORT, Message, build_outbox, delivery_failure, queue_messages, read_outbox
+from ledgerloom.sinks.outbox import (
+    SUPPORT,
+    Message,
+    build_outbox,
+    delivery_failure,
+    queue_messages,
+    read_outbox,
+    read_outbox_parts,
+)
 from ledgerloom.sinks.styles import WorkbookStyle
 from ledgerloom.sinks.tables import (
     append_history,
@@ -32,6 +41,7 @@ __all__ = [
     "book_of",
     "build_outbox",
     "committed_editions",
+    "copy_files",
     "csv_name",
     "current_periods",
     "delivery_failure",
@@ -39,6 +49,7 @@ __all__ = [
     "queue_messages",
     "read_appended",
     "read_outbox",
+    "read_outbox_parts",
     "read_periods",
     "read_table",
     "replace_period",
@@ -48,6 +59,7 @@ __all__ = [
     "run_stamp_column",
     "write_csv",
     "write_csv_files",
+    "write_files",
     "write_workbook",
     "write_workbooks",
 ]

@@ -7,13 +7,14 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.settings import DEFAULTS
 from ledgerloom.sinks.tables import append_once, read_appended
 
-SUPPORT = "support@mail.example"
+SUPPORT = DEFAULTS.support_addr
 
 OUTBOX_SCHEMA = """
     message_id string, to_addr string, subject string, body string, cc_addr string, bcc_addr string,
-    attachments array<string>, content_type string, job string, run string
+    attachments array<string>, content_type string, part_no int, part_count int, job string, run string
 """
 
 
@@ -39,9 +40,9 @@ class Message:
 MESSAGE_PARTS = tuple(part.name for part in fields(Message))
 
 
-def delivery_failure(name: str, reason: Column) -> Message:
+def delivery_failure(name: str, reason: Column, support_addr: str = SUPPORT) -> Message:
     """Tells support that the recipient or view in the column ``name`` didn't get their mail."""
-    return Message(SUPPORT, F.format_string("Action Required:%s- Delivery Failed", name), reason)
+    return Message(support_addr, F.format_string("Action Required:%s- Delivery Failed", name), reason)
 
 
 def build_outbox(
@@ -60,12 +61,28 @@ def build_outbox(
 def queue_messages(messages: DataFrame, outbox: str, job: str, run: str, *identity: Column | str) -> None:
     """Queue a run's messages, except those that it has queued before.
 
-    ``identity`` says what makes two messages the same, usually whom they are about and their outcome.
+    ``identity`` says what makes two messages the same, usually whom they are about and their outcome. A long
+    body may come in several rows, with ``part_no`` from 1 to ``part_count``; they share one ``message_id``.
     """
     message_id = F.sha2(F.to_json(F.struct(F.lit(job), F.lit(run), *identity)), 256).alias("message_id")
-    append_once(messages.select(message_id, *MESSAGE_PARTS), f"{outbox}/job={job}/run={run}", ["message_id"])
+    numbers = (name if name in messages.columns else F.lit(1).alias(name) for name in ("part_no", "part_count"))
+    rows = messages.select(message_id, *MESSAGE_PARTS, *numbers)
+    append_once(rows, f"{outbox}/job={job}/run={run}", ["message_id", "part_no"])
+
+
+def read_outbox_parts(spark: SparkSession, outbox: str) -> DataFrame:
+    """The rows of all jobs and runs, for a mailer that streams a body of any size part by part."""
+    return read_appended(spark, outbox, OUTBOX_SCHEMA).fillna({"part_no": 1, "part_count": 1})
 
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
-    """The messages of all jobs and runs."""
-    return read_appended(spark, outbox, OUTBOX_SCHEMA)
+    """The messages of all jobs and runs, each with its whole body. One that still lacks a part is left out."""
+    parts = read_outbox_parts(spark, outbox)
+    shown = parts.drop("part_no", "part_count").columns
+    about = [name for name in shown if name not in ("message_id", "body")]
+    joined = parts.where("part_count > 1").groupBy("message_id", "part_count").agg(
+        F.expr("listagg(body) WITHIN GROUP (ORDER BY part_no) AS body"),
+        F.count("*").alias("parts"),
+        *(F.min_by(name, "part_no").alias(name) for name in about),
+    )
+    return parts.where("part_count = 1").select(shown).union(joined.where("parts = part_count").select(shown))

@@ -64,11 +64,15 @@ def test_links_escape_text_and_address(spark):
     assert_maps(spark, lambda text: fn.html_link(text, text), cases)
 
 
+def whole(layout):
+    return F.concat(F.lit(layout.opening), layout.line(), F.lit(layout.closing))
+
+
 def test_html_layouts(spark):
     rows = frame(spark, [("", 0, None)], "a string, b int, c string")
     table = fn.HtmlTable({"a": "A&", "b": "B", "c": "C"}, {"border": "1"}, {"b": {"align": "right"}})
     numbered = fn.HtmlList("b", ordered=True, attributes={"start": "3"})
-    assert rows.select(table.around(table.line()), numbered.around(numbered.line())).first() == (
+    assert rows.select(*map(whole, (table, numbered))).first() == (
         '<table border="1"><tr><th>A&amp;</th><th align="right">B</th><th>C</th></tr>'
         '<tr><td>&nbsp;</td><td align="right">0</td><td>&nbsp;</td></tr></table>',
         '<ol start="3"><li>0</li></ol>',

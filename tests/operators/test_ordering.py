@@ -56,8 +56,15 @@ def test_latest_per_key_counts_null_as_oldest(spark):
 def test_a_large_digest_comes_in_bounded_parts_that_lose_nothing(spark):
     items = frame(spark, [("big", n) for n in range(25)] + [("small", 0)], "team string, n int").repartition(4)
     parts = ops.group_digest_html(items, ["team"], HtmlList("n"), ["n"], descending=["n"], lines_per_part=10)
-    sizes = [("big", "S", 10), ("big", "S (part 2)", 10), ("big", "S (part 3)", 5), ("small", "S", 1)]
-    assert_rows(parts.select("team", ops.part_subject(F.lit("S")), "line_count"), sizes)
-    assert parts.where("part_no = 3").first().html == "<ul><li>4</li><li>3</li><li>2</li><li>1</li><li>0</li></ul>"
+    sizes = [("big", 1, 3, 10), ("big", 2, 3, 10), ("big", 3, 3, 5), ("small", 1, 1, 1)]
+    assert_rows(parts.select("team", "part_no", "part_count", "line_count"), sizes)
+    assert parts.where("part_no = 3").first().html == "<li>4</li><li>3</li><li>2</li><li>1</li><li>0</li></ul>"
     whole = "".join(f"<li>{n}</li>" for n in reversed(range(25)))
-    assert_rows(ops.join_parts(parts, ["team"]), [("big", 25, whole), ("small", 1, "<li>0</li>")])
+    joined = ops.join_parts(parts, ["team"], "html").select("team", "line_count", "html")
+    assert_rows(joined, [("big", 25, f"<ul>{whole}</ul>"), ("small", 1, "<ul><li>0</li></ul>")])
+
+
+def test_a_running_total_carries_over_distant_stretches(spark):
+    rows = [("a", -5, 1), ("a", 0, 2), ("a", 1, 4), ("a", 2**40, 8), ("a", 2**40 + 3, 16), ("b", 2**40, 32)]
+    totals = ops.running_total(frame(spark, rows, "file string, place long, n int"), "n", ["file"], "place", "before")
+    assert_rows(totals.select("n", "before"), [(1, 0), (2, 1), (4, 3), (8, 7), (16, 15), (32, 0)])

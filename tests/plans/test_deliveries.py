@@ -12,7 +12,7 @@ from ledgerloom.plans.timecards.burst import timecard_burst
 from ledgerloom.plans.timecards.labor import timecard_missing_digest
 from ledgerloom.plans.timecards.mail import timecard_mail_burst
 from ledgerloom.plans.timecards.pages import timecard_page_plan
-from ledgerloom.sinks import SUPPORT, read_periods
+from ledgerloom.sinks import SUPPORT, read_outbox_parts, read_periods
 from ledgerloom.streaming.arrivals import treasury_feed_stream
 from tests.inputs import drive_file, export_file, listed, timecard_file
 from tests.outputs import archived, current_files, current_workbooks, outbox
@@ -44,6 +44,18 @@ def test_access_review_excludes_and_routes(spark, data, out_dir):
     assert "<td> &lt;Lee&gt;</td>" in messages[0].body
 
 
+def test_a_large_group_gets_one_message_whose_parts_join_to_its_digest(spark, data, out_dir):
+    data.add("employees", [{"employee_num": n, "last_name": f"N{n}"} for n in range(2500)], supervisor_num=0)
+    entry = {"group_name": "all", "feed": "intake", "is_member": "true", "employee_type": "Staff"}
+    data.add("group_members", [{"employee_num": n} for n in range(2500)], created_at=datetime(2024, 11, 1), **entry)
+    [digest] = access_review_digest(spark, data.path, groups=["all"], out_dir=out_dir).collect()
+    [message] = outbox(spark, out_dir)
+    assert (message.subject, message.body) == ("Action Required: Remove Member(s) from all", digest.body_html)
+    assert (message.body.count("<table"), message.body.count("<tr>"), message.body.count("</html>")) == (1, 2501, 1)
+    parts = read_outbox_parts(spark, f"{out_dir}/outbox").select("message_id", "subject", "part_no")
+    assert_rows(parts, [(message.message_id, message.subject, number) for number in (1, 2, 3)])
+
+
 def test_repeating_the_roster_merge_changes_nothing(spark, small_data, out_dir):
     first = group_roster_merge(spark, small_data, out_dir).collect()
     assert_rows(group_roster_merge(spark, small_data, out_dir), first)
@@ -155,9 +167,10 @@ def test_the_ledger_feed_is_written_with_its_headings(spark, data, out_dir):
 def test_only_failed_treasury_workbooks_are_tried_again(spark, tmp_path, out_dir):
     (tmp_path / "treasury").mkdir()
     (tmp_path / "treasury" / "a.xlsx").write_bytes(FLOWS)
-    for content, converted in ((FLOWS[:100], "a.xlsx"), (FLOWS, "b.xlsx")):
+    for day, content, converted in ((28, FLOWS[:100], "a.xlsx"), (29, FLOWS, "b.xlsx")):
         (tmp_path / "treasury" / "b.xlsx").write_bytes(content)
-        assert_rows(treasury.treasury_feed(spark, str(tmp_path), out_dir=out_dir).select("file_name"), [(converted,)])
+        rows = treasury.treasury_feed(spark, str(tmp_path), run_date=date(2024, 11, day), out_dir=out_dir)
+        assert_rows(rows.select("file_name"), [(converted,)])
     written = sorted((path.name, path.read_text()) for path in Path(out_dir).rglob("*.csv"))
     assert written == [(name, 'Update time,Flow,Desk\n08:09:10," +A -""B""",C-1\n') for name in ("a.csv", "b.csv")]
 

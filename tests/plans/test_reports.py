@@ -94,7 +94,7 @@ def test_line_upserts_resume_and_take_in_pages_of_a_quarter_already_merged(spark
     assert_rows(land(2, january, "1"), [(5, january, may)])
     assert_rows(land(3, june, "6"), [(6, january, june)])
     assert len(list(Path(out_dir, "expense_line_upsert/lines").glob("edition=*"))) == 3
-    quarantined = read_periods(spark, f"{out_dir}/expense_line_upsert/quarantine/lines")
+    quarantined = spark.read.parquet(f"{out_dir}/expense_line_upsert/quarantine/lines")
     assert_rows(quarantined.select("er_number"), [("B",)] * 3)
 
 
@@ -166,7 +166,7 @@ def test_the_report_pack_lists_what_its_files_hold(spark, small_data, out_dir):
     listed = styled_workbook_export(spark, small_data, out_dir=out_dir)
     assert listed.select("report").distinct().count() == 5
     found = []
-    for path in Path(out_dir).rglob("*.xlsx"):
+    for path in Path(out_dir).glob("*/*/edition=*/**/*.xlsx"):
         content = path.read_bytes()
         font = part(content, "xl/styles.xml").getElementsByTagName("name")[0].getAttribute("val")
         frozen = bool(part(content, "xl/worksheets/sheet1.xml").getElementsByTagName("pane"))
@@ -177,7 +177,7 @@ def test_the_report_pack_lists_what_its_files_hold(spark, small_data, out_dir):
 def test_a_backfill_resumes_with_the_runs_that_are_not_done(spark, small_data, out_dir, monkeypatch):
     made = []
 
-    def report(spark, data_dir, run_date, out_dir):
+    def report(spark, data_dir, run_date, out_dir, settings):
         made.append(run_date.day)
         if made == [1, 1, 16]:
             raise OSError("the drive is unavailable")
