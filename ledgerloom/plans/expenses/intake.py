@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.expenses.lines import HIDDEN_FIELDS, REPORT_FIELDS
 from ledgerloom.plans.run import Run
-from ledgerloom.sources import load_table, read_pages, rowset_cells, schema_headings, unreadable_pages
+from ledgerloom.sources import is_well_formed, load_table, read_pages, rowset_cells, schema_headings, unreadable_pages
 from ledgerloom.storage import materialize
 
 
@@ -42,7 +42,10 @@ def expense_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expense_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every column layout that the report service has sent, when, and which report fields it lacked."""
+    """Show every column layout that the report service has sent, when, and which report fields it lacked.
+
+    Schema documents that are missing, ill-formed or without headings share one row that isn't ``is_readable``.
+    """
     span = F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at")
     pulls = (
         load_table(spark, data_dir, "expense_pages")
@@ -50,6 +53,8 @@ def expense_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("pull_id", "schema_xml")
         .agg(*span)
     )
-    layouts = pulls.withColumn("headings", schema_headings("schema_xml")).groupBy("headings")
+    headings = F.when(is_well_formed("schema_xml"), F.nullif(schema_headings("schema_xml"), F.array()))
+    layouts = pulls.withColumn("headings", headings).groupBy("headings")
     lacking = F.array_except(F.lit(list(REPORT_FIELDS.values())), "headings")
-    return layouts.agg(F.count_distinct("pull_id").alias("pull_count"), *span).withColumn("missing_headings", lacking)
+    counted = layouts.agg(F.count_distinct("pull_id").alias("pull_count"), *span)
+    return counted.withColumns({"missing_headings": lacking, "is_readable": F.isnotnull("headings")})

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import age_days, file_format_key, replace_literals, scrub_control_chars
-from ledgerloom.operators import digest_parts, flag_presence, join_parts, lookup_join, part_subject
+from ledgerloom.operators import digest_parts, flag_presence, framed, join_parts, lookup_join
 from ledgerloom.plans.feeds.landing import deliver_csv, record_outcomes, waiting_workbooks
 from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.sinks import SUPPORT, Message, build_outbox, csv_name
+from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sinks import Message, build_outbox, csv_name
 from ledgerloom.sources import (
     CONVERTED,
     ingest_workbooks,
@@ -29,7 +30,6 @@ from ledgerloom.storage import materialize
 LANDING = "customs"
 REGISTRY = "registry"
 MANIFESTS = "manifest"
-READERS = "customs@mail.example"
 
 # The two forms of the mail about a load.
 PROCESSED = "Following Files have been Processed and Archived Successfully: "
@@ -86,7 +86,11 @@ def reconcile_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def customs_archive(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Archive each CSV that a load manifest names, together with its workbook, once.
 
@@ -102,28 +106,33 @@ def customs_archive(
     both = F.expr("if(workbook_found, array(csv_name, workbook_name), array(csv_name))")
     run.archive(matches.select(F.lit(LANDING).alias("folder"), F.explode(both).alias("file_name")))
     orphans = matches.where("NOT workbook_found").select("workbook_name").distinct()
-    warning = Message(SUPPORT, "Customs workbook missing", F.expr("'File Not Found: ' || workbook_name"))
+    warning = Message(settings.support_addr, "Customs workbook missing", F.expr("'File Not Found: ' || workbook_name"))
     run.queue(build_outbox(orphans, warning), "workbook_name")
     return matches
 
 
 def processed_digest(manifests: DataFrame, listings: DataFrame) -> DataFrame:
     """Give every manifest a ``body`` and ``file_count`` from its digest ``listings``, if it has any."""
-    body = F.coalesce(F.concat(F.lit(PROCESSED), "lines"), F.lit(NOTHING_PROCESSED))
+    body = F.coalesce(framed(PROCESSED, "lines"), F.lit(NOTHING_PROCESSED))
     listed = manifests.selectExpr("file_name AS manifest_name").join(listings, "manifest_name", "left")
-    return listed.withColumns({"file_count": F.coalesce("line_count", F.lit(0)), "body": body})
+    filled = listed.fillna({"line_count": 0, "part_no": 1, "part_count": 1})
+    return filled.withColumns({"file_count": F.col("line_count"), "body": body})
 
 
 def customs_processed_digest(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Queue, for each load, the mail that lists the files it processed or says that there were none."""
     manifests = open_drive(spark, data_dir, MANIFESTS)
     loaded = reconcile_manifest(scan_manifest(manifests), open_drive(spark, data_dir, LANDING))
     parts = digest_parts(loaded, ["manifest_name"], F.concat(F.lit("\n"), "file_name"), ["line_no"])
-    mail = Message(READERS, part_subject(F.expr("'Customs load ' || manifest_name")), F.col("body"))
+    mail = Message(settings.customs_addr, F.expr("'Customs load ' || manifest_name"), F.col("body"))
     run = Run.start(spark, "customs_processed_digest", out_dir, run_date)
-    run.queue(build_outbox(processed_digest(manifests, parts), mail), "manifest_name", "part_no")
+    run.queue(build_outbox(processed_digest(manifests, parts), mail), "manifest_name")
     digests = processed_digest(manifests, join_parts(parts, ["manifest_name"]))
     return digests.select("manifest_name", "file_count", "body")
 
@@ -132,14 +141,18 @@ def customs_file_status(spark: SparkSession, data_dir: str, run_date: date = BUS
     """Show how far each customs workbook in the landing folder has come, and how long it has lain there.
 
     Its ``stage`` is ``landed``, ``converted`` once its CSV is beside it, or ``loaded`` once a manifest names that.
+    The CSV of ``a.XLSX`` may be called ``a.XLSX.csv``, as this library names it, or ``a.csv``.
     """
     files = open_drive(spark, data_dir, LANDING)
     loaded = reconcile_manifest(scan_manifest(open_drive(spark, data_dir, MANIFESTS)), files)
+    csv_names = F.array(csv_name("file_name"), F.regexp_replace("file_name", r"(?i)\.xlsx\z", ".csv"))
     workbooks = files.where(is_waiting(".xlsx")).select(
         F.col("file_name").alias("workbook_name"),
-        csv_name("file_name").alias("file_name"),
         age_days("modified_at", run_date).alias("age_days"),
+        F.posexplode(csv_names).alias("choice", "file_name"),
     )
     progress = flag_presence(flag_presence(workbooks, files, "file_name", "converted"), loaded, "file_name", "loaded")
-    stage = "CASE WHEN loaded THEN 'loaded' WHEN converted THEN 'converted' ELSE 'landed' END AS stage"
-    return progress.selectExpr("workbook_name", "file_name AS csv_name", stage, "age_days")
+    stage = F.expr("CASE WHEN loaded THEN 'loaded' WHEN converted THEN 'converted' ELSE 'landed' END AS stage")
+    furthest = F.max_by(F.struct("file_name", stage), F.struct("loaded", "converted", -F.col("choice"))).alias("best")
+    best = progress.groupBy("workbook_name", "age_days").agg(furthest)
+    return best.selectExpr("workbook_name", "best.file_name AS csv_name", "best.stage", "age_days")

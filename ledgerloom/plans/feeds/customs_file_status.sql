@@ -1,7 +1,9 @@
 WITH workbooks AS (
-    SELECT file_name AS workbook_name, modified_at,
-        if(file_name LIKE '%.xlsx' AND file_name NOT ILIKE '%.xlsx.xlsx', file_name[:-6], file_name)
-            || '.csv' AS csv_name
+    SELECT file_name AS workbook_name, modified_at, unnest([1, 2]) AS choice,
+        unnest([
+            if(file_name LIKE '%.xlsx' AND file_name NOT ILIKE '%.xlsx.xlsx', file_name[:-6], file_name),
+            file_name[:-6]
+        ]) || '.csv' AS csv_name
     FROM drive_files
     WHERE folder = 'customs' AND file_name ILIKE '%.xlsx' AND NOT starts_with(file_name, '~$')
 )
@@ -13,3 +15,4 @@ SELECT workbook_name, csv_name,
     END AS stage,
     (DATE '2024-11-29' - modified_at::DATE)::INT AS age_days
 FROM workbooks
+QUALIFY row_number() OVER (PARTITION BY workbook_name ORDER BY stage != 'loaded', stage = 'landed', choice) = 1

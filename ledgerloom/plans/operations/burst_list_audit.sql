@@ -9,8 +9,9 @@ WITH entries AS (
         if(entry_name IS NULL, 'no name', NULL),
         if(entry_name IS NOT NULL AND mention > 1, 'repeated name', NULL),
         if(list_name = 'access' AND entry_name IS NOT NULL AND NOT is_group, 'unknown group', NULL),
-        if(list_name != 'access' AND to_addr IS NULL, 'no recipient', NULL),
-        if(list_name = 'subscription' AND wednesday_addr IS NULL, 'no Wednesday recipient', NULL),
+        if(list_name != 'access' AND regexp_full_match(coalesce(to_addr, ''), '[\s;]*'), 'no recipient', NULL),
+        if(list_name = 'subscription' AND regexp_full_match(coalesce(wednesday_addr, ''), '[\s;]*'),
+            'no Wednesday recipient', NULL),
         if(len(malformed) > 0, 'malformed address', NULL)
     ]) AS problem
     FROM entries

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import MONEY_TOTAL, alpha_slug, fully_matches, money_sum_if, try_amount
@@ -70,6 +70,10 @@ def burst_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return slugs.where("size(entry_names) > 1")
 
 
+def _names_nobody(addresses: str) -> Column:
+    return F.isnull(addresses) | fully_matches(addresses, r"[\s;]*+")
+
+
 def burst_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each ``problem`` of the hand-kept lists that would keep a mail or a review from happening."""
     entries = load_table(spark, data_dir, "burst_lists")
@@ -83,8 +87,8 @@ def burst_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "no name": "entry_name IS NULL",
         "repeated name": "entry_id > first_entry",
         "unknown group": "list_name = 'access' AND entry_name IS NOT NULL AND NOT is_group",
-        "no recipient": "list_name != 'access' AND to_addr IS NULL",
-        "no Wednesday recipient": "list_name = 'subscription' AND wednesday_addr IS NULL",
+        "no recipient": F.expr("list_name != 'access'") & _names_nobody("to_addr"),
+        "no Wednesday recipient": F.expr("list_name = 'subscription'") & _names_nobody("wednesday_addr"),
         "malformed address": F.exists(addresses, lambda address: ~fully_matches(address, _ADDRESS_OR_NOTHING)),
     }
     return broken_rules(known, rules).select("entry_id", "list_name", "entry_name", "problem")

@@ -18,10 +18,11 @@ from ledgerloom.functions import (
     try_datetime,
     try_us_date,
 )
-from ledgerloom.operators import broken_rules, fill_dashes, group_digest_html, join_parts, part_subject
+from ledgerloom.operators import broken_rules, fill_dashes, group_digest_html, join_parts
 from ledgerloom.plans.reconciliation.report import BALANCE, REJECTS
 from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.sinks import SUPPORT, Message, build_outbox
+from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sinks import Message, build_outbox
 from ledgerloom.sources import RECONCILIATION_DIMENSIONS, load_table
 from ledgerloom.storage import materialize
 
@@ -72,7 +73,11 @@ def reconciliation_balance_movement(spark: SparkSession, data_dir: str) -> DataF
 
 
 def reconciliation_reviewer_digest(
-    spark: SparkSession, data_dir: str, run_date: date = BUSINESS_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Queue, for whoever has to sign them off, a table of the overdue open reconciliations, oldest first.
 
@@ -91,30 +96,30 @@ def reconciliation_reviewer_digest(
     tiers = items.groupBy("reviewer").agg(F.expr(f"least(max(age), {TOP_URGENCY}) AS urgency_tier"))
     parts = group_digest_html(items, ["reviewer"], _OVERDUE_TABLE, ["age", *cells], descending=["age"])
     message = Message(
-        F.expr(f"if(reviewer = '-', '{SUPPORT}', reviewer)"),
-        part_subject(F.format_string("Action Required: Overdue Reconciliations (urgency %d)", "urgency_tier")),
+        F.when(F.col("reviewer") == "-", settings.support_addr).otherwise(F.col("reviewer")),
+        F.format_string("Action Required: Overdue Reconciliations (urgency %d)", "urgency_tier"),
         F.col("html"),
         content_type="text/html",
     )
     run = Run.start(spark, "reconciliation_reviewer_digest", out_dir, run_date)
-    run.queue(build_outbox(parts.join(tiers, "reviewer"), message), "reviewer", "part_no")
-    return (
-        join_parts(parts, ["reviewer"])
-        .join(tiers, "reviewer")
-        .withColumn("table_html", _OVERDUE_TABLE.around("lines"))
-        .selectExpr("reviewer", "line_count AS item_count", "urgency_tier", "table_html")
-    )
+    run.queue(build_outbox(parts.join(tiers, "reviewer"), message), "reviewer")
+    digests = join_parts(parts, ["reviewer"], "html").join(tiers, "reviewer")
+    return digests.selectExpr("reviewer", "line_count AS item_count", "urgency_tier", "html AS table_html")
 
 
 def reconciliation_control_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each ``problem`` that an auditor would raise with how a reconciliation was signed off."""
+    """List each ``problem`` that an auditor would raise with how a reconciliation was signed off.
+
+    One that was reconciled automatically needs no reviewer, and only a closed one has been signed off.
+    """
     shown = ("period_name", "reconciliation_id", "preparer", "reviewer")
-    state = ("status", "timeliness", "end_date", "actual_end_date")
+    state = ("status", "timeliness", "auto_reconciled", "end_date", "actual_end_date")
     reconciliations = load_table(spark, data_dir, "recon_export").select(*shown, *state).distinct()
     closed_on = try_datetime("actual_end_date", [US_DATE, US_DATETIME]).cast("date")
+    by_hand = "auto_reconciled IS DISTINCT FROM 'Yes'"
     rules = {
-        "signed off by its preparer": "preparer = reviewer",
-        "nobody to sign off": "reviewer IS NULL",
+        "signed off by its preparer": f"{by_hand} AND status = 'Closed' AND preparer = reviewer",
+        "nobody to sign off": f"{by_hand} AND reviewer IS NULL",
         "closed without a date": F.expr("status = 'Closed'") & F.isnull(closed_on),
         "late but shown on time": F.expr("timeliness = 'On Time'") & (closed_on > try_us_date("end_date")),
     }
