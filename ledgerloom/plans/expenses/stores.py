@@ -14,7 +14,7 @@ from ledgerloom.operators import fill_dashes, filter_date_range
 from ledgerloom.plans.expenses.lines import approved_usd, expense_lines, submit_day
 from ledgerloom.plans.expenses.report import window_on
 from ledgerloom.plans.run import Run
-from ledgerloom.sinks import UpsertTable, read_periods, replace_period
+from ledgerloom.sinks import UpsertTable, append_once, read_periods, replace_period
 from ledgerloom.sources import PAGE_KEY, load_table
 from ledgerloom.storage import materialize
 
@@ -78,18 +78,18 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
 def expense_line_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the current version of every expense line; a line that is sent again replaces the earlier one.
 
-    Pages are merged in one batch per quarter of their fetch time. Neither the order of the batches
+    New pages are merged in one batch per quarter of their fetch time. Neither the order of the batches
     nor merging one again changes the table.
     """
     run = Run.start(spark, "expense_line_upsert", out_dir)
     pages = load_table(spark, data_dir, "expense_pages").withColumn("quarter", F.trunc("fetched_at", "quarter"))
     table = UpsertTable(spark, run.path("lines"), StructType.fromDDL(_LINES_SCHEMA), _merge_versions)
-    batches = table.pending_batches(pages, "quarter", PAGE_KEY)
-    versions = _line_versions(pages.where(F.col("quarter").isin(list(batches))))
-    versions = materialize(versions, "expense-versions", partition_by="quarter")
+    pages, batches = table.pending(pages, PAGE_KEY, "quarter")
+    versions = materialize(_line_versions(pages), "expense-versions", partition_by="quarter")
 
-    rejected = versions.where("problem IS NOT NULL").select("arrival.*", "fields.*", "problem", "quarter")
-    replace_period(rejected, run.path("quarantine/lines"), "quarter", *batches)
-    table.upsert_batches(versions.where("problem IS NULL"), "quarter", batches)
+    # An unreadable page stands in the quarantine as its row 0.
+    rejected = versions.where("problem IS NOT NULL").select("arrival.*", "fields.*", "problem").fillna({"row_no": 0})
+    append_once(rejected, run.path("quarantine/lines"), [*PAGE_KEY, "row_no"])
+    table.upsert_batches(versions.where("problem IS NULL"), "quarter", batches, pages.select(*PAGE_KEY, "quarter"))
     current = table.read()
     return current.selectExpr("line_item_id", "fields.*", "first_fetched_at", "arrival.fetched_at AS last_fetched_at")

@@ -9,22 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import lookup_join
-from ledgerloom.plans.feeds.landing import waiting_workbooks
+from ledgerloom.plans.feeds.landing import waiting_workbooks, with_sizes
 from ledgerloom.plans.feeds.treasury import FIELDS, LANDING, feed_rows, ingest_treasury
-from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.sinks import committed_editions, new_edition
+from ledgerloom.plans.run import BUSINESS_DATE, DELIVERY, Run
+from ledgerloom.sinks import committed_editions, new_edition, write_files
 from ledgerloom.sources import CONVERTED, workbook_outcomes
 from ledgerloom.storage import materialize, scan
 
-_TRIES_SCHEMA = "run_no int, folder string, file_name string, outcome string, detail string"
-_ROWS_SCHEMA = "file_name string, row_no int, " + ", ".join(f"{name} string" for name in FIELDS)
+_DELIVERY_SCHEMA = "folder string, file_name string, modified_at timestamp_ntz, size_bytes long"
+_TRIES_SCHEMA = f"run_no int, run string, {_DELIVERY_SCHEMA}, outcome string, detail string, archived_in string"
+_ROWS_SCHEMA = f"{_DELIVERY_SCHEMA}, row_no int, " + ", ".join(f"{name} string" for name in FIELDS)
 
 
 @dataclass(frozen=True)
 class TreasuryStore:
-    """Each conversion commits its tries and its rows together, so no workbook is ever stored twice.
+    """Each conversion commits its tries and its rows together, so no delivery is ever stored twice.
 
-    The stream adds workbooks as they land, and the replay those that failed then.
+    The stream adds workbooks as they land, and the replay those that failed then. A delivery is known by its name,
+    time and size, so senders may use a name again.
     """
 
     run: Run
@@ -46,27 +48,55 @@ class TreasuryStore:
         """Every try so far, with its ``run_no``, its ``outcome`` and the ``detail`` of a failure."""
         return self._read("tries", _TRIES_SCHEMA)
 
-    def rows(self) -> DataFrame:
-        """The rows of all converted workbooks."""
+    def delivered_rows(self) -> DataFrame:
+        """The rows of all converted workbooks, each with the delivery that it came in."""
         return self._read("rows", _ROWS_SCHEMA)
 
+    def rows(self) -> DataFrame:
+        """The rows of all converted workbooks, in the feed's columns."""
+        return self.delivered_rows().select("file_name", "row_no", *FIELDS)
+
     def _converted(self) -> DataFrame:
-        return self.tries().where(F.col("outcome") == CONVERTED).select("folder", "file_name")
+        return self.tries().where(F.col("outcome") == CONVERTED).select(*DELIVERY)
+
+    def waiting(self, files: DataFrame) -> DataFrame:
+        """Those of ``files`` that aren't converted yet."""
+        return lookup_join(with_sizes(files), self._converted(), DELIVERY, "left_anti")
 
-    def convert(self, files: DataFrame) -> None:
-        """Try each of ``files`` that isn't converted yet, and record those that now are as archived."""
-        spark = self.run.spark
-        pending = lookup_join(files, self._converted(), ["folder", "file_name"], "left_anti")
+    def convert(self, files: DataFrame, archive_dir: str | None = None) -> None:
+        """Try each of ``files`` that is waiting, and record those that convert as archived.
+
+        With ``archive_dir``, they are first copied into a new folder under it, so no earlier copy is overwritten.
+        """
+        spark, pending, copies = self.run.spark, self.waiting(files), None
+        if archive_dir:
+            # The bytes are read once, so the copy is what was converted even if a sender replaces the file.
+            pending = materialize(pending, "deliveries")
         ingested = materialize(ingest_treasury(pending), "treasury")
-        run_no = len(committed_editions(spark, self._path)) + 1
-        outcomes = workbook_outcomes(ingested)
-        tries = outcomes.select(F.lit(run_no).alias("run_no"), "folder", "file_name", "outcome", "detail")
+        outcomes = workbook_outcomes(ingested).select(*DELIVERY, "outcome", "detail")
+        if archive_dir:
+            with new_edition(spark, archive_dir, self.run.stamp) as copies:
+                write_files(pending.join(outcomes.where("detail IS NULL"), list(DELIVERY), "left_semi"), copies)
+
+        tries = outcomes.withColumns(
+            {
+                "run_no": F.lit(len(committed_editions(spark, self._path)) + 1),
+                "run": F.lit(self.run.stamp),
+                "archived_in": F.when(F.isnull("detail"), copies).cast("string"),
+            }
+        )
         with new_edition(spark, self._path) as folder:
             self.run.side_by_side(
                 lambda: tries.write.parquet(f"{folder}/tries"),
-                lambda: feed_rows(ingested).write.parquet(f"{folder}/rows"),
+                lambda: feed_rows(ingested, DELIVERY).write.parquet(f"{folder}/rows"),
             )
-        self.run.archive(self._converted())
+        self.run.archive_deliveries(self._converted())
+
+    def run_counts(self) -> DataFrame:
+        """Per ``run``, the deliveries that it found and converted. A restart adds only what is new to it."""
+        tried = self.tries().groupBy("run", *DELIVERY).agg(F.bool_or(F.col("outcome") == CONVERTED).alias("converted"))
+        counts = F.count("*").alias("files_found"), F.count_if("converted").alias("files_converted")
+        return tried.groupBy("run").agg(*counts)
 
     def status(self) -> DataFrame:
         """Per file: its ``attempts``, the run that converted it, if any, and its ``stored_rows``."""
@@ -85,3 +115,20 @@ def failed_file_replay(
     store = TreasuryStore.open(spark, out_dir, run_date)
     store.convert(waiting_workbooks(spark, data_dir, LANDING))
     return store.status()
+
+
+def treasury_archive(
+    spark: SparkSession,
+    data_dir: str,
+    landing: str = LANDING,
+    archive_dir: str | None = None,
+    run_date: date = BUSINESS_DATE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Convert the waiting treasury workbooks and keep a copy of each, which frees its name; return every run's counts.
+
+    A workbook that fails stays waiting, with its reason on record. ``archive_dir`` defaults to a folder of the store.
+    """
+    store = TreasuryStore.open(spark, out_dir, run_date)
+    store.convert(waiting_workbooks(spark, data_dir, landing), archive_dir or store.run.path("workbooks"))
+    return store.run_counts()

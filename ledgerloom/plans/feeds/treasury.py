@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import MONEY_TOTAL, money_sum_if, serial_to_timestamp, space_signs, time_of_day, try_amount
 from ledgerloom.operators import fill_dashes, latest_per_key, lookup_join
-from ledgerloom.plans.feeds.landing import deliver_csv, record_outcomes, waiting_workbooks
-from ledgerloom.plans.run import BUSINESS_DATE, Run
-from ledgerloom.sinks import UpsertTable, replace_period
+from ledgerloom.plans.feeds.landing import deliver_csv, record_outcomes, waiting_workbooks, with_sizes
+from ledgerloom.plans.run import BUSINESS_DATE, DELIVERY, Run
+from ledgerloom.sinks import UpsertTable, append_once, replace_table, run_stamp_column
 from ledgerloom.sources import CONVERTED, ingest_workbooks, map_cells, shown_value, workbook_outcomes, workbook_rows
 from ledgerloom.storage import materialize
 
@@ -49,11 +50,11 @@ def _feed_cell(heading: Column, text: Column, serial: Column) -> Column:
     )
 
 
-def feed_rows(ingested: DataFrame) -> DataFrame:
-    """The converted rows, in the feed's own columns."""
+def feed_rows(ingested: DataFrame, origin: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The converted rows, in the feed's own columns after the ``origin`` columns of their file."""
     rows = workbook_rows(ingested).withColumn("fields", map_cells(_feed_cell))
     picks = [f"get(fields, int(array_position(header.texts, '{FIELDS[name]}')) - 1) AS {name}" for name in FIELDS]
-    return rows.selectExpr("file_name", "row_no", *picks)
+    return rows.selectExpr(*origin, "row_no", *picks)
 
 
 def typed_flows(ingested: DataFrame, *kept: str) -> DataFrame:
@@ -78,20 +79,21 @@ def treasury_feed(
     run_date: date = BUSINESS_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Convert each treasury workbook that isn't archived yet to a CSV, and return the rows converted.
+    """Convert each treasury workbook that no earlier run has archived to a CSV, and return the rows converted.
 
-    A CSV keeps all the columns of its workbook. Converted workbooks are recorded as archived; failed
-    ones are not, so the next run tries them again.
+    A CSV keeps all the columns of its workbook. Converted workbooks are recorded as archived, by name, time and
+    size, so a name can be used again. Failed ones are not, so the next run tries them again. A restart of the
+    same run makes all of it again, and so keeps its rows and counts.
     """
     run = Run.start(spark, "treasury_feed", out_dir, run_date)
-    key = ["folder", "file_name"]
-    pending = lookup_join(waiting_workbooks(spark, data_dir, landing), run.archived().select(key), key, "left_anti")
+    done = run.archived().where(run_stamp_column("run_ts") != run.stamp).select(*DELIVERY)
+    pending = lookup_join(with_sizes(waiting_workbooks(spark, data_dir, landing)), done, DELIVERY, "left_anti")
     ingested = materialize(ingest_treasury(pending), "treasury")
     converted = workbook_outcomes(ingested).where(F.col("outcome") == CONVERTED)
     headers = converted.withColumn("fields", F.col("header.texts"))
     records = workbook_rows(ingested).withColumn("fields", map_cells(_feed_cell))
     run.side_by_side(lambda: record_outcomes(run, ingested), lambda: deliver_csv(run, headers, records))
-    run.archive(converted)
+    run.archive_deliveries(converted)
     return feed_rows(ingested)
 
 
@@ -104,22 +106,25 @@ def treasury_flow_upsert(
 ) -> DataFrame:
     """Keep the current version of every cash flow, even when corrections arrive out of order.
 
-    Workbooks are merged in one batch per quarter of their arrival; flows without a reference are quarantined.
+    New workbooks are merged in one batch per quarter of their arrival; flows without a reference are quarantined.
+    A workbook that fails stays pending, so one that was seen half copied is merged once it is whole.
     """
     run = Run.start(spark, "treasury_flow_upsert", out_dir)
-    files = waiting_workbooks(spark, data_dir, landing).withColumn("quarter", F.trunc("modified_at", "quarter"))
+    files = with_sizes(waiting_workbooks(spark, data_dir, landing))
+    files = files.withColumn("quarter", F.trunc("modified_at", "quarter"))
     table = UpsertTable(spark, run.path("flows"), typed_flows(ingest_treasury(files)).schema, _current_versions)
-    batches = table.pending_batches(files, "quarter", ["file_name", "modified_at"])
-    ingested = ingest_treasury(files.where(F.col("quarter").isin(list(batches))))
-    ingested = materialize(ingested, "treasury", partition_by="quarter")
-    flows = typed_flows(ingested, "quarter")
+    files, batches = table.pending(files, DELIVERY, "quarter")
+    ingested = materialize(ingest_treasury(files), "treasury", partition_by="quarter")
+    flows, outcomes = typed_flows(ingested, "quarter"), workbook_outcomes(ingested)
 
-    failed = workbook_outcomes(ingested).where("detail IS NOT NULL").select("file_name", "outcome", "detail", "quarter")
+    failed = outcomes.where("detail IS NOT NULL").select(*DELIVERY, "outcome", "detail")
+    place = ["file_name", "modified_at", "row_no"]
     run.side_by_side(
-        lambda: replace_period(failed, run.path("quarantine/files"), "quarter", *batches),
-        lambda: replace_period(flows.where("reference IS NULL"), run.path("quarantine/flows"), "quarter", *batches),
+        lambda: replace_table(failed, run.path("quarantine/files")),
+        lambda: append_once(flows.where("reference IS NULL"), run.path("quarantine/flows"), place),
     )
-    table.upsert_batches(flows.where("reference IS NOT NULL"), "quarter", batches)
+    merged = outcomes.where("detail IS NULL").select(*DELIVERY, "quarter")
+    table.upsert_batches(flows.where("reference IS NOT NULL"), "quarter", batches, merged)
     return table.read().drop(*_VERSION)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.sinks.editions import committed_editions, new_edition
-from ledgerloom.storage import scan
+from ledgerloom.sinks.tables import append_once, read_appended
+from ledgerloom.storage import exists, materialize, scan
 
 _COMPACTED = "compacted"
 
@@ -60,18 +61,30 @@ class UpsertTable:
         rows = scan(self.spark, self.schema, folders)
         return (self.merge(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
-    def pending_batches(self, inputs: DataFrame, batch_column: str, identity: Sequence[str]) -> dict[object, str]:
-        """Divide ``inputs`` by the few values of ``batch_column``, and name the batches still to merge.
+    def pending(self, inputs: DataFrame, identity: Sequence[str], batch_column: str) -> tuple[DataFrame, list]:
+        """The ``inputs`` that aren't merged yet, and the few values of ``batch_column`` that divide them, in order.
 
-        A name holds a checksum of the batch's ``identity`` columns. So a restart skips the batches that
-        are in without reading their content, but takes one up again that has grown since.
+        They are found from their ``identity`` columns, so the content of the others is never parsed again.
         """
-        checksums = inputs.groupBy(batch_column).agg(F.sum(F.xxhash64(*identity).cast("decimal(38,0)")))
-        names = {value: f"{value}_{checksum}" for value, checksum in sorted(checksums.collect())}
-        merged = self.merged_batches()
-        return {value: name for value, name in names.items() if name not in merged}
-
-    def upsert_batches(self, rows: DataFrame, batch_column: str, batches: Mapping[object, str]) -> None:
-        """Merge the stored ``rows`` of pending batches, each on its own, so that a stop loses one at most."""
-        for value, name in batches.items():
-            self.upsert(rows.where(F.col(batch_column) == value).select(*self.schema.names), name)
+        keys = [*identity, batch_column]
+        new = inputs.select(keys).distinct()
+        if exists(self.spark, self._inputs_path):
+            merged = read_appended(self.spark, self._inputs_path, new.schema)
+            new = materialize(new.join(merged, keys, "left_anti"), "new-inputs")
+            inputs = inputs.join(new, keys, "left_semi")
+        batches = sorted(value for (value,) in new.select(batch_column).distinct().collect())
+        return inputs.where(F.col(batch_column).isin(batches)), batches
+
+    def upsert_batches(self, rows: DataFrame, batch_column: str, batches: Sequence, inputs: DataFrame) -> None:
+        """Merge the stored ``rows`` batch by batch, and then note the identities in ``inputs`` as merged.
+
+        After a stop in between they are still pending, so ``merge`` must bear being given rows again.
+        """
+        for value in batches:
+            self.upsert(rows.where(F.col(batch_column) == value).select(*self.schema.names), str(value))
+        if batches:
+            append_once(inputs.distinct(), self._inputs_path, inputs.columns)
+
+    @property
+    def _inputs_path(self) -> str:
+        return f"{self.path}/inputs"

@@ -72,10 +72,11 @@ def test_upserts_survive_failures_and_compaction(spark, totals):
 
 
 def test_batches_that_are_in_are_skipped(spark, totals):
-    rows = frame(spark, [("a", 1, "q1"), ("a", 2, "q2")], "key string, n long, quarter string")
-    for arrived in (rows.where("quarter = 'q1'"), rows):
-        totals.upsert_batches(arrived, "quarter", totals.pending_batches(arrived, "quarter", ["key", "n"]))
-    assert_rows(totals.read(), [("a", 3)])
+    rows = frame(spark, [("a", 1, "q1"), ("a", 2, "q2"), ("a", 4, "q1")], "key string, n long, quarter string")
+    for arrived in (rows.where("n = 1"), rows, rows):
+        new, batches = totals.pending(arrived, ["n"], "quarter")
+        totals.upsert_batches(new, "quarter", batches, new.select("n", "quarter"))
+    assert_rows(totals.read(), [("a", 7)])
 
 
 def test_messages_are_routed_and_queued_once_per_run(spark, out_dir):
