@@ -12,7 +12,7 @@ from ledgerloom.plans.feeds import audit, customs, general_ledger, replay, treas
 from ledgerloom.plans.ledger import categories, forecast, spend
 from ledgerloom.plans.ledger import checks as ledger_checks
 from ledgerloom.plans.ledger import report as ledger
-from ledgerloom.plans.operations import checks, extracts, loading, report_pack, schedule
+from ledgerloom.plans.operations import checks, delivery_run, export_loads, extracts, loading, report_pack, schedule
 from ledgerloom.plans.reconciliation import report as reconciliation
 from ledgerloom.plans.reconciliation import review as close
 from ledgerloom.plans.reconciliation import risk
@@ -87,12 +87,17 @@ _JOBS = (
     treasury.treasury_flow_upsert,
     treasury.treasury_cash_position,
     replay.failed_file_replay,
+    replay.treasury_archive,
     audit.feed_ingest_audit,
     checks.export_trailer_check,
     checks.burst_name_collisions,
     checks.burst_list_audit,
     schedule.daily_report_schedule,
     report_pack.styled_workbook_export,
+    delivery_run.report_delivery_run,
+    export_loads.ledger_export_load,
+    export_loads.reconciliation_export_load,
+    export_loads.timecard_export_load,
     totals.expense_summary_stream,
     totals.reconciliation_pivot_stream,
     totals.timecard_hours_stream,
@@ -102,9 +107,6 @@ _JOBS = (
 )
 
 _LOADERS = (
-    loading.ledger_export_load,
-    loading.reconciliation_export_load,
-    loading.timecard_export_load,
     loading.burst_lists_load,
     loading.dashboards_load,
     extracts.warehouse_extract,

@@ -1,37 +1,17 @@
-"""Making the input tables from the files that people and the dashboard server produce."""
+"""Making the control tables from the workbooks that people keep by hand."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerloom.operators import POSITION, first_row, number_rows, rename_columns
-from ledgerloom.plans.ledger import report as ledger
-from ledgerloom.plans.reconciliation import report as reconciliation
-from ledgerloom.plans.timecards.cards import EXPORT_FIELDS
+from ledgerloom.operators import POSITION, first_row, number_rows
 from ledgerloom.sinks import book_of
-from ledgerloom.sources import (
-    LEDGER_DIMENSIONS,
-    RECONCILIATION_DIMENSIONS,
-    ingest_workbooks,
-    list_landing_files,
-    scan_export_csv,
-    workbook_outcomes,
-    workbook_rows,
-)
+from ledgerloom.sources import ingest_workbooks, list_landing_files, workbook_outcomes, workbook_rows
 from ledgerloom.storage import materialize
 
-# Each table's columns, with their headings in the files that it is made from.
-_MEASURE_FIELDS = {"measure_name": "Measure Names", "measure_value": "Measure Values"}
-LEDGER_FIELDS = {
-    "row_index": "Index",
-    "union_source": "Union Source",
-    **{name: ledger.HEADINGS[name] for name in LEDGER_DIMENSIONS[1:]},
-    **_MEASURE_FIELDS,
-}
-RECONCILIATION_FIELDS = {name: reconciliation.HEADINGS[name] for name in RECONCILIATION_DIMENSIONS} | _MEASURE_FIELDS
+# The columns of a list, with their headings in its workbook.
 LIST_FIELDS = {
     "entry_name": "Name",
     "to_addr": "To",
@@ -41,32 +21,6 @@ LIST_FIELDS = {
 }
 
 
-def _load_exports(spark: SparkSession, path: str, fields: Mapping[str, str], single_line: bool) -> DataFrame:
-    rows = scan_export_csv(spark, path, list(fields.values()), multi_line=not single_line)
-    named = rename_columns(rows, ["source_file", "row_ord", *fields])
-    return named.withColumn("source_file", F.substring_index("source_file", "/", -1))
-
-
-def ledger_export_load(spark: SparkSession, folder: str, fiscal_year: int, single_line: bool = False) -> DataFrame:
-    """Read a folder of one fiscal year's journal CSV exports as rows of the table ``ledger_export``.
-
-    ``single_line`` promises that no field holds a line break, which lets many tasks share a large file.
-    """
-    rows = _load_exports(spark, folder, LEDGER_FIELDS, single_line)
-    return rows.select("source_file", "row_ord", F.lit(fiscal_year).alias("fiscal_year"), *LEDGER_FIELDS)
-
-
-def reconciliation_export_load(spark: SparkSession, folder: str, single_line: bool = False) -> DataFrame:
-    """Read a folder of reconciliation CSV exports as rows of the table ``recon_export``."""
-    return _load_exports(spark, folder, RECONCILIATION_FIELDS, single_line).drop("source_file", "row_ord")
-
-
-def timecard_export_load(spark: SparkSession, folder: str, single_line: bool = False) -> DataFrame:
-    """Read a folder of timecard CSV exports as rows of the table ``timecard_export``."""
-    cards = _load_exports(spark, folder, EXPORT_FIELDS, single_line)
-    return cards.withColumn("employee_num", F.col("employee_num").try_cast("bigint"))
-
-
 def _load_sheets(spark: SparkSession, folder: str, fields: Mapping[str, str]) -> DataFrame:
     """Each workbook is a list that goes by its file's name. Only the first heading is required."""
     files = list_landing_files(spark, folder, ".xlsx")

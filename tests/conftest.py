@@ -4,9 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerloom.session import build_session
-from tests.support import DataFolder, settings
+from tests.support import DataFolder, plan_of, settings
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +61,16 @@ def many_tasks(spark):
     """Keeps small inputs from ending up in one task, which would hide mistakes at the seams between tasks."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that gets written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from ledgerloom.jobs import JOBS
@@ -18,19 +17,6 @@ UNSCALABLE = {
 }
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of everything that gets written as Parquet."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
-
-
 @pytest.mark.parametrize("job", JOBS)
 def test_runs_on_empty_tables_with_plans_that_scale(spark, data, written_plans, job):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

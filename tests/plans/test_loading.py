@@ -1,32 +1,106 @@
 """Tables written out as the files that they come from, and loaded again."""
 
 import csv
+import re
+from collections import defaultdict
 from itertools import groupby
 
 import pytest
 
-from ledgerloom.plans.operations import loading
-from ledgerloom.plans.timecards.cards import EXPORT_FIELDS
+from ledgerloom.plans.operations import export_loads, loading
+from ledgerloom.plans.timecards.cards import EXPORT_FIELDS, export_csv_ingest
+from ledgerloom.sinks import read_periods
+from tests.outputs import outbox
 from tests.support import assert_rows, read_rows
 from tests.workbooks import workbook
 
 EXPORTS = {
-    "ledger_export": (loading.LEDGER_FIELDS, lambda spark, folder: loading.ledger_export_load(spark, folder, 2024)),
-    "recon_export": (loading.RECONCILIATION_FIELDS, loading.reconciliation_export_load),
-    "timecard_export": (EXPORT_FIELDS, loading.timecard_export_load),
+    "ledger_export": (export_loads.LEDGER_FIELDS, export_loads.ledger_export_load),
+    "recon_export": (export_loads.RECONCILIATION_FIELDS, export_loads.reconciliation_export_load),
+    "timecard_export": (EXPORT_FIELDS, export_loads.timecard_export_load),
 }
 
 
 @pytest.mark.parametrize("table", EXPORTS)
-def test_exports_load_as_their_table(spark, small_data, tmp_path, table):
+def test_exports_in_a_real_folder_load_as_their_table(spark, small_data, tmp_path, table):
     fields, load = EXPORTS[table]
     columns = sorted(fields, key=fields.get)
-    rows = [row for row in read_rows(small_data, table) if row.get("fiscal_year", 2024) == 2024]
+    rows = [row for row in read_rows(small_data, table) if row.pop("fiscal_year", 2024) == 2024]
+    (tmp_path / "inbox").mkdir()
     for name, records in groupby(rows, key=lambda row: row.get("source_file", "all.csv")):
-        with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
+        with (tmp_path / "inbox" / name).open("w", newline="", encoding="utf-8") as file:
             csv.writer(file).writerows([record[column] for column in columns] for record in (fields, *records))
     expected = [[None if value == "" else value for value in row.values()] for row in rows]
-    assert_rows(load(spark, str(tmp_path)), expected)
+    assert_rows(load(spark, str(tmp_path), "inbox").select(*rows[0]), expected)
+
+
+def fields_of(record: bytes) -> list[str | None] | None:
+    field = r'"(?:[^"]|"")*+"|[^",]*+'
+    text = record.decode("utf-8", "replace")
+    if text.encode() != record or not re.fullmatch(f"(?:{field})(?:,(?:{field}))*+", text):
+        return None
+    found = re.findall(f"({field}),", text + ",")
+    return [(part[1:-1].replace('""', '"') if part.startswith('"') else part) or None for part in found]
+
+
+def accepted_files(data_dir, folder, fields):
+    """Each file with the right headings, read line by line: its number of records, and the readable ones."""
+    contents, files = defaultdict(bytes), {}
+    for block in sorted(read_rows(data_dir, "export_blocks"), key=lambda block: block["block_no"]):
+        if block["folder"] == folder:
+            contents[block["file_name"]] += block["block_bytes"]
+    for name, content in sorted(contents.items()):
+        records = [b""]
+        for line in re.findall(b"[^\n]*\n?", content.removeprefix(b"\xef\xbb\xbf")):
+            records[-1] += line
+            if line.endswith(b"\n") and records[-1].count(b'"') % 2 == 0:
+                records[-1:] = records[-1][:-1].removesuffix(b"\r"), b""
+        headings, *rows = [fields_of(record) or [] for record in records if record] or [[]]
+        if sorted(map(str, headings)) == sorted(fields.values()):
+            places = [headings.index(heading) for heading in fields.values()]
+            sound = {n: [row[at] for at in places] for n, row in enumerate(rows, 1) if len(row) == len(fields)}
+            files[name] = len(rows), sound
+    return files
+
+
+def test_the_sample_journals_equal_a_reading_line_by_line(spark, data_dir, out_dir):
+    expected = []
+    for name, (count, rows) in accepted_files(data_dir, "journal", export_loads.LEDGER_FIELDS).items():
+        year = re.search("fy([0-9]{4})", name)
+        expected += [(name, n, year and int(year[1]), *row, n > count - 3) for n, row in rows.items()]
+    assert_rows(export_loads.ledger_export_load(spark, data_dir, out_dir=out_dir), expected)
+    quarantined = read_periods(spark, f"{out_dir}/ledger_export_load/quarantine/records")
+    assert {"no data", "wrong headings", "ragged record"} <= {row.problem for row in quarantined.collect()}
+
+
+def test_the_sample_reconciliations_equal_a_reading_line_by_line(spark, data_dir):
+    files = accepted_files(data_dir, "reconciliation", export_loads.RECONCILIATION_FIELDS)
+    last = {name.rsplit("_", 1)[0]: name for name in files}
+    expected = [(export, name, n, *row) for export, name in last.items() for n, row in files[name][1].items()]
+    assert_rows(export_loads.reconciliation_export_load(spark, data_dir), expected)
+
+
+def test_the_sample_timecard_exports_load_like_their_text_form(spark, data_dir):
+    loaded = export_loads.timecard_export_load(spark, data_dir).drop("employee_num").collect()
+    assert loaded
+    assert_rows(loaded, export_csv_ingest(spark, data_dir).drop("is_trailer", "employee_num"))
+
+
+def test_the_last_accepted_edition_of_an_export_holds_whatever_the_order(spark, data, out_dir):
+    def land(**texts):
+        files = [{"file_name": name, "block_bytes": text.encode()} for name, text in texts.items()]
+        data.add("export_blocks", files, folder="reconciliation", block_no=0)
+        table = export_loads.reconciliation_export_load(spark, data.path, out_dir=out_dir)
+        return table.select("export_name", "source_file", "row_ord", "reconciliation_id")
+
+    def export(*ids):
+        return ",".join(export_loads.RECONCILIATION_FIELDS.values()) + "".join(f"\n{n}" + "," * 23 for n in ids)
+
+    corrected = [("a", "a_2", 1, "7"), ("a", "a_2", 2, "7")]
+    assert_rows(land(a_2=export(7, 7), b_1=export(1)), [*corrected, ("b", "b_1", 1, "1")])
+    assert_rows(land(a_1=export(5), a_3="", a_4="<html>", b_2=export()), corrected)
+    assert_rows(land(), corrected)
+    assert [message.body for message in outbox(spark, out_dir)] == ["no data", "wrong headings"]
 
 
 def test_control_workbooks_load_in_sheet_order_or_not_at_all(spark, tmp_path):
