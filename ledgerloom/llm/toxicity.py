@@ -59,9 +59,10 @@ class ExtremeValues(NamedTuple):
         return F.filter(scan["segments"], lambda segment: self.surprise(segment["score"], scan["n_words"]) >= least)
 
     def features(self, scan: Column) -> list[Column]:
-        """A constant, the summed significant evidence, the best raw score, and the length that it was found in."""
-        surprises = F.transform(self.significant(scan), lambda part: self.surprise(part["score"], scan["n_words"]))
-        best = F.coalesce(F.array_max(scan["segments"]["score"]), F.lit(0.0))
+        """A constant, the significant segments' summed evidence, their best score, and the length that holds them."""
+        passages = self.significant(scan)
+        surprises = F.transform(passages, lambda part: self.surprise(part["score"], scan["n_words"]))
+        best = F.coalesce(F.array_max(passages["score"]), F.lit(0.0))
         evidence = F.aggregate(surprises, F.lit(0.0), lambda total, more: total + more)
         return [F.lit(1.0), F.log1p(evidence), F.log1p(best), F.signum(best) * F.log1p(scan["n_words"])]
 
@@ -97,8 +98,8 @@ def fit_toxicity(
 
     excess = F.aggregate("scan.segments.score", F.lit(0.0), lambda total, score: total + score - _LEAST_LOG_ODDS)
     clean = scans.where("toxic = 0").agg(F.sum("scan.n_words"), F.sum(F.size("scan.segments")), F.sum(excess))
-    # One imagined segment in 100,000 imagined words keeps the law defined when clean texts have none.
-    words, segments, total = (prior + (seen or 0) for prior, seen in zip((100_000, 1, 1.0), clean.first()))
+    # One imagined segment in 1,000 imagined words keeps the law defined when clean texts have none.
+    words, segments, total = (prior + (seen or 0) for prior, seen in zip((1000, 1, 1.0), clean.first()))
     extremes = ExtremeValues(segments / words, segments / total)
     cases = np.array(scans.select("toxic", *extremes.features(F.col("scan"))).collect()).reshape(-1, 5)
     return ToxicityModel(tokens, extremes, _fit_logistic(cases[:, 1:], cases[:, 0]))
@@ -269,4 +270,7 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> list[float]:
         curvature = (features.T * chances * (1 - chances)) @ features + pull * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         weights -= step / max(1.0, np.abs(step).max() / 2)
+    if weights[-1] > 0 and features[:, -1].any():
+        # Length may excuse a passage but never accuse a text, so such a fit is made again without it.
+        return _fit_logistic(features * [1, 1, 1, 0], labels)
     return weights.round(9).tolist()
