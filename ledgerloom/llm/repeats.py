@@ -88,7 +88,12 @@ def _gaps(data: Column, spans: Column) -> Column:
     """The bytes before, between and after the spans, typed as strings so that they can be joined in one step."""
     starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
     ends = F.array_append(spans["start"], F.length(data).cast("long"))
-    return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+
+    # Bound to a variable, the bytes are read from the row once instead of once for every gap.
+    return F.flatten(F.transform(F.array(data), cut))
 
 
 def _widen(values: np.ndarray, width: int, combine) -> np.ndarray:
