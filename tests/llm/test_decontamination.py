@@ -18,7 +18,8 @@ def test_every_shared_window_is_found(spark, item_lengths):
 
     def passage():
         words = source.choice(items)[1].upper().replace("ÉTÉ", "été").split()
-        return words[source.randint(0, 3) :][: source.randint(5, 14)] + source.choices(vocabulary, k=source.randint(0, 9))
+        quoted = words[source.randint(0, 3) :][: source.randint(5, 14)]
+        return quoted + source.choices(vocabulary, k=source.randint(0, 9))
 
     rows = [(doc, ", ".join(word for _ in range(doc % 4) for word in passage())) for doc in range(300)]
     found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
@@ -30,7 +31,8 @@ def test_every_shared_window_is_found(spark, item_lengths):
 def test_odd_rows(spark):
     ten = "one two three four five six seven eight nine ten"
     items = [(10, ten), (10, ten), (9, f"zero {ten}"), (None, "la " * 10), (1, None), (2, "?!")]
-    rows = [(1, f"{ten.title()}!"), (1, ten[4:]), (None, ten), (2, None), (3, ""), (4, "la " * 40_000), (5, ten), (5, ten)]
+    rows = [(1, f"{ten.title()}!"), (1, ten[4:]), (None, ten), (2, None), (3, ""), (4, "la " * 40_000)]
+    rows += [(5, ten), (5, ten)]
     found = find_contamination(documents(spark, rows).withColumnRenamed("scan", "n_hit"), frame(spark, items, ITEMS))
     whole = (10, 10, [(0, 10)], ["10", "9"], True)
     expected = [(1, *whole), (None, *whole), (5, *whole), (5, *whole), (4, 40_000, 40_000, [(0, 40_000)], [], True)]

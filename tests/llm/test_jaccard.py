@@ -11,7 +11,8 @@ from tests.support import assert_rows, frame, read_rows
 )
 def test_every_link_is_found_once_wherever_the_boundary_lies(spark, width, threshold, boundary, block):
     rows = corpus_with_copies(width, 120, 150)
-    found = jaccard_groups(documents(spark, rows), width, float(threshold), size_boundary=boundary, sets_per_block=block)
+    docs = documents(spark, rows)
+    found = jaccard_groups(docs, width, float(threshold), size_boundary=boundary, sets_per_block=block)
     assert_rows(found, jaccard_by_all_pairs(rows, width, threshold))
 
 

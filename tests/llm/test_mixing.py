@@ -36,7 +36,7 @@ def test_sources_come_within_half_a_document_of_their_targets_however_the_input_
 
 
 def test_odd_rows(spark):
-    rows = [(1, "x " * 100_000, "B"), (2, None, "a"), (3, "", "a"), (4, "x y", None), (4, "x y", None), (None, "z", None)]
+    rows = [(1, "x " * 100_000, "B"), (2, None, "a"), (3, "", "a"), *[(4, "x y", None)] * 2, (None, "z", None)]
     planned = plan_mix(documents(spark, rows, SCHEMA), cyclic_weights([1, 2, 3]))
     expected = [(1, 100_000, 100_000, 99_990.0, 100_000), (2, 0, 0, 0.0, 0), (3, 0, 0, 0.0, 0)]
     expected += [(4, 2, 5, 15.0, 6), (4, 2, 5, 15.0, 6), (None, 1, 5, 15.0, 3)]
