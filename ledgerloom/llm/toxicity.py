@@ -30,7 +30,7 @@ _FOLDS = 4
 _PRIOR_COUNT, _PRIOR_SHARE = 0.5, 0.01  # a token's pseudo-count: a constant plus a share of its uses
 # A token scores only with such log-odds, such a log-likelihood ratio, and use in so many unrelated toxic texts.
 _LEAST_LOG_ODDS, _LEAST_LIKELIHOOD, _LEAST_FAMILIES = 2.5, 6.0, 3
-_SIGNIFICANT = 0.05  # a passage counts if clean text of the same length is expected to have fewer like it
+_SIGNIFICANT = 0.005  # a passage counts if clean text of the same length is expected to have fewer like it
 
 _SCAN_SCHEMA = "struct<n_words: long, segments: array<struct<start: long, end: long, score: double>>>"
 
