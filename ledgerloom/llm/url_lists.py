@@ -98,11 +98,11 @@ def judge_captures(
 
     rule = F.struct("kind", "list_name", F.expr("concat_ws('/', domain, nullif(path, '')) AS pattern"), "valid_from")
     precedence = F.struct(-F.col("n_labels"), -F.col("n_segments"), "kind", "list_name")
-    verdicts = active.groupBy(*fetch).agg(F.min_by(rule, precedence).alias("verdict"))
+    rulings = active.groupBy(*fetch).agg(F.min_by(rule, precedence).alias("ruling"))
     return unboxed(
-        lookup_join(rows, verdicts, fetch, "left"),
-        blocked=F.col("verdict.kind").eqNullSafe("block"),
-        list_name=F.col("verdict.list_name"),
-        rule=F.col("verdict.pattern"),
-        listed_since=F.timestamp_micros("verdict.valid_from").cast("timestamp_ntz"),
+        lookup_join(rows, rulings, fetch, "left"),
+        blocked=F.col("ruling.kind").eqNullSafe("block"),
+        list_name=F.col("ruling.list_name"),
+        rule=F.col("ruling.pattern"),
+        listed_since=F.timestamp_micros("ruling.valid_from").cast("timestamp_ntz"),
     )
