@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the constants of the SplitMix64 generator."""
     mixed = values.astype(np.uint64)
@@ -107,6 +116,7 @@ def struct_lists(lengths: Sequence[int] | np.ndarray, **fields: np.ndarray | pa.
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose binary ``column`` holds at most ``limit`` bytes, or one value."""
+    release_memory()
     for batch in batches:
         for rows in portions(np.diff(flat_bytes(batch[column])[1]), limit):
             yield batch[rows]

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import binary_array, columns, find, flat_bytes, gathered, mix, runs
+from ledgerloom.llm.arrays import binary_array, columns, find, flat_bytes, gathered, mix, release_memory, runs
+from ledgerloom.llm.frames import corpus_settings
 
 RECORDS_PER_BUCKET = 1 << 20
 
@@ -46,6 +47,7 @@ class Records:
 
     def unpack(self, rows: pa.Table) -> list[np.ndarray]:
         """One array per field."""
+        release_memory()
         views = (flat_bytes(rows[name])[0].view(kind) for name, kind in self._fields.items())
         return [np.require(view, requirements=["ALIGNED"]) for view in views]
 
@@ -89,7 +91,8 @@ def take_census(
     # The null key stands for all records, so it comes first.
     counted = df.mapInArrow(count, "key long, count long, least long").groupBy("key")
     totals = counted.agg(F.sum("count").alias("count"), F.min("least").alias("least"))
-    top = totals.orderBy(F.desc("count"), "key").limit(_MOST_FREQUENT_KEYS + 1).toArrow()
+    with corpus_settings(df.sparkSession):
+        top = totals.orderBy(F.desc("count"), "key").limit(_MOST_FREQUENT_KEYS + 1).toArrow()
     keys, counts, least = columns(top[1:], "key", "count", "least")
     order = np.argsort(keys.view(np.uint64))
     buckets = bucket_count(df, sum(top["count"][:1].to_pylist()), RECORDS_PER_BUCKET)

@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import in_few_files
 from ledgerloom.storage import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Left to the garbage collector, the shuffles of consecutive corpus-wide steps would pile up on the disks. And
+# Spark's batches are sized for short rows: of whole documents, they take much of an executor's memory.
+_CORPUS_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+@contextmanager
+def corpus_settings(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs of a block with small batches, and with their shuffles freed as soon as they end."""
+    before = {name: spark.conf.get(name) for name in _CORPUS_SETTINGS}
+    changed = [name for name, value in _CORPUS_SETTINGS.items() if before[name] != value]
+    for name in changed:
+        spark.conf.set(name, _CORPUS_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])
 
 
 def utf8_bytes(text: Column | str) -> Column:
@@ -19,17 +40,9 @@ def utf8_bytes(text: Column | str) -> Column:
 
 
 def settle(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` into a scratch table on shared storage, and have Spark free the shuffles behind it at once.
-
-    Left to the garbage collector, the shuffles of consecutive corpus-wide steps would pile up on the disks.
-    """
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    """Compute ``df`` into a scratch table on shared storage, under :func:`corpus_settings`."""
+    with corpus_settings(df.sparkSession):
         return materialize(in_few_files(df), label)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

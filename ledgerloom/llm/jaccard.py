@@ -29,7 +29,7 @@ SETS_PER_BLOCK = 1024
 _SHINGLES_PER_BLOCK = 1 << 19
 _SHORT_LIST = 8
 _TILE_PAIRS_PER_ROW = 1000  # comparing so many pairs in a tile costs as much as shuffling one row
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 
 
 def jaccard_groups(

@@ -36,6 +36,21 @@ def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[n
         yield hashes, np.repeat(batch["doc"].to_numpy(), counts)
 
 
+def _rate_occurrences(shingle: np.ndarray, doc: np.ndarray, census: KeyCensus) -> tuple[np.ndarray, np.ndarray]:
+    """The level and the number of every occurrence in a bucket. A repeat inside its document has level -1."""
+    order = np.argsort(shingle, kind="stable").astype(np.int32)
+    order = order[runs(shingle[order], doc[order])[0]]
+    starts, counts = runs(shingle[order])
+    uses, numbers = counts.astype(np.float32), len(census.keys) + np.cumsum(counts > 1, dtype=np.uint32)
+    # A frequent shingle lies in every bucket, so all of them take its uses and its number from the census.
+    frequent, known = find(census.keys >> 16, shingle[order[starts]])
+    uses[frequent], numbers[frequent] = census.counts[known], known
+    level, number = np.full(len(doc), -1, np.int16), np.zeros(len(doc), np.uint32)
+    level[order] = np.repeat(np.rint(_LEVELS_PER_DOUBLING * np.log2(uses)).clip(max=255), counts)
+    number[order] = np.repeat(numbers, counts)
+    return level, number
+
+
 def shingle_sets(texts: DataFrame, width: int, least_shared: Fraction) -> DataFrame:
     """One row for each ``doc`` that has words in its binary ``data``.
 
@@ -52,18 +67,7 @@ def shingle_sets(texts: DataFrame, width: int, least_shared: Fraction) -> DataFr
 
     def count_uses(bucket: pa.Table) -> pa.Table:
         high, low, doc = _OCCURRENCES.unpack(bucket)
-        shingle = high.astype(np.uint64) << 16 | low
-        order = np.argsort(shingle, kind="stable")
-        order = order[runs(shingle[order], doc[order])[0]]
-        starts, counts = runs(shingle[order])
-        # A frequent shingle lies in every bucket, so all of them take its uses and its number from the census.
-        uses, numbers = counts.copy(), len(census.keys) + np.cumsum(counts > 1)
-        frequent, known = find(census.keys >> 16, shingle[order[starts]])
-        uses[frequent], numbers[frequent] = census.counts[known], known
-        level, number = np.full(len(doc), -1, np.int16), np.zeros(len(doc), np.uint32)
-        level[order] = np.repeat(np.rint(_LEVELS_PER_DOUBLING * np.log2(uses)).clip(max=255), counts)
-        number[order] = np.repeat(numbers, counts)
-
+        level, number = _rate_occurrences(high.astype(np.uint64) << 16 | low, doc, census)
         owners, own = np.unique(doc[level == 0], return_counts=True)
         doc, number = np.r_[doc[level > 0], owners], np.r_[number[level > 0], own]
         origin, level = np.full(len(doc), bucket["bucket"][0].as_py()), np.r_[level[level > 0], np.zeros_like(own)]
