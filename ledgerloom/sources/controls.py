@@ -60,5 +60,6 @@ def list_dashboards(spark: SparkSession, data_dir: str, list_name: str) -> DataF
 def run_dates(spark: SparkSession, data_dir: str, only: date | None = None) -> DataFrame:
     """``run_date``: the one day given, or else every day of the fiscal calendar."""
     if only:
-        return spark.range(0, 1, 1, 1).select(F.lit(only).alias("run_date"))
+        # As a plain literal, the day would be folded into later joins and leave them without a key.
+        return spark.range(0, 1, 1, 1).select(F.date_add(F.lit(only), F.col("id").cast("int")).alias("run_date"))
     return load_table(spark, data_dir, "fiscal_calendar").selectExpr("calendar_date AS run_date")
