@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.arrays import find, gathered, mix, offsets_of, ranges, runs, small_batches
-from ledgerloom.llm.buckets import RECORDS_PER_BUCKET, Records, take_census
+from ledgerloom.llm.buckets import RECORDS_PER_BUCKET, KeyCensus, Records, take_census
 from ledgerloom.llm.words import TEXT_BYTES_AT_ONCE, split_words, unspaced
 
 # The bucket tells shingles apart too, so 48 bits of the hash are enough inside it.
