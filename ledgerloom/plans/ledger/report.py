@@ -180,6 +180,6 @@ def ledger_workbook_burst(
     run = Run.start(spark, "ledger_workbook_burst", out_dir)
     with replacing_period(spark, run.path("workbooks"), "fiscal_year", fiscal_year) as folder:
         write_workbooks(sheets, f"{folder}/owners", REPORT.style, row_limit)
-        contents = books.join(_sheet_totals(list_landing_files(spark, f"{folder}/owners")), "book")
+        contents = books.join(_sheet_totals(list_landing_files(spark, f"{folder}/owners", ".xlsx")), "book")
         summary = contents.selectExpr("owner AS budget_owner", "sheet_name", "first_heading", "data_rows", "usd_total")
         return store(summary, f"{folder}/contents")

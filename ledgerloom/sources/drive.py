@@ -38,12 +38,16 @@ def _as_drive(files: DataFrame, folder: str) -> DataFrame:
 def list_landing_files(spark: SparkSession, path: str, extension: str | None = None) -> DataFrame:
     """The files directly in a real folder, which may be absent. Bytes are only read if they are used.
 
-    Spark doesn't list empty files, or names that start with ``_`` or ``.``.
+    Empty files are listed too. So are names that start with ``_`` or ``.``, but Spark won't read them, so their
+    bytes are null and a feed reports them as unreadable.
     """
+    files = storage.scan(spark, _BINARY_FILE, [])
     if storage.exists(spark, path):
         files = spark.read.format("binaryFile").load(path)
-    else:
-        files = storage.scan(spark, _BINARY_FILE, [])
+        if others := storage.unscanned_files(spark, path):
+            listed = spark.createDataFrame(others, "path string, millis long, size long")
+            content = "if(size = 0, X'', NULL)"
+            files = files.union(listed.selectExpr("path", "timestamp_millis(millis)", "size", content))
     drive = _as_drive(files, path)
     return drive.where(is_waiting(extension)) if extension else drive
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -30,6 +31,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def unscanned_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """The name, time in milliseconds and size of each file of a folder that Spark's scans leave out."""
+    filesystem, location = _locate(spark, folder)
+    entries = filesystem.listStatus(location)
+    # The listing crosses from the JVM as one text, so that only the few likely entries cost calls of their own.
+    described = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0").split("\0")
+    likely = (entries[index] for index, text in enumerate(described) if re.search(r"length=0;|/[_.][^/]*$", text))
+    files = [(file.getPath().getName(), file.getModificationTime(), file.getLen()) for file in likely if file.isFile()]
+    return [(name, millis, size) for name, millis, size in files if not size or name.startswith(("_", "."))]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, folder)
