@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.joins import is_broadcast, lookup_join, lookup_side
 from ledgerloom.storage import materialize
 
 ROW_ORDER = "row_order"
@@ -61,7 +61,11 @@ def positions_from_slices(rows: DataFrame, by: Sequence[str], slice_column: str)
     spans = grouped.groupBy("_group", slice_column).agg(F.count("*").alias("size"), F.min(ROW_ORDER).alias("first"))
     rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy(slice_column))
     shifts = spans.select("_group", slice_column, (rows_so_far - F.expr("size + first - 1")).alias("_shift"))
-    shifted = lookup_join(grouped, shifts, ["_group", slice_column], "left")
+    shifts = lookup_side(shifts)
+    shifted = grouped.join(shifts, ["_group", slice_column], "left")
+    if not is_broadcast(shifts):
+        # A shuffle may mix up the rows of a slice, and writers pack runs of consecutive rows together.
+        shifted = shifted.sortWithinPartitions(ROW_ORDER)
     return shifted.withColumn(POSITION, F.expr(f"{ROW_ORDER} + _shift")).drop("_group", "_shift", ROW_ORDER)
 
 

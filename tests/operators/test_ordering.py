@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import operators as ops
 from ledgerloom.functions import HtmlList
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -68,3 +68,10 @@ def test_a_running_total_carries_over_distant_stretches(spark):
     rows = [("a", -5, 1), ("a", 0, 2), ("a", 1, 4), ("a", 2**40, 8), ("a", 2**40 + 3, 16), ("b", 2**40, 32)]
     totals = ops.running_total(frame(spark, rows, "file string, place long, n int"), "n", ["file"], "place", "before")
     assert_rows(totals.select("n", "before"), [(1, 0), (2, 1), (4, 3), (8, 7), (16, 15), (32, 0)])
+
+
+def test_numbered_rows_stay_in_runs_when_their_offsets_are_not_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = ops.number_rows(spark.range(3000).selectExpr("id", "id % 3 AS team"), ["id"], by=["team"]).collect()
+    assert all(row.position == row.id // 3 + 1 for row in rows)
+    assert sum(later.position != earlier.position + 1 for earlier, later in zip(rows, rows[1:])) < 12
