@@ -57,7 +57,8 @@ def remove_repeats(
     Strings are judged on the input and never cross documents; repeats inside one document stay. A null text counts
     as empty and its ``kept_text`` is null. A row without an id is left alone and removes nothing from others. Rows
     with the same id, repeated or not, are each cut by their own text and don't cut each other. A text of any length
-    is searched whole; a task needs about 100 bytes of memory per byte of its shard, or of a longer single repeat.
+    is searched whole, and a repeat longer than a shard is spread over several. A task needs about 100 bytes of memory
+    per byte of its shard.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
@@ -66,7 +67,8 @@ def remove_repeats(
     data = utf8_bytes(text)
     texts = rows.select("doc", "version", data.alias("data")).where("doc IS NOT NULL")
 
-    stretches = settle(_shared_stretches(texts.drop("version"), min_bytes), "stretches")
+    stretches = _shared_stretches(texts.drop("version"), min_bytes)
+    stretches = settle(_split_stretches(stretches, shard_bytes, min_bytes), "stretches")
     pieces = settle(_cut_pieces(texts, _assign_shards(stretches, shard_bytes), min_bytes), "pieces")
     removed = settle(merge_spans(_repeated_spans(pieces, min_bytes), ["doc", "version"]), "repeats")
 
@@ -178,6 +180,13 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     return shared.groupBy("bucket").applyInArrow(join_neighbours, "doc long, owner long, start long, end long")
 
 
+def _split_stretches(stretches: DataFrame, windows_per_part: int, window: int) -> DataFrame:
+    """Cut long stretches into parts that overlap by all but one byte of a window, so that each window stays whole."""
+    last_start = F.greatest("start", F.col("end") - window)
+    parts = stretches.withColumn("start", F.explode(F.sequence("start", last_start, F.lit(windows_per_part))))
+    return parts.withColumn("end", F.least("end", F.col("start") + windows_per_part + window - 1))
+
+
 def _assign_shards(stretches: DataFrame, shard_bytes: int) -> DataFrame:
     """Small owners share shards. A large one is split over shards of its own, which have negative numbers."""
     size = F.sum(F.col("end") - F.col("start"))

@@ -2,6 +2,7 @@ import hashlib
 
 import pytest
 
+from ledgerloom.llm import repeats
 from ledgerloom.llm.jobs import repeated_passages
 from ledgerloom.llm.repeats import remove_repeats
 from tests.llm.corpus import CLASHING, corpus_with_copies, documents, repeats_by_every_window
@@ -41,6 +42,15 @@ def test_odd_rows(spark):
     assert all(row[name] == name for row in found for name in CLASHING if name != "scan")
 
 
+def test_a_repeat_longer_than_a_shard_travels_in_parts(spark, monkeypatch):
+    stored, settle = {}, repeats.settle
+    monkeypatch.setattr(repeats, "settle", lambda df, label: stored.setdefault(label, settle(df, label)))
+    rows = [(1, "abc" * 9000), (2, "bca" * 4000 + "!" + "bca" * 7000)]
+    found = remove_repeats(documents(spark, rows), shard_bytes=2000)
+    assert_rows(found.select(RESULT), repeats_by_every_window(rows, 50))
+    assert stored["pieces"].selectExpr("max(length(piece))").first()[0] == 2049
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
