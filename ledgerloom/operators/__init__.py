@@ -20,7 +20,7 @@ from ledgerloom.operators.filters import (
 )
 from ledgerloom.operators.gates import first_fridays, month_close_days, select_due_fiscal_year, select_due_month
 from ledgerloom.operators.hierarchy import subtree_totals, trace_chains
-from ledgerloom.operators.joins import append_pages, lookup_join, lookup_side
+from ledgerloom.operators.joins import append_pages, lookup_join, lookup_side, salted_join
 from ledgerloom.operators.layout import (
     DASH,
     LayoutError,
@@ -89,6 +89,7 @@ __all__ = [
     "recipients_without_data",
     "rename_columns",
     "require_columns",
+    "salted_join",
     "select_due_fiscal_year",
     "select_due_month",
     "running_total",

@@ -1,8 +1,8 @@
 """Walking parent links of any depth, loops included.
 
 Both operators use pointer doubling: each pass doubles the distance that a node has looked ahead, so
-a hierarchy of depth d takes about log2(d) passes, and every pass keeps one row per node. Passes
-join stored tables, so adaptive execution can split the rows under a parent with very many children.
+a hierarchy of depth d takes about log2(d) passes, and every pass keeps one row per node. The rows
+that point to an ancestor with very many descendants are spread over several tasks by salting.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import append_pages, lookup_join
+from ledgerloom.operators.joins import append_pages, salted_join
 from ledgerloom.storage import materialize_observed
 
 
@@ -31,7 +31,7 @@ def trace_chains(links: DataFrame, levels: int) -> DataFrame:
     for doublings in count(1):
         ahead = append_pages(*ended, walks).selectExpr("node AS next", "struct(*) AS ahead")
         ended.append(walks.where("outcome IS NOT NULL"))
-        extended = walks.where("outcome IS NULL").join(ahead, "next", "left")
+        extended = salted_join(walks.where("outcome IS NULL"), ahead, "next", "left")
         walks, seen = materialize_observed(
             extended.selectExpr(
                 "node",
@@ -74,7 +74,7 @@ def subtree_totals(links: DataFrame, measures: Sequence[str]) -> DataFrame:
         ahead = state.selectExpr("node AS next", "next AS after")
         # A node with nothing left above it looks itself up, rather than crowding the null key.
         doubled = state.join(inflow, "node", "left").withColumn("next", F.coalesce("next", "node"))
-        doubled = doubled.join(ahead, "next", "left")
+        doubled = salted_join(doubled, ahead, "next", "left")
         tallest = 2 * span - 1
         state, seen = materialize_observed(
             doubled.selectExpr(
@@ -99,6 +99,7 @@ def subtree_totals(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     if not seen["growing"]:
         return outside_loops
     loops = state.where(f"height = {tallest}").select("node", "least")
-    caught = state.select("node", "next").join(loops.withColumnRenamed("node", "next"), "next").join(links, "node")
+    caught = salted_join(state.select("node", "next"), loops.withColumnRenamed("node", "next"), "next")
+    caught = caught.join(links, "node")
     loop_totals = caught.groupBy("least").agg(*(F.sum(name).cast(types[name]).alias(name) for name in measures))
-    return outside_loops.unionByName(lookup_join(loops, loop_totals, "least").drop("least"))
+    return outside_loops.unionByName(salted_join(loops, loop_totals, "least").drop("least"))

@@ -6,11 +6,16 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.storage import materialize
 
+ROWS_PER_SALT = 1 << 19
+
 _UNKNOWN_SIZE = 2**63 - 1
 _INPUT_BYTES_PER_FILE = 4 << 20
+# So many hashes can always be broadcast, and no key beyond them holds more than one row in so many.
+_HOTTEST_KEYS = 1 << 16
 
 
 def is_broadcast(table: DataFrame) -> bool:
@@ -60,6 +65,29 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     return rows.join(lookup_side(table), on if isinstance(on, str) else list(on), how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner or left join of ``rows``, any share of which may have one key, with a table of few rows per key.
+
+    Unless the table is known to be small, the keys are counted first. The rows of a hot key, null included, are then
+    dealt out by the task that they come from, and the table's rows for that key go to every share. So the join is
+    balanced whatever the session's adaptive settings are, and a lost task that is run again deals the same way.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    if is_broadcast(table):
+        return rows.join(table, key, how)
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)).alias("_hash")
+    shares = rows.groupBy(hashed).agg(F.ceil(F.count("*") / rows_per_salt).alias("_shares")).where("_shares > 1")
+    hottest = F.broadcast(materialize(shares.orderBy(F.desc("_shares"), "_hash").limit(_HOTTEST_KEYS), "hot-keys"))
+    rows, table = (side.select("*", hashed).join(hottest, "_hash", "left").drop("_hash") for side in (rows, table))
+    count = F.coalesce("_shares", F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id()), count))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.drop("_shares").join(copied.drop("_shares"), [key, "_salt"], how).drop("_salt")
+
+
 def append_pages(*pages: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; repeats stay and absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), pages)

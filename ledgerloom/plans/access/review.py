@@ -17,7 +17,15 @@ from ledgerloom.functions import (
     percent_encode,
     replace_literals,
 )
-from ledgerloom.operators import burst_rows, framed, group_digest_html, join_parts, lookup_join, lookup_side
+from ledgerloom.operators import (
+    burst_rows,
+    framed,
+    group_digest_html,
+    join_parts,
+    lookup_join,
+    lookup_side,
+    salted_join,
+)
 from ledgerloom.plans.access.roster import list_group_admins
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.settings import DEFAULTS, Settings
@@ -48,7 +56,7 @@ def join_managers(employees: DataFrame, how: str = "inner") -> DataFrame:
     """``employee_num``, ``member_name`` and ``manager_name``; by default only for those with a known manager."""
     staff = employees.select("employee_num", "supervisor_num", full_name().alias("member_name"))
     managers = staff.selectExpr("employee_num AS supervisor_num", "member_name AS manager_name")
-    return staff.join(managers, "supervisor_num", how).drop("supervisor_num")
+    return salted_join(staff, managers, "supervisor_num", how).drop("supervisor_num")
 
 
 def join_members(members: DataFrame, employees: DataFrame) -> DataFrame:

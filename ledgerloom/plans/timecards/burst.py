@@ -16,6 +16,7 @@ from ledgerloom.operators import (
     number_rows,
     recipients_without_data,
     rename_columns,
+    salted_join,
 )
 from ledgerloom.plans.publishing import Published
 from ledgerloom.plans.run import BUSINESS_DATE, Run
@@ -63,7 +64,7 @@ def _with_books(leaders: DataFrame) -> DataFrame:
 
 def _detail_lines(cards: DataFrame, leaders: DataFrame) -> DataFrame:
     """The leaders' cards, numbered. They take their book and label along, so that one join is enough."""
-    theirs = cards.withColumn("leader", F.col("leader_l2")).join(leaders, "leader")
+    theirs = salted_join(cards.withColumn("leader", F.col("leader_l2")), leaders, "leader")
     named = rename_columns(theirs, {"employee_name": "full_name", "adj_time_card_date": "adj_time_card_dt"})
     codes = {name: code_as_text(name) for name in DEPARTMENTS}
     typed = named.withColumns({"hours": try_amount("measure_value"), **codes})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import view_url
-from ledgerloom.operators import POSITION, append_pages, number_rows, with_boards
+from ledgerloom.operators import POSITION, append_pages, number_rows, salted_join, with_boards
 from ledgerloom.plans.run import BUSINESS_DATE, Run
 from ledgerloom.plans.timecards.leaders import FILE_ORDER, LIST_NAME, listed_leaders, not_generated
 from ledgerloom.settings import DEFAULTS, Settings
@@ -29,7 +29,7 @@ def page_plan(leaders: DataFrame, teams: DataFrame) -> DataFrame:
         }
     )
     numbered = number_rows(teams.select("leader", "sub_leader", *FILE_ORDER), FILE_ORDER, by=["leader"])
-    team_pages = numbered.join(leaders, "leader").withColumns(
+    team_pages = salted_join(numbered, leaders, "leader").withColumns(
         {
             "page_no": F.expr(f"{POSITION} + least(size(boards), 1)"),
             "dashboard": F.lit(TEAM_DASHBOARD),
