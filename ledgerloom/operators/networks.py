@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of links never
-grows, long chains shorten geometrically, and a hub's neighbours are only ever aggregated and joined,
-never gathered in one task.
+grows, long chains shorten geometrically, and a hub's neighbours are only ever aggregated and joined
+with a salt, never gathered in one task. Components that are finished take no part in later passes.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import in_few_files, lookup_join, lookup_side
+from ledgerloom.operators.joins import append_pages, in_few_files, lookup_side, salted_join
 from ledgerloom.storage import materialize, materialize_observed
 
+RESTING_LINKS = 1 << 20
+
 
 def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("least"))
@@ -20,27 +22,41 @@ def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link to that end's own least neighbour."""
-    joined = lookup_join(links, _least_neighbours(links, "low"), "low", "left")
+    joined = salted_join(links, lookup_side(_least_neighbours(links, "low")), "low", "left")
     return joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its lesser neighbours, to the least of them."""
-    joined = links.join(lookup_side(_least_neighbours(links, "high")), "high")
+    joined = salted_join(links, lookup_side(_least_neighbours(links, "high")), "high")
     return joined.selectExpr("if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved")
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+def _split_finished(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The finished links and the others. A star whose centre no moved link touches is a whole component."""
+    touched = links.where("moved").select(F.explode(F.array("high", "low")).alias("low"), F.lit(True).alias("busy"))
+    marked = salted_join(links.drop("moved"), lookup_side(touched.distinct()), "low", "left")
+    marked = materialize(in_few_files(marked), "links")
+    return marked.where("busy IS NULL"), marked.where("busy")
+
+
+def connected_components(links: DataFrame, left: str, right: str, resting_links: int = RESTING_LINKS) -> DataFrame:
     """``node`` and ``component``, the least node that it is connected with.
 
-    The least node of a component has no row, just like a node without links.
+    The least node of a component has no row, just like a node without links. Finished components are set aside
+    after a pass that leaves over ``resting_links`` links unmoved, which doesn't affect the result.
     """
     ends = links.where(f"{left} != {right}")
     links = ends.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     links = materialize(in_few_files(links.distinct()), "links")
+    finished = []
     while True:
         contracted = _small_star(_large_star(links.select("high", "low")))
         merged = contracted.groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        links, seen = materialize_observed(in_few_files(merged), "links", moved=F.count_if("moved"))
+        links, seen = materialize_observed(in_few_files(merged), "links", moved=F.count_if("moved"), all=F.count("*"))
         if not seen["moved"]:
-            return links.selectExpr("high AS node", "low AS component")
+            return append_pages(*finished, links).selectExpr("high AS node", "low AS component")
+        # Splitting costs a write of its own, which only pays if most links are at rest.
+        if seen["all"] - seen["moved"] > max(seen["moved"], resting_links):
+            stars, links = _split_finished(links)
+            finished.append(stars)

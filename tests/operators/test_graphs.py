@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from ledgerloom import operators as ops
-from tests.support import assert_rows, edit_distance, frame
+from tests.support import assert_rows, edit_distance, frame, settings
 
 
 def tangle(seed, size=150):
@@ -63,8 +63,15 @@ def test_subtree_totals(spark, parents):
     assert_rows(ops.subtree_totals(links, ["size", "weight"]), [(n, sizes[n], weights[n]) for n in parents])
 
 
-@pytest.mark.parametrize("size", [0, 300])
-def test_connected_components(spark, size):
+def test_hierarchies_too_large_to_broadcast(spark):
+    parents = chain(3, None) | chain(2, 101, 100) | dict.fromkeys(range(200, 230), 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        test_chains(spark, parents)
+        test_subtree_totals(spark, parents)
+
+
+@pytest.mark.parametrize("size, resting_links", [(0, 0), (300, 0), (300, 1000)])
+def test_connected_components(spark, size, resting_links):
     chance = random.Random(size)
     nodes = chance.sample(range(1000), size)
     links = list(zip(nodes[:80], nodes[1:80])) + [(nodes[100], node) for node in nodes[100:160]] * 2
@@ -74,7 +81,7 @@ def test_connected_components(spark, size):
         for one, other in filter(lambda link: None not in link, links):
             component[one] = component[other] = min(component[one], component[other])
     expected = [(node, least) for node, least in component.items() if node != least]
-    assert_rows(ops.connected_components(frame(spark, links, "a int, b int"), "a", "b"), expected)
+    assert_rows(ops.connected_components(frame(spark, links, "a int, b int"), "a", "b", resting_links), expected)
 
 
 @pytest.mark.parametrize("crowd", [0, 3, 1000])
