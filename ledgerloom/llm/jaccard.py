@@ -6,7 +6,11 @@ small sets enumerate the two-shingle subsets of their prefix, large sets scan th
 shingles, and the size that divides them is chosen from the cost of either way.
 
 A short list yields its pairs. A long one never does: its sets go to a *cell*, which is compared in tiles of bounded
-size, and a tile returns one row per set. Equal sets take part only once, however many copies there are.
+size, and a tile returns one row per set. Two exact shortcuts spare a large group of copies its pairs:
+
+- Sets of one size that differ only in shingles which nobody else has form a *class*, and take part only once.
+- Sets that are close enough to the majority shingles of a crowded cell form a *clique*. By the triangle inequality
+  they are all linked, so they are counted, and compared only with the sets outside it.
 """
 
 from __future__ import annotations
@@ -59,21 +63,23 @@ def jaccard_groups(
     texts = texts.where("doc IS NOT NULL")
     sets = settle(shingle_sets(texts, shingle_words, similarity), "sets")
 
-    equal = sets.where("digest IS NOT NULL").groupBy("digest")
-    classes = settle(equal.agg(F.min("doc").alias("first"), F.count("*").alias("copies")), "classes")
+    is_linked_inside = _is_similar(F.size("shared").cast("long"), 2 * F.col("size"), similarity)
+    alike = sets.where("digest IS NOT NULL").groupBy("digest", is_linked_inside.alias("linked_inside"))
+    classes = settle(alike.agg(F.min("doc").alias("first"), F.count("*").alias("copies")), "classes")
     distinct = sets.where("digest IS NOT NULL AND size > 1").drop("digest")
     distinct = distinct.join(classes.selectExpr("first AS doc", "copies"), "doc")
     prefixes = settle(_prefixes(distinct, similarity), "prefixes")
     boundary = cheapest_boundary(prefixes) if size_boundary is None else size_boundary
     members = settle(_cell_members(_signatures(prefixes, boundary, similarity), similarity), "members")
-    linked = settle(_compare_cells(members, distinct, similarity, sets_per_block), "linked")
+    cliques = settle(_cliques(members, distinct, similarity, sets_per_block), "cliques")
+    compared = _compare_cells(members, distinct, cliques, similarity, sets_per_block)
+    linked = settle(compared.unionByName(_clique_links(cliques)), "linked")
 
     components = connected_components(linked, "doc", "least").withColumnRenamed("node", "first")
     links = linked.groupBy(F.col("doc").alias("first")).agg(F.sum("links").alias("links"))
     per_class = classes.join(components, "first", "left").join(links, "first", "left")
-    per_class = per_class.selectExpr(
-        "digest", "coalesce(component, first) AS component", "copies - 1 + coalesce(links, 0) AS links"
-    )
+    per_class = per_class.withColumn("links", F.expr("if(linked_inside, copies - 1, 0) + coalesce(links, 0)"))
+    per_class = per_class.where("links > 0").selectExpr("digest", "coalesce(component, first) AS component", "links")
     grouped = lookup_join(sets.select("doc", "digest"), per_class, "digest")
     everyone = texts.select("doc").distinct().join(sets.select("doc", "size"), "doc", "left")
     return everyone.join(grouped, "doc", "left").selectExpr(
@@ -148,23 +154,73 @@ def _is_similar(overlap, sizes, similarity: Fraction):
     return overlap * (similarity.numerator + similarity.denominator) >= sizes * similarity.numerator
 
 
-def _compare_cells(members: DataFrame, sets: DataFrame, similarity: Fraction, sets_per_block: int) -> DataFrame:
-    """Per tile and set that has links in it: their number, and the ``least`` set that they lead to."""
-    cells = members.groupBy("doc").agg(F.collect_list("cell").alias("cells"))
-    loads = members.join(sets.select("doc", "size"), "doc").groupBy("cell")
-    count = F.count("*")
-    blocks = F.least(count, F.ceil(F.greatest(count / sets_per_block, F.sum("size") / _SHINGLES_PER_BLOCK)))
-    large = loads.agg(blocks.alias("blocks")).where("blocks > 1")
+def _cliques(members: DataFrame, sets: DataFrame, similarity: Fraction, sets_per_block: int) -> DataFrame:
+    """``doc``, ``copies`` and ``clique``, such that any two sets of a clique are similar. A set is in one at most."""
+    crowded = members.groupBy("cell").count().where(F.col("count") > sets_per_block)
+    most_crowded = F.max_by("cell", F.struct("count", "cell")).alias("clique")
+    applicants = settle(lookup_join(members, crowded, "cell").groupBy("doc").agg(most_crowded), "applicants")
+    voters = applicants.groupBy("clique").agg(F.count("*").alias("voters"))
+    applicants = sets.join(applicants, "doc")
+
+    # A majority can agree on at most twice as many shingles as an average set has.
+    votes = applicants.select("clique", F.explode("shared").alias("shingle")).groupBy("clique", "shingle").count()
+    agreed = votes.join(voters, "clique").where("2 * count > voters")
+    centres = agreed.groupBy("clique").agg(F.collect_list("shingle").alias("centre"))
+
+    # Two sets are similar if they differ in at most (1 - s) / (1 + s) of their summed sizes, and they differ in no
+    # more shingles than both together differ from the centre.
+    differing = F.col("size") + F.size("centre") - 2 * F.size(F.array_intersect("shared", "centre"))
+    whole, part = similarity.denominator, similarity.numerator
+    is_close = differing * (whole + part) <= F.col("size") * (whole - part)
+    return lookup_join(applicants, centres, "clique").where(is_close).select("doc", "copies", "clique")
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """Per set that has links inside its clique: their number, and the ``least`` set that they lead to."""
+    totals = cliques.groupBy("clique").agg(F.min("doc").alias("least"), F.sum("copies").alias("total"))
+    counted = lookup_join(cliques, totals, "clique").selectExpr("doc", "least", "total - copies AS links")
+    return counted.where("links > 0")
+
 
-    placed = lookup_join(cells.withColumn("cell", F.explode("cells")), large, "cell", "left").fillna(1, "blocks")
+def _cell_layouts(members: DataFrame, sets_per_block: int) -> DataFrame:
+    """How to cut the cells that aren't one plain block: ``inner`` blocks of the ``main`` clique, and ``outer`` ones."""
+
+    def blocks(sets: Column, shingles: Column) -> Column:
+        return F.least(sets, F.ceil(F.greatest(sets / sets_per_block, shingles / _SHINGLES_PER_BLOCK)))
+
+    loads = members.groupBy("cell", "clique").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("sets", "shingles", "clique"))).alias("largest")
+    cells = loads.groupBy("cell").agg(F.sum("sets").alias("sets"), F.sum("shingles").alias("shingles"), largest)
+    sets, shingles = F.zeroifnull("largest.sets"), F.zeroifnull("largest.shingles")
+    return cells.select(
+        "cell",
+        F.col("largest.clique").alias("main"),
+        blocks(sets, shingles).alias("inner"),
+        blocks(F.col("sets") - sets, F.col("shingles") - shingles).alias("outer"),
+    ).where(F.isnotnull("main") | (F.col("outer") > 1))
+
+
+def _compare_cells(
+    members: DataFrame, sets: DataFrame, cliques: DataFrame, similarity: Fraction, sets_per_block: int
+) -> DataFrame:
+    """Per tile and set that has links in it, other than in its clique: their number, and the ``least`` set reached."""
+    members = members.join(cliques.select("doc", "clique"), "doc", "left")
+    layouts = _cell_layouts(members.join(sets.select("doc", "size"), "doc"), sets_per_block)
+    cells = members.groupBy("doc", "clique").agg(F.collect_list("cell").alias("cells"))
+    placed = lookup_join(cells.withColumn("cell", F.explode("cells")), layouts, "cell", "left")
+    placed = placed.fillna({"inner": 0, "outer": 1}).where(F.col("outer") > 0)
+
+    # The outer blocks come first and meet every block. The inner ones meet only those.
+    is_inner, inner, outer, lot = F.col("clique") == F.col("main"), F.col("inner"), F.col("outer"), F.xxhash64("doc")
     placed = placed.select(
         "doc",
         "cell",
-        "blocks",
-        F.pmod(F.xxhash64("doc"), "blocks").alias("block"),
+        "clique",
+        F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
+        F.when(is_inner, outer).otherwise(outer + inner).alias("partners"),
         F.filter("cells", lambda cell: cell < F.col("cell")).alias("earlier_cells"),
     ).join(sets.select("doc", "size", "copies", "shared"), "doc")
-    tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tiled = tiled.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     return tiled.groupBy("cell", "low", "high").applyInArrow(
         lambda tile: _compare_tile(tile, similarity), "doc long, least long, links long"
@@ -175,7 +231,9 @@ def _compare_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     doc, size, copies, block, low, high = columns(tile, "doc", "size", "copies", "block", "low", "high")
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     linked = _is_similar(_overlaps(tile["shared"], left, right), size[left, None] + size[right], similarity)
-    # A pair that meets in several cells counts in the first of them.
+    # A pair counts in its clique if it has one, and otherwise in the first cell in which it meets.
+    clique = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    linked &= (clique[left, None] != clique[right]) | (clique[right] < 0)
     linked &= _overlaps(tile["earlier_cells"], left, right) == 0
     if low[0] == high[0]:
         linked &= left[:, None] < right

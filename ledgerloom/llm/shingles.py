@@ -55,8 +55,9 @@ def shingle_sets(texts: DataFrame, width: int, least_shared: Fraction) -> DataFr
     """One row for each ``doc`` that has words in its binary ``data``.
 
     ``size`` counts its distinct shingles. ``shared`` lists those that other documents have too, rarest first, and
-    ``uses`` about how many have each. Equal sets have equal ``digest``. A document that shares under ``least_shared``
-    of its shingles can't be that similar to any other, so its lists are left empty and its digest null.
+    ``uses`` about how many have each. Sets that agree in ``size`` and ``shared`` look alike to every other set, and
+    have equal ``digest``. A document that shares under ``least_shared`` of its shingles can't be that similar to any
+    other, so its lists are left empty and its digest null.
     """
     census = take_census(texts, lambda batches: _shingles(batches, width))
 
@@ -91,9 +92,8 @@ def shingle_sets(texts: DataFrame, width: int, least_shared: Fraction) -> DataFr
         uses = np.rint(np.exp2(level[listed] / _LEVELS_PER_DOUBLING)).astype(np.int64)
         digests = [None] * len(starts)
         for row in np.flatnonzero(viable):
-            # A set with shingles of its own equals no other.
-            salt = b"" if size[row] == n_shared[row] else doc[starts[row]].tobytes() + b"own"
-            digests[row] = hashlib.blake2b(value[offsets[row] : offsets[row + 1]], digest_size=16, salt=salt).digest()
+            shingles = value[offsets[row] : offsets[row + 1]]
+            digests[row] = hashlib.blake2b(shingles, digest_size=16, salt=size[row].tobytes()).digest()
         return pa.table(
             {
                 "doc": doc[starts],

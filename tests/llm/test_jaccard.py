@@ -1,5 +1,8 @@
+import random
+
 import pytest
 
+from ledgerloom.llm import jaccard
 from ledgerloom.llm.jaccard import cheapest_boundary, jaccard_groups
 from ledgerloom.llm.jobs import near_duplicate_groups
 from tests.llm.corpus import corpus_with_copies, documents, jaccard_by_all_pairs
@@ -16,10 +19,42 @@ def test_every_link_is_found_once_wherever_the_boundary_lies(spark, width, thres
     assert_rows(found, jaccard_by_all_pairs(rows, width, threshold))
 
 
-def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
-    def counting(first, last):
-        return " ".join(f"w{number}" for number in range(first, last))
+def counting(first, last):
+    return " ".join(f"w{number}" for number in range(first, last))
+
+
+def edited_copies(seed, text, edits):
+    """One copy for each number of ``edits``. They draw on two words only, so that copies share some of them."""
+    source, words = random.Random(seed), text.split()
+    changed = ({place: source.choice("xy") for place in source.sample(range(len(words)), count)} for count in edits)
+    return [" ".join(own.get(place, word) for place, word in enumerate(words)) for own in changed]
+
+
+def test_a_tight_group_is_counted_without_comparing_any_pair(spark, monkeypatch):
+    def refuse(tile, similarity):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(jaccard, "_compare_tile", refuse)
+    rows = list(enumerate(edited_copies(0, counting(0, 200), [2] * 3000)))
+    assert_rows(jaccard_groups(documents(spark, rows)), [(doc, 196, 0, 2999) for doc, _ in rows])
 
+
+def test_overlapping_cliques_and_their_fringes_count_every_link_once(spark):
+    texts = [text for at in (0, 14, 500) for text in edited_copies(at, counting(at, at + 150), [0, 1, 1, 2, 3, 5] * 25)]
+    rows = list(zip(random.Random(0).sample(range(-200, 800), len(texts)), texts))
+    assert_rows(jaccard_groups(documents(spark, rows), sets_per_block=24), jaccard_by_all_pairs(rows, 5, "0.8"))
+
+
+def test_texts_that_differ_only_in_words_of_their_own(spark):
+    close = [(doc, f"{counting(0, 18)} a{doc}") for doc in (1, 2, 3)]
+    apart = [(doc, f"{counting(100, 117)} a{doc} b{doc} c{doc}") for doc in (4, 5)]
+    bridged = [(doc, f"{counting(200, 217)} a{doc} b{doc} c{doc}") for doc in (6, 7)] + [(8, counting(200, 217))]
+    expected = [(1, 19, 1, 2), (2, 19, 1, 2), (3, 19, 1, 2), (4, 20, 4, 0), (5, 20, 5, 0)]
+    expected += [(6, 20, 6, 1), (7, 20, 6, 1), (8, 17, 6, 2)]
+    assert_rows(jaccard_groups(documents(spark, close + apart + bridged), 1), expected)
+
+
+def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     rows = [
         (1, counting(0, 12)),
         (2, counting(0, 11)),
