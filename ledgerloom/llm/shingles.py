@@ -14,11 +14,13 @@ from ledgerloom.llm.arrays import find, gathered, mix, offsets_of, ranges, runs,
 from ledgerloom.llm.buckets import RECORDS_PER_BUCKET, KeyCensus, Records, take_census
 from ledgerloom.llm.words import TEXT_BYTES_AT_ONCE, split_words, unspaced
 
-# The bucket tells shingles apart too, so 48 bits of the hash are enough inside it.
+# The bucket tells shingles apart too, so 48 bits of the hash are enough inside it. Negative buckets hold no shingles,
+# but in ``high`` how many each document has, repeats included.
 _OCCURRENCES = Records(high="u4", low="u2", doc="i8")
 # A shared shingle is from here on known by its ``number`` in its ``origin`` bucket, and its uses by their logarithm.
-# A record of level 0 stands for all of a document's own shingles in that bucket, and its ``number`` counts them.
-_COUNTED = Records(doc="i8", origin="i4", number="u4", level="u1")
+# The number travels in halves, of which the upper one compresses to almost nothing. A shingle that only one document
+# has travels no further: records of level 0 add up to the set's size, as its occurrences less its repeats.
+_COUNTED = Records(doc="i8", origin="i4", upper="i2", lower="u2", level="u1")
 _LEVELS_PER_DOUBLING = 6
 _SET_SCHEMA = "doc long, size long, digest binary, shared array<long>, uses array<long>"
 
@@ -65,17 +67,25 @@ def shingle_sets(texts: DataFrame, width: int, least_shared: Fraction) -> DataFr
         for shingle, doc in gathered(_shingles(batches, width), RECORDS_PER_BUCKET):
             bucket = census.bucket(shingle, doc)
             yield from _OCCURRENCES.pack(bucket, shingle >> 32, shingle >> 16, doc).to_batches()
+            starts, counts = runs(doc)
+            tally = ~(mix(doc[starts]) % census.buckets).astype(np.int64)
+            yield from _OCCURRENCES.pack(tally, counts, np.zeros_like(counts), doc[starts]).to_batches()
 
     def count_uses(bucket: pa.Table) -> pa.Table:
         high, low, doc = _OCCURRENCES.unpack(bucket)
-        level, number = _rate_occurrences(high.astype(np.uint64) << 16 | low, doc, census)
-        owners, own = np.unique(doc[level == 0], return_counts=True)
-        doc, number = np.r_[doc[level > 0], owners], np.r_[number[level > 0], own]
-        origin, level = np.full(len(doc), bucket["bucket"][0].as_py()), np.r_[level[level > 0], np.zeros_like(own)]
-        return _COUNTED.pack(mix(doc) % census.buckets, doc, origin, number, level)
+        origin = bucket["bucket"][0].as_py()
+        if origin < 0:
+            number, level = high, np.zeros_like(low)
+        else:
+            level, number = _rate_occurrences(high.astype(np.uint64) << 16 | low, doc, census)
+            repeaters, repeats = np.unique(doc[level < 0], return_counts=True)
+            doc, number = np.r_[doc[level > 0], repeaters], np.r_[number[level > 0], -repeats]
+            level = np.r_[level[level > 0], np.zeros_like(repeats)]
+        return _COUNTED.pack(mix(doc) % census.buckets, doc, np.full(len(doc), origin), number >> 16, number, level)
 
     def gather_sets(bucket: pa.Table) -> pa.Table:
-        doc, origin, number, level = _COUNTED.unpack(bucket)
+        doc, origin, upper, lower, level = _COUNTED.unpack(bucket)
+        number = upper.astype(np.int32) << 16 | lower
         value = np.where(number < len(census.keys), 0, origin).astype(np.int64) << 32 | number
         order = np.lexsort((value, level, doc))
         doc, value, number, level = doc[order], value[order], number[order], level[order]
@@ -85,7 +95,7 @@ def shingle_sets(texts: DataFrame, width: int, least_shared: Fraction) -> DataFr
 
         starts, counts = runs(doc)
         n_shared = np.add.reduceat(shared, starts, dtype=np.int64)
-        size = n_shared + np.add.reduceat(number * (level == 0), starts, dtype=np.int64)
+        size = n_shared + np.add.reduceat(np.where(level == 0, number, -1), starts, dtype=np.int64)
         viable = n_shared * least_shared.denominator >= size * least_shared.numerator
         listed = shared & np.repeat(viable, counts)
         value, offsets = value[listed], offsets_of(n_shared * viable)

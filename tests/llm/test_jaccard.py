@@ -71,9 +71,12 @@ def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
         (None, "two"),
         (12, counting(100, 60_100)),
         (13, counting(1100, 60_100)),
+        (14, "again and " * 70_000),
+        (14, "again and again once more"),
     ]
     expected = [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0), (4, 0, 4, 0), (5, 0, 5, 0), (6, 0, 6, 0), (7, 1, 7, 1)]
     expected += [(8, 1, 7, 1), (9, 1, 9, 0), (10, 1, 10, 0), (11, 1, 11, 0), (12, 59_998, 12, 1), (13, 58_998, 12, 1)]
+    expected += [(14, 4, 14, 0)]
     assert_rows(jaccard_groups(documents(spark, rows), 3, 0.9), expected)
 
 
