@@ -8,6 +8,7 @@ bucket's size doesn't. Keys that are frequent enough to overfill one are found b
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,35 @@ _FREQUENT_FROM = 32
 # Of those keys, the most frequent are spread. No other can hold more than about one record in 20,000.
 _MOST_FREQUENT_KEYS = 1 << 16
 
+# The type of 64-bit ids that mostly lie close to the one before.
+IDS = "ids"
+
+
+def _pack_ids(ids: np.ndarray) -> bytes:
+    """The count, and the steps from id to id with their bytes arranged by significance, compressed."""
+    planes = np.diff(ids, prepend=0).view(np.uint8).reshape(-1, 8).T
+    return len(ids).to_bytes(4) + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def _unpack_ids(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed[4:], 8 * int.from_bytes(packed[:4]), "zstd"), np.uint8)
+    return planes.reshape(8, -1).T.ravel().view(np.int64).cumsum()
+
+
+def _pack_field(values: np.ndarray, kind: str, order: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    if kind == IDS:
+        return pa.array([_pack_ids(values[order[start:end]]) for start, end in pairwise(offsets)], pa.binary())
+    return binary_array(values.astype(kind, copy=False)[order], offsets)
+
+
+def _unpack_field(packed: pa.ChunkedArray, kind: str) -> np.ndarray:
+    if kind == IDS:
+        return np.concatenate([np.zeros(0, np.int64), *map(_unpack_ids, packed.to_pylist())])
+    return np.require(flat_bytes(packed)[0].view(kind), requirements=["ALIGNED"])
+
 
 class Records:
-    """The layout of packed records: field names with their NumPy types."""
+    """The layout of packed records: field names with their NumPy types, or :data:`IDS`."""
 
     def __init__(self, **fields: str):
         self._fields = fields
@@ -40,7 +67,7 @@ class Records:
         starts, _ = runs(bucket[order])
         offsets = np.r_[starts, len(order)]
         packed = {
-            name: binary_array(column.astype(kind, copy=False)[order], offsets)
+            name: _pack_field(column, kind, order, offsets)
             for (name, kind), column in zip(self._fields.items(), values, strict=True)
         }
         return pa.table({"bucket": bucket[order[starts]].astype(np.int64), **packed})
@@ -48,8 +75,7 @@ class Records:
     def unpack(self, rows: pa.Table) -> list[np.ndarray]:
         """One array per field."""
         release_memory()
-        views = (flat_bytes(rows[name])[0].view(kind) for name, kind in self._fields.items())
-        return [np.require(view, requirements=["ALIGNED"]) for view in views]
+        return [_unpack_field(rows[name], kind) for name, kind in self._fields.items()]
 
 
 class KeyCensus(NamedTuple):

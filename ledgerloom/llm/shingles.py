@@ -11,16 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.arrays import find, gathered, mix, offsets_of, ranges, runs, small_batches
-from ledgerloom.llm.buckets import RECORDS_PER_BUCKET, KeyCensus, Records, take_census
+from ledgerloom.llm.buckets import IDS, RECORDS_PER_BUCKET, KeyCensus, Records, take_census
 from ledgerloom.llm.words import TEXT_BYTES_AT_ONCE, split_words, unspaced
 
 # The bucket tells shingles apart too, so 48 bits of the hash are enough inside it. Negative buckets hold no shingles,
 # but in ``high`` how many each document has, repeats included.
-_OCCURRENCES = Records(high="u4", low="u2", doc="i8")
+_OCCURRENCES = Records(high="u4", low="u2", doc=IDS)
 # A shared shingle is from here on known by its ``number`` in its ``origin`` bucket, and its uses by their logarithm.
 # The number travels in halves, of which the upper one compresses to almost nothing. A shingle that only one document
 # has travels no further: records of level 0 add up to the set's size, as its occurrences less its repeats.
-_COUNTED = Records(doc="i8", origin="i4", upper="i2", lower="u2", level="u1")
+_COUNTED = Records(doc=IDS, origin="i4", upper="i2", lower="u2", level="u1")
 _LEVELS_PER_DOUBLING = 6
 _SET_SCHEMA = "doc long, size long, digest binary, shared array<long>, uses array<long>"
 
