@@ -1,6 +1,6 @@
 """Extracting the main text of web pages by wrapper induction.
 
-Pages of one host come from the same templates. Their trees are aligned one by one with a growing *wrapper*, by
+Pages of one host come from the same templates. Their *layouts*, the trees without text, are merged into a *wrapper* by
 simple tree matching (Yang, 1991), and what doesn't match joins it as an optional part (Zhai and Liu, 2005). A slot
 of the wrapper whose text keeps recurring is template. The region where the varying text gathers is the content.
 Markup that declares itself as a menu, advert or the like is never content, although its text varies too.
@@ -8,27 +8,35 @@ Markup that declares itself as a menu, advert or the like is never content, alth
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.llm.dom import LAYOUT, TEXT, Node, parse_page
-from ledgerloom.llm.frames import utf8_bytes
+from ledgerloom.llm.frames import settle, utf8_bytes
 from ledgerloom.llm.url_lists import url_host
 from ledgerloom.operators.joins import lookup_join
 
 PAGES_PER_WRAPPER = 64
 
 _BYTES_PER_WRAPPER = 16 << 20
+_BITS_PER_MERGE = 4  # the wrappers of up to 2 ** 4 groups meet in a group of the next level
+_ROWS_AT_ONCE = 64
 _LARGEST_TABLE = 10_000  # of the matching's dynamic programme; wider siblings are paired in order
 _CONSTANT_WEIGHT = 0.05  # of template text, so that copies of one page still have a main region
 _LINE_PAGES, _LINE_SHARE = 8, 0.9  # on how many and which share of pages a line in a varying slot is template
 _MENU_LINK_SHARE = 0.8
+_OUTLINE = """layout string, shape string, content long,
+    nodes array<struct<size: long, value: long, lines: array<struct<line: long, length: int>>>>"""
 
 
 def extract_main_text(
@@ -40,30 +48,164 @@ def extract_main_text(
 ) -> DataFrame:
     """Every page once: its id and URL, ``text`` with one line per block of the article, and ``n_chars``.
 
-    A large host is dealt into groups of about ``pages_per_wrapper`` pages, each of which induces its own wrapper from
-    all of its pages. Copies of a page count once in that, so they don't turn their article into template. A host's
-    only page is judged by its markup alone, and so is a page without a host. Null, empty and textless HTML give an
-    empty text, broken markup is read as far as it goes, and no page is too long. Repeated rows and null ids stay.
+    Each host has one wrapper, and what is template is counted over all of its pages. ``pages_per_wrapper`` says about
+    how many pages of different layouts are aligned in one group before the groups' wrappers are merged; it divides
+    the work and has no bearing on the texts. Copies of a page count once, so they don't turn their article into
+    template. A host's only page is judged by its markup alone, and so is a page without a host. Null, empty and
+    textless HTML give an empty text, broken markup is read as far as it goes, and no page is too long. Repeated rows
+    and null ids stay.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), utf8_bytes(html_col).alias("html"))
     rows = rows.withColumn("host", F.coalesce(url_host("url"), F.lit("")))
-    needed = F.greatest(F.count("*") / pages_per_wrapper, F.sum(F.length("html")) / _BYTES_PER_WRAPPER)
-    large = rows.groupBy("host").agg(F.ceil(needed).alias("groups")).where("groups > 1")
-    group = F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1)))
-    dealt = lookup_join(rows, large, "host", "left").withColumn("group", group)
-
-    def extract(table: pa.Table) -> pa.Table:
-        sources = [source.decode("utf-8", "replace") for source in table["html"].to_pylist()]
-        sites = [sources] if table["host"][0].as_py() else [[source] for source in sources]
-        texts = pa.array([text for site in sites for text in main_texts(site)], pa.string())
-        return table.select(["id", "url"]).append_column("text", texts)
-
-    schema = StructType([rows.schema["id"], rows.schema["url"]]).add("text", "string")
-    return dealt.groupBy("host", "group").applyInArrow(extract, schema).select(
+    hosted = rows.where("host != ''").select("host", "html")
+    outlines = settle(_map_rows(hosted, _outline, ["html"], _OUTLINE), "outlines")
+    wrappers, places = _host_wrappers(outlines, pages_per_wrapper)
+    judged = places.join(_judge_slots(outlines, wrappers, places), ["host", "slot"])
+    verdict = F.struct("place", "weight", "constant", "constant_lines")
+    verdicts = judged.groupBy("host", "layout").agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
+
+    # Parsing the pages again spares storing their text.
+    parsed = _map_rows(rows, _packed_page, ["html"], "layout string, shape string, leaves string")
+    parsed = lookup_join(parsed, verdicts, ["host", "layout"], "left").drop("host", "layout")
+    return _map_rows(parsed, _judged_text, ["shape", "leaves", "verdicts"], "text string").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars")
     )
 
 
+def _map_rows(df: DataFrame, function: Callable[..., tuple], inputs: list[str], outputs: str) -> DataFrame:
+    """Replace the columns ``inputs`` by those that ``function`` makes of them, whose schema is ``outputs``."""
+    kept, added = df.drop(*inputs).schema, StructType.fromDDL(outputs)
+    types = to_arrow_schema(added).types
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                part = batch.slice(start, _ROWS_AT_ONCE)
+                results = map(function, *(part[name].to_pylist() for name in inputs))
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*results), types)]
+                yield pa.record_batch(part.select(kept.names).columns + columns, names=kept.names + added.names)
+
+    return df.mapInArrow(apply, StructType(kept.fields + added.fields))
+
+
+def _host_wrappers(outlines: DataFrame, layouts_per_group: int) -> tuple[DataFrame, DataFrame]:
+    """The ``shape`` of each host's wrapper, and the ``slot`` in it for each ``place`` of each of the host's layouts.
+
+    Places and slots are numbered in page order. A group holds the layouts whose digests begin with the same bits,
+    and each level heeds fewer of them, until one wrapper is left.
+    """
+
+    def merge(table: pa.Table) -> pa.Table:
+        shapes = dict(zip(table["wrapper"].to_pylist(), table["shape"].to_pylist()))
+        (wrapper, placed), first = _merge_shapes(shapes), min(shapes)
+        numbers = {slot: number for number, slot in enumerate(wrapper.walk())}
+        made = {
+            "merged": pa.array([first] * len(shapes)),
+            "slots": pa.array([[numbers[slot] for slot in placed[key]] for key in shapes], pa.list_(pa.int32())),
+            "shape": pa.array([_shape(wrapper) if key == first else None for key in shapes], pa.string()),
+        }
+        return pa.table({name: table[name] for name in ("host", "bits", "wrapper")} | made)
+
+    layouts = settle(outlines.select("host", F.col("layout").alias("wrapper"), "shape").distinct(), "layouts")
+    needed = F.greatest(F.count("*") / layouts_per_group, F.sum(F.length("shape")) / _BYTES_PER_WRAPPER)
+    large = layouts.groupBy("host").agg(F.ceil(F.log2(needed)).cast("int").alias("bits")).where("bits > 0")
+    most_bits = large.agg(F.max("bits")).first()[0] or 0
+    wrappers, places = lookup_join(layouts, large, "host", "left").fillna({"bits": 0}), None
+    group = F.expr("shiftright(cast(conv(left(wrapper, 15), 16, 10) AS long), 60 - bits)")
+    schema = "host string, bits int, wrapper string, merged string, slots array<int>, shape string"
+    for _ in range(0, most_bits + _BITS_PER_MERGE, _BITS_PER_MERGE):
+        level = wrappers.withColumn("group", group).groupBy("host", "group").applyInArrow(merge, schema)
+        level = settle(level, "wrappers")
+        moves = level.select("host", "wrapper", "merged", F.posexplode("slots").alias("before", "slot"))
+        if places is None:
+            places = moves.withColumnsRenamed({"wrapper": "layout", "before": "place"})
+        else:
+            places = places.withColumnsRenamed({"merged": "wrapper", "slot": "before"})
+            places = places.join(moves, ["host", "wrapper", "before"]).drop("wrapper", "before")
+        fewer_bits = F.greatest(F.col("bits") - _BITS_PER_MERGE, F.lit(0)).alias("bits")
+        wrappers = level.where("wrapper = merged").select("host", "wrapper", "shape", fewer_bits)
+    return wrappers.select("host", "shape"), settle(places.drop("merged"), "places")
+
+
+def _judge_slots(outlines: DataFrame, wrappers: DataFrame, places: DataFrame) -> DataFrame:
+    """What :meth:`Slot.judge` decides for each slot, by aggregations that never gather a host's pages in one task."""
+    slot = ["host", "slot"]
+    nodes = outlines.select("host", "layout", "content", F.posexplode("nodes").alias("place", "node"))
+    held = nodes.join(places, ["host", "layout", "place"]).groupBy(*slot, "content").agg(F.max("node").alias("node"))
+    values = held.groupBy(*slot, F.col("node.value").alias("value")).agg(
+        F.count("*").alias("pages"), F.sum("node.size").alias("size"), F.first("node.lines").alias("lines")
+    )
+    values = settle(values, "slot-values")
+    repeated = F.sum(F.when(F.col("value").isNotNull() & (F.col("pages") > 1), F.col("pages")).otherwise(0))
+    totals = values.groupBy(*slot).agg(
+        (2 * repeated > F.sum("pages")).alias("constant"),
+        F.sum("pages").alias("pages"),
+        F.sum("size").alias("size"),
+        F.count("value").alias("n_values"),
+    )
+    totals = settle(totals, "slot-totals")
+
+    lines = values.select(*slot, F.inline("lines")).groupBy(*slot, "line", "length").count()
+    lines = lines.where(F.col("count") >= _LINE_PAGES).join(totals, slot)
+    recurring = (
+        lines.where(F.col("count") >= _LINE_SHARE * F.col("n_values"))
+        .groupBy(*slot, "size", "pages")
+        .agg(F.collect_list("line").alias("constant_lines"), F.sum("length").alias("recurring_size"))
+        .where("4 * recurring_size < size / pages")
+        .select(*slot, "constant_lines")
+    )
+
+    paths = _map_rows(wrappers, _slot_paths, ["shape"], "paths array<array<int>>")
+    paths = paths.select("host", F.posexplode("paths").alias("slot", "path"))
+    below = totals.join(paths, slot).select("host", F.explode("path").alias("slot"), "constant", "size")
+    varying, constant = (F.expr(f"coalesce(sum(size) FILTER (WHERE {kind}), 0)") for kind in ("!constant", "constant"))
+    amounts = below.groupBy(*slot).agg((varying + _CONSTANT_WEIGHT * constant).alias("amount"))
+    judged = totals.join(amounts, slot).join(recurring, slot, "left")
+    return settle(judged.selectExpr(*slot, "amount / pages AS weight", "constant", "constant_lines"), "slots")
+
+
+def _outline(source: bytes) -> tuple:
+    """What the counts need of a page, with hashes in place of its text."""
+
+    def summary(leaf: Node) -> tuple:
+        return *_size_and_value(leaf), [(_hash([line]), len(line)) for line in dict.fromkeys(leaf.lines)]
+
+    tree = _without_furniture(parse_page(source.decode("utf-8", "replace")))
+    shape = _shape(tree)
+    return _digest(shape), shape, _content(tree), [summary(node) if node.lines else None for node in tree.walk()]
+
+
+def _packed_page(source: bytes) -> tuple[str, str, str]:
+    """A page's layout, as its digest and its shape, and what its leaves hold."""
+    tree = _without_furniture(parse_page(source.decode("utf-8", "replace")))
+    shape, leaves = _shape(tree), [(node.lines, node.headlines, node.link_size) for node in tree.walk() if node.lines]
+    return _digest(shape), shape, json.dumps(leaves, ensure_ascii=False)
+
+
+def _judged_text(shape: str, leaves: str, verdicts: list[dict] | None) -> tuple[str]:
+    """The main text of a packed page. Without verdicts on its nodes, it is judged alone."""
+    nodes = _unfold(shape, Node)
+    for leaf, held in zip((node for node in nodes if node.tag == TEXT), json.loads(leaves), strict=True):
+        leaf.lines, leaf.headlines, leaf.link_size = held
+    if verdicts is None:
+        return (_tree_texts(nodes[:1])[0],)
+    slots = {}
+    for node, verdict in zip(nodes, verdicts, strict=True):
+        slots[node] = Slot(node.tag, node.name, constant=verdict["constant"], weight=verdict["weight"])
+        if hashes := set(verdict["constant_lines"] or ()):
+            slots[node].constant_lines = frozenset(line for line in node.lines if _hash([line]) in hashes)
+    return ("\n".join(_article_lines(nodes[0], slots)),)
+
+
+def _slot_paths(shape: str) -> tuple[list[list[int]]]:
+    """For each slot of a wrapper, the numbers of the slots from the root down to it."""
+    above, paths = {}, []
+    for number, slot in enumerate(_unfold(shape, Slot)):
+        paths.append([*above.pop(slot, ()), number])
+        above |= dict.fromkeys(slot.children, paths[-1])
+    return (paths,)
+
+
 @dataclass(eq=False)
 class Slot:
     """A node of the wrapper, with what the pages hold there."""
@@ -71,41 +213,82 @@ class Slot:
     tag: str
     name: str
     children: list[Slot] = field(default_factory=list)
-    pages: int = 0
-    leaves: list[Node] = field(default_factory=list)
+    held: dict[int, Node] = field(default_factory=dict)  # by the content of its page, so that copies count once
     constant: bool = False
     constant_lines: frozenset[str] = frozenset()
     weight: float = 0.0  # the varying text at and below it, on an average page
 
-    def judge(self) -> None:
-        """Decide what is template at and below this slot."""
+    walk = Node.walk
+
+    def judge(self) -> Counter[bool]:
+        """Decide what is template at and below this slot. Returns how much text there is, by whether it is constant."""
+        sizes, pages = Counter(), len(self.held)
         for child in self.children:
-            child.judge()
-        self.weight = sum(child.weight * child.pages for child in self.children) / self.pages
-        if self.leaves:
-            values = Counter(tuple(leaf.lines) for leaf in self.leaves)
-            self.constant = 2 * sum(count for count in values.values() if count > 1) > self.pages
-            size = sum(_size(leaf) - leaf.link_size for leaf in self.leaves) / self.pages
-            self.weight = size * (_CONSTANT_WEIGHT if self.constant else 1)
+            sizes.update(child.judge())
+        if self.tag == TEXT:
+            values = Counter(tuple(leaf.lines) for leaf in self.held.values())
+            self.constant = 2 * sum(count for count in values.values() if count > 1) > pages
+            sizes[self.constant] = size = sum(_size(leaf) - leaf.link_size for leaf in self.held.values())
             lines = Counter(line for value in values for line in set(value))
             recurring = {line for line, count in lines.items() if count >= max(_LINE_PAGES, _LINE_SHARE * len(values))}
             # Where much of the text recurs, the pages are versions of one article.
-            if 4 * sum(map(len, recurring)) < size:
+            if 4 * sum(map(len, recurring)) < size / pages:
                 self.constant_lines = frozenset(recurring)
+        self.weight = (sizes[False] + _CONSTANT_WEIGHT * sizes[True]) / pages
+        return sizes
 
 
 def main_texts(sources: list[str]) -> list[str]:
     """The main text of each of some pages of one host. Their order doesn't matter."""
-    trees = {source: _without_furniture(parse_page(source)) for source in sorted(set(sources))}
-    wrapper, slots, distinct = Slot("html", ""), {}, {}
-    for source, tree in trees.items():
-        content = tuple(line for node in tree.walk() for line in node.lines)
-        trees[source] = distinct.setdefault(content, tree)
-    for tree in distinct.values():
-        _absorb(wrapper, tree, match_trees(wrapper, tree)[1], slots)
+    trees = {source: _without_furniture(parse_page(source)) for source in set(sources)}
+    texts = dict(zip(trees, _tree_texts(list(trees.values())))) if trees else {}
+    return [texts[source] for source in sources]
+
+
+def _tree_texts(trees: list[Node]) -> list[str]:
+    shapes, slots = [_shape(tree) for tree in trees], {}
+    wrapper, placed = _merge_shapes({_digest(shape): shape for shape in shapes})
+    for tree, shape in zip(trees, shapes):
+        content = _content(tree)
+        for node, slot in zip(tree.walk(), placed[_digest(shape)]):
+            slots[node] = slot
+            if slot.held.setdefault(content, node) is not node and node.lines:
+                slot.held[content] = max(slot.held[content], node, key=_size_and_value)
     wrapper.judge()
-    texts = {tree: "\n".join(_article_lines(tree, slots)) for tree in distinct.values()}
-    return [texts[trees[source]] for source in sources]
+    return ["\n".join(_article_lines(tree, slots)) for tree in trees]
+
+
+def _shape(tree: Slot | Node) -> str:
+    """A tree without its text: the label and the number of children of each node, in page order."""
+    return json.dumps([(node.tag, node.name, len(node.children)) for node in tree.walk()], separators=(",", ":"))
+
+
+def _unfold(shape: str, kind: type[Slot] | type[Node]) -> list:
+    """The nodes of a new tree of this shape, in page order."""
+    nodes, parents = [], []
+    for tag, name, children in json.loads(shape):
+        nodes.append(kind(tag, name))
+        if parents:
+            parents.pop().children.append(nodes[-1])
+        parents += nodes[-1:] * children
+    return nodes
+
+
+def _digest(shape: str) -> str:
+    return blake2b(shape.encode(), digest_size=16).hexdigest()
+
+
+def _hash(lines: Iterable[str]) -> int:
+    text = "\n".join(lines).encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(text, digest_size=8).digest(), signed=True)
+
+
+def _content(tree: Node) -> int:
+    return _hash(line for node in tree.walk() for line in node.lines)
+
+
+def _size_and_value(leaf: Node) -> tuple[int, int]:
+    return _size(leaf) - leaf.link_size, _hash(leaf.lines)
 
 
 def _size(node: Node) -> int:
@@ -185,22 +368,42 @@ def _pair_in_order(ours: list, theirs: list[Node]) -> Iterator[tuple[int, int]]:
             yield last, right
 
 
-def _absorb(slot: Slot, node: Node, pairs: list, slots: dict[Node, Slot]) -> None:
-    """Record ``node`` in its slot. A child without a partner gets a new slot beside its siblings' slots."""
-    slots[node] = slot
-    slot.pages += 1
-    if node.lines:
-        slot.leaves.append(node)
+def _merge_shapes(shapes: dict[str, str]) -> tuple[Slot, dict[str, list[Slot]]]:
+    """One wrapper for shapes that are given by digest, and the slots of each shape's nodes in it.
+
+    Those whose digests begin most alike are merged first. So the wrapper is the same whether it is made at once, or
+    from the wrappers of groups that each hold all digests with one beginning.
+    """
+    placed, moved = {key: _unfold(shape, Slot) for key, shape in shapes.items()}, {}
+
+    def merge(keys: list[str]) -> Slot:
+        if len(keys) == 1:
+            return placed[keys[0]][0]
+        bit = (int(keys[0], 16) ^ int(keys[-1], 16)).bit_length() - 1
+        cut = bisect_left(keys, 1, key=lambda key: int(key, 16) >> bit & 1)
+        one, other = merge(keys[:cut]), merge(keys[cut:])
+        _absorb(one, other, match_trees(one, other)[1], moved)
+        return one
+
+    wrapper = merge(sorted(shapes))
+    for slot in reversed(moved):
+        moved[slot] = moved.get(moved[slot], moved[slot])
+    return wrapper, {key: [moved.get(slot, slot) for slot in slots] for key, slots in placed.items()}
+
+
+def _absorb(slot: Slot, other: Slot, pairs: list, moved: dict[Slot, Slot]) -> None:
+    """Merge ``other`` into ``slot``. A child without a partner stays a slot of its own beside its siblings' slots."""
+    moved[other] = slot
     partners = {right: (left, below) for left, right, below in pairs}
     merged, passed = [], 0
-    for right, child in enumerate(node.children):
+    for right, child in enumerate(other.children):
         left, below = partners.get(right, (None, []))
         if left is None:
-            merged.append(Slot(child.tag, child.name))
+            merged.append(child)
         else:
             merged += slot.children[passed : left + 1]
             passed = left + 1
-        _absorb(merged[-1], child, below, slots)
+            _absorb(merged[-1], child, below, moved)
     slot.children = merged + slot.children[passed:]
 
 

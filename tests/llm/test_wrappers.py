@@ -70,6 +70,38 @@ def test_a_large_host_and_odd_rows(spark):
     assert_rows(found, [(page, url, text, len(text)) for page, url, _, text in cases])
 
 
+@pytest.mark.parametrize("pages_per_wrapper", [1, 64, 1000])
+def test_a_rare_layout_of_a_large_host_keeps_its_template(spark, pages_per_wrapper):
+    common = [(f"<article><h1>Title {page}</h1><p>Story {page}", f"Title {page}\nStory {page}") for page in range(600)]
+    made = [*common, *map(unmarked_page, range(9))]
+    cases = [(number, f"https://hot.example/{number}", *page) for number, page in enumerate(made)]
+    pages = documents(spark, [case[:3] for case in cases], PAGES)
+    found = extract_main_text(pages, pages_per_wrapper=pages_per_wrapper)
+    assert_rows(found, [(page, url, text, len(text)) for page, url, _, text in cases])
+
+
+@pytest.mark.parametrize("pages_per_wrapper", [2, 64])
+def test_hosts_of_many_layouts_are_judged_as_a_whole(spark, many_tasks, pages_per_wrapper):
+    source = random.Random(5)
+
+    def block(depth):
+        """Made-up markup, with so few labels that it can be aligned in many ways."""
+        if not depth or source.random() < 0.3:
+            own = " ".join(made_up_words(source, source.randint(1, 30)))
+            return source.choice(["<div>A notice</div>", "<div><a href=/>Home</a></div>", f"<div>{own}<p>Bye</div>"])
+        inner = "".join(block(depth - 1) for _ in range(source.randint(0, 3)))
+        return f"<div class='{source.choice(['', '', 'a'])}'>{inner}</div>"
+
+    cases = []
+    for host in ("one.example", "two.example"):
+        pages = [block(3) + block(2) for _ in range(120)]
+        pages += [f"<div>{page}</div>" for page in pages[:10]] + [page.replace("href", "name") for page in pages[:10]]
+        cases += [(number, f"https://{host}/", *page) for number, page in enumerate(zip(pages, main_texts(pages)))]
+    pages = documents(spark, [case[:3] for case in cases], PAGES)
+    found = extract_main_text(pages, pages_per_wrapper=pages_per_wrapper)
+    assert_rows(found, [(page, url, text, len(text)) for page, url, _, text in cases])
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(documents(spark, [], PAGES)).collect() == []
 
