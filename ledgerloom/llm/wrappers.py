@@ -13,8 +13,10 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,8 @@ PAGES_PER_WRAPPER = 64
 _BYTES_PER_WRAPPER = 16 << 20
 _BITS_PER_MERGE = 4  # the wrappers of up to 2 ** 4 groups meet in a group of the next level
 _ROWS_AT_ONCE = 64
-_LARGEST_TABLE = 10_000  # of the matching's dynamic programme; wider siblings are paired in order
+_LARGEST_TABLE = 10_000  # of the matching's dynamic programme; of a larger one, only single rows are held
+_CACHED_SIZES = 1 << 24  # of matches between wide siblings; any more are computed again when needed
 _CONSTANT_WEIGHT = 0.05  # of template text, so that copies of one page still have a main region
 _LINE_PAGES, _LINE_SHARE = 8, 0.9  # on how many and which share of pages a line in a varying slot is template
 _MENU_LINK_SHARE = 0.8
@@ -331,9 +334,7 @@ def match_trees(slot: Slot | Node, node: Node) -> tuple[int, list]:
         return 0, []
     ours, theirs = slot.children, node.children
     if len(ours) * len(theirs) > _LARGEST_TABLE:
-        places = _pair_in_order(ours, theirs)
-        matches = {(left, right): match_trees(ours[left], theirs[right]) for left, right in places}
-        return 1 + sum(size for size, _ in matches.values()), [(*at, below) for at, (_, below) in matches.items()]
+        return _match_wide(ours, theirs)
 
     matches = [[match_trees(one, other) for other in theirs] for one in ours]
     best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
@@ -354,18 +355,60 @@ def match_trees(slot: Slot | Node, node: Node) -> tuple[int, list]:
     return 1 + best[0][0], pairs
 
 
-def _pair_in_order(ours: list, theirs: list[Node]) -> Iterator[tuple[int, int]]:
-    """Pair each node with the next free sibling of the same label, in linear time."""
-    free, last = defaultdict(list), -1
-    for left in reversed(range(len(ours))):
-        free[ours[left].tag, ours[left].name].append(left)
-    for right, node in enumerate(theirs):
-        places = free[node.tag, node.name]
-        while places and places[-1] <= last:
-            places.pop()
-        if places:
-            last = places.pop()
-            yield last, right
+def _match_wide(ours: list, theirs: list) -> tuple[int, list]:
+    """:func:`match_trees` for two nodes with these children, as exact but in linear memory (Hirschberg, 1975)."""
+    our_places, our_kinds, our_samples = _pairable(ours, theirs)
+    their_places, their_kinds, their_samples = _pairable(theirs, ours)
+    counts = {node: sum(1 for _ in node.walk()) for node in our_samples + their_samples}
+    labelled = defaultdict(list)
+    for kind, node in enumerate(their_samples):
+        labelled[node.tag, node.name].append(kind)
+    remembered = lru_cache(len(our_places) + len(their_places))(match_trees)
+
+    def match(our_kind: int, their_kind: int) -> tuple[int, list]:
+        one, other = our_samples[our_kind], their_samples[their_kind]
+        # Matching a pair both to weigh it and to report it would double the work at each level of wide lists.
+        return (remembered if counts[one] * counts[other] > _LARGEST_TABLE else match_trees)(one, other)
+
+    @lru_cache(_CACHED_SIZES // (len(their_samples) + 1))
+    def sizes(our_kind: int) -> np.ndarray:
+        found, node = np.zeros(len(their_samples), np.int32), our_samples[our_kind]
+        for kind in labelled[node.tag, node.name]:
+            found[kind] = match(our_kind, kind)[0]
+        return found
+
+    def last_row(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        best = np.zeros(len(columns) + 1, np.int32)
+        for kind in rows.tolist():
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + sizes(kind)[columns]))
+        return best
+
+    total, pairs, waiting = 1, [], [(0, len(our_kinds), 0, len(their_kinds))]
+    while waiting:
+        top, bottom, start, end = waiting.pop()
+        if start == end:
+            continue
+        columns, middle = their_kinds[start:end], (top + bottom + 1) // 2
+        upper = last_row(our_kinds[top:middle], columns)
+        if middle < bottom:
+            both = upper + last_row(our_kinds[middle:bottom][::-1], columns[::-1])[::-1]
+            # Of equally good cuts, the one that pairs siblings earliest.
+            cut = start + int(np.where(both == both.max(), upper, -1).argmax())
+            waiting += [(middle, bottom, cut, end), (top, middle, start, cut)]
+        elif upper[-1]:
+            column = start + int(upper.argmax()) - 1
+            size, below = match(our_kinds[top], their_kinds[column])
+            total += size
+            pairs.append((our_places[top], their_places[column], below))
+    return total, pairs
+
+
+def _pairable(nodes: list, others: list) -> tuple[list[int], np.ndarray, list]:
+    """The places of the nodes whose label ``others`` have too, the number of each one's shape, and a node per shape."""
+    labels = {(other.tag, other.name) for other in others}
+    places, samples = [place for place, node in enumerate(nodes) if (node.tag, node.name) in labels], {}
+    kinds = [samples.setdefault(_shape(nodes[place]), (len(samples), nodes[place]))[0] for place in places]
+    return places, np.array(kinds, np.intp), [node for _, node in samples.values()]
 
 
 def _merge_shapes(shapes: dict[str, str]) -> tuple[Slot, dict[str, list[Slot]]]:

@@ -61,6 +61,33 @@ def test_very_wide_pages_are_aligned_too():
     assert main_texts(pages) == ["\n".join(own) for own in lines]
 
 
+def test_a_moved_block_does_not_unpair_its_many_siblings():
+    blocks, moved = "<div class=a>x</div>" * 150, "<div class=z>x</div>"
+    size, pairs = match_trees(parse_page(blocks + moved), parse_page(moved + blocks))
+    assert (size, pairs) == (301, [(place, place + 1, [(0, 0, [])]) for place in range(150)])
+
+
+@pytest.mark.parametrize("widths", [(3000, 2990), (2990, 3000)])
+def test_many_equal_siblings_are_paired_from_the_start(widths):
+    _, pairs = match_trees(*(parse_page("<div></div>" * width) for width in widths))
+    assert pairs == [(place, place, []) for place in range(2990)]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_wide_siblings_match_as_well_as_with_the_whole_table(monkeypatch, seed):
+    source = random.Random(seed)
+
+    def block():
+        return f"<div class={source.choice('abcdef')}>{'<ul>x</ul>' * source.randint(0, 4)}</div>"
+
+    one, other = (parse_page("".join(block() for _ in range(width))) for width in (140, 110))
+    size, pairs = match_trees(one, other)
+    monkeypatch.setattr("ledgerloom.llm.wrappers._LARGEST_TABLE", 140 * 110)
+    assert size == match_trees(one, other)[0]
+    assert size == 1 + sum(match_trees(one.children[left], other.children[right])[0] for left, right, _ in pairs)
+    assert all(pair[0] < following[0] and pair[1] < following[1] for pair, following in zip(pairs, pairs[1:]))
+
+
 def test_a_large_host_and_odd_rows(spark):
     cases = [(number, f"https://Hot.example/{number}", *unmarked_page(number)) for number in range(150)]
     long = " ".join(["word"] * 300_000)
