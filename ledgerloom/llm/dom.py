@@ -13,11 +13,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 TEXT = "#text"
-DEEPEST = 100  # elements nested deeper add their text to their ancestor
+DEEPEST = 100  # elements nested deeper add their text to their ancestor, unless they mark furniture or content
 
 # HTML elements by the part they play.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote address figcaption caption summary".split())
 LAYOUT = frozenset("html body main article section div center table thead tbody tfoot tr td th".split())
+CONTENT = frozenset("main article".split())
 _FURNITURE = frozenset("nav header footer aside form menu dialog".split())
 _BLOCKS = PROSE | LAYOUT | _FURNITURE | frozenset("ul ol dl figure details fieldset hgroup".split())
 _RAW = frozenset("script style title textarea noscript iframe".split())
@@ -117,7 +118,7 @@ class _TreeBuilder:
         while self._open[-1][0] == "p" or self._open[-1][0] in _CLOSES.get(tag, ()):
             self._close()
         node = parent = self._open[-1][1]
-        if (name or furniture or tag not in PROSE) and len(self._open) < DEEPEST:
+        if furniture or tag in CONTENT or ((name or tag not in PROSE) and len(self._open) < DEEPEST):
             node = Node(tag, name, furniture and tag != "main")
             last = parent.children[-1] if parent.children else None
             if tag in PROSE and last and (last.tag, last.name, last.furniture) == (tag, name, furniture):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.llm.dom import LAYOUT, TEXT, Node, parse_page
+from ledgerloom.llm.dom import CONTENT, DEEPEST, LAYOUT, TEXT, Node, parse_page
 from ledgerloom.llm.frames import settle, utf8_bytes
 from ledgerloom.llm.url_lists import url_host
 from ledgerloom.operators.joins import lookup_join
@@ -299,29 +299,37 @@ def _size(node: Node) -> int:
 
 
 def _without_furniture(root: Node) -> Node:
-    """Drop the marked nodes, but for an article's own headline and a frame that is wrapped around the content."""
-    page_size = _size(root)
+    """Drop the marked nodes, but for an article's own headline and a frame that is wrapped around the content.
+
+    Of what is left beyond ``DEEPEST``, only the outermost main and article elements go on nesting. The others hand
+    their leaves to their ancestor, so that the tree is shallow enough for recursion.
+    """
+    sizes, holds = {}, {}
+    for node in reversed(list(root.walk())):
+        sizes[node], holds[node] = sum(map(len, node.lines)), {"h1"} if node.headlines else {node.tag} & CONTENT
+        for child in node.children:
+            sizes[node] += sizes[child]
+            holds[node] |= holds[child]
 
     def is_frame(node: Node) -> bool:
-        parts = list(node.walk())
-        if any(part.tag == "main" for part in parts):
+        if "main" in holds[node]:
             return True
         if node.tag in LAYOUT or node.tag == "form":
-            has_article = any(part.tag == "article" for part in parts)
-            return any(part.headlines for part in parts) and (has_article or 2 * _size(node) > page_size)
+            return "h1" in holds[node] and ("article" in holds[node] or 2 * sizes[node] > sizes[root])
         return False
 
-    def prune(node: Node, in_article: bool) -> None:
-        kept = []
-        for child in node.children:
-            if not child.furniture or is_frame(child):
-                prune(child, in_article or child.tag in ("article", "main"))
-                kept.append(child)
-            elif in_article and (headlines := [line for part in child.walk() for line in part.headlines]):
-                kept.append(Node(TEXT, lines=headlines, headlines=headlines))
-        node.children = kept
-
-    prune(root, False)
+    waiting, root.children = [(child, root, 1, False) for child in reversed(root.children)], []
+    while waiting:
+        node, parent, depth, in_article = waiting.pop()
+        if not node.furniture or is_frame(node):
+            children, node.children = node.children, []
+            is_outermost = node.tag in CONTENT and parent.tag not in (node.tag, "article")
+            if depth < DEEPEST or node.tag == TEXT or is_outermost:
+                parent.children.append(node)
+                parent = node
+            waiting += [(child, parent, depth + 1, in_article or node.tag in CONTENT) for child in reversed(children)]
+        elif in_article and (headlines := [line for part in node.walk() for line in part.headlines]):
+            parent.children.append(Node(TEXT, lines=headlines, headlines=headlines))
     return root
 
 

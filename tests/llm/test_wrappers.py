@@ -43,6 +43,26 @@ def test_a_lone_page_is_judged_by_its_markup(page, text):
     assert main_texts([page]) == [text]
 
 
+@pytest.mark.parametrize("depth", [1, 98, 99, 150, 5000])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<h1>T</h1><p>x<nav><ul><li>m</ul></nav><aside>a</aside><p>y<div class=comments><p>c</div><footer>f</footer>",
+        "<h1>T</h1><p>x<div hidden><div>h</div>h</div><p style='display: none'>h<p>y",
+        "<form><div class=with-sidebar><nav>m</nav><article><header><h1>T</h1>by me</header>x<aside>a</aside>y",
+    ],
+    ids=["furniture", "hidden", "framed"],
+)
+def test_marks_count_at_any_depth(page, depth):
+    assert main_texts(["<div>" * depth + page]) == ["T\nx\ny"]
+
+
+@pytest.mark.parametrize("frame", ["<div class=with-sidebar>", "<main><article>"])
+def test_deeply_nested_frames_keep_their_article(frame):
+    pages = [frame * 3000 + f"<main><h1>T{page}</h1><nav>m</nav><p>x{page}" for page in range(2)]
+    assert main_texts(pages) == ["T0\nx0", "T1\nx1"]
+
+
 def test_tree_matching_keeps_ancestry_and_order():
     one = parse_page("<section><div>a</div><ul></ul></section><table></table>")
     other = parse_page("<table></table><section><ol></ol><div>b</div></section>")
