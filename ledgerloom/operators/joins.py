@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.storage import materialize
@@ -14,7 +15,7 @@ ROWS_PER_SALT = 1 << 19
 
 _UNKNOWN_SIZE = 2**63 - 1
 _INPUT_BYTES_PER_FILE = 4 << 20
-# So many hashes can always be broadcast, and no key beyond them holds more than one row in so many.
+# So many hashes always fit in a plan, and no key beyond them holds more than one row in so many.
 _HOTTEST_KEYS = 1 << 16
 
 
@@ -65,6 +66,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     return rows.join(lookup_side(table), on if isinstance(on, str) else list(on), how)
 
 
+def _share_count(rows: DataFrame, key: str, rows_per_salt: int) -> Column:
+    """How many shares a key's rows need. Looking that up by a join could send all of them to one task first."""
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    shares = rows.groupBy(hashed.alias("hash")).agg(F.ceil(F.count("*") / rows_per_salt).alias("shares"))
+    hottest = shares.where("shares > 1").orderBy(F.desc("shares"), "hash").limit(_HOTTEST_KEYS).collect()
+    levels = groupby(hottest, key=lambda hot: hot.shares)
+    return F.coalesce(*(F.when(hashed.isin([hot.hash for hot in keys]), count) for count, keys in levels), F.lit(1))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
@@ -78,14 +88,10 @@ def salted_join(
         raise ValueError("how must be 'inner' or 'left'")
     if is_broadcast(table):
         return rows.join(table, key, how)
-    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)).alias("_hash")
-    shares = rows.groupBy(hashed).agg(F.ceil(F.count("*") / rows_per_salt).alias("_shares")).where("_shares > 1")
-    hottest = F.broadcast(materialize(shares.orderBy(F.desc("_shares"), "_hash").limit(_HOTTEST_KEYS), "hot-keys"))
-    rows, table = (side.select("*", hashed).join(hottest, "_hash", "left").drop("_hash") for side in (rows, table))
-    count = F.coalesce("_shares", F.lit(1))
+    count = _share_count(rows, key, rows_per_salt)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id()), count))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.drop("_shares").join(copied.drop("_shares"), [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def append_pages(*pages: DataFrame) -> DataFrame:
