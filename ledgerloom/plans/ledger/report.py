@@ -146,9 +146,10 @@ def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     return widths.withColumnRenamed("unit", "business_unit_id")
 
 
-def _sheet_totals(files: DataFrame) -> DataFrame:
+def _sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
     """What each sheet holds over all files of its book. The amounts are a sheet's only numbers."""
-    return tally_workbooks(files).groupBy(book_of("file_name").alias("book"), "sheet_name").agg(
+    sheets = tally_workbooks(list_landing_files(spark, folder, ".xlsx"), folder)
+    return sheets.groupBy(book_of("file_name").alias("book"), "sheet_name").agg(
         F.max_by("first_heading", "data_rows").alias("first_heading"),
         F.sum("data_rows").alias("data_rows"),
         money_sum("control_total").alias("usd_total"),
@@ -180,6 +181,6 @@ def ledger_workbook_burst(
     run = Run.start(spark, "ledger_workbook_burst", out_dir)
     with replacing_period(spark, run.path("workbooks"), "fiscal_year", fiscal_year) as folder:
         write_workbooks(sheets, f"{folder}/owners", REPORT.style, row_limit)
-        contents = books.join(_sheet_totals(list_landing_files(spark, f"{folder}/owners", ".xlsx")), "book")
+        contents = books.join(_sheet_totals(spark, f"{folder}/owners"), "book")
         summary = contents.selectExpr("owner AS budget_owner", "sheet_name", "first_heading", "data_rows", "usd_total")
         return store(summary, f"{folder}/contents")

@@ -44,10 +44,11 @@ def _try_report(run: Run, data_dir: str, name: str) -> bool:
     return True
 
 
-def _data_rows(workbooks: DataFrame) -> DataFrame:
+def _data_rows(run: Run, *published: tuple[DataFrame, str]) -> DataFrame:
     """Per workbook, the rows below the headings of all its sheets and continuations, counted in the files."""
+    sheets = append_pages(*(tally_workbooks(files, f"{run.out_dir}/{folder}") for files, folder in published))
     first_file = F.concat(book_of("file_name"), F.lit(".xlsx")).alias("file_name")
-    counted = tally_workbooks(workbooks).groupBy(first_file).agg(F.sum("data_rows").alias("data_rows"))
+    counted = sheets.groupBy(first_file).agg(F.sum("data_rows").alias("data_rows"))
     return materialize(counted, "data-rows")
 
 
@@ -75,7 +76,7 @@ def report_delivery_run(
         lambda: queue_expense_notices(replace(run, job="expense_report_notice"), days, reports),
         lambda: queue_counterparty_notices(replace(run, job="counterparty_report_notice"), days, reports),
         lambda: queue_weekly_mails(replace(run, job="timecard_mail_burst"), leaders, bundles),
-        lambda: _data_rows(append_pages(reports, timecards)),
+        lambda: _data_rows(run, (reports, settings.reports_folder), (timecards, settings.timecards_folder)),
     )
 
     notice = ["0L AS entry_id", "if(found, 'ready', 'missing') AS outcome", "file_name"]

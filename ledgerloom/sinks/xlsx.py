@@ -27,6 +27,9 @@ BLOCK_SCHEMA = """
 FILE_SCHEMA = "file_name string, size_bytes long, sheets array<struct<sheet_name: string, data_rows: long>>"
 _SHEETS_TYPE = pa.list_(pa.struct({"sheet_name": pa.string(), "data_rows": pa.int64()}))
 
+# Encoding takes many times the memory of the values themselves.
+_VALUE_BYTES_PER_SLICE = 1 << 20
+
 # The namespaces, content types and limits that the file format prescribes.
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -99,14 +102,21 @@ def _encode_column(values: pa.Array, is_code: bool, style: WorkbookStyle) -> tup
     return cells.fill_null(f'<c s="{CellStyle.BODY}"/>'), lengths
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in small batches. These are copies, so that a look at a column's bytes sees no other rows."""
+    for batch in filter(len, batches):
+        count = min(batch.nbytes // _VALUE_BYTES_PER_SLICE + 1, len(batch))
+        yield from map(batch.take, np.array_split(np.arange(len(batch)), count))
+
+
 def pack_rows(
     batches: Iterator[pa.RecordBatch], sheet_no: int, layout: SheetLayout, style: WorkbookStyle
 ) -> Iterator[pa.RecordBatch]:
     """Turn ``file_name``, ``row_no``, ``title`` and the values after them into rows of ``BLOCK_SCHEMA``.
 
-    Each run of consecutive rows of a file becomes one compressed block.
+    Rows are encoded a slice at a time, in which each run of consecutive rows of a file becomes one compressed block.
     """
-    for batch in filter(len, batches):
+    for batch in _slices(batches):
         encoded = (_encode_column(*column, style) for column in zip(batch.columns[3:], layout.is_code))
         cells, lengths = zip(*encoded)
         xml = pc.binary_join_element_wise('<row r="', batch["row_no"].cast(pa.string()), '">', *cells, "</row>", "")

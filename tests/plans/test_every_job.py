@@ -41,6 +41,14 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data, job, pushe
     assert pushed in plan and unread not in plan
 
 
+@pytest.mark.parametrize("job", ["report_delivery_run", "ledger_workbook_burst"])
+def test_written_workbooks_are_never_read_back_as_one_value(spark, data, written_plans, job):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        JOBS[job](spark, data.path)
+    plans = "\n".join(written_plans)
+    assert "first_cell" in plans and "content:binary" not in plans
+
+
 @pytest.mark.parametrize("name", SCHEMAS)
 def test_the_declared_schemas_describe_the_sample_tables(spark, small_data, name):
     assert load_table(spark, small_data, name).schema == StructType.fromDDL(SCHEMAS[name])

@@ -1,14 +1,19 @@
 import csv
+import tracemalloc
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from ledgerloom.sinks import Sheet, WorkbookStyle, csv_name, write_csv, write_csv_files, write_workbook, write_workbooks
-from ledgerloom.sinks.files import Member, put_file, zip_members
+from ledgerloom.sinks.files import Member, open_file, put_file, zip_members
 from ledgerloom.sinks.styles import CellStyle
+from ledgerloom.sinks.xlsx import SheetLayout, pack_rows
 from ledgerloom.sources import ingest_workbooks, list_landing_files, tally_workbooks, workbook_rows
+from ledgerloom.sources.xlsx import skim_workbooks
 from tests.support import assert_maps, assert_rows, evaluate, frame
 from tests.workbooks import part, read_workbook, texts
 
@@ -71,6 +76,47 @@ def test_the_check_of_written_workbooks_fails_on_broken_sheet_xml(spark, tmp_pat
         tally_workbooks(list_landing_files(spark, str(tmp_path))).collect()
 
 
+def test_workbooks_streamed_from_their_folder_tally_like_held_ones(spark, tmp_path):
+    rows = spark.range(1, 24).selectExpr("id AS position", "cast(id / 4 AS decimal(18,2)) AS usd")
+    folder = str(tmp_path / "100% done")
+    written = write_workbook("Q 1", [Sheet("S", rows, {"usd": "USD"})], folder, row_limit=21)
+    expected = [("Q 1.xlsx", "S", "USD", 20, Decimal("52.50")), ("Q 1 (2).xlsx", "S", "USD", 3, Decimal("16.50"))]
+    assert_rows(tally_workbooks(written, folder), expected)
+    assert_rows(tally_workbooks(list_landing_files(spark, folder)), expected)
+
+
+def rows_and_peak_memory(batches):
+    tracemalloc.start()
+    try:
+        return sum(sum(batch["rows"].to_pylist()) for batch in batches), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_longer_workbook_takes_no_more_memory_to_tally(spark, tmp_path):
+    text = pa.string()
+    schema = pa.schema({"file": text, "sheet": text, "first_cell": text, "rows": pa.int64(), "numbers": pa.list_(text)})
+    peaks = []
+    for size in (100_000, 500_000):
+        rows = spark.range(size).selectExpr("id + 1 AS position", "xxhash64(id) AS n")
+        write_workbook(str(size), [Sheet("S", rows, {"n": "N"})], str(tmp_path))
+        names = [pa.record_batch({"file_name": [f"{size}.xlsx"]})]
+        counted, peak = rows_and_peak_memory(skim_workbooks(names, schema, partial(open_file, f"file:{tmp_path}")))
+        assert counted == size + 1
+        peaks.append(peak)
+    assert peaks[1] < 1.25 * peaks[0]
+
+
+def test_a_larger_batch_takes_no_more_memory_to_encode():
+    layout, peaks = SheetLayout("S", ["T"], [False]), []
+    for size in (2_000, 10_000):
+        rows = [{"file_name": "R.xlsx", "row_no": n + 2, "title": "S", "text": "x" * 1000} for n in range(size)]
+        counted, peak = rows_and_peak_memory(pack_rows([pa.RecordBatch.from_pylist(rows)], 0, layout, WorkbookStyle()))
+        assert counted == size
+        peaks.append(peak)
+    assert peaks[1] < 1.25 * peaks[0]
+
+
 def test_long_sheets_continue_in_order_and_empty_ones_say_so(spark, tmp_path):
     rows = [("big", n, "a/b:" + "x" * 40) for n in range(1, 24)] + [("small", 1, None)]
     scrambled = frame(spark, rows, "book string, position long, label string").repartition(5)
